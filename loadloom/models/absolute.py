@@ -57,7 +57,7 @@ def fit_absolute(series: Series) -> DataFrame:
 
 
 def _solve_block(block: Record) -> Iterator[Record]:
-    past, actual = np.stack(block["past_load"]), np.concatenate(block["future_load"])
+    past, actual = block["past_load"], block["future_load"].ravel()
     inputs = np.array([np.ones(len(actual)), past.ravel(), np.repeat(past[:, -DAY:].mean(axis=1), WEEK)])
     importance = np.resize(np.repeat(DAY_WEIGHTS, DAY), len(actual))
     best = coefficients = np.array([np.median(actual), 0.0, 0.0])

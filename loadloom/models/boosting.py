@@ -4,7 +4,8 @@ Spark ML boosts one model per job, and a fleet needs one per station. So each st
 random parts of bounded size, the parts are boosted side by side, and their gains are added up.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -12,34 +13,35 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import POWER, STATION
 from loadloom.models.kernels import Record, map_groups
-from loadloom.operators.features import CODE_PREFIX, PREVIOUS_FEATURES, is_future_side
+from loadloom.models.week_samples import input_matrix
+from loadloom.operators.features import PREVIOUS_FEATURES, is_future_side
 from loadloom.operators.groups import spread
 from loadloom.operators.ranking import LENGTH, ROW_NO
-from loadloom.operators.samples import selection_sample
+from loadloom.operators.samples import SELECTION_SEED, selection_sample
 from loadloom.operators.series import Series
 
 MAX_TREES = 500
 PATIENCE = 50
 
-_PART_ROWS = 4096
-_LEARNING_RATE = 0.3
+_PART_ROWS = 2048
+_LEARNING_RATE = 0.4
+_FEATURE_SHARE = 0.3
 _DEPTH = 3
 _BINS = 32
+_MIN_LEAF_ROWS = 20
 
 
-def feature_gains(series: Series, features: Sequence[str]) -> DataFrame:
-    """Per station, each feature's ``gain`` in predicting the total load, and that of each ``raw_code`` seen."""
-    coded = series.with_totals({"codes": F.collect_set("raw_code")}, ROW_NO)
+def feature_gains(inputs: Series) -> DataFrame:
+    """Per station of ``model_inputs``, each candidate feature's ``gain`` in predicting the total load."""
     part = F.expr(f"{ROW_NO} % (({LENGTH} - 1) div {_PART_ROWS} + 1) AS part")
-    sample = selection_sample(coded, "reading_id").rows.select(
-        STATION, part, ROW_NO, F.expr("split = 'train' AS trains"), POWER, "raw_code", "codes", *features
+    sample = selection_sample(inputs, "reading_id").rows.select(
+        STATION, part, ROW_NO, F.expr("split = 'train' AS trains"), POWER, "code", "codes", "inputs"
     )
 
     def learn(rows: Record) -> Iterator[Record]:
-        indicators = {f"{CODE_PREFIX}{code}": rows["raw_code"] == code for code in sorted(rows["codes"][0])}
-        columns = {name: rows[name] for name in features} | indicators
-        gains = boosted_gains(np.array(list(columns.values()), float), rows[POWER], rows["trains"])
-        return ({"feature": name, "gain": gain} for name, gain in zip(columns, gains))
+        names, values = input_matrix(rows)
+        gains = boosted_gains(values.T, rows[POWER], rows["trains"])
+        return ({"feature": name, "gain": gain} for name, gain in zip(names, gains))
 
     parts = map_groups(spread(sample, STATION, "part"), [STATION, "part"], ROW_NO, learn, "feature string, gain double")
     # Single precision hides the order in which the parts were added, so reruns give the same rows.
@@ -60,38 +62,44 @@ def boosted_gains(columns: np.ndarray, target: np.ndarray, trains: np.ndarray) -
     gains = np.zeros(len(columns))
     if np.ptp(target[trains]) == 0:
         return gains
+    # Missing values join the column's lowest, so that they alone never make a constant column informative.
+    columns = np.nan_to_num(np.fmax(columns, np.fmin.reduce(columns, axis=1, keepdims=True)))
     edges = np.quantile(columns[:, trains], np.arange(1, _BINS) / _BINS, axis=1).T
-    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)]).T
-    cells = bins[trains] + _BINS * np.arange(len(columns))
-    residuals = target - target[trains].mean()
-    best, least_error, waited = gains, np.inf, 0
+    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)])
+    training_bins, residuals = bins[:, trains].copy(), target - target[trains].mean()
+    draws = np.random.default_rng(SELECTION_SEED)
+    best, least_error, waited = gains.copy(), np.inf, 0
     for _ in range(MAX_TREES):
-        leaves, tree_gains = _grow_tree(bins, cells, trains, residuals[trains])
+        offered = np.sort(draws.permutation(len(bins))[: math.ceil(_FEATURE_SHARE * len(bins))])
+        leaves, tree_gains = _grow_tree(bins[offered], training_bins[offered], trains, residuals[trains])
+        gains[offered] += tree_gains
         sizes = np.maximum(np.bincount(leaves[trains], minlength=2**_DEPTH), 1)
         residuals -= _LEARNING_RATE * (np.bincount(leaves[trains], residuals[trains], len(sizes)) / sizes)[leaves]
-        gains, error, waited = gains + tree_gains, np.abs(residuals[~trains]).sum(), waited + 1
+        error, waited = np.abs(residuals[~trains]).sum(), waited + 1
         if error < least_error:
-            best, least_error, waited = gains, error, 0
+            best, least_error, waited = gains.copy(), error, 0
         if waited == PATIENCE:
             break
     return best
 
 
 def _grow_tree(
-    bins: np.ndarray, cells: np.ndarray, trains: np.ndarray, residuals: np.ndarray
+    bins: np.ndarray, training_bins: np.ndarray, trains: np.ndarray, residuals: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Split all nodes of a level at once from histograms. Returns every row's leaf and each column's gain."""
-    width = bins.shape[1]
-    nodes, gains = np.zeros(len(bins), int), np.zeros(width)
-    repeated = np.repeat(residuals, width)
+    width, rows = bins.shape
+    nodes, gains = np.zeros(rows, int), np.zeros(width)
+    cells, repeated = training_bins + _BINS * np.arange(width)[:, None], np.tile(residuals, width)
     for level in range(_DEPTH):
         shape = (2**level, width, _BINS)
-        slots = (cells + nodes[trains, None] * (width * _BINS)).ravel()
-        counts, sums = (np.bincount(slots, terms, np.prod(shape)).reshape(shape).cumsum(2) for terms in (None, repeated))
+        slots = (cells + nodes[trains] * (width * _BINS)).ravel()
+        counts = np.bincount(slots, minlength=math.prod(shape)).reshape(shape).cumsum(axis=2)
+        sums = np.bincount(slots, repeated, math.prod(shape)).reshape(shape).cumsum(axis=2)
         count, total = counts[:, :1, -1:], sums[:, :1, -1:]
-        balance = counts * (count - counts) * count
-        merit = np.divide((sums * count - total * counts) ** 2, balance, out=np.zeros(shape), where=balance > 0)
-        column, edge = np.divmod(merit.reshape(len(merit), -1).argmax(axis=1), _BINS)
-        np.add.at(gains, column, merit[np.arange(len(merit)), column, edge])
-        nodes = 2 * nodes + (bins[np.arange(len(bins)), column[nodes]] > edge[nodes])
+        is_allowed = np.minimum(counts, count - counts) >= _MIN_LEAF_ROWS
+        contrast, balance = (sums * count - total * counts) ** 2, counts * (count - counts) * count
+        merit = np.divide(contrast, balance, out=np.zeros(shape), where=is_allowed).reshape(len(sums), -1)
+        column, edge = np.divmod(merit.argmax(axis=1), _BINS)
+        gains += np.bincount(column, merit.max(axis=1), width)
+        nodes = 2 * nodes + (bins[column[nodes], np.arange(rows)] > edge[nodes])
     return nodes, gains

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.sources.store import StoredTable
 
 # Losses are kept to this many decimals; smaller changes are noise, not improvement.
-_LOSS_DECIMALS = 5
+_LOSS_DECIMALS = 4
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,11 @@
 """What the models share for running array code on one bounded row at a time, and for adding up its results."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -16,23 +17,29 @@ from loadloom.domain import DAY, HORIZON_DAYS, MAPE_FLOOR, WEEK
 
 Record = Mapping[str, Any]
 
-# The columns that horizon_errors yields.
-HORIZON_ERRORS = "horizon_day int, steps long, absolute_error double, points long, relative_error double"
-
 # Samples are scored in batches small enough for the processor's cache.
 _BATCH = 64
 
 
-def map_records(rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
-    """Turn each row, a packed block or a station's sums, into any number of rows. Arrays arrive as NumPy's."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def map_records(
+    rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str, kept: Sequence[str] = ()
+) -> DataFrame:
+    """Turn each row, a packed block or a station's sums, into rows that start with its ``kept`` columns.
+
+    The function gets arrays of numbers as NumPy arrays, with NaN for null.
+    """
+    added = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = ({name: _plain(batch[name][i]) for name in batch.schema.names} for i in range(len(batch)))
-            yield pa.RecordBatch.from_pylist([out for record in records for out in function(record)], arrow_schema)
+            results = [(i, result) for i, record in enumerate(records) for result in function(record)]
+            sources = pa.array([i for i, _ in results], pa.int32())
+            new = pa.RecordBatch.from_pylist([result for _, result in results], arrow_schema)
+            yield pa.record_batch([*(batch[name].take(sources) for name in kept), *new], [*kept, *new.schema.names])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *added]))
 
 
 def map_groups(
@@ -40,7 +47,8 @@ def map_groups(
 ) -> DataFrame:
     """Turn each group, which must be of bounded size, into rows that start with its keys.
 
-    The function gets the group's columns as NumPy arrays in this order, with NaN for null.
+    The function gets the group's columns as NumPy arrays in this order, with NaN for null. A column of arrays,
+    which must be equally long, becomes a matrix.
     """
     full_schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(full_schema)
@@ -48,7 +56,7 @@ def map_groups(
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by(order)
         key = {name: group[name][0].as_py() for name in keys}
-        columns = {name: group[name].to_numpy() for name in group.column_names if name not in key}
+        columns = {name: _as_array(group[name]) for name in group.column_names if name not in key}
         return pa.Table.from_pylist([key | dict(out) for out in function(key | columns)], arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(run, full_schema)
@@ -75,10 +83,10 @@ def weeks(values: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(values, WEEK).reshape(-1, HORIZON_DAYS, DAY)
 
 
-def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray) -> Iterator[Record]:
-    """Error sums per horizon day for consecutive samples, the first of whose futures starts at index 0.
+def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Per horizon day: the sum of absolute errors, that of percentage errors, and the number of the latter.
 
-    The forecast of sample i for row t on day d is ``levels[i, d] * profile[t]``.
+    The future of sample i starts at row i, and its forecast for row t on day d is ``levels[i, d] * profile[t]``.
     """
     counts = actual > MAPE_FLOOR
     actuals, profiles = weeks(actual), weeks(profile)
@@ -92,14 +100,14 @@ def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray)
         absolute += np.einsum("ids->d", errors)
         relative += np.einsum("ids,ids->d", errors, reciprocals[batch])
     daily_counts = window_sums(counts, DAY)
-    for day in range(HORIZON_DAYS):
-        yield {
-            "horizon_day": day + 1,
-            "steps": len(levels) * DAY,
-            "absolute_error": absolute[day],
-            "points": int(daily_counts[day * DAY :][: len(levels)].sum()),
-            "relative_error": relative[day],
-        }
+    points = [daily_counts[start : start + len(levels)].sum() for start in range(0, WEEK, DAY)]
+    return np.array([absolute, relative, points])
+
+
+def _as_array(column: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+    return column.to_numpy()
 
 
 def _plain(value: pa.Scalar) -> Any:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import HORIZON_DAYS, STATION, TARGETS, WEEK
 from loadloom.functions.numbers import training_count
-from loadloom.models.kernels import HORIZON_ERRORS, Record, horizon_errors, map_groups
+from loadloom.models.kernels import Record, horizon_errors, map_groups
 from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.samples import sample_count
 from loadloom.operators.series import BLOCK, Series
@@ -21,7 +21,7 @@ def backtest(series: Series) -> DataFrame:
     """
     validating = F.col(ROW_NO) > training_count(sample_count(WEEK, WEEK))
     blocks = series.at_least(2 * WEEK).fill(TARGETS).where(validating).blocks(after=2 * WEEK - 1)
-    schema = f"method string, target string, {HORIZON_ERRORS}"
+    schema = "method string, target string, horizon_day int, points long, relative_error double"
     errors = map_groups(blocks.select(STATION, BLOCK, ROW_NO, *TARGETS), [STATION, BLOCK], ROW_NO, _score, schema)
     return errors.groupBy(STATION, "method", "target", "horizon_day").agg(
         F.expr("sum(points) AS points"), F.expr("try_divide(sum(relative_error), sum(points)) AS mape")
@@ -40,4 +40,7 @@ def _score(block: Record) -> Iterator[Record]:
             "last_value": (np.ones(len(load) - WEEK), ones * load[WEEK - 1 : -WEEK, None]),
         }
         for method, (profile, levels) in forecasts.items():
-            yield from ({"method": method, "target": target, **day} for day in horizon_errors(load[WEEK:], profile, levels))
+            _, errors, points = horizon_errors(load[WEEK:], profile, levels)
+            for day in range(HORIZON_DAYS):
+                scores = {"horizon_day": day + 1, "points": int(points[day]), "relative_error": errors[day]}
+                yield {"method": method, "target": target, **scores}

@@ -33,7 +33,9 @@ _HARMONICS = 12
 _WAVE_PENALTY = 0.3
 _WEEKDAY_PENALTY = 200.0
 _LEAST_SHAPE = 1e-3
-_OUTPUTS = len(TARGETS) * HORIZON_DAYS
+
+# Day factors and errors are kept per target and horizon day.
+OUTPUTS = len(TARGETS) * HORIZON_DAYS
 
 # The inputs that the sums hold ahead of the features: a constant and both targets.
 LEADING_INPUTS = 1 + len(TARGETS)
@@ -63,7 +65,7 @@ class Sums:
     def over(cls, names: Sequence[str], flat: np.ndarray | None = None) -> Sums:
         """The sums for these features that ``flat`` holds; by default, zeros."""
         inputs = LEADING_INPUTS + len(names)
-        shapes = [(len(TARGETS), CELLS), (len(TARGETS), CELLS), (inputs, inputs), (inputs, _OUTPUTS)]
+        shapes = [(len(TARGETS), CELLS), (len(TARGETS), CELLS), (inputs, inputs), (inputs, OUTPUTS)]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         flat = np.zeros(ends[-1]) if flat is None else flat
         return cls(names, flat, *(part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)))
@@ -102,14 +104,14 @@ class WeekModel:
         ]
         curvature, pull = _standardized(sums, features)
         eigenvalues, axes = np.linalg.eigh(curvature)
-        shrunk = (axes.T @ pull) / (eigenvalues[:, None] + params["penalty"] / _loss_weights(params, DAY_WEIGHTS))
+        shrunk = (axes.T @ pull) / (eigenvalues[:, None] + params["penalty"] / loss_weights(params, DAY_WEIGHTS))
         targets = slice(1, LEADING_INPUTS)
         return cls(features, means[targets], stds[targets], _fitted_shapes(sums), axes @ shrunk)
 
     @classmethod
     def from_record(cls, record: Record) -> WeekModel:
         """The model that a row with ``MODEL_FIELDS`` holds."""
-        shapes, slopes = record["shapes"].reshape(-1, CELLS), record["slopes"].reshape(-1, _OUTPUTS)
+        shapes, slopes = record["shapes"].reshape(-1, CELLS), record["slopes"].reshape(-1, OUTPUTS)
         return cls(record["features"], record["target_means"], record["target_stds"], shapes, slopes)
 
     def to_record(self) -> dict:
@@ -123,7 +125,7 @@ class WeekModel:
         weight and any rate up to 1 is stable. Features and scalers stay as they are.
         """
         curvature, pull = _standardized(sums, self.features)
-        weights, penalty = _loss_weights(params, day_weights), params["penalty"]
+        weights, penalty = loss_weights(params, day_weights), params["penalty"]
         step = rate * np.linalg.inv(weights.max() * curvature + penalty * np.eye(len(curvature)))
         model, best_shapes = self, _fitted_shapes(sums)
         while True:
@@ -152,6 +154,11 @@ class WeekModel:
         return np.array(levels)[:, :, None] * factors
 
 
+def loss_weights(params: Record, day_weights: Sequence[float]) -> np.ndarray:
+    """The weight of each output in the loss."""
+    return np.outer([params["power_weight"], params["not_use_power_weight"]], day_weights).ravel()
+
+
 def origin_levels(load: np.ndarray, shape: np.ndarray) -> np.ndarray:
     """The level after each whole week of rows: midway between the median of its days and of its last three."""
     days = daily_ratios(load, shape)
@@ -206,7 +213,3 @@ def _standardized(sums: Sums, features: Sequence[Record]) -> tuple[np.ndarray, n
         if feature["name"] in place:
             mapping[place[feature["name"]], column] = scales[column]
     return mapping.T @ sums.gram @ mapping / DAY, mapping.T @ sums.cross / DAY
-
-
-def _loss_weights(params: Record, day_weights: Sequence[float]) -> np.ndarray:
-    return np.outer([params["power_weight"], params["not_use_power_weight"]], day_weights).ravel()

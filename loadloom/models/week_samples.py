@@ -5,11 +5,12 @@ and a station's first 80% train while the rest validate. The overlapping samples
 rows yields the sums of its training samples and a compact copy of the rows that its validation samples need.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from loadloom.operators.cleaning import winsorize_filled
 from loadloom.operators.decomposition import DECOMPOSITION_FEATURES
 from loadloom.operators.features import CODE_PREFIX, FEATURES, with_all_features
 from loadloom.operators.ranking import LENGTH, ROW_NO
-from loadloom.operators.readings import apply_series_defaults
+from loadloom.operators.readings import filled_measures
 from loadloom.operators.samples import sample_count
 from loadloom.operators.series import BLOCK, IS_OWN, Series
 from loadloom.sources.workspace import materialize
@@ -52,15 +53,40 @@ class WeekSamples:
     training: DataFrame
     validation: DataFrame
 
+    def joined(self, stations: DataFrame, how: str = "inner") -> WeekSamples:
+        """Join one row per station onto the training rows, to add settings or to choose stations."""
+        return replace(self, training=self.training.join(stations, STATION, how))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> WeekSamples:
+        """Add columns to the training rows."""
+        return replace(self, training=self.training.withColumns(dict(columns)))
+
 
 def calendar_cell() -> Column:
     """The calendar cell of a row with ``ts`` and ``is_holiday``."""
     return F.expr(f"if(is_holiday = 1, {HOLIDAY_KIND}, weekday(ts)) * {DAY}") + step_of_day("ts")
 
 
-def filled_measures(series: Series) -> Series:
-    """Series of raw readings with defaults for undelivered columns and all holes closed."""
-    return apply_series_defaults(series).fill(MEASURES)
+def input_array() -> Column:
+    """A row's ``COMMON_INPUTS`` as one array, which is cheaper to sort and to hand over than so many columns."""
+    return F.expr(f"array({', '.join(COMMON_INPUTS)})")
+
+
+def model_inputs(series: Series, holidays: DataFrame) -> Series:
+    """For series of raw readings with a total load: their targets, ``COMMON_INPUTS`` and the ``codes`` they saw.
+
+    The five measures are filled and winsorized first, which leaves no holes or extremes for features to inherit.
+    """
+    usable = filled_measures(series).where(F.isnotnull(POWER)).with_totals({"codes": F.collect_set("code")}, ROW_NO)
+    featured = with_all_features(winsorize_filled(usable, MEASURES, ROW_NO), holidays, decompose=True)
+    return featured.select(*TARGETS, "code", "codes", calendar_cell().alias("cell"), input_array().alias("inputs"))
+
+
+def input_matrix(rows: Record) -> tuple[list[str], np.ndarray]:
+    """The names and values of all candidate features, for some rows of :func:`model_inputs`."""
+    codes = np.sort(rows["codes"][0])
+    names = [*COMMON_INPUTS, *(f"{CODE_PREFIX}{code}" for code in codes)]
+    return names, np.column_stack([rows["inputs"], rows["code"][:, None] == codes])
 
 
 def week_samples(series: Series, holidays: DataFrame, purge: bool = False) -> WeekSamples:
@@ -68,16 +94,9 @@ def week_samples(series: Series, holidays: DataFrame, purge: bool = False) -> We
 
     With ``purge``, training leaves out the samples whose future overlaps that of a validation sample.
     """
-    trainable = filled_measures(series.at_least(TRAINABLE_ROWS)).where(F.col(POWER).isNotNull())
-    cleaned = winsorize_filled(trainable, MEASURES, ROW_NO).with_totals({"codes": F.collect_set("code")}, ROW_NO)
-    rows = with_all_features(cleaned, holidays, decompose=True).blocks(WEEK - 1, WEEK, _BLOCK_ROWS)
+    rows = model_inputs(series.at_least(TRAINABLE_ROWS), holidays).blocks(WEEK - 1, WEEK, _BLOCK_ROWS)
     last_training_origin = training_count(sample_count(WEEK, WEEK)) + (WEEK - 1)
-    rows = rows.select(
-        *(STATION, BLOCK, ROW_NO, LENGTH, IS_OWN, *TARGETS, *COMMON_INPUTS),
-        F.expr(f"if({ROW_NO} % {_BLOCK_ROWS} = 1, codes, null) AS codes"),
-        calendar_cell().alias("cell"),
-        last_training_origin.alias("last_training_origin"),
-    )
+    rows = rows.drop(*series.order).withColumn("last_training_origin", last_training_origin)
     reduced = map_groups(rows, [STATION, BLOCK], ROW_NO, lambda block: _reduce(block, purge), _BLOCK_COLUMNS)
     blocks = materialize(reduced, "week-samples")
     training = blocks.groupBy(STATION).agg(
@@ -96,12 +115,11 @@ def unpack_validation(block: Record) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _reduce(block: Record, purge: bool) -> Iterator[Record]:
     row_no, is_own, cells = block[ROW_NO], block[IS_OWN], block["cell"]
     length, split = block[LENGTH][0], block["last_training_origin"][0]
-    codes = np.sort(block["codes"][is_own.argmax()])
-    names = [*COMMON_INPUTS, *(f"{CODE_PREFIX}{code}" for code in codes)]
     loads = np.array([block[target] for target in TARGETS])
+    names, inputs = input_matrix(block)
     # Only lags that reach before a series' start are missing; they take their first value.
-    common = pd.DataFrame(np.array([block[name] for name in COMMON_INPUTS], float).T).bfill().to_numpy()
-    inputs = np.column_stack([common, block["code"][:, None] == codes])
+    is_missing = np.isnan(inputs)
+    np.copyto(inputs, inputs[is_missing.argmin(axis=0), np.arange(len(names))], where=is_missing)
 
     sums = Sums.over(names)
     known = np.count_nonzero(row_no <= split + (1 if purge else WEEK))

@@ -13,15 +13,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.domain import PREFIXES, STATION, WEEK
+from loadloom.domain import DAY_WEIGHTS, HORIZON_DAYS, PREFIXES, STATION, WEEK
 from loadloom.functions.losses import day_weights
 from loadloom.functions.numbers import finite
-from loadloom.models.kernels import HORIZON_ERRORS, Record, horizon_errors, map_records
-from loadloom.models.week_model import MODEL_FIELDS, Sums, WeekModel
+from loadloom.models.kernels import Record, horizon_errors, map_records, sum_arrays
+from loadloom.models.week_model import MODEL_FIELDS, OUTPUTS, Sums, WeekModel, loss_weights
 from loadloom.models.week_samples import WeekSamples, unpack_validation
 from loadloom.operators.groups import attach, named, spread
 from loadloom.operators.series import BLOCK
-from loadloom.sources.workspace import materialize
 
 # What a model is trained with. ``penalty`` shrinks the slopes of the day factors.
 PARAMETERS = {
@@ -33,36 +32,39 @@ PARAMETERS = {
 }
 PENALTIES = (100.0, 1000.0, 10000.0)
 
+# ``loss`` is the mean absolute error on standardized targets, weighted by horizon day and by target.
 SCORES = ("loss", *(f"{prefix}_mape{kind}" for kind in ("", "_by_day") for prefix in PREFIXES.values()))
 
-Candidates = Callable[[Record], Iterator[tuple[int, WeekModel]]]
+# From a station's row to its candidates: each one's ``trial`` number and parameters, and its model unless it failed.
+Candidates = Callable[[Record], Iterator[tuple[Record, WeekModel | None]]]
 
 
-def score_trials(samples: WeekSamples, trials: DataFrame) -> DataFrame:
-    """Train a model for each row of station, ``trial`` and ``PARAMETERS``, and add its validation ``SCORES``.
+def score_trials(samples: WeekSamples) -> DataFrame:
+    """Train and validate each entry of the stations' array ``trials``: a ``trial`` number and ``PARAMETERS``.
 
-    The scores of a trial that fails are null; it stops neither other trials nor other stations.
+    Returns one row per trial with its ``SCORES``. Those of a trial that fails are null, and the others go on.
     """
-    errors = _validation_errors(samples, _with_trials(samples, trials), _trial_models)
-    weighted = trials.withColumns({"candidate": F.col("trial"), "day_weights": day_weights()})
-    return _with_scores(weighted, errors).select(*trials.columns, *SCORES)
+    return _validate(samples, _trial_models)
 
 
 def build_models(samples: WeekSamples, chosen: DataFrame) -> DataFrame:
     """The model rows for one scored trial per station."""
-    described = chosen.select(STATION, F.struct(*PARAMETERS).alias("params"), *SCORES)
-    return _last_models(_with_trials(samples, chosen), _trial_models).join(described, STATION)
+    stations = samples.training.drop(*PARAMETERS).join(chosen, STATION)
+    return _build(stations.withColumn("trials", F.array(F.struct("trial", *PARAMETERS))), _trial_models)
 
 
-def train(samples: WeekSamples, settings: DataFrame) -> DataFrame:
-    """One model row per station of ``settings``, with the penalty that gives the least validation loss."""
-    trials = settings.select("*", F.posexplode(F.lit(list(PENALTIES))).alias("trial", "penalty"))
-    return build_models(samples, materialize(best_of(score_trials(samples, trials), "loss"), "chosen-trials"))
+def train(samples: WeekSamples) -> DataFrame:
+    """One model row per station, with the best of ``PENALTIES``; the stations' rows hold the other parameters."""
+    given = [name for name in PARAMETERS if name != "penalty"]
+    trials = F.transform(
+        F.lit(list(PENALTIES)), lambda penalty, index: F.struct(index.alias("trial"), *given, penalty.alias("penalty"))
+    )
+    return build_models(samples, best_of(score_trials(samples.with_columns({"trials": trials})), "loss"))
 
 
-def best_of(scored: DataFrame, score: str, number: str = "trial") -> DataFrame:
-    """Each station's row with the lowest score, the earliest on ties. A null score never wins."""
-    rank = F.row_number().over(Window.partitionBy(STATION).orderBy(score, number))
+def best_of(scored: DataFrame, score: str) -> DataFrame:
+    """Each station's trial with the lowest score, the earliest on ties. A null score never wins."""
+    rank = F.row_number().over(Window.partitionBy(STATION).orderBy(score, "trial"))
     return scored.dropna(subset=score).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
@@ -77,108 +79,95 @@ def fine_tune(
     if not 0 < rate <= 1:
         raise ValueError("The learning rate must be above 0 and at most 1")
     focus = F.lit(list(focus_days)).cast("array<int>")
-    parents = parents.withColumns({"day_weights": day_weights(focus), "rate": F.lit(float(rate))})
-    plans = samples.training.join(parents.select(STATION, "params", "day_weights", "rate", *MODEL_FIELDS), STATION)
-
-    states = parents.selectExpr(
-        STATION, "model_id", "params", "params.*", "day_weights", f"explode(sequence(0, {epochs})) AS candidate"
-    )
-    errors = _validation_errors(samples, plans.withColumn("last_epoch", F.lit(epochs)), _epoch_models)
-    kept = materialize(_stop_early(_with_scores(states, errors), patience), "kept-epochs")
-    tuned = _last_models(plans.join(kept.selectExpr(STATION, "candidate AS last_epoch"), STATION), _epoch_models)
     provenance = {"fine_tuned_from": F.col("model_id"), "focus_days": focus, "fine_tuning_lr": F.lit(float(rate))}
-    described = kept.select(STATION, "params", *SCORES, "parent_loss", "fine_tuning_epochs", *named(provenance))
-    return tuned.join(described, STATION)
+    weights = day_weights(focus).alias("day_weights")
+    samples = samples.joined(parents.select(STATION, "params", *MODEL_FIELDS, weights, *named(provenance)))
+    kept = _stop_early(_validate(samples.with_columns({"trial": F.lit(epochs)}), _epoch_models), patience)
+    return _build(samples.training.join(kept, STATION), _epoch_models, *provenance, "fine_tuning_epochs", "parent_loss")
 
 
 def _stop_early(history: DataFrame, patience: int) -> DataFrame:
-    """The best of each station's epochs up to the one where its patience runs out."""
+    """The best of each station's epochs, numbered by ``trial``, up to the one where its patience runs out."""
     station = Window.partitionBy(STATION)
-    best_so_far = F.min(F.struct("loss", "candidate")).over(station.orderBy("candidate"))["candidate"]
-    waited = history.dropna(subset="loss").withColumn("waited", F.col("candidate") - best_so_far)
-    out_of_patience = F.expr(f"min(if(waited >= {patience}, candidate, null))").over(station)
+    best_so_far = F.min(F.struct("loss", "trial")).over(station.orderBy("trial"))["trial"]
+    waited = history.dropna(subset="loss").withColumn("waited", F.col("trial") - best_so_far)
+    out_of_patience = F.expr(f"min(if(waited >= {patience}, trial, null))").over(station)
     stopped = waited.withColumns(
         {
-            "fine_tuning_epochs": F.coalesce(out_of_patience, F.max("candidate").over(station)),
-            "parent_loss": F.min_by("loss", "candidate").over(station),
+            "fine_tuning_epochs": F.coalesce(out_of_patience, F.max("trial").over(station)),
+            "parent_loss": F.min_by("loss", "trial").over(station),
         }
     )
-    return best_of(stopped.where("candidate <= fine_tuning_epochs"), "loss", "candidate")
-
-
-def _with_trials(samples: WeekSamples, trials: DataFrame) -> DataFrame:
-    listed = trials.groupBy(STATION).agg(F.collect_list(F.struct("trial", *PARAMETERS)).alias("trials"))
-    return samples.training.join(listed, STATION)
+    return best_of(stopped.where("trial <= fine_tuning_epochs"), "loss")
 
 
-def _trial_models(station: Record) -> Iterator[tuple[int, WeekModel]]:
+def _trial_models(station: Record) -> Iterator[tuple[Record, WeekModel | None]]:
     sums = Sums.over(station["names"], station["sums"])
-    for params in station["trials"]:
+    for trial in station["trials"]:
         try:
             with np.errstate(divide="raise", invalid="raise", over="raise"):
-                model = WeekModel.fit(sums, params, station.get("ranking"))
+                model = WeekModel.fit(sums, trial, station.get("ranking"))
         except (ArithmeticError, ValueError) as error:
-            logging.getLogger("loadloom").warning("Trial %s of %s failed: %s", params, station[STATION], error)
-        else:
-            yield params["trial"], model
+            logging.getLogger("loadloom").warning("Trial %s of %s failed: %s", trial, station[STATION], error)
+            model = None
+        yield trial, model
 
 
-def _epoch_models(station: Record) -> Iterator[tuple[int, WeekModel]]:
+def _epoch_models(station: Record) -> Iterator[tuple[Record, WeekModel]]:
+    """The parent's states up to the epoch that the row's ``trial`` names."""
     sums, parent = Sums.over(station["names"], station["sums"]), WeekModel.from_record(station)
-    states = parent.epochs(sums, station["params"], station["day_weights"], station["rate"])
-    return enumerate(islice(states, station["last_epoch"] + 1))
+    states = parent.epochs(sums, station["params"], station["day_weights"], station["fine_tuning_lr"])
+    for epoch, model in enumerate(islice(states, station["trial"] + 1)):
+        yield {"trial": epoch, **station["params"]}, model
 
 
-def _validation_errors(samples: WeekSamples, stations: DataFrame, candidates: Candidates) -> DataFrame:
-    """Mean errors per station, candidate, target and horizon day; the absolute one on the standardized target."""
+def _validate(samples: WeekSamples, candidates: Candidates) -> DataFrame:
+    """One row per station and candidate, with its ``SCORES`` over all validation samples."""
 
     def score(block: Record) -> Iterator[Record]:
         inputs, loads, cells = unpack_validation(block)
         features = encoded = None
-        for number, model in candidates(block):
-            if model.features != features:
-                features, encoded = model.features, model.encode(block["names"], inputs)
-            levels = model.day_levels(encoded, loads, cells)
-            for target, prefix in enumerate(PREFIXES.values()):
-                key = {STATION: block[STATION], "candidate": number, "target": prefix}
-                scale = {"scale": model.target_stds[target] or 1.0}
-                arrays = loads[target, WEEK:], model.shapes[target, cells[WEEK:]], levels[target]
-                yield from (key | scale | day for day in horizon_errors(*(a.astype(np.float32) for a in arrays)))
-
-    blocks = spread(attach(samples.validation, stations, BLOCK, salts=1), STATION, BLOCK)
-    schema = f"{STATION} string, candidate int, target string, scale double, {HORIZON_ERRORS}"
-    return (
-        map_records(blocks, score, schema)
-        .groupBy(STATION, "candidate", "target", "horizon_day")
-        .agg(
-            F.expr("sum(absolute_error / scale) / sum(steps) AS scaled_error"),
-            F.expr("sum(relative_error) AS relative_error"),
-            F.expr("sum(points) AS points"),
-        )
-    )
-
+        for trial, model in candidates(block):
+            sums = np.zeros(2 + 2 * OUTPUTS)
+            if model is not None:
+                if model.features != features:
+                    features, encoded = model.features, model.encode(block["names"], inputs)
+                weights = loss_weights(trial, block.get("day_weights", DAY_WEIGHTS))
+                sums = _error_sums(model, encoded, loads, cells, weights)
+            yield {**trial, "sums": sums}
+
+    columns = [STATION, "trial", *PARAMETERS]
+    blocks = spread(attach(samples.validation, samples.training, BLOCK, salts=1), STATION, BLOCK)
+    partial = map_records(blocks, score, f"trial int, {_ddl(PARAMETERS)}, sums array<double>", [STATION])
+    scores = {"loss": finite(F.expr("try_divide(sums[0], sums[1])"))}
+    for target, prefix in enumerate(PREFIXES.values()):
+        errors = [f"sums[{2 + target * HORIZON_DAYS + day}]" for day in range(HORIZON_DAYS)]
+        points = [f"sums[{2 + OUTPUTS + target * HORIZON_DAYS + day}]" for day in range(HORIZON_DAYS)]
+        scores[f"{prefix}_mape"] = finite(F.expr(f"try_divide({' + '.join(errors)}, {' + '.join(points)})"))
+        scores[f"{prefix}_mape_by_day"] = F.expr(f"array({', '.join(map('try_divide({}, {})'.format, errors, points))})")
+    return partial.groupBy(*columns).agg(sum_arrays("sums").alias("sums")).select(*columns, *named(scores))
+
+
+def _error_sums(model: WeekModel, encoded: np.ndarray, loads: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss and its number of steps, then the percentage errors and their number per target and horizon day."""
+    arrays = loads[:, WEEK:], model.shapes[:, cells[WEEK:]], model.day_levels(encoded, loads, cells)
+    by_target = [horizon_errors(*target) for target in zip(*(np.ascontiguousarray(a, np.float32) for a in arrays))]
+    absolute, relative, points = np.stack(by_target, axis=1)
+    scaled = absolute / np.where(model.target_stds > 0, model.target_stds, 1.0)[:, None]
+    return np.concatenate([[weights @ scaled.ravel(), len(encoded) * WEEK], relative.ravel(), points.ravel()])
+
+
+def _build(stations: DataFrame, candidates: Candidates, *details: str) -> DataFrame:
+    """The model row of each station's last candidate."""
+    kept = [STATION, "data_points", *PARAMETERS, *SCORES, *details]
 
-def _with_scores(candidates: DataFrame, errors: DataFrame) -> DataFrame:
-    """Add ``SCORES`` to candidates that have ``day_weights`` and both target weights."""
-    daily = "struct(horizon_day, scaled_error, try_divide(relative_error, points) AS mape)"
-    aggregates, by_day, losses = {}, {}, []
-    for prefix in PREFIXES.values():
-        of_target = f"FILTER (WHERE target = '{prefix}')"
-        mape = F.expr(f"try_divide(sum(relative_error) {of_target}, sum(points) {of_target})")
-        aggregates[f"{prefix}_mape"] = finite(mape)
-        aggregates[f"{prefix}_days"] = F.expr(f"sort_array(collect_list({daily}) {of_target})")
-        by_day[f"{prefix}_mape_by_day"] = F.expr(f"{prefix}_days.mape")
-        weighted = f"zip_with(day_weights, {prefix}_days.scaled_error, (weight, error) -> weight * error)"
-        losses.append(f"{prefix}_weight * aggregate({weighted}, 0d, (a, b) -> a + b) / size(day_weights)")
-    scores = errors.groupBy(STATION, "candidate").agg(*named(aggregates))
-    scored = candidates.join(scores, [STATION, "candidate"], "left")
-    return scored.withColumns({"loss": finite(F.expr(" + ".join(losses))), **by_day})
-
-
-def _last_models(stations: DataFrame, candidates: Candidates) -> DataFrame:
     def build(station: Record) -> Iterator[Record]:
-        for _, model in list(candidates(station))[-1:]:
-            yield {STATION: station[STATION], "data_points": station["data_points"], **model.to_record()}
+        *_, (_, model) = candidates(station)
+        yield model.to_record()
+
+    models = map_records(spread(stations, STATION), build, _ddl(MODEL_FIELDS), kept)
+    return models.withColumn("params", F.struct(*PARAMETERS)).drop(*PARAMETERS)
+
 
-    columns = {STATION: "string", "data_points": "long", **MODEL_FIELDS}
-    return map_records(spread(stations, STATION), build, ", ".join(map(" ".join, columns.items())))
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -11,11 +11,10 @@ from loadloom.functions.numbers import finite, scale_divisor, standardize
 from loadloom.operators.features import (
     CODE_PREFIX,
     FEATURES,
-    MEASURED_FEATURES,
     code_name,
+    filled_tail_features,
     future_side,
     seen_code_names,
-    with_all_features,
 )
 from loadloom.operators.groups import attach
 from loadloom.operators.ranking import LENGTH, ROW_NO
@@ -131,9 +130,8 @@ def encoder_inputs(readings: DataFrame, models: DataFrame, holidays: DataFrame)
 
     newest = _newest_features(models).where(F.size("features") > 0)
     layouts = newest.select(STATION, "model_id", F.transform("features", locate).alias("layout"))
-    series = apply_series_defaults(as_series(readings, READING_ORDER).at_least(WEEK))
-    last_week = with_all_features(series, holidays).fill([*TARGETS, *MEASURED_FEATURES]).tail(WEEK)
-    vectors = last_week.rows.select(
+    modelled = as_series(readings.join(layouts, STATION, "left_semi"), READING_ORDER, sized_by=readings)
+    vectors = filled_tail_features(apply_series_defaults(modelled.at_least(WEEK)), holidays, WEEK).rows.select(
         STATION,
         F.expr(f"int({ROW_NO} - {LENGTH} + {WEEK}) AS row_no"),
         "reading_id",

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from loadloom.operators.quantiles import (
     side_by_side,
     with_quantiles,
 )
+from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.readings import with_finite
+from loadloom.operators.series import Series
 
 WINSOR_QUANTILES = (0.001, 0.999)
 OVERFLOW_QUANTILES = (0.01, 0.99)
@@ -83,6 +87,27 @@ def winsorize_filled(groups: AnyGroups, columns: Sequence[str], spread_by: str)
     return bounded.map(lambda rows: rows.withColumns(limited).drop(*(f"{name}_quantiles" for name in columns)))
 
 
+def fill_and_winsorize(series: Series, columns: Sequence[str]) -> Series:
+    """Keep only these columns, as doubles, filled forward and backward or else with 0, and then winsorized.
+
+    For dozens of columns, arrays do this several times faster than as many window functions. So a series that
+    fits one task is cleaned there, and only a long one goes through the distributed fill and quantiles.
+    """
+    columns = list(columns)
+
+    def clean(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(ROW_NO)
+        filled = rows[columns].ffill().bfill().fillna(0.0).to_numpy()
+        limited = np.clip(filled, *np.quantile(filled, WINSOR_QUANTILES, axis=0))
+        return pd.concat([rows.drop(columns=columns), pd.DataFrame(limited, rows.index, columns)], axis=1)
+
+    doubles = series.select(*(F.expr(f"double({name}) AS {name}") for name in columns))
+    return doubles.branch(
+        lambda rows: rows.groupBy(*series.keys).applyInPandas(clean, rows.schema),
+        lambda rows: winsorize_filled(doubles.fill(columns), columns, ROW_NO).large,
+    )
+
+
 def sigma_statistics(column: str) -> dict[str, Column]:
     """The station aggregates that :func:`sigma_clipped` reads."""
     return {

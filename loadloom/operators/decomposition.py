@@ -41,12 +41,13 @@ def moving_average_parts(series: Series) -> Series:
     detrended = {f"{prefix}_detrended": F.expr(f"{target} - {prefix}_trend") for target, prefix in PREFIXES.items()}
 
     def centred_means(window: WindowSpec) -> dict[str, Column]:
-        # The mean of two weekly means one row apart gives the two outermost of their rows half weight.
+        # Two weeks of daily means, one row apart, give the two outermost of their rows half weight.
+        ends = [half - back - shift for back in range(0, WEEK, DAY) for shift in (0, 1)]
         is_complete = F.expr(f"{ROW_NO} > {half} AND {LENGTH} >= {MIN_ROWS}")
         columns = {}
         for prefix in PREFIXES.values():
-            earlier, later = (F.lead(f"{prefix}_ma{WEEK}", rows).over(window) for rows in (half - 1, half))
-            columns[f"{prefix}_trend"] = F.when(is_complete, (earlier + later) / 2)
+            first, *others = (F.lead(f"{prefix}_ma{DAY}", rows).over(window) for rows in ends)
+            columns[f"{prefix}_trend"] = F.when(is_complete, sum(others, first) / len(ends))
         return columns
 
     first_week = {
@@ -55,7 +56,7 @@ def moving_average_parts(series: Series) -> Series:
     }
     seasons = {f"{p}_seasonal": F.expr(f"{p}_detrended_quantiles[0] - {p}_offset") for p in PREFIXES.values()}
     trended = (
-        series.windowed(*rolling(PREFIXES, [WEEK]), centred_means, before=half, after=half)
+        series.windowed(*rolling(PREFIXES, [DAY]), centred_means, before=half, after=half)
         .select(*TARGETS, *trends)
         .fill(trends)
         .with_columns({**detrended, "phase": F.expr(f"{ROW_NO} % {WEEK}")})

@@ -9,6 +9,7 @@ from loadloom.functions.numbers import flag, share, value_at
 from loadloom.operators.decomposition import trailing_seasons, trailing_trends
 from loadloom.operators.groups import attach
 from loadloom.operators.holidays import ROW_FLAGS, SHIFTS, neighbour_row_flags, with_holidays
+from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.readings import known_code
 from loadloom.operators.series import Series
 from loadloom.operators.windows import lag_name, lags, rolling
@@ -93,11 +94,11 @@ def with_all_features(series: Series, holidays: DataFrame, decompose: bool = Fal
     """
 
     def shifted(window: WindowSpec) -> dict[str, Column]:
-        return weather_columns(window) | neighbour_row_flags(window) | lag_columns(window) | _recent_values(window)
+        columns = weather_columns(window) | neighbour_row_flags(window) | lag_columns(window) | _recent_values(window)
+        return columns | (trailing_seasons(window) if decompose else {})
 
     # The rolling steps come first because each of them copies the rows, which are narrow until then.
-    decomposition = (trailing_trends, trailing_seasons) if decompose else ()
-    steps = [*rolling(PREFIXES, ROLLING_WIDTHS), *decomposition, shifted, _recent_quantiles]
+    steps = [*rolling(PREFIXES, ROLLING_WIDTHS), *([trailing_trends] if decompose else []), shifted, _recent_quantiles]
     return (
         series.map(lambda rows: with_holidays(rows, holidays))
         .windowed(*steps, before=FEATURE_REACH, after=max(SHIFTS))
@@ -105,6 +106,24 @@ def with_all_features(series: Series, holidays: DataFrame, decompose: bool = Fal
     )
 
 
+def filled_tail_features(series: Series, holidays: DataFrame, count: int) -> Series:
+    """The last rows of series of prepared readings, with their features filled as over the whole history.
+
+    A row that has all inputs of its features gives every feature a value within the longest lag. No fill
+    reaches back past that, so only the rows from the last such row that lies early enough are computed.
+    """
+
+    def completeness(window: WindowSpec) -> dict[str, Column]:
+        earlier = [*((target, 1) for target in PREFIXES), *(("temp", rows) for rows in TEMP_DIFFS)]
+        inputs = F.array(*PREFIXES, *WEATHER, *(F.lag(name, rows).over(window) for name, rows in earlier))
+        return {"is_complete": F.forall(inputs, F.isnotnull)}
+
+    anchor = F.expr(f"max(if(is_complete AND {ROW_NO} <= {LENGTH} - {count + max(LAGS)}, {ROW_NO}, 0))")
+    anchored = series.windowed(completeness, before=max(TEMP_DIFFS)).with_totals({"anchor": anchor}, ROW_NO)
+    needed = anchored.where(F.expr(f"{ROW_NO} > anchor - {max(ROLLING_WIDTHS)}"))
+    return with_all_features(needed, holidays).fill([*PREFIXES, *MEASURED_FEATURES]).tail(count)
+
+
 def code_name(code: Column) -> Column:
     """The name of a weather code's indicator."""
     return F.concat(F.lit(CODE_PREFIX), code.cast("string"))

@@ -113,6 +113,12 @@ def apply_series_defaults(series: Series) -> Series:
     return series.with_totals(counts, ROW_NO).map(lambda rows: rows.withColumns(measures).drop(*counts))
 
 
+def filled_measures(series: Series) -> Series:
+    """Series of raw readings, cleaned, with all holes closed and defaults for the columns that stay empty."""
+    filled = series.map(with_finite).fill(MEASURES)
+    return filled.with_columns(defaulted_measures({name: F.isnotnull(name) for name in DEFAULTED}))
+
+
 def resample(readings: DataFrame) -> DataFrame:
     """The mean of both targets in every quarter hour from a station's first reading to its last."""
     current = with_clean_power(latest_versions(readings, "reading_id", TARGETS))

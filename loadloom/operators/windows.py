@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from loadloom.domain import DAY
 from loadloom.operators.series import Series, WindowColumns
 
+# What is known of a window's values: how many there are, their mean and their sum of squared deviations.
+_MOMENTS = ("count", "mean", "squares")
+
 
 def lag_name(prefix: str, rows: int) -> str:
     """``power_lag4`` for four rows; lags of several whole days are named like ``power_lag7d``."""
@@ -32,17 +35,16 @@ def rolling(prefixes: Mapping[str, str], widths: Sequence[int]) -> list[WindowCo
     (Chan, Golub and LeVeque, 1983), at a cost of its logarithm. Unlike a difference of running totals, that
     forgets a spike once it is out of range and gives equal values a deviation of exactly 0.
     """
-    single_rows, statistics = {}, {}
-    for column, prefix in prefixes.items():
-        single_rows |= zip(_moments(column, 1), (f"double({column} IS NOT NULL)", f"coalesce({column}, 0d)", "0d"))
-        for width in widths:
-            count, mean, squares = _moments(column, width)
-            statistics[f"{prefix}_ma{width}"] = f"if({count} > 0, {mean}, null)"
-            statistics[f"{prefix}_std{width}"] = f"if({count} > 1, sqrt({squares} / ({count} - 1)), null)"
-
-    steps = [_plain(single_rows)]
+    single_rows = {column: (f"double({column} IS NOT NULL)", f"coalesce({column}, 0d)", "0d") for column in prefixes}
+    steps = [_plain({"_moments_1": _moments(single_rows)})]
     for _, level in groupby(sorted(_with_halves(widths)), key=lambda width: (width - 1).bit_length()):
-        steps += _pool_halves(list(product(prefixes, level)))
+        steps += _pool_halves(list(prefixes), list(level))
+
+    statistics = {}
+    for (column, prefix), width in product(prefixes.items(), widths):
+        count, mean, squares = _fields(f"_moments_{width}", column)
+        statistics[f"{prefix}_ma{width}"] = f"if({count} > 0, {mean}, null)"
+        statistics[f"{prefix}_std{width}"] = f"if({count} > 1, sqrt({squares} / ({count} - 1)), null)"
     return [*steps, _plain(statistics)]
 
 
@@ -54,9 +56,14 @@ def with_history(
     return series.windowed(*steps, before=max((*distances, *widths)))
 
 
-def _moments(column: str, width: int | str) -> tuple[str, ...]:
-    """Scratch columns for a window's count of values, their mean and their sum of squared deviations."""
-    return tuple(f"_{column}_{moment}_{width}" for moment in ("count", "mean", "squares"))
+def _moments(by_column: Mapping[str, Sequence[str]]) -> str:
+    """SQL for one struct with the ``_MOMENTS`` of all columns. Spark copies a struct faster than its fields."""
+    fields = (f"{text} AS {column}_{name}" for column, texts in by_column.items() for name, text in zip(_MOMENTS, texts))
+    return f"struct({', '.join(fields)})"
+
+
+def _fields(moments: str, column: str) -> list[str]:
+    return [f"{moments}.{column}_{name}" for name in _MOMENTS]
 
 
 def _with_halves(widths: Iterable[int]) -> set[int]:
@@ -64,22 +71,23 @@ def _with_halves(widths: Iterable[int]) -> set[int]:
     return wide and wide | _with_halves(half for width in wide for half in (width // 2, width - width // 2))
 
 
-def _pool_halves(windows: Sequence[tuple[str, int]]) -> list[WindowColumns]:
-    fetched, pooled = {}, {}
-    for column, width in windows:
-        newer_rows = width - width // 2
-        count, mean, squares = _moments(column, newer_rows)
-        older_count, older_mean, older_squares = older = _moments(column, f"older_{width}")
-        fetched |= {name: (source, newer_rows) for name, source in zip(older, _moments(column, width // 2))}
-        gap = f"({older_mean} - {mean})"
-        shift = f"({gap} * ({older_count} / greatest({count} + {older_count}, 1d)))"
-        sums = (f"{count} + {older_count}", f"{mean} + {shift}", f"{squares} + {older_squares} + {gap} * {count} * {shift}")
-        pooled |= zip(_moments(column, width), sums)
-
+def _pool_halves(columns: Sequence[str], widths: Sequence[int]) -> list[WindowColumns]:
     def fetch_older_halves(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(source, rows, 0.0).over(window) for name, (source, rows) in fetched.items()}
-
-    return [fetch_older_halves, _plain(pooled)]
+        empty = _moments(dict.fromkeys(columns, ("0d",) * len(_MOMENTS)))
+        return {
+            f"_older_{width}": F.expr(f"lag(_moments_{width // 2}, {width - width // 2}, {empty})").over(window)
+            for width in widths
+        }
+
+    def pooled(column: str, width: int) -> tuple[str, str, str]:
+        count, mean, squares = _fields(f"_moments_{width - width // 2}", column)
+        older_count, older_mean, older_squares = _fields(f"_older_{width}", column)
+        total, gap = f"{count} + {older_count}", f"({older_mean} - {mean})"
+        shift = f"({gap} * ({older_count} / greatest({total}, 1d)))"
+        return total, f"{mean} + {shift}", f"{squares} + {older_squares} + {gap} * {count} * {shift}"
+
+    merged = {f"_moments_{width}": _moments({column: pooled(column, width) for column in columns}) for width in widths}
+    return [fetch_older_halves, _plain(merged)]
 
 
 def _plain(expressions: Mapping[str, str]) -> WindowColumns:

@@ -18,7 +18,7 @@ from loadloom.domain import (
 from loadloom.functions.clock import calendar_columns
 from loadloom.functions.numbers import share
 from loadloom.operators import decomposition, features, holidays
-from loadloom.operators.cleaning import winsorize_filled
+from loadloom.operators.cleaning import fill_and_winsorize
 from loadloom.operators.correlation import rank_by_correlation
 from loadloom.operators.groups import named
 from loadloom.operators.incremental import history_rows, revised_features
@@ -66,20 +66,16 @@ class FeatureStore:
         return with_history(series, {POWER: "power"}, _STORED_LAGS, [DAY]).rows
 
 
-def feature_series(readings: DataFrame, calendar: DataFrame, decompose: bool = False) -> Series:
+def feature_series(readings: DataFrame, calendar: DataFrame) -> Series:
     """From raw readings to their prepared targets and all features; nothing is filled."""
-    return features.with_all_features(apply_series_defaults(as_series(readings, READING_ORDER)), calendar, decompose)
+    return features.with_all_features(apply_series_defaults(as_series(readings, READING_ORDER)), calendar)
 
 
-def training_series(readings: DataFrame, calendar: DataFrame, decompose: bool = False) -> Series:
-    """:func:`feature_series` with every column filled and winsorized per station, all as doubles.
-
-    Stations without any total load are left out. ``raw_code`` is the weather code before it was limited.
-    """
-    derived = decomposition.DECOMPOSITION_FEATURES if decompose else ()
-    filled = feature_series(readings, calendar, decompose).fill([*TARGETS, *features.MEASURED_FEATURES, *derived])
-    usable = filled.where(F.col(POWER).isNotNull()).with_columns({"raw_code": F.col("code")})
-    return winsorize_filled(usable, [*TARGETS, *features.FEATURES, *derived], "reading_id")
+def training_series(readings: DataFrame, calendar: DataFrame) -> Series:
+    """:func:`feature_series` with every column filled and winsorized, for the stations that have a total load."""
+    prepared = apply_series_defaults(as_series(readings, READING_ORDER))
+    usable = prepared.with_totals({"power_points": F.count(POWER)}, "reading_id").where(F.expr("power_points > 0"))
+    return fill_and_winsorize(features.with_all_features(usable, calendar), [*TARGETS, *features.FEATURES])
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

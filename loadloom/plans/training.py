@@ -1,7 +1,7 @@
 """Selecting features for, training and fine-tuning the week-ahead models."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,12 @@ from loadloom.functions.losses import day_weights
 from loadloom.models import week_training
 from loadloom.models.boosting import choose_features, feature_gains
 from loadloom.models.registry import ModelRegistry
-from loadloom.models.week_samples import COMMON_INPUTS, WeekSamples, week_samples
+from loadloom.models.week_samples import WeekSamples, model_inputs, week_samples
 from loadloom.operators.incremental import apply_updates
 from loadloom.operators.quality import history_sizes
 from loadloom.operators.readings import has_key, only_station
 from loadloom.operators.series import as_series
 from loadloom.operators.trials import DEFAULT_PARAMETERS, PRESET_PARAMETERS, resolve_parameters
-from loadloom.plans.features import training_series
 from loadloom.sources.feeds import HOLIDAYS, READINGS, TRIALS, UPDATES
 from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import materialize, new_folder
@@ -80,17 +79,15 @@ class TrainingJob:
         """The samples of some of the job's stations, with their feature ranking if one was learned."""
         samples = week_samples(as_series(readings, READING_ORDER, sized_by=self.readings), self.holidays)
         lists = self.table("feature_lists")
-        if not lists.exists():
-            return samples
-        return replace(samples, training=samples.training.join(lists.read().select(STATION, "ranking"), STATION, "left"))
+        return samples.joined(lists.read().select(STATION, "ranking"), "left") if lists.exists() else samples
 
     def select_features(self, top_k: int = DEFAULT_SETTINGS["top_k"]) -> DataFrame:
         """Rank each station's features by boosted-tree gain, and save its lists to ``feature_lists``.
 
         Later training in this folder follows that ranking instead of the far cheaper one by correlation.
         """
-        table = training_series(self.readings, self.holidays, decompose=True).at_least(2 * WEEK)
-        chosen = self.table("feature_gains").add(choose_features(feature_gains(table, COMMON_INPUTS), top_k))
+        inputs = model_inputs(as_series(self.readings, READING_ORDER).at_least(2 * WEEK), self.holidays)
+        chosen = self.table("feature_gains").add(choose_features(feature_gains(inputs), top_k))
         conditions = {"ranking": "true", "encoder_features": "in_encoder", "decoder_features": "in_decoder"}
         lists = (
             F.expr(f"sort_array(collect_list((feature_rank, feature)) FILTER (WHERE {condition})).feature AS {name}")
@@ -120,7 +117,7 @@ class TrainingJob:
         """Save a new version for each trainable station with its best trial's parameters, or the preset ones."""
         samples = self.samples(self.readings)
         settings = materialize(resolve_parameters(samples.training, trials, PRESET_PARAMETERS), "settings")
-        saved = self.registry.register(week_training.train(samples, settings))
+        saved = self.registry.register(week_training.train(samples.joined(settings)))
         return settings.join(saved, STATION, "left").selectExpr(
             STATION,
             "if(trial_id IS NULL, 'preset', 'tuned') AS source",
@@ -168,8 +165,7 @@ class TrainingJob:
 
 def train_with_defaults(samples: WeekSamples) -> DataFrame:
     """A model row with ``DEFAULT_SETTINGS`` for every station of these samples."""
-    defaults = (F.lit(value).alias(name) for name, value in DEFAULT_SETTINGS.items())
-    return week_training.train(samples, samples.training.select(STATION, *defaults))
+    return week_training.train(samples.with_columns({name: F.lit(value) for name, value in DEFAULT_SETTINGS.items()}))
 
 
 def select_features_by_gain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,12 +66,14 @@ def search(job: TrainingJob, trials: Column) -> DataFrame:
     """
     samples = job.samples(job.readings)
     identity = [STATION, "trial", *PARAMETERS]
-    planned = samples.training.select(STATION, F.inline(trials))
     log = job.table("trials", ())
-    had_trials = log.exists()
-    scored = log.add(score_trials(samples, log.without_stored(planned, identity)))
-    if had_trials:
+    if log.exists():
+        planned = samples.training.select(STATION, F.inline(trials))
+        pending = log.without_stored(planned, identity).groupBy(STATION)
+        log.add(score_trials(samples.joined(pending.agg(F.collect_list(F.struct(*identity[1:])).alias("trials")))))
         scored = log.read().join(planned, identity, "left_semi")
+    else:
+        scored = log.add(score_trials(samples.with_columns({"trials": trials})))
 
     best = job.table("best_params").add(best_of(scored, "power_mape"))
     job.registry.register(build_models(samples, best))
