@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadloom.domain import DAY, STEP_MINUTES
-from loadloom.functions.numbers import as_column, flag, floor_div
+from loadloom.functions.numbers import as_column, flag, floor_div, six_decimals
 
 # The peak period, 08:30 to 17:30, in minutes after midnight.
 PEAK_MINUTES = (510, 1050)
@@ -77,11 +77,8 @@ def day_angle(ts: Column | str) -> Column:
 
 
 def cyclic(name: str, angle: Column) -> dict[str, Column]:
-    """``sin_<name>`` and ``cos_<name>`` to six decimals, without the decimal arithmetic of ``round``."""
-    return {
-        f"sin_{name}": F.rint(F.sin(angle) * 1e6).cast("long") / 1e6,
-        f"cos_{name}": F.rint(F.cos(angle) * 1e6).cast("long") / 1e6,
-    }
+    """``sin_<name>`` and ``cos_<name>`` to six decimals."""
+    return {f"sin_{name}": six_decimals(F.sin(angle)), f"cos_{name}": six_decimals(F.cos(angle))}
 
 
 def cyclic_weekday(ts: Column | str) -> dict[str, Column]:

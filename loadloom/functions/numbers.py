@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import EPSILON
 
+# From this size on, neighbouring doubles are about a millionth apart.
+_NO_SIXTH_DECIMAL = 2.0**32
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -15,7 +18,7 @@ def as_column(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and infinities, null for null. Spark sorts NaN above infinity."""
-    return F.abs(value) < math.inf
+    return F.abs(as_column(value)) < math.inf
 
 
 def finite(value: Column | str) -> Column:
@@ -34,6 +37,13 @@ def clip(value: Column | str, lower: Column | float, upper: Column | float) -> C
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
+def six_decimals(value: Column | str) -> Column:
+    """Round half away from zero. Spark's ``round`` goes through decimal text, which costs several times more."""
+    value = as_column(value)
+    millionths = (value * 1e6 + F.signum(value) * 0.5).cast("long")
+    return F.when(F.abs(value) < _NO_SIXTH_DECIMAL, millionths / 1e6).otherwise(value)
+
+
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division that rounds down, also below zero."""
     return F.call_function("div", as_column(value) - F.pmod(value, F.lit(divisor)), F.lit(divisor))
@@ -81,6 +91,6 @@ def interpolate(low: Column, high: Column, position: Column) -> Column:
 
 def value_at(ascending: Column | str, position: Column) -> Column:
     """The value at a fractional position of a sorted array, counted from 0; null for an empty array."""
-    low = F.get(ascending, F.floor(position).cast("int"))
-    high = F.get(ascending, F.ceil(position).cast("int"))
-    return interpolate(low, high, position)
+    index = position.cast("int")
+    low = F.get(ascending, index)
+    return low + F.coalesce(F.get(ascending, index + 1) - low, F.lit(0.0)) * (position - index)

@@ -92,11 +92,12 @@ def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
 def _reweighted_step(samples: DataFrame, fits: DataFrame) -> DataFrame:
     level = f"aggregate(slice(past_load, -{DAY}, {DAY}), 0d, (a, b) -> a + b) / {DAY} AS level"
     error = f"actual - ({' + '.join(f'{name} * {term}' for name, term in _TERMS.items())})"
+    weight = f"importance / greatest(abs(error), {_SMOOTHING} * scale, 1e-30)"
     examples = (
         attach(samples.selectExpr("*", level), fits, "sample_no")
         .selectExpr("*", "posexplode(future_load) AS (index, actual)")
         .withColumns({"week": F.expr("past_load[index]"), "importance": day_weights()[F.expr(f"int(index / {DAY})")]})
-        .selectExpr("*", f"{error} AS error", f"importance / greatest(abs(error), {_SMOOTHING} * scale, 1e-30) AS weight")
+        .selectExpr("*", f"{error} AS error", f"{weight} AS weight")
     )
     columns = [*_TERMS.values(), "error"]
     products = (F.expr(f"sum(weight * {a} * {b}) AS sum_{a}_{b}") for a in _TERMS.values() for b in columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.sources.store import StoredTable
+from loadloom.sources.workspace import no_rows
 
 # Losses are kept to this many decimals; smaller changes are noise, not improvement.
 _LOSS_DECIMALS = 4
@@ -60,7 +61,8 @@ def run_epochs(
 def loss_history(history: StoredTable) -> DataFrame:
     """One row per epoch with both losses; ``is_best`` marks the last one that improved."""
     if not history.exists():
-        return history.spark.createDataFrame([], "epoch int, train_loss double, validation_loss double, is_best boolean")
+        schema = "epoch int, train_loss double, validation_loss double, is_best boolean"
+        return no_rows(history.spark, schema)
     epochs = history.read().selectExpr("int(epoch) AS epoch", "train_loss", "validation_loss")
     best = epochs.agg(F.expr("min_by(epoch, (validation_loss, epoch))")).scalar()
     return epochs.withColumn("is_best", F.col("epoch") == best)

@@ -79,14 +79,14 @@ def extend(states: DataFrame, latest: DataFrame) -> DataFrame:
     def gap(name: str) -> str:
         return f"(new.mean_{name} - {old(f'mean_{name}')})"
 
+    def pooled_moment(a: str, b: str) -> str:
+        return f"{old(_moment(a, b))} + new.{_moment(a, b)} + {gap(a)} * {gap(b)} * {old('examples')} * {share}"
+
     share = f"(new.examples / greatest({old('examples')} + new.examples, 1))"
     pooled = {
         "examples": f"{old('examples')} + new.examples",
         **{f"mean_{name}": f"{old(f'mean_{name}')} + {gap(name)} * {share}" for name in _VARIABLES},
-        **{
-            _moment(a, b): f"{old(_moment(a, b))} + new.{_moment(a, b)} + {gap(a)} * {gap(b)} * {old('examples')} * {share}"
-            for a, b in _PAIRS
-        },
+        **{_moment(a, b): pooled_moment(a, b) for a, b in _PAIRS},
         "new_examples": "new.examples",
     }
     both = added.alias("new").join(states.alias("old"), STATION, "left")

@@ -1,0 +1,153 @@
+"""A recurrent forecasting network and its gradient, for one minibatch at a time.
+
+A stack of LSTM layers (Hochreiter and Schmidhuber, 1997) reads the past, one segment of rows per step (Lin and
+others, 2023). With a decoder, a second stack starts from its final states and walks through the future's
+segments. A small dense head turns the state, and what is known of a future row, into that row's outputs.
+
+Every layer returns its result together with the function that passes a gradient back through it.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+_HEAD_UNITS = 16
+
+# A layer's weights and the array that collects their gradient.
+_Layer = tuple[np.ndarray, np.ndarray]
+
+# From the shape of a layer's outputs to the factors that drop some of them.
+Dropout = Callable[[tuple[int, ...]], np.ndarray | float]
+
+
+@dataclass(frozen=True)
+class Network:
+    """The shape of a network. Its weights are one flat array, which Spark can average over blocks of samples."""
+
+    segment_inputs: int
+    row_inputs: int
+    outputs: int
+    hidden_dim: int
+    num_layers: int
+    has_decoder: bool
+
+    def first_weights(self, draws: np.random.Generator) -> np.ndarray:
+        """Random weights under which all outputs are 0."""
+        parts = (
+            draws.normal(0.0, 0.0 if name == "output" else rows**-0.5, rows * columns)
+            for name, (rows, columns) in self._shapes().items()
+        )
+        return np.concatenate(list(parts))
+
+    def run(
+        self, weights: np.ndarray, past: np.ndarray, future: np.ndarray, dropout: Dropout = lambda shape: 1.0
+    ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """The outputs, and a function from their gradient to that of the weights.
+
+        ``past`` has the axes (segment, sample, input); ``future`` and the outputs (segment, sample, row, value).
+        """
+        gradient = np.zeros_like(weights)
+        layers = dict(zip(self._shapes(), zip(self._matrices(weights), self._matrices(gradient))))
+        at_rest = np.zeros((self.num_layers, 2, past.shape[1], self.hidden_dim), weights.dtype)
+        encoded, states, encoder_back = _stack(past, at_rest, layers, "encoder", dropout)
+        if self.has_decoder:
+            context, _, decoder_back = _stack(future.mean(axis=2), states, layers, "decoder", dropout)
+        else:
+            context = encoded[-1:]
+        from_context, context_back = _dense(context, layers["context"])
+        from_row, row_back = _dense(future, layers["row"])
+        units = np.maximum(from_row + from_context[:, :, None], 0)
+        outputs, output_back = _dense(units, layers["output"])
+
+        def back(d_outputs: np.ndarray) -> np.ndarray:
+            d_units = output_back(d_outputs) * (units > 0)
+            row_back(d_units)
+            d_encoded, d_states = np.zeros_like(encoded), at_rest
+            if self.has_decoder:
+                d_states = decoder_back(context_back(d_units.sum(axis=2)), at_rest)
+            else:
+                d_encoded[-1:] = context_back(d_units.sum(axis=(0, 2))[None])
+            encoder_back(d_encoded, d_states)
+            return gradient
+
+        return outputs, back
+
+    def _shapes(self) -> dict[str, tuple[int, int]]:
+        hidden, shapes = self.hidden_dim, {}
+        stacks = {"encoder": self.segment_inputs} | ({"decoder": self.row_inputs} if self.has_decoder else {})
+        for stack, inputs in stacks.items():
+            for level in range(self.num_layers):
+                shapes[f"{stack}_in{level}"] = ((hidden if level else inputs) + 1, 4 * hidden)
+                shapes[f"{stack}_loop{level}"] = (hidden, 4 * hidden)
+        head = {"context": (hidden + 1, _HEAD_UNITS), "row": (self.row_inputs + 1, _HEAD_UNITS)}
+        return shapes | head | {"output": (_HEAD_UNITS + 1, self.outputs)}
+
+    def _matrices(self, flat: np.ndarray) -> list[np.ndarray]:
+        shapes = list(self._shapes().values())
+        ends = np.cumsum([rows * columns for rows, columns in shapes])
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+
+def _dense(inputs: np.ndarray, layer: _Layer) -> tuple[np.ndarray, Callable]:
+    """An affine map of the last axis. The last row of the weights is the bias."""
+    weights, gradient = layer
+    flat = inputs.reshape(-1, inputs.shape[-1])
+
+    def back(d_outputs: np.ndarray) -> np.ndarray:
+        d_flat = d_outputs.reshape(len(flat), -1)
+        gradient[:-1], gradient[-1] = flat.T @ d_flat, np.ones(len(flat), flat.dtype) @ d_flat
+        return (d_flat @ weights[:-1].T).reshape(inputs.shape)
+
+    return (flat @ weights[:-1] + weights[-1]).reshape(*inputs.shape[:-1], -1), back
+
+
+def _stack(
+    inputs: np.ndarray, states: np.ndarray, layers: dict[str, _Layer], name: str, dropout: Dropout
+) -> tuple[np.ndarray, np.ndarray, Callable]:
+    """LSTM layers on top of each other: the outputs of the uppermost, and the final states of all."""
+    finals, passes = [], []
+    for level, state in enumerate(states):
+        drives, drives_back = _dense(inputs, layers[f"{name}_in{level}"])
+        outputs, final, loop_back = _lstm(drives, state, layers[f"{name}_loop{level}"])
+        kept = dropout(outputs.shape)
+        inputs = outputs * kept
+        finals.append(final)
+        passes.append((drives_back, loop_back, kept))
+
+    def back(d_outputs: np.ndarray, d_finals: np.ndarray) -> np.ndarray:
+        d_states = np.empty_like(d_finals)
+        for level, (drives_back, loop_back, kept) in reversed(list(enumerate(passes))):
+            d_drives, d_states[level] = loop_back(d_outputs * kept, d_finals[level])
+            d_outputs = drives_back(d_drives)
+        return d_states
+
+    return inputs, np.array(finals), back
+
+
+def _lstm(drives: np.ndarray, state: np.ndarray, layer: _Layer) -> tuple[np.ndarray, tuple, Callable]:
+    """The recurrence of one layer, whose state is its output and its memory. Gates are ``(1 + tanh) / 2``."""
+    loop, gradient = layer
+    outputs, memories = np.empty((2, len(drives) + 1, *state[0].shape), drives.dtype)
+    outputs[0], memories[0] = state
+    squashed, gates = np.empty_like(drives), np.empty_like(drives)
+    news, (_, admit, keep, show) = squashed[..., : len(loop)], np.split(gates, 4, axis=-1)
+    for step, drive in enumerate(drives):
+        gates[step] = (1 + np.tanh(drive + outputs[step] @ loop, out=squashed[step])) / 2
+        memories[step + 1] = keep[step] * memories[step] + admit[step] * news[step]
+        outputs[step + 1] = show[step] * np.tanh(memories[step + 1])
+
+    def back(d_outputs: np.ndarray, d_final: np.ndarray) -> tuple[np.ndarray, tuple]:
+        shown = np.tanh(memories[1:])
+        into_memory = show * (1 - shown**2)
+        d_drives = np.concatenate([admit, news / 2, memories[:-1] / 2, shown / 2], axis=-1) * (1 - squashed**2)
+        d_output, d_memory = d_final
+        for step in reversed(range(len(drives))):
+            d_output = d_output + d_outputs[step]
+            d_memory = d_memory + d_output * into_memory[step]
+            d_drives[step] *= np.concatenate([d_memory, d_memory, d_memory, d_output], axis=1)
+            d_output, d_memory = d_drives[step] @ loop.T, d_memory * keep[step]
+        gradient[:] = np.tensordot(outputs[:-1], d_drives, ([0, 1], [0, 1]))
+        return d_drives, (d_output, d_memory)
+
+    return outputs[1:], (outputs[-1], memories[-1]), back

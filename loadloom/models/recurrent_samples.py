@@ -1,0 +1,161 @@
+"""What the recurrent networks read: blocks of packed rows, and the minibatches that tasks cut from them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadloom.domain import DAY, DAY_WEIGHTS, STATION, TARGETS, WEEK
+from loadloom.functions.clock import cyclic, cyclic_weekday, day_angle, is_peak, is_weekday
+from loadloom.functions.numbers import flag
+from loadloom.models.day_ahead import PAST
+from loadloom.models.kernels import Record, map_groups, pack
+from loadloom.models.recurrent import Network
+from loadloom.models.week_samples import COMMON_INPUTS
+from loadloom.operators.load_export import LOAD, LOAD_FEATURES
+from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.series import BLOCK, IS_OWN, PIECE
+
+NETWORK = "network"
+SHARED_NETWORK = "all"
+
+_CALENDAR_INPUTS = 6
+_MAX_DEVIATIONS = 3.0
+_LEAST_SPREAD = 1e-3
+
+# Blocks are stored in single precision, whose range must also hold differences of values.
+_LARGEST_VALUE = 1e30
+
+
+@dataclass(frozen=True)
+class Design:
+    """A kind of network: what it reads, what it forecasts, and whether all stations share one."""
+
+    past: int
+    future: int
+    targets: tuple[str, ...]
+    features: tuple[str, ...]
+    day_weights: tuple[float, ...]
+    has_decoder: bool
+    is_shared: bool
+
+    @property
+    def span(self) -> int:
+        """The rows of a sample."""
+        return self.past + self.future
+
+    def owner(self) -> Column:
+        """The name of the network that serves a row's station."""
+        return F.lit(SHARED_NETWORK) if self.is_shared else F.col(STATION)
+
+    def values(self, ts: str) -> Column:
+        """A row as one array: its targets, its features, and the calendar that is also known of future rows."""
+        is_work = flag(is_weekday(ts) & (F.col("is_holiday") == 0))
+        calendar = [*cyclic("hour", day_angle(ts)).values(), *cyclic_weekday(ts).values(), is_peak(ts), is_work]
+        return F.concat(F.expr(f"array({', '.join((*self.targets, *self.features))})"), F.array(*calendar))
+
+    def network(self, shape: Record) -> Network:
+        """The network with this ``hidden_dim``, ``num_layers`` and ``segment`` length."""
+        outputs = len(self.targets)
+        inputs = shape["segment"] * outputs + len(self.features), _CALENDAR_INPUTS + 2 * outputs
+        return Network(*inputs, outputs, shape["hidden_dim"], shape["num_layers"], self.has_decoder)
+
+
+WEEK_AHEAD = Design(WEEK, WEEK, TARGETS, COMMON_INPUTS, DAY_WEIGHTS, has_decoder=True, is_shared=False)
+DAY_AHEAD = Design(PAST, DAY, (LOAD,), (*LOAD_FEATURES, "station_enc"), (1.0,), has_decoder=False, is_shared=True)
+
+
+def pack_blocks(rows: DataFrame, design: Design) -> DataFrame:
+    """One row per block of rows that carry their ``values`` and their station's count of ``training_samples``.
+
+    A block's first ``training`` samples train and the ``validation`` samples after them validate. ``moments``
+    holds the count, sum and sum of squares of each value over its own training rows.
+    """
+
+    def reduce(block: Record) -> Iterator[Record]:
+        values, row_no, limit = _limited(block["values"]), block[ROW_NO], block["training_samples"][0]
+        samples = max(len(values) - design.span + 1, 0)
+        training = int(np.clip(limit - row_no[0] + 1, 0, samples))
+        seen = values[block[IS_OWN] & (row_no < limit + design.span) & (limit > 0)]
+        moments = np.concatenate([np.sum(~np.isnan(seen), axis=0), np.nansum(seen, axis=0), np.nansum(seen**2, axis=0)])
+        counts = {"training": training, "validation": samples - training}
+        yield {"values": pack(values, np.float32), "moments": moments, **counts}
+
+    keys = [name for name in (STATION, PIECE, BLOCK) if name in rows.columns]
+    needed = rows.select(*keys, ROW_NO, IS_OWN, "training_samples", "values")
+    schema = "values binary, moments array<double>, training int, validation int"
+    return map_groups(needed, keys, ROW_NO, reduce, schema).drop(PIECE).withColumn(NETWORK, design.owner())
+
+
+def scalers(moments: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``means`` and ``stds`` of summed moments. A constant has a deviation of 1, and so has an empty column."""
+    counts, sums, squares = moments.reshape(3, -1)
+    means, mean_squares = sums / np.maximum(counts, 1), squares / np.maximum(counts, 1)
+    variances = mean_squares - means**2
+    return {"means": means, "stds": np.sqrt(np.where(variances > 1e-10 * mean_squares, variances, 1.0))}
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A network's inputs for some samples. Its forecast of ``actual`` is ``baseline + spread * outputs``."""
+
+    past: np.ndarray
+    future: np.ndarray
+    baseline: np.ndarray
+    spread: np.ndarray
+    actual: np.ndarray
+
+
+class Samples:
+    """The samples within consecutive rows of ``values``, standardized by a network's scalers."""
+
+    def __init__(self, values: np.ndarray, design: Design, network: Record):
+        self.design, self.segment = design, network["segment"]
+        values = _limited(values).reshape(-1, len(network["means"]))
+        scaled = _limited(np.nan_to_num((values - network["means"]) / network["stds"]))
+        features = np.clip(scaled[:, len(design.targets) : -_CALENDAR_INPUTS], -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        self.feature_totals = np.cumsum(np.vstack([np.zeros(features.shape[1]), features]), axis=0)
+        self.loads = np.ascontiguousarray(scaled[:, : len(design.targets)].T, np.float32)
+        self.calendar = np.ascontiguousarray(values[:, -_CALENDAR_INPUTS:].T, np.float32)
+
+    def batch(self, starts: np.ndarray) -> Batch:
+        """The samples that start at these rows.
+
+        Loads are taken relative to each sample's own past, so that stations and seasons look alike, and the
+        network only has to correct the median of the past days. Features are averaged over each segment.
+        """
+        design, segment = self.design, self.segment
+        past, actual = np.split(_runs(self.loads, starts, design.span), [design.past], axis=2)
+        level = past.mean(axis=2, keepdims=True)
+        spread = np.abs(past - level).mean(axis=2, keepdims=True) + _LEAST_SPREAD
+        relative = np.clip((past - level) / spread, -2 * _MAX_DEVIATIONS, 2 * _MAX_DEVIATIONS)
+        days = np.sort(relative.reshape(*past.shape[:2], -1, DAY), axis=2)
+        usual = np.tile(days[:, :, days.shape[2] // 2], design.future // DAY)
+        calendar = _runs(self.calendar, starts + design.past, design.future)
+        future = np.concatenate([calendar, usual, relative[:, :, -design.future :]])
+        edges = starts + np.arange(0, design.past + 1, segment)[:, None]
+        features = np.diff(self.feature_totals[edges], axis=0) / segment
+        loads = self._in_segments(relative).reshape(*features.shape[:2], -1)
+        return Batch(
+            past=np.concatenate([loads, features], axis=2, dtype=np.float32),
+            future=self._in_segments(future),
+            baseline=self._in_segments(level + spread * usual),
+            spread=spread.transpose(1, 2, 0),
+            actual=self._in_segments(actual),
+        )
+
+    def _in_segments(self, runs: np.ndarray) -> np.ndarray:
+        """From the axes (value, sample, row) to (segment, sample, row, value)."""
+        return np.ascontiguousarray(runs.reshape(*runs.shape[:2], -1, self.segment).transpose(2, 1, 3, 0))
+
+
+def _runs(columns: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(columns, length, axis=1)[:, starts]
+
+
+def _limited(values: np.ndarray) -> np.ndarray:
+    return np.clip(values, -_LARGEST_VALUE, _LARGEST_VALUE)

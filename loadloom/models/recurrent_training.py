@@ -1,0 +1,207 @@
+"""Training many recurrent networks side by side, each on any number of blocks of samples.
+
+In an epoch, every block is joined with its network's weights and improves them on its own samples. Spark then
+averages the results per network (McMahan and others, 2017). A station with a long history and a network that the
+whole fleet shares thus spread over the cluster in the same way, and no weights ever leave it.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loadloom.domain import DAY, STATION, TARGET_WEIGHTS
+from loadloom.functions.numbers import finite
+from loadloom.models.kernels import Record, map_records, mean_arrays, sum_arrays
+from loadloom.models.recurrent_samples import NETWORK, Batch, Design, Samples, scalers
+from loadloom.operators.forecasts import coming_steps
+from loadloom.operators.groups import attach, spread
+from loadloom.operators.holidays import with_holidays
+from loadloom.operators.ranking import LENGTH, ROW_NO
+from loadloom.operators.series import BLOCK, Series
+from loadloom.sources.store import StoredTable
+from loadloom.sources.workspace import materialize
+
+# What is stored beside a network's weights, so that its row is all that a forecast needs.
+_SHAPE = ("hidden_dim", "num_layers", "segment")
+_FIXED = (*_SHAPE, "means", "stds")
+
+# Every epoch that does not improve a network multiplies its learning rate by this.
+_SLOWDOWN = 0.7
+
+
+@dataclass(frozen=True)
+class NetworkSettings:
+    """How networks are shaped and trained. The defaults suit executors without accelerators.
+
+    A recurrent step reads ``segment`` rows. Neighbouring samples nearly coincide, so a sweep over a block takes
+    one out of every ``stride``, a different one each time, and an epoch makes several ``sweeps``. With all
+    three at 1, a network reads row by row and sees every sample once per epoch.
+    """
+
+    hidden_dim: int = 16
+    num_layers: int = 1
+    segment: int = 24
+    stride: int = 48
+    sweeps: int = 4
+    batch_size: int = 16
+    drop_rate: float = 0.2
+    learning_rate: float = 0.01
+    epochs: int = 5
+    patience: int = 3
+    target_weights: tuple[float, ...] = tuple(TARGET_WEIGHTS.values())
+    seed: int = 42
+
+    def __post_init__(self):
+        counts = (self.hidden_dim, self.num_layers, self.segment, self.stride, self.sweeps, self.batch_size)
+        if min(counts) < 1 or DAY % self.segment or not 0 <= self.drop_rate < 1:
+            raise ValueError(f"Sizes must be positive, a segment must divide {DAY} and a drop rate be below 1: {self}")
+
+
+class NetworkStore:
+    """The networks of one design in a folder: every epoch's ``weights`` and ``losses``."""
+
+    def __init__(self, spark: SparkSession, folder: str, design: Design):
+        self.design = design
+        self.weights = StoredTable(spark, f"{folder}/weights")
+        self.losses = StoredTable(spark, f"{folder}/losses")
+
+    def train(self, blocks: DataFrame, settings: NetworkSettings) -> DataFrame:
+        """Train the networks of these packed blocks, each until its patience runs out, and report on them.
+
+        Epoch 0 is the untrained state. Each epoch is a labelled write, so a stopped run resumes after the last.
+        """
+        blocks = materialize(blocks, "network-blocks")
+        networks = self._untrained(blocks, settings)
+        for epoch in range(settings.epochs + 1):
+            label = f"epoch-{epoch}"
+            networks = self.weights.add(networks.withColumn("epoch", F.lit(epoch)), label)
+            self.losses.add(self._validated(blocks, networks, settings), label)
+            unfinished = self.report().where(F.col("best_epoch") > epoch - settings.patience)
+            if epoch == settings.epochs or unfinished.isEmpty():
+                break
+            networks = self._improved(blocks, networks.join(unfinished.select(NETWORK, "setbacks"), NETWORK), settings)
+        return self.report()
+
+    def report(self) -> DataFrame:
+        """Per network: its epochs, how many of them were ``setbacks``, its first loss and those of its best epoch."""
+        earlier = Window.partitionBy(NETWORK).orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+        epochs = self.losses.read().withColumn("earlier_best", F.min("validation_loss").over(earlier))
+        summary = epochs.groupBy(NETWORK).agg(
+            F.expr("max(epoch) AS epochs"),
+            F.expr("int(count_if(validation_loss >= earlier_best)) AS setbacks"),
+            F.expr("min_by(validation_loss, epoch) AS untrained_loss"),
+            F.expr("min(struct(validation_loss, epoch, train_loss)) FILTER (WHERE validation_loss >= 0) AS best"),
+        )
+        return summary.selectExpr(
+            "* EXCEPT (best)", "best.epoch AS best_epoch", "best.train_loss", "best.validation_loss"
+        )
+
+    def forecast(self, series: Series, holidays: DataFrame) -> DataFrame:
+        """Raw output of the best networks for the steps after each series of rows with the design's features."""
+        design, time = self.design, series.order[0]
+        last_rows = series.at_least(design.past).tail(design.past).rows.withColumnRenamed(time, "ts")
+        past = materialize(last_rows.withColumn("step", F.expr(f"int({ROW_NO} - {LENGTH})")), "network-inputs")
+        origins = past.where("step = 0").selectExpr(STATION, "ts AS origin_ts")
+        future = with_holidays(coming_steps(origins, design.future), holidays)
+        rows = F.sort_array(F.collect_list(F.struct("step", design.values("ts").alias("values"))))
+        samples = (
+            past.unionByName(future, allowMissingColumns=True)
+            .groupBy(STATION)
+            .agg(F.max("origin_ts").alias("origin_ts"), F.flatten(rows["values"]).alias("values"))
+        )
+        best = self.weights.read().join(self.report().selectExpr(NETWORK, "best_epoch AS epoch"), [NETWORK, "epoch"])
+        inputs = attach(samples.withColumn(NETWORK, design.owner()), best, STATION, [NETWORK], salts=1)
+        schema = ", ".join(f"{target} array<double>" for target in design.targets)
+        predicted = map_records(inputs, partial(_predict, design), schema, [STATION, "origin_ts"])
+        return predicted.select(STATION, "origin_ts", F.arrays_zip(*design.targets).alias("predictions"))
+
+    def _untrained(self, blocks: DataFrame, settings: NetworkSettings) -> DataFrame:
+        moments = blocks.groupBy(NETWORK).agg(sum_arrays("moments").alias("moments"))
+        arrays = (f"{name} array<double>" for name in ("means", "stds", "weights"))
+        schema = ", ".join([*(f"{name} int" for name in _SHAPE), *arrays, "train_loss double"])
+        return map_records(moments, partial(_start, self.design, settings), schema, [NETWORK])
+
+    def _improved(self, blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> DataFrame:
+        descend = partial(_descend, self.design, settings)
+        results = _on_blocks(blocks, networks, "training", descend, "loss double, weights array<double>")
+        averaged = results.groupBy(NETWORK).agg(
+            mean_arrays("weights", "training").alias("weights"),
+            F.expr("sum(loss * training) / sum(training) AS train_loss"),
+        )
+        return networks.select(NETWORK, *_FIXED).join(averaged, NETWORK)
+
+    def _validated(self, blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> DataFrame:
+        results = _on_blocks(blocks, networks, "validation", partial(_score, self.design, settings), "loss double")
+        loss = finite("sum(loss * validation) / sum(validation)").alias("validation_loss")
+        return results.groupBy(NETWORK, "epoch", "train_loss").agg(loss)
+
+
+def _on_blocks(blocks: DataFrame, networks: DataFrame, split: str, function: Callable, schema: str) -> DataFrame:
+    """Run a function on every block that has samples of a split, together with its network's row."""
+    paired = attach(blocks.where(F.col(split) > 0).drop("moments"), networks, STATION, [NETWORK], salts=1)
+    return map_records(spread(paired, STATION, BLOCK), function, schema, [NETWORK, "epoch", "train_loss", split])
+
+
+def _start(design: Design, settings: NetworkSettings, totals: Record) -> Iterator[Record]:
+    shape = {name: getattr(settings, name) for name in _SHAPE}
+    weights = design.network(shape).first_weights(np.random.default_rng(settings.seed))
+    yield {**shape, **scalers(totals["moments"]), "weights": weights}
+
+
+def _descend(design: Design, settings: NetworkSettings, block: Record) -> Iterator[Record]:
+    """Minibatch steps with Adam (Kingma and Ba, 2015) through a block's training samples."""
+    network, samples = design.network(block), Samples(np.frombuffer(block["values"], np.float32), design, block)
+    draws = np.random.default_rng([settings.seed, block["epoch"], block[BLOCK]])
+    firsts = np.tile(np.arange(0, block["training"], settings.stride), settings.sweeps)
+    starts = draws.permutation(draws.integers(firsts, np.minimum(firsts + settings.stride, block["training"])))
+
+    def dropout(shape: tuple[int, ...]) -> np.ndarray:
+        return (draws.random(shape) >= settings.drop_rate).astype(np.float32) / (1 - settings.drop_rate)
+
+    weights, rate = block["weights"].astype(np.float32), settings.learning_rate * _SLOWDOWN ** block["setbacks"]
+    direction = size = total = 0.0
+    for step, chosen in enumerate(_minibatches(starts, settings.batch_size), 1):
+        batch = samples.batch(chosen)
+        outputs, back = network.run(weights, batch.past, batch.future, dropout)
+        loss, d_outputs = _loss(design, settings, batch, outputs)
+        gradient = back(d_outputs)
+        direction, size = 0.9 * direction + 0.1 * gradient, 0.999 * size + 0.001 * gradient**2
+        weights -= rate * direction / (1 - 0.9**step) / (np.sqrt(size / (1 - 0.999**step)) + 1e-8)
+        total += loss * len(chosen)
+    yield {"loss": total / len(starts), "weights": weights.astype(float)}
+
+
+def _score(design: Design, settings: NetworkSettings, block: Record) -> Iterator[Record]:
+    network, samples = design.network(block), Samples(np.frombuffer(block["values"], np.float32), design, block)
+    starts = block["training"] + np.arange(block["validation"] - 1, -1, -settings.stride)
+    weights, total = block["weights"].astype(np.float32), 0.0
+    for chosen in _minibatches(starts, settings.batch_size):
+        batch = samples.batch(chosen)
+        outputs, _ = network.run(weights, batch.past, batch.future)
+        total += _loss(design, settings, batch, outputs)[0] * len(chosen)
+    yield {"loss": total / len(starts)}
+
+
+def _predict(design: Design, record: Record) -> Iterator[Record]:
+    batch = Samples(record["values"], design, record).batch(np.array([0]))
+    outputs, _ = design.network(record).run(record["weights"].astype(np.float32), batch.past, batch.future)
+    scaled = (batch.baseline + batch.spread * outputs).reshape(design.future, -1).T
+    yield {name: scaled[i] * record["stds"][i] + record["means"][i] for i, name in enumerate(design.targets)}
+
+
+def _loss(design: Design, settings: NetworkSettings, batch: Batch, outputs: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean absolute error on standardized targets, weighted by horizon day and target, and its gradient."""
+    segments, samples, rows, targets = outputs.shape
+    weights = np.outer(np.repeat(design.day_weights, DAY), settings.target_weights[:targets])
+    weights = (weights / (samples * design.future)).astype(np.float32).reshape(segments, 1, rows, targets)
+    errors = batch.baseline + batch.spread * outputs - batch.actual
+    return float(np.sum(weights * np.abs(errors))), weights * np.sign(errors) * batch.spread
+
+
+def _minibatches(starts: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(starts, math.ceil(len(starts) / size))

@@ -29,11 +29,11 @@ from loadloom.models.week_model import (
 )
 from loadloom.operators.cleaning import winsorize_filled
 from loadloom.operators.decomposition import DECOMPOSITION_FEATURES
-from loadloom.operators.features import CODE_PREFIX, FEATURES, with_all_features
+from loadloom.operators.features import CODE_PREFIX, FEATURE_REACH, FEATURES, with_all_features
 from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.readings import filled_measures
 from loadloom.operators.samples import sample_count
-from loadloom.operators.series import BLOCK, IS_OWN, Series
+from loadloom.operators.series import BLOCK, IS_OWN, PIECE, Series
 from loadloom.sources.workspace import materialize
 
 # The candidate features of every station; each adds the indicators of its own weather codes.
@@ -72,13 +72,18 @@ def input_array() -> Column:
     return F.expr(f"array({', '.join(COMMON_INPUTS)})")
 
 
-def model_inputs(series: Series, holidays: DataFrame) -> Series:
-    """For series of raw readings with a total load: their targets, ``COMMON_INPUTS`` and the ``codes`` they saw.
+def cleaned_measures(series: Series) -> Series:
+    """The series of raw readings that have a total load, filled and winsorized, with the ``codes`` they saw.
 
-    The five measures are filled and winsorized first, which leaves no holes or extremes for features to inherit.
+    Cleaning the five measures first leaves no holes or extremes for the many features to inherit.
     """
-    usable = filled_measures(series).where(F.isnotnull(POWER)).with_totals({"codes": F.collect_set("code")}, ROW_NO)
-    featured = with_all_features(winsorize_filled(usable, MEASURES, ROW_NO), holidays, decompose=True)
+    usable = winsorize_filled(filled_measures(series).where(F.isnotnull(POWER)), MEASURES, ROW_NO)
+    return usable.with_totals({"codes": F.collect_set("code")}, ROW_NO)
+
+
+def model_inputs(cleaned: Series, holidays: DataFrame) -> Series:
+    """From :func:`cleaned_measures` to each row's targets, weather code, calendar cell and ``COMMON_INPUTS``."""
+    featured = with_all_features(cleaned, holidays, decompose=True)
     return featured.select(*TARGETS, "code", "codes", calendar_cell().alias("cell"), input_array().alias("inputs"))
 
 
@@ -94,10 +99,12 @@ def week_samples(series: Series, holidays: DataFrame, purge: bool = False) -> We
 
     With ``purge``, training leaves out the samples whose future overlaps that of a validation sample.
     """
-    rows = model_inputs(series.at_least(TRAINABLE_ROWS), holidays).blocks(WEEK - 1, WEEK, _BLOCK_ROWS)
+    rows = cleaned_measures(series.at_least(TRAINABLE_ROWS)).derived_blocks(
+        lambda cleaned: model_inputs(cleaned, holidays), FEATURE_REACH, _BLOCK_ROWS, before=WEEK - 1, after=WEEK
+    )
     last_training_origin = training_count(sample_count(WEEK, WEEK)) + (WEEK - 1)
     rows = rows.drop(*series.order).withColumn("last_training_origin", last_training_origin)
-    reduced = map_groups(rows, [STATION, BLOCK], ROW_NO, lambda block: _reduce(block, purge), _BLOCK_COLUMNS)
+    reduced = map_groups(rows, [STATION, PIECE, BLOCK], ROW_NO, lambda block: _reduce(block, purge), _BLOCK_COLUMNS)
     blocks = materialize(reduced, "week-samples")
     training = blocks.groupBy(STATION).agg(
         F.first("data_points").alias("data_points"), F.first("names").alias("names"), sum_arrays("sums").alias("sums")
@@ -138,7 +145,9 @@ def _reduce(block: Record, purge: bool) -> Iterator[Record]:
     yield reduced
 
 
-def _add_training_rows(sums: Sums, inputs: np.ndarray, loads: np.ndarray, cells: np.ndarray, is_own: np.ndarray) -> None:
+def _add_training_rows(
+    sums: Sums, inputs: np.ndarray, loads: np.ndarray, cells: np.ndarray, is_own: np.ndarray
+) -> None:
     """Add a block's own rows to the cell sums, and the samples with an own origin to the normal equations."""
     origins = WEEK - 1 + np.flatnonzero(is_own[WEEK - 1 : len(cells) - WEEK])
     misses = []

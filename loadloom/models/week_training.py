@@ -144,11 +144,14 @@ def _validate(samples: WeekSamples, candidates: Candidates) -> DataFrame:
         errors = [f"sums[{2 + target * HORIZON_DAYS + day}]" for day in range(HORIZON_DAYS)]
         points = [f"sums[{2 + OUTPUTS + target * HORIZON_DAYS + day}]" for day in range(HORIZON_DAYS)]
         scores[f"{prefix}_mape"] = finite(F.expr(f"try_divide({' + '.join(errors)}, {' + '.join(points)})"))
-        scores[f"{prefix}_mape_by_day"] = F.expr(f"array({', '.join(map('try_divide({}, {})'.format, errors, points))})")
+        daily = ", ".join(f"try_divide({error}, {count})" for error, count in zip(errors, points))
+        scores[f"{prefix}_mape_by_day"] = F.expr(f"array({daily})")
     return partial.groupBy(*columns).agg(sum_arrays("sums").alias("sums")).select(*columns, *named(scores))
 
 
-def _error_sums(model: WeekModel, encoded: np.ndarray, loads: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _error_sums(
+    model: WeekModel, encoded: np.ndarray, loads: np.ndarray, cells: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """The loss and its number of steps, then the percentage errors and their number per target and horizon day."""
     arrays = loads[:, WEEK:], model.shapes[:, cells[WEEK:]], model.day_levels(encoded, loads, cells)
     by_target = [horizon_errors(*target) for target in zip(*(np.ascontiguousarray(a, np.float32) for a in arrays))]

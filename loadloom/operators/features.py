@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import EPSILON, NOT_USE_POWER, POWER, PREFIXES, STATION, WEATHER, WEEK
 from loadloom.functions.clock import calendar_columns
-from loadloom.functions.numbers import flag, share, value_at
+from loadloom.functions.numbers import flag, share, six_decimals, value_at
 from loadloom.operators.decomposition import trailing_seasons, trailing_trends
 from loadloom.operators.groups import attach
 from loadloom.operators.holidays import ROW_FLAGS, SHIFTS, neighbour_row_flags, with_holidays
@@ -57,7 +57,7 @@ def weather_columns(window: WindowSpec) -> dict[str, Column]:
         "feels_like": F.expr("temp + 0.33 * humidity - 4"),
         **{f"temp_diff{rows}": F.col("temp") - F.lag("temp", rows).over(window) for rows in TEMP_DIFFS},
     }
-    return {name: F.round(value, 6) for name, value in exact.items()}
+    return {name: six_decimals(value) for name, value in exact.items()}
 
 
 def lag_columns(window: WindowSpec) -> dict[str, Column]:

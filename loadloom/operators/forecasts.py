@@ -117,7 +117,7 @@ def future_frame(readings: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def coming_steps(origins: DataFrame) -> DataFrame:
-    """Repeat each row for the week after its ``origin_ts``, with ``step`` and ``ts``."""
-    steps = origins.withColumn("step", F.expr(f"explode(sequence(1, {WEEK}))"))
+def coming_steps(origins: DataFrame, count: int = WEEK) -> DataFrame:
+    """Repeat each row for the quarter hours after its ``origin_ts``, with ``step`` and ``ts``."""
+    steps = origins.withColumn("step", F.expr(f"explode(sequence(1, {count}))"))
     return steps.withColumn("ts", add_steps("origin_ts", F.col("step")))

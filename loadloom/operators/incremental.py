@@ -80,4 +80,5 @@ def revised_features(
 
 def _winners(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     below_every_id = F.lit(-(2**63))
-    return latest_versions(rows.withColumn("rank", F.coalesce("update_id", below_every_id)), "rank", columns).drop("rank")
+    ranked = rows.withColumn("rank", F.coalesce("update_id", below_every_id))
+    return latest_versions(ranked, "rank", columns).drop("rank")

@@ -68,7 +68,8 @@ def with_quantiles(
 
     def by_join(rows: DataFrame) -> DataFrame:
         rows = materialize(rows, "large-groups")
-        found = _by_counting(rows, keys, columns, positions).select(*keys, MEASURE, F.array(*positions).alias("quantiles"))
+        found = _by_counting(rows, keys, columns, positions)
+        found = found.select(*keys, MEASURE, F.array(*positions).alias("quantiles"))
         return attach(rows, materialize(side_by_side(found, columns, keys), "quantiles"), spread_by, keys)
 
     return groups.branch(over_window, by_join)
@@ -79,7 +80,8 @@ def side_by_side(statistics: DataFrame, columns: Sequence[str], keys: Sequence[s
     names = [name for name in statistics.columns if name not in (*keys, MEASURE)]
     entries = F.collect_list(F.struct(MEASURE, F.struct(*names)))
     packed = statistics.groupBy(*keys).agg(F.map_from_entries(entries).alias("of"))
-    return packed.selectExpr(*keys, *(f"of['{column}'].{name} AS {column}_{name}" for column in columns for name in names))
+    unpacked = (f"of['{column}'].{name} AS {column}_{name}" for column in columns for name in names)
+    return packed.selectExpr(*keys, *unpacked)
 
 
 def _by_sorting(

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadloom.operators.groups import block_rows
 from loadloom.sources.workspace import materialize
 
 ROW_NO = "row_no"
@@ -54,8 +55,13 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
 
 
 def overall_running_totals(rows: DataFrame, order: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """:func:`running_totals` with all rows in one group."""
-    return running_totals(rows.withColumn("scope", F.lit(0)), ["scope"], order, counts).drop("scope")
+    """:func:`running_totals` with all rows in one group. If a count shows that they fit one task, it does."""
+    rows = materialize(rows.withColumn("scope", F.lit(0)), "totals")
+    if rows.count() > block_rows(rows.sparkSession):
+        return running_totals(rows, ["scope"], order, counts).drop("scope")
+    group = Window.partitionBy("scope")
+    before = {f"{name}_before": _sum_before(name, group.orderBy(*order)) for name in counts}
+    return rows.withColumns(before | {f"{name}_total": F.sum(name).over(group) for name in counts}).drop("scope")
 
 
 def _sum_before(name: str, ordered: WindowSpec) -> Column:

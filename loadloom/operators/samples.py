@@ -88,9 +88,9 @@ def window_samples(
     return packed.withColumn("start", starts).select(*series.keys, *fields)
 
 
-def fleet_sample_offsets(lengths: DataFrame, past: int, future: int) -> DataFrame:
-    """From each station's ``series_length``: the samples of all stations before it, and of the whole fleet."""
-    counts = lengths.select(STATION, sample_count(past, future).alias("samples"))
+def fleet_sample_offsets(series: Series, past: int, future: int) -> DataFrame:
+    """Per station, the number of samples of all stations before it and that of the whole fleet."""
+    counts = series.lengths.select(STATION, sample_count(past, future).alias("samples"))
     return overall_running_totals(counts, [STATION], ["samples"]).select(STATION, "samples_before", "samples_total")
 
 

@@ -20,7 +20,7 @@ from loadloom.functions.clock import add_steps, horizon_day, is_peak, is_weekday
 from loadloom.functions.losses import day_weights, guarded_percentage_error, percentage_error, root_mean_square
 from loadloom.functions.numbers import clean_power, clip, finite
 from loadloom.operators.forecasts import forecast_steps
-from loadloom.operators.groups import attach, named
+from loadloom.operators.groups import named
 from loadloom.operators.holidays import with_holidays
 from loadloom.operators.quality import SKETCH_ACCURACY
 from loadloom.operators.readings import latest_versions
@@ -150,10 +150,11 @@ def weak_days(pairs: DataFrame) -> DataFrame:
     """Per station, the horizon days whose total-load MAPE is above its overall one, and the worst of all."""
     scored = pairs.withColumn("error", percentage_error("predicted_power", "actual_power")).dropna(subset="error")
     daily = scored.groupBy(STATION, "horizon_day").agg(F.expr("count(*) AS points"), F.expr("sum(error) AS total"))
+    daily = daily.withColumn("mape", F.expr("total / points"))
     stations = daily.groupBy(STATION).agg(
         F.expr("sum(total) / sum(points) AS overall_mape"),
-        F.expr("sort_array(collect_list(struct(horizon_day, total / points AS mape))) AS days"),
-        F.expr("max_by(struct(horizon_day, total / points AS mape), (round(total / points, 9), -horizon_day)) AS worst"),
+        F.expr("sort_array(collect_list(struct(horizon_day, mape))) AS days"),
+        F.expr("max_by(struct(horizon_day, mape), (round(mape, 9), -horizon_day)) AS worst"),
     )
     return stations.selectExpr(
         STATION,

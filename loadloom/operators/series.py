@@ -20,6 +20,7 @@ from loadloom.operators.ranking import LENGTH, ROW_NO, number_rows
 
 BLOCK = "block"
 IS_OWN = "is_own"
+PIECE = "piece"
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -34,6 +35,11 @@ class Series(Groups):
 
     order: tuple[str, ...]
 
+    @property
+    def lengths(self) -> DataFrame:
+        """One row per series, with its keys and its length."""
+        return self.rows.where(f"{ROW_NO} = {LENGTH}").select(*self.keys, LENGTH)
+
     def select(self, *columns: Column | str) -> Series:
         """Keep these columns beside the keys, the order and the numbering."""
         return self.map(lambda rows: rows.select(*self.keys, *self.order, ROW_NO, LENGTH, *columns))
@@ -73,7 +79,8 @@ class Series(Groups):
             return rows.drop(*scratch)
 
         def in_blocks(rows: DataFrame) -> DataFrame:
-            return apply(_cut(rows, before, after), self._block_window).where(IS_OWN).drop(BLOCK, IS_OWN)
+            blocks = spread(_cut(rows, before, after), *self.keys, BLOCK)
+            return apply(blocks, self._block_window).where(IS_OWN).drop(BLOCK, IS_OWN)
 
         return self.branch(lambda rows: apply(rows, self._series_window), in_blocks)
 
@@ -84,6 +91,21 @@ class Series(Groups):
         """
         return _cut(self.rows, before, after, size)
 
+    def derived_blocks(
+        self, derive: Callable[[Series], Series], reach: int, size: int, before: int = 0, after: int = 0
+    ) -> DataFrame:
+        """The :meth:`blocks` of what ``derive`` makes of these series by looking at most ``reach`` rows away.
+
+        Long series are cut into pieces of several blocks first, so only the narrow input rows are shuffled.
+        Grouping the result by the keys, ``piece`` and ``block`` moves no row again.
+        """
+        if self.large is None:
+            return derive(self).blocks(before, after, size).withColumn(PIECE, F.lit(0))
+        per_piece = max(block_rows(self.small.sparkSession) // size, 1)
+        cut = self.blocks(before + reach, after + reach, per_piece * size).withColumnRenamed(BLOCK, PIECE)
+        pieces = Series((*self.keys, PIECE), spread(cut.drop(IS_OWN), *self.keys, PIECE), None, self.order)
+        return derive(pieces).blocks(before, after, size).where(f"{BLOCK} div {per_piece} = {PIECE}")
+
     def fill(self, columns: Sequence[str], backward: bool = True) -> Series:
         """Give nulls the latest earlier value of their column and, if ``backward``, leading ones its first."""
 
@@ -150,6 +172,11 @@ def as_series(
     return put_in_order(group_by_size(rows, keys, sized_by), order)
 
 
+def already_numbered(rows: DataFrame, order: Sequence[str]) -> Series:
+    """Stored rows that kept their numbering, as series. Nothing is counted or sorted: all count as long."""
+    return Series((STATION,), rows.limit(0), rows, tuple(order))
+
+
 def put_in_order(groups: Groups, order: Sequence[str]) -> Series:
     """Number groups whose sizes are already known, replacing any earlier numbering."""
     window = Window.partitionBy(*groups.keys).orderBy(*order)

@@ -1,6 +1,6 @@
 """Lags and rolling statistics of a series. Nulls take up a row but stay out of the statistics."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby, product
 
 from pyspark.sql import Column, WindowSpec
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from loadloom.domain import DAY
 from loadloom.operators.series import Series, WindowColumns
 
-# What is known of a window's values: how many there are, their mean and their sum of squared deviations.
+# What is known of a run of rows: how many values it has, their mean and their sum of squared deviations.
 _MOMENTS = ("count", "mean", "squares")
 
+# The lengths of the runs that windows are pooled from: a row, an hour, six hours and a day.
+_RUNS = (1, 4, 24, DAY)
+
 
 def lag_name(prefix: str, rows: int) -> str:
     """``power_lag4`` for four rows; lags of several whole days are named like ``power_lag7d``."""
@@ -31,18 +34,19 @@ def rolling(prefixes: Mapping[str, str], widths: Sequence[int]) -> list[WindowCo
     """Steps that add ``<prefix>_ma<width>`` and ``<prefix>_std<width>`` for each column in ``prefixes``.
 
     These are the mean and the sample deviation of a row and up to ``width - 1`` earlier ones. Spark recomputes
-    a sliding frame for every row, at a cost of its width. Here each window is pooled from its two halves
-    (Chan, Golub and LeVeque, 1983), at a cost of its logarithm. Unlike a difference of running totals, that
-    forgets a spike once it is out of range and gives equal values a deviation of exactly 0.
+    a sliding frame for every row, at a cost of its width. Here each window is pooled from a few shorter runs
+    (Chan, Golub and LeVeque, 1983), which all widths share. Unlike a difference of running totals, that forgets
+    a spike once it is out of range and gives equal values a deviation of exactly 0.
     """
     single_rows = {column: (f"double({column} IS NOT NULL)", f"coalesce({column}, 0d)", "0d") for column in prefixes}
-    steps = [_plain({"_moments_1": _moments(single_rows)})]
-    for _, level in groupby(sorted(_with_halves(widths)), key=lambda width: (width - 1).bit_length()):
-        steps += _pool_halves(list(prefixes), list(level))
+    steps = [_plain({_run_name(1): _moments(single_rows)})]
+    pooled_widths = sorted({*widths, *(run for run in _RUNS if run < max(widths))} - {1})
+    for _, level in groupby(pooled_widths, key=lambda width: _tiling(width)[0]):
+        steps += _pool(list(prefixes), list(level), find_pivots=len(steps) == 1)
 
     statistics = {}
     for (column, prefix), width in product(prefixes.items(), widths):
-        count, mean, squares = _fields(f"_moments_{width}", column)
+        count, mean, squares = _fields(_run_name(width), column)
         statistics[f"{prefix}_ma{width}"] = f"if({count} > 0, {mean}, null)"
         statistics[f"{prefix}_std{width}"] = f"if({count} > 1, sqrt({squares} / ({count} - 1)), null)"
     return [*steps, _plain(statistics)]
@@ -56,38 +60,56 @@ def with_history(
     return series.windowed(*steps, before=max((*distances, *widths)))
 
 
-def _moments(by_column: Mapping[str, Sequence[str]]) -> str:
-    """SQL for one struct with the ``_MOMENTS`` of all columns. Spark copies a struct faster than its fields."""
-    fields = (f"{text} AS {column}_{name}" for column, texts in by_column.items() for name, text in zip(_MOMENTS, texts))
-    return f"struct({', '.join(fields)})"
-
+def _tiling(width: int) -> list[tuple[int, int]]:
+    """The shorter runs that make up a window, newest first: each one's length, and how many rows back it ends."""
+    runs, back = [], 0
+    while back < width:
+        length = max(run for run in _RUNS if run < width and back + run <= width)
+        runs.append((length, back))
+        back += length
+    return runs
 
-def _fields(moments: str, column: str) -> list[str]:
-    return [f"{moments}.{column}_{name}" for name in _MOMENTS]
 
+def _pool(columns: Sequence[str], widths: Sequence[int], find_pivots: bool) -> list[WindowColumns]:
+    """One step that fetches the earlier runs of these windows, and one that pools them.
 
-def _with_halves(widths: Iterable[int]) -> set[int]:
-    wide = {width for width in widths if width > 1}
-    return wide and wide | _with_halves(half for width in wide for half in (width // 2, width - width // 2))
-
+    Means are taken relative to a pivot, the latest value. It lies in every window that has a value at all,
+    which keeps the differences as small as the window's own spread.
+    """
+    earlier_runs = sorted({run for width in widths for run in _tiling(width)[1:]})
 
-def _pool_halves(columns: Sequence[str], widths: Sequence[int]) -> list[WindowColumns]:
-    def fetch_older_halves(window: WindowSpec) -> dict[str, Column]:
+    def fetch(window: WindowSpec) -> dict[str, Column]:
         empty = _moments(dict.fromkeys(columns, ("0d",) * len(_MOMENTS)))
-        return {
-            f"_older_{width}": F.expr(f"lag(_moments_{width // 2}, {width - width // 2}, {empty})").over(window)
-            for width in widths
-        }
+        calls = {_run_name(length, back): f"lag({_run_name(length)}, {back}, {empty})" for length, back in earlier_runs}
+        if find_pivots:
+            calls |= {f"_pivot_{column}": f"last({column}, true)" for column in columns}
+        return {name: F.expr(call).over(window) for name, call in calls.items()}
 
     def pooled(column: str, width: int) -> tuple[str, str, str]:
-        count, mean, squares = _fields(f"_moments_{width - width // 2}", column)
-        older_count, older_mean, older_squares = _fields(f"_older_{width}", column)
-        total, gap = f"{count} + {older_count}", f"({older_mean} - {mean})"
-        shift = f"({gap} * ({older_count} / greatest({total}, 1d)))"
-        return total, f"{mean} + {shift}", f"{squares} + {older_squares} + {gap} * {count} * {shift}"
-
-    merged = {f"_moments_{width}": _moments({column: pooled(column, width) for column in columns}) for width in widths}
-    return [fetch_older_halves, _plain(merged)]
+        pivot = f"coalesce(_pivot_{column}, 0d)"
+        runs = [_fields(_run_name(*run), column) for run in _tiling(width)]
+        total = " + ".join(count for count, _, _ in runs)
+        excess = " + ".join(f"{count} * ({mean} - {pivot})" for count, mean, _ in runs)
+        around = " + ".join(f"{own} + {count} * ({mean} - {pivot}) * ({mean} - {pivot})" for count, mean, own in runs)
+        shift = f"({excess}) / greatest({total}, 1d)"
+        return total, f"{pivot} + {shift}", f"greatest({around} - {shift} * ({excess}), 0d)"
+
+    merged = {_run_name(width): _moments({column: pooled(column, width) for column in columns}) for width in widths}
+    return [fetch, _plain(merged)]
+
+
+def _run_name(length: int, back: int = 0) -> str:
+    return f"_run{length}_back{back}"
+
+
+def _moments(by_column: Mapping[str, Sequence[str]]) -> str:
+    """SQL for one struct with the ``_MOMENTS`` of all columns. Spark copies a struct faster than its fields."""
+    fields = (f"{sql} AS {column}_{name}" for column, texts in by_column.items() for name, sql in zip(_MOMENTS, texts))
+    return f"struct({', '.join(fields)})"
+
+
+def _fields(run: str, column: str) -> list[str]:
+    return [f"{run}.{column}_{name}" for name in _MOMENTS]
 
 
 def _plain(expressions: Mapping[str, str]) -> WindowColumns:

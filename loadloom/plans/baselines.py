@@ -33,7 +33,7 @@ class LinearModels:
         newest = self.newest()
         extended = linear.extend(newest, with_clean_power(latest_versions(updates, "update_id", [POWER]), [POWER]))
         parents = newest.selectExpr(STATION, "version AS parent_version")
-        numbered = extended.join(parents, STATION, "left").withColumn("version", F.expr("coalesce(parent_version, 0) + 1"))
+        numbered = extended.join(parents, STATION, "left").selectExpr("*", "coalesce(parent_version, 0) + 1 AS version")
         self.table.add(linear.with_fit(numbered))
 
     def newest(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,12 @@ from loadloom.operators import load_export, scaling
 from loadloom.operators.cleaning import clip_sigmas
 from loadloom.operators.groups import attach, spread
 from loadloom.operators.load_export import LOAD, LOAD_FEATURES
-from loadloom.operators.ranking import LENGTH
 from loadloom.operators.samples import fleet_sample_offsets, window_samples
 from loadloom.operators.scoring import rmse_and_mape
-from loadloom.operators.series import Series, as_series
+from loadloom.operators.series import Series, already_numbered
 from loadloom.sources.feeds import HOLIDAYS, LOAD_HISTORY
 from loadloom.sources.store import StoredTable
-from loadloom.sources.workspace import materialize, new_folder
+from loadloom.sources.workspace import new_folder, no_rows
 
 MAX_EPOCHS = 150
 PATIENCE = 15
@@ -39,16 +38,37 @@ class DayAheadJob:
     holidays_path: str | None
     out_dir: str
 
+    @classmethod
+    def on_tables(cls, spark: SparkSession, data_dir: str) -> "DayAheadJob":
+        """A job on the standard tables of a data folder, with a new folder for its results."""
+        return cls(spark, LOAD_HISTORY.path_in(data_dir), HOLIDAYS.path_in(data_dir), new_folder(spark, "day-ahead"))
+
     def table(self, name: str) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.out_dir}/{name}")
 
-    def prepare(self) -> DataFrame:
-        """Write the complete, station-coded rows to ``prepared_load`` and the codes to ``station_codes``."""
-        export = LOAD_HISTORY.read(self.spark, self.export_path)
-        rows = load_export.prepared_load(export, HOLIDAYS.read(self.spark, self.holidays_path)).rows
-        coded = attach(rows, self.store_codes(rows), "load_id")
-        return self.table("prepared_load").replace(coded.select(*_IDENTITY, LOAD, *LOAD_FEATURES, "station_enc"))
+    @cached_property
+    def export(self) -> DataFrame:
+        """The export's rows that name their station and time."""
+        return LOAD_HISTORY.read(self.spark, self.export_path).dropna(subset=[STATION, "energy_date"])
+
+    @cached_property
+    def holidays(self) -> DataFrame:
+        """The holiday calendar, which is empty if none was given."""
+        return HOLIDAYS.read(self.spark, self.holidays_path)
+
+    def prepare(self) -> Series:
+        """Write the complete, station-coded rows to ``prepared_load`` and the codes to ``station_codes``.
+
+        The stored rows keep their position in their station's series, so no later step sorts them again.
+        """
+        rows = load_export.prepared_load(self.export, self.holidays).rows
+        self.table("prepared_load").replace(attach(rows, self.store_codes(rows), "load_id"))
+        return self.prepared()
+
+    def prepared(self) -> Series:
+        """What :meth:`prepare` last wrote."""
+        return already_numbered(self.table("prepared_load").read(), LOAD_ORDER)
 
     def store_codes(self, rows: DataFrame) -> DataFrame:
         """Number the stations of these rows and write the numbers to ``station_codes``."""
@@ -60,11 +80,10 @@ class DayAheadJob:
 
     def train(self, max_epochs: int = MAX_EPOCHS, patience: int = PATIENCE) -> DataFrame:
         """Train on all prepared rows and return the loss history, which is empty without a training sample."""
-        prepared = self.prepare()
-        series = as_series(prepared, LOAD_ORDER)
-        offsets = _sample_offsets(prepared, 0)
+        series = self.prepare()
+        offsets = splittable_offsets(series)
         if offsets is not None:
-            self._fit(series, self.store_scaler(prepared, day_ahead.ORIGIN_INPUTS), offsets, max_epochs, patience)
+            self._fit(series, self.store_scaler(series.rows, day_ahead.ORIGIN_INPUTS), offsets, max_epochs, patience)
         return loss_history(self.table("epochs"))
 
     def train_and_test(self, max_epochs: int = MAX_EPOCHS, patience: int = PATIENCE) -> DataFrame:
@@ -72,17 +91,16 @@ class DayAheadJob:
 
         Their errors go to ``day_ahead_metrics``, and stations too short to test to ``skipped_stations``.
         """
-        prepared = self.prepare()
-        tested = prepared.groupBy(STATION).count().where(F.col("count") >= SPAN)
-        stations = LOAD_HISTORY.read(self.spark, self.export_path).select(STATION).distinct()
-        self.table("skipped_stations").replace(stations.join(tested, STATION, "left_anti"))
+        series = self.prepare()
+        tested = series.at_least(SPAN).lengths
+        skipped = self.export.select(STATION).distinct().join(tested, STATION, "left_anti")
+        self.table("skipped_stations").replace(skipped)
         if tested.isEmpty():
-            return self.spark.createDataFrame([], f"{STATION} string, {day_ahead.FORECAST_COLUMNS}")
+            return no_rows(self.spark, f"{STATION} string, {day_ahead.FORECAST_COLUMNS}")
 
-        series = as_series(prepared, LOAD_ORDER)
         earlier = series.without_last(DAY)
         scaler = self.store_scaler(earlier.rows, day_ahead.ORIGIN_INPUTS)
-        weights = self._fit(earlier, scaler, _sample_offsets(prepared, DAY), max_epochs, patience)
+        weights = self._fit(earlier, scaler, splittable_offsets(earlier), max_epochs, patience)
         forecasts = self.table("day_ahead_forecasts").replace(day_ahead.forecast_last_day(series, scaler, weights))
         self.table("day_ahead_metrics").replace(rmse_and_mape(forecasts, "predicted", "actual"))
         return forecasts
@@ -103,6 +121,12 @@ class DayAheadJob:
         return weights
 
 
+def splittable_offsets(series: Series) -> DataFrame | None:
+    """The fleet's sample offsets; None if there are too few samples for both training and validation."""
+    offsets = fleet_sample_offsets(series, PAST, DAY)
+    return None if offsets.where("samples_total > 1").isEmpty() else offsets
+
+
 def day_ahead_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed load of every row of the export with its lag, rolling, calendar and weather features."""
     series = load_export.load_series(LOAD_HISTORY.load(spark, data_dir))
@@ -112,13 +136,14 @@ def day_ahead_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_load_three_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed load, limited to three standard deviations around each station's mean."""
-    clipped = clip_sigmas(load_export.parse_export(LOAD_HISTORY.load(spark, data_dir)), LOAD, "clipped_value", "load_id")
+    rows = load_export.parse_export(LOAD_HISTORY.load(spark, data_dir))
+    clipped = clip_sigmas(rows, LOAD, "clipped_value", "load_id")
     return clipped.selectExpr("load_id", STATION, LOAD, "clipped_value", f"NOT clipped_value <=> {LOAD} AS is_clipped")
 
 
 def standardize_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and weather standardized by one stored scaler for the whole fleet, with each station's code."""
-    job, columns = _job(spark, data_dir), {LOAD: "load", **{name: name for name in WEATHER}}
+    job, columns = DayAheadJob.on_tables(spark, data_dir), {LOAD: "load", **{name: name for name in WEATHER}}
     rows = load_export.parse_export(LOAD_HISTORY.load(spark, data_dir))
     scaler = job.store_scaler(rows, list(columns))
     scaled = (scaling.fleet_scaled(column, scaler).alias(f"{name}_scaled") for column, name in columns.items())
@@ -128,32 +153,20 @@ def standardize_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_ahead_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-days-in, one-day-out sample of load, split 80/20 across the fleet."""
     series = load_export.load_series(LOAD_HISTORY.load(spark, data_dir)).starting_where(F.col(LOAD).isNotNull())
-    offsets = fleet_sample_offsets(series.rows.select(STATION, LENGTH).distinct(), PAST, DAY)
-    return window_samples(series, {LOAD: "load"}, PAST, DAY, fleet_offsets=offsets)
+    return window_samples(series, {LOAD: "load"}, PAST, DAY, fleet_offsets=fleet_sample_offsets(series, PAST, DAY))
 
 
 def prepare_day_ahead_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table that the shared model trains on: cleaned, complete and station-coded."""
-    return _job(spark, data_dir).prepare()
+    prepared = DayAheadJob.on_tables(spark, data_dir).prepare()
+    return prepared.rows.select(*_IDENTITY, LOAD, *LOAD_FEATURES, "station_enc")
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss history of training the shared model until validation no longer improves."""
-    return _job(spark, data_dir).train()
+    return DayAheadJob.on_tables(spark, data_dir).train()
 
 
 def train_day_ahead_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared model's forecast of every station's last day, beside the actual load."""
-    return _job(spark, data_dir).train_and_test()
-
-
-def _job(spark: SparkSession, data_dir: str) -> DayAheadJob:
-    paths = LOAD_HISTORY.path_in(data_dir), HOLIDAYS.path_in(data_dir)
-    return DayAheadJob(spark, *paths, new_folder(spark, "day-ahead"))
-
-
-def _sample_offsets(prepared: DataFrame, held_out: int) -> DataFrame | None:
-    """The fleet's sample offsets without each station's last rows; None if the samples are too few to split."""
-    lengths = prepared.groupBy(STATION).agg(F.expr(f"count(*) - {held_out} AS {LENGTH}"))
-    offsets = materialize(fleet_sample_offsets(lengths, PAST, DAY), "sample-offsets")
-    return None if offsets.where("samples_total > 1").isEmpty() else offsets
+    return DayAheadJob.on_tables(spark, data_dir).train_and_test()

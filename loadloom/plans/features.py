@@ -25,6 +25,7 @@ from loadloom.operators.incremental import history_rows, revised_features
 from loadloom.operators.merging import merged_targets
 from loadloom.operators.readings import (
     apply_series_defaults,
+    has_key,
     latest_versions,
     target_series,
     with_clean_power,
@@ -78,6 +79,12 @@ def training_series(readings: DataFrame, calendar: DataFrame) -> Series:
     return fill_and_winsorize(features.with_all_features(usable, calendar), [*TARGETS, *features.FEATURES])
 
 
+def store_feature_table(spark: SparkSession, readings_path: str, holidays_path: str | None, out_dir: str) -> DataFrame:
+    """Write every reading with its prepared targets and all features to ``feature_table``."""
+    series = feature_series(READINGS.read(spark, readings_path).where(has_key()), HOLIDAYS.read(spark, holidays_path))
+    return StoredTable(spark, f"{out_dir}/feature_table").replace(_as_table(series))
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clock, calendar, peak-period and cyclic features of every reading."""
     return READINGS.load(spark, data_dir).select(*IDENTITY, *named(calendar_columns("ts")))

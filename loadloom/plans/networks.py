@@ -1,0 +1,77 @@
+"""The recurrent networks: an encoder-decoder per station for the week, and one stacked network for the day."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadloom.domain import STATION, TARGETS, TRAINABLE_ROWS, WEEK
+from loadloom.functions.numbers import training_count
+from loadloom.models.recurrent_samples import DAY_AHEAD, NETWORK, WEEK_AHEAD, pack_blocks
+from loadloom.models.recurrent_training import NetworkSettings, NetworkStore
+from loadloom.models.week_forecast import last_week_features
+from loadloom.models.week_samples import cleaned_measures
+from loadloom.operators.features import FEATURE_REACH, with_all_features
+from loadloom.operators.forecasts import forecast_steps, labelled_steps
+from loadloom.operators.groups import attach
+from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.samples import fleet_sample_offsets, sample_count
+from loadloom.operators.series import Series
+from loadloom.plans.day_ahead import DayAheadJob
+from loadloom.plans.forecasting import STEP_COLUMNS
+from loadloom.plans.training import TrainingJob
+
+WEEK_SETTINGS = NetworkSettings()
+DAY_SETTINGS = NetworkSettings(num_layers=2, stride=24)
+
+_BLOCK_SAMPLES = 8 * WEEK
+
+
+def train_week_networks(job: TrainingJob, settings: NetworkSettings = WEEK_SETTINGS) -> DataFrame:
+    """Train every trainable station's encoder-decoder in ``week_networks``. Its first 80% of samples train."""
+
+    def derive(cleaned: Series) -> Series:
+        return with_all_features(cleaned, job.holidays, decompose=True).select(WEEK_AHEAD.values("ts").alias("values"))
+
+    cleaned = cleaned_measures(job.series.at_least(TRAINABLE_ROWS))
+    rows = cleaned.derived_blocks(derive, FEATURE_REACH, _BLOCK_SAMPLES, after=WEEK_AHEAD.span - 1)
+    rows = rows.withColumn("training_samples", training_count(sample_count(WEEK, WEEK)))
+    return _week_store(job).train(pack_blocks(rows, WEEK_AHEAD), settings)
+
+
+def forecast_with_week_networks(job: TrainingJob) -> DataFrame:
+    """Write the coming week of every station that has a network to ``network_predictions``, and return it."""
+    last_week = last_week_features(job.series, job.holidays)
+    steps = labelled_steps(_week_store(job).forecast(last_week, job.holidays))
+    table = job.table("network_predictions", [STATION, "origin_ts"])
+    return table.add(steps.select(STATION, "origin_ts", *STEP_COLUMNS, *TARGETS))
+
+
+def train_day_network(job: DayAheadJob, settings: NetworkSettings = DAY_SETTINGS) -> DataFrame:
+    """Train the shared network in ``day_network``. The first 80% of the whole fleet's samples train."""
+    series = job.prepare()
+    offsets = fleet_sample_offsets(series, DAY_AHEAD.past, DAY_AHEAD.future)
+    training = (training_count("samples_total") - F.col("samples_before")).alias("training_samples")
+    packed = series.at_least(DAY_AHEAD.span).select(DAY_AHEAD.values("energy_date").alias("values"))
+    rows = packed.blocks(after=DAY_AHEAD.span - 1, size=_BLOCK_SAMPLES)
+    rows = attach(rows, offsets.select(STATION, training), ROW_NO)
+    return _day_store(job).train(pack_blocks(rows, DAY_AHEAD), settings)
+
+
+def forecast_with_day_network(job: DayAheadJob) -> DataFrame:
+    """Write the day after each station's prepared rows to ``network_predictions``, and return it."""
+    steps = forecast_steps(_day_store(job).forecast(job.prepared(), job.holidays))
+    return job.table("network_predictions").replace(steps)
+
+
+def train_recurrent_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trained network with its epochs and losses; the shared one is listed as station 'all'."""
+    week = train_week_networks(TrainingJob.on_tables(spark, data_dir)).selectExpr("'week' AS horizon", "*")
+    day = train_day_network(DayAheadJob.on_tables(spark, data_dir)).selectExpr("'day' AS horizon", "*")
+    return week.unionByName(day).withColumnRenamed(NETWORK, STATION)
+
+
+def _week_store(job: TrainingJob) -> NetworkStore:
+    return NetworkStore(job.spark, f"{job.model_dir}/week_networks", WEEK_AHEAD)
+
+
+def _day_store(job: DayAheadJob) -> NetworkStore:
+    return NetworkStore(job.spark, f"{job.out_dir}/day_network", DAY_AHEAD)

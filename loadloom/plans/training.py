@@ -12,11 +12,11 @@ from loadloom.functions.losses import day_weights
 from loadloom.models import week_training
 from loadloom.models.boosting import choose_features, feature_gains
 from loadloom.models.registry import ModelRegistry
-from loadloom.models.week_samples import WeekSamples, model_inputs, week_samples
+from loadloom.models.week_samples import WeekSamples, cleaned_measures, model_inputs, week_samples
 from loadloom.operators.incremental import apply_updates
 from loadloom.operators.quality import history_sizes
 from loadloom.operators.readings import has_key, only_station
-from loadloom.operators.series import as_series
+from loadloom.operators.series import Series, as_series
 from loadloom.operators.trials import DEFAULT_PARAMETERS, PRESET_PARAMETERS, resolve_parameters
 from loadloom.sources.feeds import HOLIDAYS, READINGS, TRIALS, UPDATES
 from loadloom.sources.store import StoredTable
@@ -38,18 +38,24 @@ class FineTuning:
 
     def run(self, samples: WeekSamples, parents: DataFrame) -> DataFrame:
         """The fine-tuned model rows of these parents."""
-        return week_training.fine_tune(samples, parents, self.focus_days, self.epochs, self.learning_rate, self.patience)
+        return week_training.fine_tune(
+            samples, parents, self.focus_days, self.epochs, self.learning_rate, self.patience
+        )
 
 
 @dataclass(frozen=True)
 class TrainingJob:
-    """Trains on a table of readings, for all its stations or for one, and keeps the models in ``model_dir``."""
+    """Trains on a table of readings, for all its stations or for one, and keeps the models in ``model_dir``.
+
+    With ``purge``, training leaves out the samples whose future overlaps that of a validation sample.
+    """
 
     spark: SparkSession
     readings_path: str
     holidays_path: str | None
     model_dir: str
     station_id: str | None = None
+    purge: bool = False
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str) -> "TrainingJob":
@@ -61,6 +67,11 @@ class TrainingJob:
         """The readings, once their columns and the station id have been checked."""
         return only_station(READINGS.read(self.spark, self.readings_path).where(has_key()), self.station_id)
 
+    @cached_property
+    def series(self) -> Series:
+        """Each station's readings in time order."""
+        return as_series(self.readings, READING_ORDER)
+
     @cached_property
     def holidays(self) -> DataFrame:
         """The holiday calendar, which is empty if none was given."""
@@ -75,9 +86,9 @@ class TrainingJob:
         """One of the tables beside the models."""
         return StoredTable(self.spark, f"{self.model_dir}/{name}", key)
 
-    def samples(self, readings: DataFrame) -> WeekSamples:
-        """The samples of some of the job's stations, with their feature ranking if one was learned."""
-        samples = week_samples(as_series(readings, READING_ORDER, sized_by=self.readings), self.holidays)
+    def samples(self, series: Series) -> WeekSamples:
+        """The samples of series of readings, with their stations' feature ranking if one was learned."""
+        samples = week_samples(series, self.holidays, self.purge)
         lists = self.table("feature_lists")
         return samples.joined(lists.read().select(STATION, "ranking"), "left") if lists.exists() else samples
 
@@ -86,8 +97,8 @@ class TrainingJob:
 
         Later training in this folder follows that ranking instead of the far cheaper one by correlation.
         """
-        inputs = model_inputs(as_series(self.readings, READING_ORDER).at_least(2 * WEEK), self.holidays)
-        chosen = self.table("feature_gains").add(choose_features(feature_gains(inputs), top_k))
+        gains = feature_gains(model_inputs(cleaned_measures(self.series.at_least(2 * WEEK)), self.holidays))
+        chosen = self.table("feature_gains").add(choose_features(gains, top_k))
         conditions = {"ranking": "true", "encoder_features": "in_encoder", "decoder_features": "in_decoder"}
         lists = (
             F.expr(f"sort_array(collect_list((feature_rank, feature)) FILTER (WHERE {condition})).feature AS {name}")
@@ -98,8 +109,12 @@ class TrainingJob:
 
     def train(self) -> DataFrame:
         """Give a model with the default settings to every trainable station that has none. Returns the newest."""
-        samples = self.samples(self.registry.table.without_stored(self.readings, [STATION]))
-        self.registry.register(train_with_defaults(samples))
+        table = self.registry.table
+        if table.exists():
+            series = as_series(table.without_stored(self.readings, [STATION]), READING_ORDER)
+        else:
+            series = self.series
+        self.registry.register(train_with_defaults(self.samples(series)))
         return self.registry.newest()
 
     def report(self) -> DataFrame:
@@ -115,7 +130,7 @@ class TrainingJob:
 
     def train_with_trials(self, trials: DataFrame) -> DataFrame:
         """Save a new version for each trainable station with its best trial's parameters, or the preset ones."""
-        samples = self.samples(self.readings)
+        samples = self.samples(self.series)
         settings = materialize(resolve_parameters(samples.training, trials, PRESET_PARAMETERS), "settings")
         saved = self.registry.register(week_training.train(samples.joined(settings)))
         return settings.join(saved, STATION, "left").selectExpr(
@@ -148,7 +163,7 @@ class TrainingJob:
         parents = materialize(parents.join(weights, STATION).withColumn("params", F.struct(*params)), "parents")
 
         rows = rows.join(parents, STATION, "left_semi")
-        samples = week_samples(as_series(rows, order, sized_by=sized_by), self.holidays)
+        samples = self.samples(as_series(rows, order, sized_by=sized_by))
         saved = self.registry.register(tuning.run(samples, parents)).drop("data_points")
         focus_days = F.lit(list(tuning.focus_days)).cast("array<int>")
         return (

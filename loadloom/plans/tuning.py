@@ -35,12 +35,12 @@ _UNSEARCHED = {**DEFAULT_SETTINGS, "penalty": 300.0}
 def random_trials(space: Space = SEARCH_SPACE, count: int = DEFAULT_TRIALS, seed: int = SEED) -> Column:
     """An array of independent uniform draws for the row's station, the same for the same seed."""
 
+    def pick(trial: Column, name: str, values: Sequence[object]) -> Column:
+        chance = F.xxhash64(F.lit(seed), STATION, trial, F.lit(name))
+        return F.get(F.lit(list(values)), F.pmod(chance, len(values)).cast("int"))
+
     def draw(trial: Column) -> Column:
-        drawn = {
-            name: F.get(F.lit(list(values)), F.pmod(F.xxhash64(F.lit(seed), STATION, trial, F.lit(name)), len(values)).cast("int"))
-            for name, values in _completed(space).items()
-        }
-        return _trial(trial, drawn)
+        return _trial(trial, {name: pick(trial, name, values) for name, values in _completed(space).items()})
 
     if count < 1:
         raise ValueError("A search needs at least one trial")
@@ -55,7 +55,8 @@ def grid_trials(space: Space = FEATURE_GRID, limit: int = DEFAULT_TRIALS, seed:
     combinations = list(itertools.product(*space.values()))
     if len(combinations) > limit:
         combinations = random.Random(seed).sample(combinations, limit)
-    return F.array(*(_trial(F.lit(n), dict(zip(space, map(F.lit, values)))) for n, values in enumerate(combinations, 1)))
+    settings = (dict(zip(space, map(F.lit, values))) for values in combinations)
+    return F.array(*(_trial(F.lit(number), values) for number, values in enumerate(settings, 1)))
 
 
 def search(job: TrainingJob, trials: Column) -> DataFrame:
@@ -64,7 +65,7 @@ def search(job: TrainingJob, trials: Column) -> DataFrame:
     Scores are kept in ``trials``, which lets a restarted search skip the finished ones, and written as CSV to
     ``trial_reports``. ``best_params`` gets each station's winner. Returns the trials with ``mape`` and ``is_best``.
     """
-    samples = job.samples(job.readings)
+    samples = job.samples(job.series)
     identity = [STATION, "trial", *PARAMETERS]
     log = job.table("trials", ())
     if log.exists():
@@ -78,7 +79,8 @@ def search(job: TrainingJob, trials: Column) -> DataFrame:
     best = job.table("best_params").add(best_of(scored, "power_mape"))
     job.registry.register(build_models(samples, best))
     winners = best.selectExpr(STATION, "trial AS best_trial")
-    report = scored.join(winners, STATION, "left").selectExpr(*identity, "power_mape AS mape", "trial <=> best_trial AS is_best")
+    outcome = "power_mape AS mape", "trial <=> best_trial AS is_best"
+    report = scored.join(winners, STATION, "left").selectExpr(*identity, *outcome)
     write_station_csv(report, f"{job.model_dir}/trial_reports")
     return report
 
@@ -88,7 +90,8 @@ def stored_winners(job: TrainingJob) -> DataFrame | None:
     table = job.table("best_params")
     if not table.exists():
         return None
-    return table.read().select(STATION, F.expr("bigint(trial) AS trial_id"), F.expr("power_mape AS mape"), F.struct(*PARAMETERS).alias("params"))
+    winners = table.read().withColumn("params", F.struct(*PARAMETERS))
+    return winners.selectExpr(STATION, "bigint(trial) AS trial_id", "power_mape AS mape", "params")
 
 
 def tune_random_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, so a wide projection is better off in separate ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line behind every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadloom.domain import POWER, STATION
-from loadloom.sources.workspace import is_file, matching_paths, materialize
+from loadloom.sources.workspace import is_file, matching_paths, materialize, no_rows
 
 # Columns that CSV and JSON text spell differently.
 TEXT_NAMES = {"wind_speed": "windSpeed"}
@@ -45,7 +45,7 @@ class Feed:
         so is a value that does not fit its declared type. Rows without ids are numbered in file order.
         """
         if path is None:
-            return spark.createDataFrame([], self.schema)
+            return no_rows(spark, self.schema)
         found = _open(spark, path).withColumnsRenamed({text: name for name, text in TEXT_NAMES.items()})
         require_columns(found, self.required)
         present = set(found.columns)

@@ -7,19 +7,24 @@ import pytest
 
 from loadloom.operators.groups import BLOCK_ROWS_SETTING
 from loadloom.session import build_session
+from tests.making import ODD_BLOCK_ROWS, write_odd_fleet
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
-        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "3g",
+        # The tables are small, so a JVM that starts code quickly beats one that optimizes it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a daylight-saving gap inside the test data: local times must not depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[3]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -30,8 +35,24 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_fleet(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def block_rows(spark):
     """Call with a size to make series longer than that take the path for very long ones."""
     yield lambda rows: spark.conf.set(BLOCK_ROWS_SETTING, str(rows))
     spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture(params=["given", "odd"])
+def either_dir(request, block_rows) -> str:
+    """The given tables, and then the odd fleet with its hot station cut into blocks."""
+    if request.param == "given":
+        return request.getfixturevalue("data_dir")
+    block_rows(ODD_BLOCK_ROWS)
+    return request.getfixturevalue("odd_dir")
