@@ -24,6 +24,9 @@ MIN_ROWS = 2 * WEEK
 _ROBUST_PASSES = 4
 _SEASON_REACH_WEEKS = 3
 
+# Adjacent rows stand in where all weeks of a time are outliers, but count too little to blur a sharp step.
+_NEIGHBOUR_WEIGHT = 0.05
+
 
 def by_target(rows: DataFrame) -> DataFrame:
     """Turn a decomposition into two rows per reading, one for each target."""
@@ -148,8 +151,8 @@ def _weekly_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _across_weeks(values: np.ndarray) -> np.ndarray:
-    """Tricube-weighted sums over the same time in nearby weeks, in which the adjacent rows count half."""
-    nearby = np.convolve(values, [0.5, 1.0, 0.5], mode="same")
+    """Tricube-weighted sums over the same time in nearby weeks."""
+    nearby = np.convolve(values, [_NEIGHBOUR_WEIGHT, 1.0, _NEIGHBOUR_WEIGHT], mode="same")
     total = nearby.copy()
     for weeks in range(1, _SEASON_REACH_WEEKS + 1):
         weight, rows = (1 - (weeks / (_SEASON_REACH_WEEKS + 1)) ** 3) ** 3, weeks * WEEK

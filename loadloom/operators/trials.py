@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
 from loadloom.functions.numbers import finite
 from loadloom.operators.groups import attach
 
-# What fine-tuning runs with where no trial says otherwise.
+# What training and fine-tuning run with where no trial says otherwise.
 DEFAULT_PARAMETERS = {
     "hidden_dim": 512,
     "num_layers": 1,
@@ -22,7 +22,7 @@ DEFAULT_PARAMETERS = {
     "not_use_power_weight": 0.7,
 }
 
-# What a final model is trained with where no trial says otherwise.
+# What the final model of a station without a successful trial is trained with.
 PRESET_PARAMETERS = {"top_k": 90, "use_stl": True, "power_weight": 1.2, "not_use_power_weight": 0.7}
 
 
@@ -40,15 +40,20 @@ def best_trials(trials: DataFrame) -> DataFrame:
     return summary.selectExpr("* EXCEPT (best)", "best.trial_id", "best.mape AS best_mape", "best.params.*")
 
 
-def resolve_parameters(stations: DataFrame, trials: DataFrame, fallbacks: Mapping[str, object]) -> DataFrame:
-    """Per station, its best trial's id and parameters, with ``fallbacks`` where there is none or it is null."""
+def resolve_parameters(stations: DataFrame, trials: DataFrame, untuned: Mapping[str, object]) -> DataFrame:
+    """Per station, its best trial's id and the parameters that ``untuned`` names.
+
+    A station without a successful trial gets the values of ``untuned``. A parameter that the best trial left
+    null ran with its default, and keeps it.
+    """
     best = best_trials(trials)
+
+    def resolved(name: str) -> Column:
+        tuned = F.coalesce(name, F.lit(DEFAULT_PARAMETERS[name]))
+        return F.when(F.isnull("trial_id"), F.lit(untuned[name])).otherwise(tuned).alias(name)
+
     joined = stations.select(STATION).distinct().join(best, STATION, "left")
-    resolved = (
-        (F.coalesce(name, F.lit(value)) if name in best.columns else F.lit(value)).alias(name)
-        for name, value in fallbacks.items()
-    )
-    return joined.select(STATION, "trial_id", *resolved)
+    return joined.select(STATION, "trial_id", *map(resolved, untuned))
 
 
 def parameter_effects(trials: DataFrame) -> DataFrame:

@@ -32,14 +32,13 @@ def unpack(requests: DataFrame) -> DataFrame:
     """Replace the body by ``data``, its array of records, which is null if the body is unreadable."""
     # JSON allows a key to repeat; with this setting the last value counts instead of the body failing.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Only if nothing trails the body does it reach the end marker.
-    parsed = spread(requests, "request_id").selectExpr(
-        "request_id", STATION, "try_parse_json('[' || body || ', {\"end\": true}]') AS parsed"
-    )
+    # The parser ignores what trails the first value. So the body is followed by its own hash, which no body
+    # can forge, and is whole only if that hash is the next value.
+    marked = spread(requests, "request_id").withColumn("marker", F.xxhash64("body"))
+    parsed = marked.withColumn("parsed", F.expr("try_parse_json('[' || body || ', ' || marker || ']')"))
+    is_whole = "try_variant_get(parsed, '$[1]', 'bigint') = marker"
     data = f"try_variant_get(parsed, '$[0].data', 'array<struct<{_RECORD}>>')"
-    return parsed.selectExpr(
-        "request_id", STATION, f"if(try_variant_get(parsed, '$[1].end', 'boolean'), {data}, null) AS data"
-    )
+    return parsed.selectExpr("request_id", STATION, f"if({is_whole}, {data}, null) AS data")
 
 
 def records(unpacked: DataFrame) -> DataFrame:

@@ -1,0 +1,69 @@
+"""The recurrent networks: their gradients, their training across blocks, and their forecasts."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from loadloom.domain import DAY, MEASURES, POWER, STATION, WEEK
+from loadloom.models.recurrent import Network
+from loadloom.models.recurrent_training import NetworkSettings
+from loadloom.plans import networks
+from loadloom.plans.day_ahead import DayAheadJob
+from loadloom.plans.training import TrainingJob
+from loadloom.sources.feeds import LOAD_HISTORY, READINGS
+from loadloom.sources.store import StoredTable
+from tests.by_hand import mape
+from tests.making import END, STEP, as_export, numbered, readings, usual_load, write_table
+
+
+@pytest.mark.parametrize("has_decoder", [True, False])
+def test_the_gradient_matches_finite_differences(has_decoder):
+    draws = np.random.default_rng(0)
+    network = Network(segment_inputs=3, row_inputs=2, outputs=2, hidden_dim=3, num_layers=2, has_decoder=has_decoder)
+    weights = draws.normal(0, 0.5, len(network.first_weights(draws)))
+    past, future, pull = (draws.normal(size=shape) for shape in ((5, 2, 3), (3, 2, 4, 2), (3, 2, 4, 2)))
+
+    def run(weights):
+        masks = np.random.default_rng(1)
+        return network.run(weights, past, future, lambda shape: masks.random(shape) > 0.2)
+
+    nudges = 1e-6 * np.eye(len(weights))
+    slopes = [np.sum(pull * (run(weights + nudge)[0] - run(weights - nudge)[0])) / 2e-6 for nudge in nudges]
+    np.testing.assert_allclose(run(weights)[1](pull), slopes, atol=1e-6)
+
+
+@pytest.mark.parametrize("changes", [{"segment": 7}, {"hidden_dim": 0}, {"drop_rate": 1.0}])
+def test_impossible_settings_are_refused(changes):
+    with pytest.raises(ValueError):
+        NetworkSettings(**changes)
+
+
+def test_week_networks_learn_the_weekend(spark, tmp_path):
+    holes = [row | {POWER: float("inf"), "temp": None} for row in readings("long", 50, end=END - 12 * WEEK * STEP)]
+    constant = [row | dict.fromkeys(MEASURES, 2.0) for row in readings("constant", 2 * WEEK + 1)]
+    rows = [*holes, *readings("long", 12 * WEEK), *constant, *readings("short", 2 * WEEK)]
+    job = TrainingJob(spark, write_table(tmp_path, READINGS, numbered(rows)), None, f"{tmp_path}/models")
+    report = networks.train_week_networks(job).toPandas().set_index("network")
+    assert sorted(report.index) == ["constant", "long"]
+    assert report.loc["long", "validation_loss"] < 0.6 * report.loc["long", "untrained_loss"]
+    assert list(report.loc["constant", ["best_epoch", "epochs"]]) == [0, networks.WEEK_SETTINGS.patience]
+
+    steps = networks.forecast_with_week_networks(job).toPandas().set_index(STATION)
+    assert len(steps) == 2 * WEEK
+    assert mape(steps.loc["long", POWER], 100 * steps.loc["long", "ts"].map(usual_load)) < 0.05
+    np.testing.assert_allclose(steps.loc["constant", POWER], 2.0)
+
+
+def test_the_shared_network_resumes_and_serves_stations_of_any_size(spark, tmp_path):
+    friday, levels = END - 4 * DAY * STEP, {"a": 20.0, "b": 300.0, "c": 100.0}
+    rows = [row for station, level in levels.items() for row in readings(station, 4 * WEEK, level, friday)]
+    job = DayAheadJob(spark, write_table(tmp_path, LOAD_HISTORY, as_export(rows)), None, f"{tmp_path}/out")
+    networks.train_day_network(job, replace(networks.DAY_SETTINGS, epochs=1))
+    report = networks.train_day_network(job).first()
+    assert report["validation_loss"] < 0.7 * report["untrained_loss"]
+    assert StoredTable(spark, f"{job.out_dir}/day_network/losses").read().count() == report["epochs"] + 1
+
+    saturday = networks.forecast_with_day_network(job).toPandas()
+    assert len(saturday) == 3 * DAY
+    assert mape(saturday["load_value"], saturday[STATION].map(levels) * saturday["ts"].map(usual_load)) < 0.15
