@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import POWER, STATION
 from loadloom.models.kernels import Record, map_groups
-from loadloom.models.week_samples import input_matrix
+from loadloom.models.week_samples import input_matrix, model_inputs
 from loadloom.operators.features import PREVIOUS_FEATURES, is_future_side
 from loadloom.operators.groups import spread
-from loadloom.operators.ranking import LENGTH, ROW_NO
-from loadloom.operators.samples import SELECTION_SEED, selection_sample
+from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.samples import SELECTION_SEED, with_selection_split
 from loadloom.operators.series import Series
 
 MAX_TREES = 500
@@ -31,11 +31,13 @@ _BINS = 32
 _MIN_LEAF_ROWS = 20
 
 
-def feature_gains(inputs: Series) -> DataFrame:
-    """Per station of ``model_inputs``, each candidate feature's ``gain`` in predicting the total load."""
-    part = F.expr(f"{ROW_NO} % (({LENGTH} - 1) div {_PART_ROWS} + 1) AS part")
-    sample = selection_sample(inputs, "reading_id").rows.select(
-        STATION, part, ROW_NO, F.expr("split = 'train' AS trains"), POWER, "code", "codes", "inputs"
+def feature_gains(cleaned: Series, holidays: DataFrame) -> DataFrame:
+    """Per station of ``cleaned_measures``, each candidate feature's ``gain`` in predicting the total load."""
+    part = F.expr(f"draw_no % ((sample_size - 1) div {_PART_ROWS} + 1) AS part")
+    # The draw comes first, while the rows that it has to sort are still narrow.
+    inputs = model_inputs(with_selection_split(cleaned, "reading_id"), holidays, "split", part)
+    sample = inputs.rows.dropna(subset="split").selectExpr(
+        STATION, "part", ROW_NO, "split = 'train' AS trains", POWER, "code", "codes", "inputs"
     )
 
     def learn(rows: Record) -> Iterator[Record]:

@@ -17,7 +17,7 @@ from loadloom.domain import DAY, HORIZON_DAYS, MAPE_FLOOR, WEEK
 
 Record = Mapping[str, Any]
 
-# Samples are scored in batches small enough for the processor's cache.
+# Samples are scored, and rows' results handed back, this many at a time, which keeps memory small.
 _BATCH = 64
 
 
@@ -32,7 +32,7 @@ def map_records(
     arrow_schema = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, _BATCH) for whole in batches for start in range(0, len(whole), _BATCH)):
             records = ({name: _plain(batch[name][i]) for name in batch.schema.names} for i in range(len(batch)))
             results = [(i, result) for i, record in enumerate(records) for result in function(record)]
             sources = pa.array([i for i, _ in results], pa.int32())

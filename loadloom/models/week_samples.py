@@ -77,14 +77,14 @@ def cleaned_measures(series: Series) -> Series:
 
     Cleaning the five measures first leaves no holes or extremes for the many features to inherit.
     """
-    usable = winsorize_filled(filled_measures(series).where(F.isnotnull(POWER)), MEASURES, ROW_NO)
-    return usable.with_totals({"codes": F.collect_set("code")}, ROW_NO)
+    usable = filled_measures(series).where(F.isnotnull(POWER)).stored()
+    return winsorize_filled(usable.with_totals({"codes": F.collect_set("code")}, ROW_NO), MEASURES, ROW_NO)
 
 
-def model_inputs(cleaned: Series, holidays: DataFrame) -> Series:
+def model_inputs(cleaned: Series, holidays: DataFrame, *kept: Column | str) -> Series:
     """From :func:`cleaned_measures` to each row's targets, weather code, calendar cell and ``COMMON_INPUTS``."""
-    featured = with_all_features(cleaned, holidays, decompose=True)
-    return featured.select(*TARGETS, "code", "codes", calendar_cell().alias("cell"), input_array().alias("inputs"))
+    packed = calendar_cell().alias("cell"), input_array().alias("inputs")
+    return with_all_features(cleaned, holidays, decompose=True).select(*TARGETS, "code", "codes", *packed, *kept)
 
 
 def input_matrix(rows: Record) -> tuple[list[str], np.ndarray]:

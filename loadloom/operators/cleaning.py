@@ -1,7 +1,7 @@
 """Imputing holes and limiting outliers, always from the statistics of the row's own station."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ OVERFLOW_QUANTILES = (0.01, 0.99)
 SIGMAS = 3
 
 
-def null_count(columns: Sequence[str]) -> Column:
+def null_count(columns: Iterable[str]) -> Column:
     """How many of a row's values in these columns are null."""
     return F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
 
@@ -87,8 +87,8 @@ def winsorize_filled(groups: AnyGroups, columns: Sequence[str], spread_by: str)
     return bounded.map(lambda rows: rows.withColumns(limited).drop(*(f"{name}_quantiles" for name in columns)))
 
 
-def fill_and_winsorize(series: Series, columns: Sequence[str]) -> Series:
-    """Keep only these columns, as doubles, filled forward and backward or else with 0, and then winsorized.
+def fill_and_winsorize(series: Series, columns: Sequence[str], nullable: Sequence[str]) -> Series:
+    """Keep only these columns, as doubles, and winsorize them after filling those that are ``nullable``.
 
     For dozens of columns, arrays do this several times faster than as many window functions. So a series that
     fits one task is cleaned there, and only a long one goes through the distributed fill and quantiles.
@@ -104,7 +104,7 @@ def fill_and_winsorize(series: Series, columns: Sequence[str]) -> Series:
     doubles = series.select(*(F.expr(f"double({name}) AS {name}") for name in columns))
     return doubles.branch(
         lambda rows: rows.groupBy(*series.keys).applyInPandas(clean, rows.schema),
-        lambda rows: winsorize_filled(doubles.fill(columns), columns, ROW_NO).large,
+        lambda rows: winsorize_filled(doubles.stored().fill(nullable).stored(), columns, ROW_NO).large,
     )
 
 

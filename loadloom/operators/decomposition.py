@@ -6,7 +6,7 @@ Each takes series whose targets are filled, and adds ``<prefix>_trend``, ``_seas
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.domain import DAY, PREFIXES, STATION, TARGETS, WEEK
@@ -61,34 +61,38 @@ def moving_average_parts(series: Series) -> Series:
     trended = (
         series.windowed(*rolling(PREFIXES, [DAY]), centred_means, before=half, after=half)
         .select(*TARGETS, *trends)
+        .stored()
         .fill(trends)
         .with_columns({**detrended, "phase": F.expr(f"{ROW_NO} % {WEEK}")})
+        .stored()
     )
     profiled = with_quantiles(trended, list(detrended), [0.5], ROW_NO, within=["phase"])
     return profiled.with_totals(first_week, ROW_NO).with_columns(seasons).with_columns(_remainders())
 
 
-def trailing_trends(window: WindowSpec) -> dict[str, Column]:
-    """The first of two steps for a decomposition from past rows only, as a forecast's inputs must be.
+def running_sums(window: WindowSpec) -> dict[str, Column]:
+    """The step that prepares :func:`trailing_parts`."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {f"_sum_{target}": F.sum(target).over(so_far) for target in TARGETS}
 
-    The trend averages the daily means, ``<prefix>_ma96``, of the last seven days.
-    """
-    columns = {}
-    for prefix in PREFIXES.values():
-        today = F.col(f"{prefix}_ma{DAY}")
-        earlier = [F.coalesce(F.lag(today, rows).over(window), today) for rows in range(DAY, WEEK, DAY)]
-        columns[f"{prefix}_trend"] = sum(earlier, today) / (len(earlier) + 1)
-    return columns
 
+def trailing_parts(window: WindowSpec) -> dict[str, Column]:
+    """A decomposition from past rows only, as a forecast's inputs must be.
 
-def trailing_seasons(window: WindowSpec) -> dict[str, Column]:
-    """The second step: the season is how far the load was from its trend one and two weeks earlier."""
-    columns = {}
+    The trend is the mean of the last week, and the season how far the load was from it one and two weeks earlier.
+    """
+    columns, distances = {}, (0, WEEK, 2 * WEEK)
     for target, prefix in PREFIXES.items():
-        detrended = F.expr(f"{target} - {prefix}_trend")
-        last_week, week_before = (F.lag(detrended, rows).over(window) for rows in (WEEK, 2 * WEEK))
-        season = F.coalesce((last_week + week_before) / 2, last_week)
-        columns |= {f"{prefix}_seasonal": season, f"{prefix}_resid": detrended - season}
+        sums = {rows: F.lag(f"_sum_{target}", rows, 0.0).over(window) for rows in (*distances, 3 * WEEK)}
+        # Single precision hides the rounding of long sums, so that a constant load has a constant trend.
+        trends = [
+            ((sums[rows] - sums[rows + WEEK]) / F.expr(f"greatest(least({ROW_NO} - {rows}, {WEEK}), 1)")).cast("float")
+            for rows in distances
+        ]
+        now, last_week, week_before = (F.lag(target, rows).over(window) - t for rows, t in zip(distances, trends))
+        season = (last_week + F.coalesce(week_before, last_week)) / 2
+        parts = trends[0].cast("double"), season, now - season
+        columns |= {f"{prefix}_{part}": value for part, value in zip(PARTS, parts)}
     return columns
 
 

@@ -1,21 +1,27 @@
 """The features of the week-ahead models: calendar, weather, lags, rolling statistics and weather codes."""
 
+from collections.abc import Sequence
+from functools import partial
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from loadloom.domain import EPSILON, NOT_USE_POWER, POWER, PREFIXES, STATION, WEATHER, WEEK
+from loadloom.domain import DAY, EPSILON, NOT_USE_POWER, POWER, PREFIXES, STATION, WEATHER, WEEK
 from loadloom.functions.clock import calendar_columns
 from loadloom.functions.numbers import flag, share, six_decimals, value_at
-from loadloom.operators.decomposition import trailing_seasons, trailing_trends
+from loadloom.operators.decomposition import running_sums, trailing_parts
 from loadloom.operators.groups import attach
 from loadloom.operators.holidays import ROW_FLAGS, SHIFTS, neighbour_row_flags, with_holidays
 from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.readings import known_code
-from loadloom.operators.series import Series
+from loadloom.operators.series import Series, WindowColumns, together
 from loadloom.operators.windows import lag_name, lags, rolling
 
 # Distances and widths of the window features, in rows.
-LAGS = (1, 2, 4, 8, 12, 24, 48, 96, WEEK, 2 * WEEK)
+NEAR_LAGS = (1, 2, 4, 8, 12, 24, 48, 96)
+FAR_LAGS = (WEEK, 2 * WEEK)
+LAGS = (*NEAR_LAGS, *FAR_LAGS)
 ROLLING_WIDTHS = (4, 8, 12, 24, 48, 96)
 QUANTILE_WIDTH = 48
 TEMP_DIFFS = (1, 24)
@@ -60,9 +66,9 @@ def weather_columns(window: WindowSpec) -> dict[str, Column]:
     return {name: six_decimals(value) for name, value in exact.items()}
 
 
-def lag_columns(window: WindowSpec) -> dict[str, Column]:
-    """Both targets from one row to two weeks of rows earlier."""
-    columns = dict(lags(PREFIXES, LAGS)(window))
+def lag_columns(window: WindowSpec, distances: Sequence[int] = LAGS) -> dict[str, Column]:
+    """Both targets one row earlier and, by default, up to two weeks of rows earlier."""
+    columns = dict(lags(PREFIXES, distances)(window))
     return columns | {f"prev_{prefix}": columns[lag_name(prefix, 1)] for prefix in PREFIXES.values()}
 
 
@@ -92,36 +98,56 @@ def with_all_features(series: Series, holidays: DataFrame, decompose: bool = Fal
 
     No feature uses a later measurement, or one more than ``FEATURE_REACH`` rows back.
     """
+    *preparation, far = _far_steps(decompose)
+    return _with_features(series, holidays, [*preparation, *_near_steps(far)], FEATURE_REACH)
 
-    def shifted(window: WindowSpec) -> dict[str, Column]:
-        columns = weather_columns(window) | neighbour_row_flags(window) | lag_columns(window) | _recent_values(window)
-        return columns | (trailing_seasons(window) if decompose else {})
 
-    # The rolling steps come first because each of them copies the rows, which are narrow until then.
-    steps = [*rolling(PREFIXES, ROLLING_WIDTHS), *([trailing_trends] if decompose else []), shifted, _recent_quantiles]
-    return (
-        series.map(lambda rows: with_holidays(rows, holidays))
-        .windowed(*steps, before=FEATURE_REACH, after=max(SHIFTS))
-        .with_columns({"power_ratio": share(NOT_USE_POWER, POWER), **calendar_columns("ts")})
-    )
+def tail_features(series: Series, holidays: DataFrame, count: int) -> Series:
+    """The last rows of :func:`with_all_features` with a decomposition, for series of filled readings.
+
+    Most features reach back a day at most, so only the few others are computed over the weeks before.
+    """
+    far = series.tail(count + FEATURE_REACH).windowed(*_far_steps(decompose=True))
+    return _with_features(far.tail(count + DAY), holidays, _near_steps(), DAY).tail(count)
 
 
 def filled_tail_features(series: Series, holidays: DataFrame, count: int) -> Series:
     """The last rows of series of prepared readings, with their features filled as over the whole history.
 
-    A row that has all inputs of its features gives every feature a value within the longest lag. No fill
-    reaches back past that, so only the rows from the last such row that lies early enough are computed.
+    No fill reaches back past a row that has all inputs of its features. So only the far lags are computed for
+    all rows, and the rest from the last such row before the tail on.
     """
 
     def completeness(window: WindowSpec) -> dict[str, Column]:
-        earlier = [*((target, 1) for target in PREFIXES), *(("temp", rows) for rows in TEMP_DIFFS)]
+        earlier = [*product(PREFIXES, LAGS), *product(["temp"], TEMP_DIFFS)]
         inputs = F.array(*PREFIXES, *WEATHER, *(F.lag(name, rows).over(window) for name, rows in earlier))
         return {"is_complete": F.forall(inputs, F.isnotnull)}
 
-    anchor = F.expr(f"max(if(is_complete AND {ROW_NO} <= {LENGTH} - {count + max(LAGS)}, {ROW_NO}, 0))")
-    anchored = series.windowed(completeness, before=max(TEMP_DIFFS)).with_totals({"anchor": anchor}, ROW_NO)
-    needed = anchored.where(F.expr(f"{ROW_NO} > anchor - {max(ROLLING_WIDTHS)}"))
-    return with_all_features(needed, holidays).fill([*PREFIXES, *MEASURED_FEATURES]).tail(count)
+    anchor = F.expr(f"max(if(is_complete AND {ROW_NO} <= {LENGTH} - {count}, {ROW_NO}, 0))")
+    far = series.windowed(together(completeness, *_far_steps(decompose=False)), before=max(LAGS)).stored()
+    needed = far.with_totals({"anchor": anchor}, ROW_NO).where(F.expr(f"{ROW_NO} >= anchor - {DAY}")).recounted()
+    featured = _with_features(needed, holidays, _near_steps(), DAY).where(F.expr(f"{ROW_NO} >= anchor"))
+    return featured.stored().fill([*PREFIXES, *MEASURED_FEATURES]).tail(count)
+
+
+def _far_steps(decompose: bool) -> list[WindowColumns]:
+    far_lags = lags(PREFIXES, FAR_LAGS)
+    return [running_sums, together(far_lags, trailing_parts)] if decompose else [far_lags]
+
+
+def _near_steps(*others: WindowColumns) -> list[WindowColumns]:
+    # The rolling steps come first because each of them copies the rows, which are narrow until then.
+    near_lags = partial(lag_columns, distances=NEAR_LAGS)
+    shifted = together(weather_columns, neighbour_row_flags, near_lags, _recent_values, *others)
+    return [*rolling(PREFIXES, ROLLING_WIDTHS), shifted, _recent_quantiles]
+
+
+def _with_features(series: Series, holidays: DataFrame, steps: Sequence[WindowColumns], reach: int) -> Series:
+    return (
+        series.map(lambda rows: with_holidays(rows, holidays))
+        .windowed(*steps, before=reach, after=max(SHIFTS))
+        .with_columns({"power_ratio": share(NOT_USE_POWER, POWER), **calendar_columns("ts")})
+    )
 
 
 def code_name(code: Column) -> Column:

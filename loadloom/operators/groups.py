@@ -16,6 +16,9 @@ from loadloom.sources.workspace import materialize
 BLOCK_ROWS_SETTING = "spark.loadloom.blockRows"
 DEFAULT_BLOCK_ROWS = 40_000
 
+# Up to this many large stations are named in a filter, which reaches the scan. More are joined as a table.
+_NAMED_STATIONS = 100
+
 AnyGroups = TypeVar("AnyGroups", bound="Groups")
 
 
@@ -54,6 +57,12 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
 
 
+def spread_if_few_files(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """:func:`spread`, unless the rows come from so many files that scanning them keeps all cores busy."""
+    is_wide = len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if is_wide else spread(rows, *columns)
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows divided by the size of their group, so that only the large groups pay for being split.
@@ -89,6 +98,23 @@ class Groups:
         """Keep the rows that meet a condition."""
         return self.map(lambda rows: rows.where(condition))
 
+    def reduce(self: AnyGroups, aggregate: Callable[[DataFrame], DataFrame]) -> AnyGroups:
+        """Aggregate within groups. Small ones are gathered first, so this and later windows share one shuffle."""
+        return self.branch(lambda rows: aggregate(spread(rows, *self.keys)), aggregate)
+
+    def stored(self: AnyGroups) -> AnyGroups:
+        """Write the large groups down. Totals, quantiles and fills read those twice, and so would redo costly rows."""
+        return self.branch(lambda rows: rows, lambda rows: materialize(rows, "large-groups"))
+
+    def all_small(self: AnyGroups) -> AnyGroups:
+        """Go on with one path, for groups that are known to have shrunk to a size that fits a task."""
+        return self if self.large is None else replace(self, small=spread(self.rows, *self.keys), large=None)
+
+    def recounted(self: AnyGroups) -> AnyGroups:
+        """:meth:`all_small` if a new count shows that a filter has left no large group."""
+        stored = self.stored()
+        return stored if stored.large is None or group_by_size(stored.large).large is not None else stored.all_small()
+
     def with_totals(self: AnyGroups, aggregates: Mapping[str, Column], spread_by: str) -> AnyGroups:
         """Give every row the aggregates of its whole group."""
 
@@ -103,18 +129,21 @@ class Groups:
         return self.branch(over_window, by_join)
 
 
-def group_by_size(rows: DataFrame, keys: Sequence[str] = (STATION,), sized_by: DataFrame | None = None) -> Groups:
-    """Count each group, which runs one job over the key columns, and set the large groups apart.
+def group_by_size(rows: DataFrame, sized_by: DataFrame | None = None) -> Groups:
+    """Count each station's rows, which runs one job over that column alone, and set the large stations apart.
 
-    If ``rows`` is costly to compute, ``sized_by`` may name cheaper rows whose groups are at least as large.
+    If ``rows`` is costly to compute, ``sized_by`` may name cheaper rows whose stations are at least as large.
     """
-    keys = list(keys)
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    large_keys = sizes.where(F.col("count") > block_rows(rows.sparkSession)).select(*keys)
-    if large_keys.isEmpty():
-        return Groups(tuple(keys), rows, None)
-    large_keys = materialize(large_keys, "large-groups")
-    return Groups(tuple(keys), rows.join(large_keys, keys, "left_anti"), rows.join(large_keys, keys, "left_semi"))
+    sizes = (rows if sized_by is None else sized_by).dropna(subset=STATION).groupBy(STATION).count()
+    large = sizes.where(F.col("count") > block_rows(rows.sparkSession)).select(STATION)
+    first = [row[STATION] for row in large.orderBy(STATION).take(_NAMED_STATIONS + 1)]
+    if not first:
+        return Groups((STATION,), rows, None)
+    if len(first) <= _NAMED_STATIONS:
+        is_large = F.col(STATION).isin(first)
+        return Groups((STATION,), rows.where(~is_large), rows.where(is_large))
+    large = materialize(large, "large-stations")
+    return Groups((STATION,), rows.join(large, STATION, "left_anti"), rows.join(large, STATION, "left_semi"))
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

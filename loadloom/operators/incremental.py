@@ -9,25 +9,38 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.domain import READING_KEY, READING_VALUES, STATION
+from loadloom.domain import READING_KEY, STATION
 from loadloom.functions.clock import midnight
-from loadloom.operators.groups import attach
-from loadloom.operators.readings import latest_versions
-from loadloom.operators.series import Series, as_series
+from loadloom.operators.groups import attach, group_by_size
+from loadloom.operators.ranking import LENGTH, ROW_NO
+from loadloom.operators.readings import has_key
+from loadloom.operators.series import Series, put_in_order
 from loadloom.sources.workspace import materialize
 
 _KEY = list(READING_KEY)
 
 
-def history_rows(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that a keyed table starts from: the last loaded reading of each station and time."""
-    return latest_versions(readings, "reading_id", columns).withColumn("update_id", F.lit(None).cast("long"))
+def as_history(readings: DataFrame) -> DataFrame:
+    """Mark rows as coming from no update."""
+    return readings.withColumn("update_id", F.lit(None).cast("long"))
 
 
-def apply_updates(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per station and time of either table. Any update beats the history, and a higher id a lower one."""
-    history = history_rows(readings, READING_VALUES).drop("reading_id")
-    return _winners(history.unionByName(updates.select(*history.columns)), READING_VALUES)
+def as_versions(readings: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The keyed rows of both tables in one, each with its own ``reading_id`` or ``update_id``."""
+    history, news = readings.select(*_KEY, "reading_id", *columns), updates.select(*_KEY, "update_id", *columns)
+    return history.unionByName(news, allowMissingColumns=True).where(has_key())
+
+
+def current_series(versions: DataFrame, sized_by: DataFrame | None = None) -> Series:
+    """Each station's series of the row that counts at each time, of rows with a ``reading_id`` or ``update_id``."""
+    ids = [name for name in ("update_id", "reading_id") if name in versions.columns]
+    newest_first = Window.partitionBy(*_KEY).orderBy(*map(F.desc_nulls_last, ids))
+
+    def winners(rows: DataFrame) -> DataFrame:
+        # Spark drops the losers in every task before it shuffles, so countless versions of one time do no harm.
+        return rows.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1").drop("rank")
+
+    return put_in_order(group_by_size(versions.where(has_key()), sized_by).reduce(winners), ["ts"])
 
 
 def on_days_of(rows: DataFrame) -> Column:
@@ -51,34 +64,27 @@ def first_needed_dates(rows: DataFrame, count: int) -> DataFrame:
     return enough.groupBy(STATION).agg(F.max("date").alias("first_date"))
 
 
-def recent_rows(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """At least each station's last ``count`` rows. All earlier ones shrink to one row of last known values."""
-    dated = attach(rows, first_needed_dates(rows, count), "ts", how="left")
-    kept_time = F.expr("if(to_date(ts) < first_date, null, ts) AS kept_time")
-    last_known = (F.expr(f"max_by({name}, if({name} IS NULL, null, ts)) AS {name}") for name in columns)
-    return dated.groupBy(STATION, kept_time).agg(F.max("ts").alias("ts"), *last_known).drop("kept_time")
+def essential_rows(series: Series, columns: Sequence[str], count: int) -> DataFrame:
+    """All that a filled tail depends on: the last rows, and before them each column's last value, which ``is_lead``."""
+    is_lead = f"{ROW_NO} <= {LENGTH} - {count}"
+    leads = {f"lead_{name}": F.expr(f"max(if({is_lead} AND {name} IS NOT NULL, {ROW_NO}, 0))") for name in columns}
+    marked = series.with_totals(leads, ROW_NO).rows.withColumn("is_lead", F.expr(is_lead))
+    return marked.where(f"NOT is_lead OR {ROW_NO} IN ({', '.join(leads)})").select(*_KEY, *columns, "is_lead")
 
 
 def revised_features(
-    stored: DataFrame | None, latest: DataFrame, add_features: Callable[[Series], DataFrame], reach: int
+    stored: DataFrame | None, updates: DataFrame, add_features: Callable[[Series], DataFrame], reach: int
 ) -> DataFrame:
-    """The rows of a feature table that the ``latest`` updates per key add or may change.
+    """The rows of a feature table that these updates add or may change.
 
     Only stations with updates are recomputed, from their earliest update on. ``reach`` is how many rows the
     features look back.
     """
     if stored is None:
-        return add_features(as_series(latest, ["ts"]))
-    starts = latest.groupBy(STATION).agg(F.min("ts").alias("since"))
+        return add_features(current_series(updates))
+    starts = updates.where(has_key()).groupBy(STATION).agg(F.min("ts").alias("since"))
     lead_in = first_needed_dates(attach(stored, starts, "ts").where("ts < since"), reach)
     bounds = materialize(starts.join(lead_in, STATION, "left"), "refresh-bounds")
-    known = attach(stored.select(*latest.columns).unionByName(latest), bounds, "ts")
+    known = attach(stored.select(*updates.columns).unionByName(updates), bounds, "ts")
     known = known.where("first_date IS NULL OR to_date(ts) >= first_date")
-    columns = [name for name in latest.columns if name not in _KEY]
-    return add_features(as_series(_winners(known, [*columns, "since"]), ["ts"], sized_by=known)).where("ts >= since")
-
-
-def _winners(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    below_every_id = F.lit(-(2**63))
-    ranked = rows.withColumn("rank", F.coalesce("update_id", below_every_id))
-    return latest_versions(ranked, "rank", columns).drop("rank")
+    return add_features(current_series(known)).where("ts >= since")

@@ -8,8 +8,9 @@ from loadloom.functions.clock import cyclic_weekday, cyclic_whole_hour
 from loadloom.functions.text import parse_decimal
 from loadloom.operators.cleaning import null_count, sigma_clipped, sigma_statistics
 from loadloom.operators.holidays import with_holidays
+from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.readings import with_finite
-from loadloom.operators.series import Series, as_series
+from loadloom.operators.series import Series, as_series, first_row_with
 from loadloom.operators.windows import lag_name, with_history
 
 LOAD = "load_value"
@@ -30,9 +31,15 @@ def parse_export(export: DataFrame) -> DataFrame:
     return with_finite(parsed, WEATHER)
 
 
-def load_series(export: DataFrame, filled: tuple[str, ...] = (LOAD,)) -> Series:
-    """Each station's parsed rows in time order, with holes in some columns closed by the previous value."""
-    return as_series(parse_export(export), LOAD_ORDER).fill(filled, backward=False)
+def load_series(export: DataFrame) -> Series:
+    """Each station's parsed rows in time order, with holes in the load closed by the previous value."""
+    return as_series(parse_export(export), LOAD_ORDER).fill([LOAD], backward=False)
+
+
+def known_load_series(export: DataFrame) -> Series:
+    """:func:`load_series` from each station's first load value on."""
+    series = as_series(parse_export(export), LOAD_ORDER).with_totals({"first_row": first_row_with(LOAD)}, ROW_NO)
+    return series.starting_at("first_row").fill([LOAD], backward=False)
 
 
 def with_load_features(series: Series, holidays: DataFrame) -> Series:
@@ -53,7 +60,15 @@ def prepared_load(export: DataFrame, holidays: DataFrame) -> Series:
     Lags and rolling statistics keep their unlimited inputs. Once the inputs are filled forward only leading
     rows can be incomplete, and the longest lag is the last load feature to get a value.
     """
-    inputs = load_series(export, (LOAD, *WEATHER)).with_totals(sigma_statistics(LOAD), "load_id")
-    featured = with_load_features(inputs.with_columns({"limited": sigma_clipped(LOAD)}), holidays)
-    complete = featured.starting_where(null_count([lag_name("load", max(LOAD_LAGS)), *WEATHER]) == 0)
+    firsts = {f"first_{name}": first_row_with(name) for name in (LOAD, *WEATHER)}
+    latest = f"greatest(first_{LOAD} + {max(LOAD_LAGS)}, {', '.join(firsts)})"
+    derived = {"limited": sigma_clipped(LOAD), "first_complete": F.when(null_count(firsts) == 0, F.expr(latest))}
+    inputs = (
+        as_series(parse_export(export), LOAD_ORDER)
+        .fill([LOAD, *WEATHER], backward=False)
+        .stored()
+        .with_totals(sigma_statistics(LOAD) | firsts, ROW_NO)
+        .with_columns(derived)
+    )
+    complete = with_load_features(inputs, holidays).starting_at("first_complete")
     return complete.select(F.col("limited").alias(LOAD), *LOAD_FEATURES)

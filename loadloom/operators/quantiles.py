@@ -17,6 +17,11 @@ from loadloom.sources.workspace import materialize
 
 MEASURE = "measure"
 
+# Given at least as many values as its accuracy, a sketch places the margin well inside of the tail quantile.
+_TAIL = 0.001
+_MARGIN = 0.006
+_MARGIN_ACCURACY = 1000
+
 # From the number of a column's values and of its nulls to a position among the sorted values, counted from 0.
 Position = Callable[[Column, Column], Column]
 
@@ -67,8 +72,9 @@ def with_quantiles(
         )
 
     def by_join(rows: DataFrame) -> DataFrame:
-        rows = materialize(rows, "large-groups")
-        found = _by_counting(rows, keys, columns, positions)
+        only_tails = all(not _TAIL < fraction < 1 - _TAIL for fraction in fractions)
+        counted = _with_middle_merged(rows, keys, columns, spread_by) if only_tails else rows
+        found = _by_counting(counted, keys, columns, positions)
         found = found.select(*keys, MEASURE, F.array(*positions).alias("quantiles"))
         return attach(rows, materialize(side_by_side(found, columns, keys), "quantiles"), spread_by, keys)
 
@@ -100,16 +106,29 @@ def _by_sorting(
     return ascending.select(*keys, MEASURE, *found)
 
 
+def _with_middle_merged(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], spread_by: str) -> DataFrame:
+    """Make all values between two sketched margins equal. The tails stay exact, and few values are left to sort."""
+    margins = (
+        F.expr(
+            f"if(count({name}) < {_MARGIN_ACCURACY}, null, "
+            f"approx_percentile({name}, array({_MARGIN}, {1 - _MARGIN}), {_MARGIN_ACCURACY})) AS {name}_margins"
+        )
+        for name in columns
+    )
+    merged = (f"if({c} > {c}_margins[0] AND {c} < {c}_margins[1], {c}_margins[0], {c}) AS {c}" for c in columns)
+    sketched = materialize(rows.groupBy(*keys).agg(*margins), "margins")
+    return attach(rows, sketched, spread_by, keys).selectExpr(*keys, *merged)
+
+
 def _by_counting(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], positions: Mapping[str, Position]
 ) -> DataFrame:
-    doubles = rows.selectExpr(*keys, *(f"double({name}) AS {name}" for name in columns))
     counts = (
-        doubles.unpivot(list(keys), list(columns), MEASURE, "value")
-        .groupBy(*keys, MEASURE, "value")
+        rows.selectExpr(*keys, f"posexplode(CAST(array({', '.join(columns)}) AS array<double>)) AS (index, value)")
+        .groupBy(*keys, "index", "value")
         .agg(F.count("value").alias("values"), F.count_if(F.isnull("value")).alias("nulls"))
     )
-    ranked = running_totals(counts, [*keys, MEASURE], ["value"], ["values", "nulls"])
+    ranked = running_totals(counts, [*keys, "index"], ["value"], ["values", "nulls"])
 
     def value_of_rank(rank: Column) -> Column:
         return F.max(F.when(F.col("values_before") <= rank, F.col("value")))
@@ -119,4 +138,5 @@ def _by_counting(
         position = at(F.col("values_total"), F.col("nulls_total"))
         low, high = value_of_rank(F.floor(position)), value_of_rank(F.ceil(position))
         found.append(interpolate(low, high, F.max(position)).alias(name))
-    return ranked.groupBy(*keys, MEASURE).agg(*found)
+    measure = F.get(F.lit(list(columns)), "index").alias(MEASURE)
+    return ranked.groupBy(*keys, "index").agg(*found).select(*keys, measure, *positions)

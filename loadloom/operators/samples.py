@@ -1,13 +1,14 @@
 """Cutting series into samples: a run of past rows followed by a run of future rows."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
 from loadloom.functions.numbers import split_label, training_count
-from loadloom.operators.groups import Groups, attach
+from loadloom.operators.groups import AnyGroups, attach, named
 from loadloom.operators.ranking import LENGTH, ROW_NO, overall_running_totals
 from loadloom.operators.series import BLOCK, Series, put_in_order
 
@@ -94,12 +95,19 @@ def fleet_sample_offsets(series: Series, past: int, future: int) -> DataFrame:
     return overall_running_totals(counts, [STATION], ["samples"]).select(STATION, "samples_before", "samples_total")
 
 
-def selection_sample(stations: Groups, row_id: str, seed: int = SELECTION_SEED) -> Series:
-    """A uniform 30% sample of each large station and all rows of each small one, with a random 80/20 ``split``.
+def with_selection_split(stations: AnyGroups, row_id: str, seed: int = SELECTION_SEED) -> AnyGroups:
+    """Draw 30% of each large station's rows and all of each small one's, and give these a random 80/20 ``split``.
 
-    Rows are ordered by a hash of their id, so the draw has an exact size and ignores the input's layout.
+    It is null for the other rows. Rows are ordered by a hash of their id, so the draw has an exact size and
+    ignores the input's layout. ``draw_no`` is a row's place in that order, and ``sample_size`` the number drawn.
     """
-    shuffled = put_in_order(stations.with_columns({"draw": F.xxhash64(F.lit(seed), row_id)}), ["draw", row_id])
-    size = f"if({LENGTH} < {SELECTION_MIN_ROWS}, {LENGTH}, ({LENGTH} * {SELECTION_PERCENT} + 50) div 100)"
-    drawn = shuffled.with_columns({LENGTH: F.expr(size)}).where(F.col(ROW_NO) <= F.col(LENGTH))
-    return drawn.with_columns({"split": split_label(F.col(ROW_NO), F.col(LENGTH))})
+    numbering = [name for name in (ROW_NO, LENGTH) if name in stations.small.columns]
+    saved = {f"_{name}": F.col(name) for name in numbering}
+    hashed = stations.with_columns({"draw": F.xxhash64(F.lit(seed), row_id), **saved})
+    size = F.expr(f"if({LENGTH} < {SELECTION_MIN_ROWS}, {LENGTH}, ({LENGTH} * {SELECTION_PERCENT} + 50) div 100)")
+    split = F.when(F.col(ROW_NO) <= size, split_label(F.col(ROW_NO), size))
+    restored = [F.col(f"_{name}" if name in numbering else name).alias(name) for name in stations.small.columns]
+    drawn = put_in_order(hashed, ["draw", row_id]).map(
+        lambda rows: rows.select(*restored, *named({"draw_no": F.col(ROW_NO), "sample_size": size, "split": split}))
+    )
+    return replace(stations, small=drawn.small, large=drawn.large)

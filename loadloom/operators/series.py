@@ -49,19 +49,18 @@ class Series(Groups):
         return self.where(F.col(LENGTH) >= length)
 
     def tail(self, count: int) -> Series:
-        """Keep the last rows of each series, with their numbers unchanged."""
-        return self.where(F.col(ROW_NO) > F.col(LENGTH) - count)
+        """Keep the last rows of each series, few enough for one task, with their numbers unchanged."""
+        return self.where(F.col(ROW_NO) > F.col(LENGTH) - count).all_small()
 
     def without_last(self, count: int) -> Series:
         """Shorten each series by its last rows."""
         shortened = self.with_columns({LENGTH: F.expr(f"{LENGTH} - {count}")})
         return shortened.where(F.expr(f"{ROW_NO} <= {LENGTH}"))
 
-    def starting_where(self, condition: Column) -> Series:
-        """Drop the leading rows that fail a condition which, once met, holds to the end; then count anew."""
-        kept = self.where(condition).with_totals({"dropped": F.min(F.col(ROW_NO) - 1)}, ROW_NO)
-        renumbered = kept.with_columns({name: F.col(name) - F.col("dropped") for name in (ROW_NO, LENGTH)})
-        return renumbered.map(lambda rows: rows.drop("dropped"))
+    def starting_at(self, first_row: str) -> Series:
+        """Drop the rows before the one whose number a column holds, or all if it is null; then count anew."""
+        renumbered = {name: F.expr(f"{name} - {first_row} + 1") for name in (ROW_NO, LENGTH)}
+        return self.map(lambda rows: rows.where(f"{ROW_NO} >= {first_row}").withColumns(renumbered).drop(first_row))
 
     def windowed(self, *steps: WindowColumns, before: int = 0, after: int = 0) -> Series:
         """Add window columns; a step may use those of earlier steps.
@@ -101,7 +100,7 @@ class Series(Groups):
         """
         if self.large is None:
             return derive(self).blocks(before, after, size).withColumn(PIECE, F.lit(0))
-        per_piece = max(block_rows(self.small.sparkSession) // size, 1)
+        per_piece = max(_block_size(self.large, before + after + 2 * reach) // size, 1)
         cut = self.blocks(before + reach, after + reach, per_piece * size).withColumnRenamed(BLOCK, PIECE)
         pieces = Series((*self.keys, PIECE), spread(cut.drop(IS_OWN), *self.keys, PIECE), None, self.order)
         return derive(pieces).blocks(before, after, size).where(f"{BLOCK} div {per_piece} = {PIECE}")
@@ -161,15 +160,23 @@ class Series(Groups):
 
     def _carry(self, rows: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
         """Hand values from block to block: ``carried`` holds windows over one aggregated row per block."""
-        blocked = rows.withColumn(BLOCK, floor_div(F.col(ROW_NO) - 1, block_rows(rows.sparkSession)))
+        blocked = rows.withColumn(BLOCK, floor_div(F.col(ROW_NO) - 1, _block_size(rows, 0)))
         return blocked.join(blocked.groupBy(*self.keys, BLOCK).agg(*named(carried)), [*self.keys, BLOCK])
 
 
-def as_series(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (STATION,), sized_by: DataFrame | None = None
-) -> Series:
-    """One series per key, ordered by columns that leave no ties. Runs the count of ``group_by_size``."""
-    return put_in_order(group_by_size(rows, keys, sized_by), order)
+def as_series(rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> Series:
+    """One series per station, ordered by columns that leave no ties. Runs the count of ``group_by_size``."""
+    return put_in_order(group_by_size(rows, sized_by), order)
+
+
+def together(*steps: WindowColumns) -> WindowColumns:
+    """Steps that do not depend on each other as one, which passes over the rows once."""
+    return lambda window: {name: column for step in steps for name, column in step(window).items()}
+
+
+def first_row_with(column: str) -> Column:
+    """Aggregate a series into the number of its first row that has a value in this column."""
+    return F.expr(f"min(if({column} IS NULL, null, {ROW_NO}))")
 
 
 def already_numbered(rows: DataFrame, order: Sequence[str]) -> Series:
@@ -191,8 +198,14 @@ def put_in_order(groups: Groups, order: Sequence[str]) -> Series:
     return Series(groups.keys, numbered.small, numbered.large, tuple(order))
 
 
+def _block_size(rows: DataFrame, borrowed: int) -> int:
+    """Small blocks spread evenly over tasks, but must stay large beside the rows that they borrow."""
+    limit = block_rows(rows.sparkSession)
+    return min(limit, max(limit // 8, 6 * borrowed, 1))
+
+
 def _cut(rows: DataFrame, before: int, after: int, size: int | None = None) -> DataFrame:
-    size = size or block_rows(rows.sparkSession)
+    size = size or _block_size(rows, before + after)
     first = f"greatest({ROW_NO} - 1 - {after}, 0) div {size}"
     last = f"(least({ROW_NO} + {before}, {LENGTH}) - 1) div {size}"
     copies = rows.withColumn(BLOCK, F.expr(f"explode(sequence({first}, {last}))"))

@@ -152,7 +152,7 @@ def standardize_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_ahead_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-days-in, one-day-out sample of load, split 80/20 across the fleet."""
-    series = load_export.load_series(LOAD_HISTORY.load(spark, data_dir)).starting_where(F.col(LOAD).isNotNull())
+    series = load_export.known_load_series(LOAD_HISTORY.load(spark, data_dir))
     return window_samples(series, {LOAD: "load"}, PAST, DAY, fleet_offsets=fleet_sample_offsets(series, PAST, DAY))
 
 

@@ -6,7 +6,7 @@ from loadloom.domain import DAY, STATION, TARGETS, WEEK
 from loadloom.functions.clock import iso_text
 from loadloom.operators import forecasts, scoring
 from loadloom.operators.catalog import retraining_verdicts
-from loadloom.operators.groups import spread
+from loadloom.operators.groups import spread_if_few_files
 from loadloom.sources.exports import write_station_csv, write_station_documents
 from loadloom.sources.feeds import FORECASTS, HOLIDAYS, READINGS, SAVED_MODELS, TRIALS
 from loadloom.sources.store import StoredTable
@@ -25,7 +25,7 @@ def export_rows(spark: SparkSession, forecasts_path: str, out_dir: str) -> DataF
 
 def export_documents(spark: SparkSession, forecasts_path: str, out_dir: str) -> DataFrame:
     """Write one JSON document per forecast to ``forecast_documents``, and return them with their headers."""
-    rendered = forecasts.documents(spread(FORECASTS.read(spark, forecasts_path), "forecast_id")).select(
+    rendered = forecasts.documents(spread_if_few_files(FORECASTS.read(spark, forecasts_path), "forecast_id")).select(
         "forecast_id", STATION, "prediction_start", "prediction_end", "total_points", "document"
     )
     documents = materialize(rendered, "documents")

@@ -21,12 +21,11 @@ from loadloom.operators import decomposition, features, holidays
 from loadloom.operators.cleaning import fill_and_winsorize
 from loadloom.operators.correlation import rank_by_correlation
 from loadloom.operators.groups import named
-from loadloom.operators.incremental import history_rows, revised_features
+from loadloom.operators.incremental import as_history, current_series, revised_features
 from loadloom.operators.merging import merged_targets
 from loadloom.operators.readings import (
     apply_series_defaults,
     has_key,
-    latest_versions,
     target_series,
     with_clean_power,
     with_finite,
@@ -51,13 +50,13 @@ class FeatureStore:
     def start_from(self, readings: DataFrame) -> None:
         """Build the table for the history, unless that is already done."""
         if not self.table.has("history"):
-            history = as_series(with_clean_power(history_rows(readings, [POWER]), [POWER]), ["ts"], sized_by=readings)
-            self._save(self._add_features(history), "history")
+            values = with_clean_power(readings).select(*IDENTITY, POWER)
+            self._save(self._add_features(current_series(as_history(values))), "history")
 
     def refresh(self, updates: DataFrame) -> None:
         """Upsert the updated rows and the later rows that may depend on them."""
-        latest = with_clean_power(latest_versions(updates, "update_id", [POWER]), [POWER])
-        self._save(revised_features(self.table.read(), latest, self._add_features, max(_STORED_LAGS)))
+        values = with_clean_power(updates).select(*READING_KEY, "update_id", POWER)
+        self._save(revised_features(self.table.read(), values, self._add_features, max(_STORED_LAGS)))
 
     def _save(self, rows: DataFrame, label: str = "") -> None:
         self.table.add(rows.select(*READING_KEY, "update_id", POWER, *STORED_FEATURES), label)
@@ -76,7 +75,8 @@ def training_series(readings: DataFrame, calendar: DataFrame) -> Series:
     """:func:`feature_series` with every column filled and winsorized, for the stations that have a total load."""
     prepared = apply_series_defaults(as_series(readings, READING_ORDER))
     usable = prepared.with_totals({"power_points": F.count(POWER)}, "reading_id").where(F.expr("power_points > 0"))
-    return fill_and_winsorize(features.with_all_features(usable, calendar), [*TARGETS, *features.FEATURES])
+    featured = features.with_all_features(usable, calendar)
+    return fill_and_winsorize(featured, [*TARGETS, *features.FEATURES], [*TARGETS, *features.MEASURED_FEATURES])
 
 
 def store_feature_table(spark: SparkSession, readings_path: str, holidays_path: str | None, out_dir: str) -> DataFrame:

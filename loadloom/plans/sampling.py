@@ -34,7 +34,7 @@ def latest_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_selection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable row sample on which each station's features are selected."""
     stations = group_by_size(READINGS.load(spark, data_dir).select(*IDENTITY))
-    return samples.selection_sample(stations, "reading_id").rows.select(*IDENTITY, "split")
+    return samples.with_selection_split(stations, "reading_id").rows.select(*IDENTITY, "split").dropna(subset="split")
 
 
 def build_encoder_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

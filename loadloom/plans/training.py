@@ -7,14 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import READING_ORDER, STATION, WEEK
+from loadloom.domain import READING_ORDER, READING_VALUES, STATION, WEEK
 from loadloom.functions.losses import day_weights
 from loadloom.models import week_training
 from loadloom.models.boosting import choose_features, feature_gains
 from loadloom.models.registry import ModelRegistry
-from loadloom.models.week_samples import WeekSamples, cleaned_measures, model_inputs, week_samples
-from loadloom.operators.incremental import apply_updates
+from loadloom.models.week_samples import WeekSamples, cleaned_measures, week_samples
+from loadloom.operators.incremental import as_versions, current_series
 from loadloom.operators.quality import history_sizes
+from loadloom.operators.ranking import LENGTH
 from loadloom.operators.readings import has_key, only_station
 from loadloom.operators.series import Series, as_series
 from loadloom.operators.trials import DEFAULT_PARAMETERS, PRESET_PARAMETERS, resolve_parameters
@@ -97,7 +98,7 @@ class TrainingJob:
 
         Later training in this folder follows that ranking instead of the far cheaper one by correlation.
         """
-        gains = feature_gains(model_inputs(cleaned_measures(self.series.at_least(2 * WEEK)), self.holidays))
+        gains = feature_gains(cleaned_measures(self.series.at_least(2 * WEEK)), self.holidays)
         chosen = self.table("feature_gains").add(choose_features(gains, top_k))
         conditions = {"ranking": "true", "encoder_features": "in_encoder", "decoder_features": "in_decoder"}
         lists = (
@@ -148,27 +149,20 @@ class TrainingJob:
         With ``updates`` only the stations that have some are tuned, on the readings with the updates applied.
         The target weights are those of the station's best trial, if it has one.
         """
-        parents = self.registry.newest()
-        if updates is None:
-            rows, order, sized_by = self.readings, READING_ORDER, self.readings
-        else:
-            updates = updates.where(has_key())
-            parents = parents.join(updates.select(STATION).distinct(), STATION, "left_semi")
-            rows, order = apply_updates(self.readings, updates), ["ts"]
-            sized_by = self.readings.select(STATION).union(updates.select(STATION))
-        if self.station_id is not None:
-            parents = parents.where(F.col(STATION) == self.station_id)
+        parents = only_station(self.registry.newest(), self.station_id)
+        if updates is not None:
+            parents = parents.join(updates.where(has_key()).select(STATION).distinct(), STATION, "left_semi")
         weights = resolve_parameters(parents, trials, {name: DEFAULT_PARAMETERS[name] for name in _TARGET_WEIGHTS})
         params = (name if name in _TARGET_WEIGHTS else f"params.{name}" for name in week_training.PARAMETERS)
         parents = materialize(parents.join(weights, STATION).withColumn("params", F.struct(*params)), "parents")
 
-        rows = rows.join(parents, STATION, "left_semi")
-        samples = self.samples(as_series(rows, order, sized_by=sized_by))
-        saved = self.registry.register(tuning.run(samples, parents)).drop("data_points")
+        rows = self.readings if updates is None else as_versions(self.readings, updates, READING_VALUES)
+        chosen = rows.join(parents, STATION, "left_semi")
+        series = as_series(chosen, READING_ORDER, rows) if updates is None else current_series(chosen, rows)
+        saved = self.registry.register(tuning.run(self.samples(series), parents)).drop("data_points")
         focus_days = F.lit(list(tuning.focus_days)).cast("array<int>")
         return (
-            rows.groupBy(STATION)
-            .agg(F.count("*").alias("data_points"))
+            series.lengths.withColumnRenamed(LENGTH, "data_points")
             .join(saved, STATION, "left")
             .withColumns({"focus_days": focus_days, "day_weights": day_weights(focus_days)})
             .selectExpr(

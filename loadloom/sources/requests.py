@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.domain import MEASURES, POWER, STATION, WEEK
 from loadloom.functions.numbers import finite
 from loadloom.functions.text import parse_time
-from loadloom.operators.groups import attach, named, spread
+from loadloom.operators.groups import attach, named, spread_if_few_files
 from loadloom.operators.readings import DEFAULTED, defaulted_measures
 from loadloom.sources.feeds import text_name
 
@@ -34,7 +34,7 @@ def unpack(requests: DataFrame) -> DataFrame:
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores what trails the first value. So the body is followed by its own hash, which no body
     # can forge, and is whole only if that hash is the next value.
-    marked = spread(requests, "request_id").withColumn("marker", F.xxhash64("body"))
+    marked = spread_if_few_files(requests, "request_id").withColumn("marker", F.xxhash64("body"))
     parsed = marked.withColumn("parsed", F.expr("try_parse_json('[' || body || ', ' || marker || ']')"))
     is_whole = "try_variant_get(parsed, '$[1]', 'bigint') = marker"
     data = f"try_variant_get(parsed, '$[0].data', 'array<struct<{_RECORD}>>')"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import MEASURES, POWER, STATION
 from loadloom.functions.text import csv_fields, parse_decimal, parse_integer, parse_time
-from loadloom.operators.groups import named, spread
+from loadloom.operators.groups import named, spread_if_few_files
 from loadloom.operators.readings import DEFAULTED, defaulted_measures
 from loadloom.sources.feeds import text_name
 
@@ -44,7 +44,8 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     files = _with_header(uploads).where(F.size(_absent(REQUIRED)) == 0)
     files = files.select("file_id", "content", F.size("header").alias("width"), *named(places))
     lines = files.select("*", F.posexplode(F.split("content", _LINE_END)).alias("index", "line")).drop("content")
-    lines = spread(lines.where("index > 0 AND line != ''"), "file_id", F.expr(f"index div {_LINES_PER_TASK}"))
+    lines = lines.where("index > 0 AND line != ''")
+    lines = spread_if_few_files(lines, "file_id", F.expr(f"index div {_LINES_PER_TASK}"))
 
     def field(name: str) -> Column:
         return F.trim(F.get("fields", f"{name}_at"))

@@ -10,7 +10,7 @@ from loadloom.operators.readings import has_key, with_clean_power, with_finite
 from loadloom.sources.feeds import DEVICES, METERS
 from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import new_folder
-from loadloom.streaming.runner import CATCH_UP, Pace, log_and_recall, run_stream
+from loadloom.streaming.runner import CATCH_UP, Pace, log_and_recall, run_stream, same_reading
 
 _DEVICE_SUMS = ("device_rows", "send_sum", "use_sum")
 
@@ -32,7 +32,7 @@ def maintain_merged_load(
         digest = metered.select(*READING_KEY, F.struct("received_at", POWER).alias("meter")).unionByName(
             device_sums(reports.where("NOT is_meter")), allowMissingColumns=True
         )
-        known = log_and_recall(log, digest, label, {name: F.col(name) for name in READING_KEY})
+        known = log_and_recall(log, digest, label, same_reading())
         sides = known.groupBy(*READING_KEY).agg(
             F.max("meter").alias("meter"), *(F.sum(name).alias(name) for name in _DEVICE_SUMS)
         )

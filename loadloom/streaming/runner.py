@@ -9,7 +9,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from loadloom.domain import READING_KEY
 from loadloom.operators.groups import named
 from loadloom.operators.incremental import on_days_of
 from loadloom.sources.store import StoredTable
@@ -41,6 +43,11 @@ def run_stream(stream: DataFrame, folder: str, pace: Pace, on_batch: Callable[[D
         query.stop()
 
 
+def same_reading() -> dict[str, Column]:
+    """The scope of one station and exact time."""
+    return {name: F.col(name) for name in READING_KEY}
+
+
 def log_and_recall(log: StoredTable, rows: DataFrame, label: str, scope: Mapping[str, Column]) -> DataFrame:
     """Append a batch to its log, and return it with the earlier rows that share a value of ``scope``.
 

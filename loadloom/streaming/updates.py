@@ -1,22 +1,25 @@
 """Streams over the feed of new and corrected readings, which delivers at least once and in any order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.domain import DAY, POWER, READING_KEY, READING_VALUES, STATION, TARGETS, WEEK
 from loadloom.functions.losses import percentage_error, root_mean_square
 from loadloom.functions.numbers import finite
+from loadloom.operators.cleaning import null_count
 from loadloom.operators.forecasts import repeat_last_week
-from loadloom.operators.incremental import on_days_of, recent_rows, revised_features
+from loadloom.operators.groups import Groups
+from loadloom.operators.incremental import as_versions, current_series, essential_rows, on_days_of, revised_features
 from loadloom.operators.readings import has_key, latest_versions, with_clean_power, with_finite
 from loadloom.operators.scoring import join_actuals, predicted_steps
-from loadloom.operators.series import Series, as_series
+from loadloom.operators.series import Series, put_in_order
 from loadloom.operators.windows import with_history
-from loadloom.plans.ingestion import ReadingStore
 from loadloom.sources.feeds import FORECASTS, READINGS, UPDATES
 from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import new_folder
-from loadloom.streaming.runner import CATCH_UP, Pace, log_and_recall, run_stream
+from loadloom.streaming.runner import CATCH_UP, Pace, log_and_recall, run_stream, same_reading
 
 LIVE_FEATURES = ("power_lag1", f"power_lag{DAY}", "power_ma4", f"power_ma{DAY}", f"power_std{DAY}")
 
@@ -33,7 +36,7 @@ def maintain_readings(spark: SparkSession, updates_path: str, out_dir: str, pace
     def on_batch(updates: DataFrame, label: str) -> None:
         quarantine.add(updates.where(~has_key()).distinct(), label)
         usable = with_finite(updates.where(has_key()).drop("received_at"))
-        known = log_and_recall(log, usable, label, {name: F.col(name) for name in READING_KEY})
+        known = log_and_recall(log, usable, label, same_reading())
         newest = (F.max_by(name, "update_id").alias(name) for name in READING_VALUES)
         counts = (F.max("update_id").alias("update_id"), F.count("*").alias("versions"))
         current.add(known.distinct().groupBy(*READING_KEY).agg(*counts, *newest), label)
@@ -50,8 +53,8 @@ def maintain_features(spark: SparkSession, updates_path: str, out_dir: str, pace
         return with_history(series, {POWER: "power"}, (1, DAY), (4, DAY)).rows
 
     def on_batch(updates: DataFrame, label: str) -> None:
-        latest = with_clean_power(latest_versions(updates, "update_id", [POWER]), [POWER])
-        revised = revised_features(table.read() if table.exists() else None, latest, add_features, DAY)
+        values = with_clean_power(updates).select(*READING_KEY, "update_id", POWER)
+        revised = revised_features(table.read() if table.exists() else None, values, add_features, DAY)
         table.add(revised.select(*READING_KEY, "update_id", POWER, *LIVE_FEATURES), label)
 
     run_stream(UPDATES.stream(spark, updates_path, pace.files_per_batch), table.path, pace, on_batch)
@@ -61,20 +64,38 @@ def maintain_features(spark: SparkSession, updates_path: str, out_dir: str, pace
 def maintain_naive_forecasts(
     spark: SparkSession, readings_path: str, updates_path: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> StoredTable:
-    """Keep a repeat-last-week forecast for every station in ``naive_forecasts``, on top of the history."""
-    store = ReadingStore(spark, out_dir)
+    """Keep a repeat-last-week forecast for every station in ``naive_forecasts``, on top of the history.
+
+    A batch works on ``forecast_inputs``, a week of rows per station and the last values before them. The
+    history is read again only for a station in which a correction has taken one of those last values away.
+    """
+    history = with_clean_power(READINGS.read(spark, readings_path)).select(*READING_KEY, "reading_id", *TARGETS)
+    log = StoredTable(spark, f"{out_dir}/target_log")
+    inputs = StoredTable(spark, f"{out_dir}/forecast_inputs", [STATION])
     published = StoredTable(spark, f"{out_dir}/naive_forecasts", [STATION])
 
-    def publish(readings: DataFrame, label: str) -> None:
-        if not published.has(label):
-            recent = recent_rows(with_clean_power(readings), TARGETS, WEEK)
-            published.add(repeat_last_week(as_series(recent, ["ts"], sized_by=readings)), label)
+    def publish(versions: Callable[[], DataFrame], label: str) -> None:
+        if not inputs.has(label):
+            inputs.add(essential_rows(current_series(versions()), TARGETS, WEEK), label)
+        weeks = put_in_order(Groups((STATION,), inputs.written(label), None), ["ts"])
+        published.add(repeat_last_week(weeks), label)
+
+    def touched_versions(updates: DataFrame, label: str) -> DataFrame:
+        usable = with_clean_power(updates.where(has_key())).select(*READING_KEY, "update_id", *TARGETS)
+        known = log_and_recall(log, usable, label, same_reading())
+        kept = inputs.read().join(log.written(label).select(STATION).distinct(), STATION, "left_semi")
+        versions = kept.drop("is_lead").unionByName(known, allowMissingColumns=True)
+        blanks = known.where(null_count(TARGETS) > 0).select(*READING_KEY).distinct()
+        unsettled = kept.where("is_lead").join(blanks, list(READING_KEY)).select(STATION)
+        if unsettled.isEmpty():
+            return versions
+        reread = as_versions(history, log.read(), TARGETS).join(unsettled, STATION, "left_semi")
+        return versions.unionByName(reread, allowMissingColumns=True)
 
     def on_batch(updates: DataFrame, label: str) -> None:
-        touched = store.upsert(updates, label).select(STATION).distinct()
-        publish(store.table.read().join(touched, STATION, "left_semi"), label)
+        publish(lambda: touched_versions(updates, label), label)
 
-    publish(store.start_from(READINGS.read(spark, readings_path)), "history")
+    publish(lambda: history, "history")
     run_stream(UPDATES.stream(spark, updates_path, pace.files_per_batch), published.path, pace, on_batch)
     return published
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from loadloom.domain import POWER, STATION
+from loadloom.domain import POWER, STATION, WEEK
 from loadloom.plans import features_sql, ingestion_sql
 from loadloom.plans.features import FeatureStore
 from loadloom.plans.ingestion import ReadingStore
@@ -76,6 +76,15 @@ def test_naive_forecast_stream(spark, odd_dir, replay):
     assert_same_table(forecasts, run_sql(updates_sql.STREAM_FORECAST_REFRESH, odd_dir))
 
 
+def test_blanking_the_value_before_the_last_week_falls_back_on_the_history(spark, tmp_path):
+    rows = readings("a", WEEK + 10)
+    rows[10][POWER] = None
+    history = write_table(tmp_path, READINGS, numbered(rows))
+    blanked = write_table(tmp_path, UPDATES, as_updates([rows[9] | {POWER: None}]))
+    forecasts = updates.maintain_naive_forecasts(spark, history, blanked, f"{tmp_path}/out").read()
+    assert_rows(forecasts.where("step < 3").select("step", POWER), [(1, rows[8][POWER]), (2, rows[11][POWER])])
+
+
 def test_forecast_error_stream(spark, odd_dir, replay):
     issued = FORECASTS.path_in(odd_dir)
     errors = replay([UPDATES], lambda *arguments: updates.maintain_forecast_errors(spark, issued, *arguments))

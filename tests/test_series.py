@@ -48,6 +48,12 @@ def test_rows_are_numbered_and_counted(rows):
     assert_rows(numbered, [(station, 3 * i, i + 1, len(values)) for station, i, values in each_row()])
 
 
+def test_any_number_of_stations_may_be_large(spark, block_rows):
+    block_rows(2)
+    rows = spark.range(452).selectExpr(f"string(id div 3) AS {STATION}", "id")
+    assert_rows(as_series(rows, ["id"]).rows.select("id", ROW_NO), [(i, i % 3 + 1) for i in range(452)])
+
+
 def test_lags_and_rolling_statistics_of_any_width(rows):
     widths = (1, 2, 7, 24, 101)
     names = [f"x_{kind}{width}" for width in widths for kind in ("ma", "std")]
@@ -105,6 +111,16 @@ def test_quantiles_are_exact_before_and_after_filling_with_the_median(rows):
     assert_rows(quantiles.order_statistics(group_by_size(rows), ["value"], positions), expected)
 
 
+def test_tail_quantiles_of_a_large_station_are_exact_also_among_ties(spark, block_rows):
+    block_rows(100)
+    draws = np.random.default_rng(2)
+    values = np.column_stack([draws.standard_cauchy(5000), np.clip(draws.normal(size=5000), -1, 1)])
+    rows = spark.createDataFrame(values.tolist(), "wild double, tied double").selectExpr(f"'a' AS {STATION}", "*")
+    found = quantiles.with_quantiles(group_by_size(rows), ["wild", "tied"], [0.001, 0.999], "wild").rows.first()
+    expected = np.quantile(values, [0.001, 0.999], axis=0).T
+    np.testing.assert_allclose([found["wild_quantiles"], found["tied_quantiles"]], expected)
+
+
 def test_attaching_facts_neither_drops_nor_doubles_rows(spark, rows):
     facts = spark.createDataFrame([("noisy", 1), ("absent", 2)], f"{STATION} string, fact int")
     counts = attach(rows, facts.hint("merge"), "place", how="left").groupBy("fact").count()
