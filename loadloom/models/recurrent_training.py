@@ -75,16 +75,12 @@ class NetworkStore:
 
         Epoch 0 is the untrained state. Each epoch is a labelled write, so a stopped run resumes after the last.
         """
-        blocks = materialize(blocks, "network-blocks")
-        networks = self._untrained(blocks, settings)
-        for epoch in range(settings.epochs + 1):
-            label = f"epoch-{epoch}"
-            networks = self.weights.add(networks.withColumn("epoch", F.lit(epoch)), label)
-            self.losses.add(self._validated(blocks, networks, settings), label)
-            unfinished = self.report().where(F.col("best_epoch") > epoch - settings.patience)
-            if epoch == settings.epochs or unfinished.isEmpty():
-                break
-            networks = self._improved(blocks, networks.join(unfinished.select(NETWORK, "setbacks"), NETWORK), settings)
+        stored = materialize(blocks, "network-blocks")
+        dealt = spread(stored.drop("moments"), STATION, BLOCK).persist()
+        try:
+            self._run_epochs(dealt, self._untrained(stored, settings), settings)
+        finally:
+            dealt.unpersist()
         return self.report()
 
     def report(self) -> DataFrame:
@@ -120,6 +116,16 @@ class NetworkStore:
         predicted = map_records(inputs, partial(_predict, design), schema, [STATION, "origin_ts"])
         return predicted.select(STATION, "origin_ts", F.arrays_zip(*design.targets).alias("predictions"))
 
+    def _run_epochs(self, blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> None:
+        for epoch in range(settings.epochs + 1):
+            label = f"epoch-{epoch}"
+            networks = self.weights.add(networks.withColumn("epoch", F.lit(epoch)), label)
+            self.losses.add(self._validated(blocks, networks, settings), label)
+            unfinished = self.report().where(F.col("best_epoch") > epoch - settings.patience)
+            if epoch == settings.epochs or (epoch >= settings.patience and unfinished.isEmpty()):
+                return
+            networks = self._improved(blocks, networks.join(unfinished.select(NETWORK, "setbacks"), NETWORK), settings)
+
     def _untrained(self, blocks: DataFrame, settings: NetworkSettings) -> DataFrame:
         moments = blocks.groupBy(NETWORK).agg(sum_arrays("moments").alias("moments"))
         arrays = (f"{name} array<double>" for name in ("means", "stds", "weights"))
@@ -142,9 +148,14 @@ class NetworkStore:
 
 
 def _on_blocks(blocks: DataFrame, networks: DataFrame, split: str, function: Callable, schema: str) -> DataFrame:
-    """Run a function on every block that has samples of a split, together with its network's row."""
-    paired = attach(blocks.where(F.col(split) > 0).drop("moments"), networks, STATION, [NETWORK], salts=1)
-    return map_records(spread(paired, STATION, BLOCK), function, schema, [NETWORK, "epoch", "train_loss", split])
+    """Run a function on every block that has samples of a split, together with its network's row.
+
+    The blocks stay where they are: a copy of that row is addressed to each of them.
+    """
+    blocks = blocks.where(F.col(split) > 0)
+    addressed = attach(blocks.select(STATION, BLOCK, NETWORK), networks, STATION, [NETWORK], salts=1)
+    paired = blocks.drop(NETWORK).join(spread(addressed, STATION, BLOCK).hint("merge"), [STATION, BLOCK])
+    return map_records(paired, function, schema, [NETWORK, "epoch", "train_loss", split])
 
 
 def _start(design: Design, settings: NetworkSettings, totals: Record) -> Iterator[Record]:

@@ -1,17 +1,15 @@
-"""The written forecast files hold exactly the issued forecasts."""
+"""The written files hold exactly the rows that their jobs return."""
 
 import json
 import math
 from pathlib import Path
 
-import pytest
-
 from loadloom.domain import STATION, TARGETS
-from loadloom.plans import evaluation
+from loadloom.plans import evaluation, ingestion
 from loadloom.sources.exports import read_station_csv
-from loadloom.sources.feeds import FORECASTS
+from loadloom.sources.feeds import DEVICES, FORECASTS, METERS
 from tests.comparing import assert_same_table
-from tests.making import STEP, read_table
+from tests.making import STEP, TWIN, read_table
 
 
 def document_of(forecast: dict) -> dict:
@@ -46,8 +44,14 @@ def test_documents_are_whole_and_a_rerun_replaces_them(spark, either_dir, tmp_pa
     assert sorted(lines) == sorted(row["document"] for row in rows)
 
 
-@pytest.mark.parametrize("runs", [1, 2])
-def test_returned_rows_equal_the_csv_files(spark, odd_dir, tmp_path, runs):
-    for _ in range(runs):
+def test_returned_forecast_rows_equal_the_csv_files_after_a_rerun(spark, odd_dir, tmp_path):
+    for _ in range(2):
         rows = evaluation.export_rows(spark, FORECASTS.path_in(odd_dir), str(tmp_path))
     assert_same_table(read_station_csv(spark, f"{tmp_path}/forecast_rows", rows.schema), rows)
+
+
+def test_merging_one_station_again_leaves_the_files_of_the_others(spark, odd_dir, tmp_path):
+    paths = METERS.path_in(odd_dir), DEVICES.path_in(odd_dir), str(tmp_path)
+    fleet = ingestion.merge_to_csv(spark, *paths)
+    assert_same_table(ingestion.merge_to_csv(spark, *paths, TWIN), fleet.where(fleet[STATION] == TWIN))
+    assert_same_table(read_station_csv(spark, f"{tmp_path}/merged", fleet.schema), fleet)
