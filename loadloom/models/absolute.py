@@ -45,7 +45,7 @@ def fit_absolute(series: Series) -> DataFrame:
         STATION, f"(sample_no - 1) div {per_block} AS {BLOCK}", "sample_no", "past_load", "future_load"
     )
     schema = ", ".join(["examples long", *(f"{name} double" for name in (*_TERMS, "loss"))])
-    means = (F.expr(f"sum({name} * examples) / sum(examples) AS {name}") for name in (*_TERMS, "loss"))
+    means = (F.avg(name).alias(name) for name in (*_TERMS, "loss"))
     solved = map_groups(samples, [STATION, BLOCK], "sample_no", _solve_block, schema)
     fits = solved.groupBy(STATION).agg(F.expr("sum(examples) AS examples"), *means, F.expr("count(*) = 1 AS is_done"))
     if series.large is None:
@@ -57,7 +57,8 @@ def fit_absolute(series: Series) -> DataFrame:
 
 
 def _solve_block(block: Record) -> Iterator[Record]:
-    past, actual = block["past_load"], block["future_load"].ravel()
+    unit = max(block["past_load"].max(), block["future_load"].max()) or 1.0
+    past, actual = block["past_load"] / unit, block["future_load"].ravel() / unit
     inputs = np.array([np.ones(len(actual)), past.ravel(), np.repeat(past[:, -DAY:].mean(axis=1), WEEK)])
     importance = np.resize(np.repeat(DAY_WEIGHTS, DAY), len(actual))
     best = coefficients = np.array([np.median(actual), 0.0, 0.0])
@@ -74,7 +75,7 @@ def _solve_block(block: Record) -> Iterator[Record]:
         curvature = weighted @ inputs.T
         damping = np.diag(_DAMPING * np.diag(curvature) + np.finfo(float).tiny)
         coefficients = coefficients + np.linalg.solve(curvature + damping, weighted @ errors)
-    yield {"examples": len(actual), **dict(zip(_TERMS, best)), "loss": least}
+    yield {"examples": len(actual), **dict(zip(_TERMS, best * [unit, 1, 1])), "loss": least * unit}
 
 
 def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:

@@ -37,9 +37,12 @@ _STEP_INPUTS = 8
 _EFFECTS = np.column_stack([np.ones(DAY), np.exp(-np.arange(DAY) / 16)])
 _WEIGHTS = _STEP_INPUTS + _EFFECTS.shape[1] * (1 + len(ORIGIN_INPUTS))
 
-# Standardized errors below this weigh alike, and the damping keeps collinear inputs solvable.
+# Standardized errors below this weigh alike.
 _SMOOTHING = 1e-2
-_DAMPING = 1e-6
+
+# How strongly step and origin weights are drawn to their untrained values. A few days of overlapping samples
+# would otherwise fit any accident; a fleet's worth outweighs the pull.
+_PENALTIES = np.where(np.arange(_WEIGHTS) < _STEP_INPUTS, 5e3, 1e5)
 
 
 def first_weights() -> np.ndarray:
@@ -77,8 +80,8 @@ def run_pass(blocks: DataFrame, weights: np.ndarray) -> Pass:
     sums = np.array(partial.agg(sum_arrays("sums")).first()[0])
     losses = sums[:2] / sums[2:4]
     pull, curvature = sums[4 : 4 + _WEIGHTS], sums[4 + _WEIGHTS :].reshape(_WEIGHTS, _WEIGHTS)
-    damping = _DAMPING * np.trace(curvature) / _WEIGHTS * np.eye(_WEIGHTS)
-    return Pass(*losses.tolist(), weights + np.linalg.solve(curvature + damping, pull))
+    step = np.linalg.solve(curvature + np.diag(_PENALTIES), pull - _PENALTIES * (weights - first_weights()))
+    return Pass(*losses.tolist(), weights + step)
 
 
 def forecast_last_day(series: Series, scaler: FleetScaler, weights: np.ndarray) -> DataFrame:

@@ -124,7 +124,8 @@ class NetworkStore:
             unfinished = self.report().where(F.col("best_epoch") > epoch - settings.patience)
             if epoch == settings.epochs or (epoch >= settings.patience and unfinished.isEmpty()):
                 return
-            networks = self._improved(blocks, networks.join(unfinished.select(NETWORK, "setbacks"), NETWORK), settings)
+            improved = self._improved(blocks, networks.join(unfinished.select(NETWORK, "setbacks"), NETWORK), settings)
+            networks = networks.select(NETWORK, *_FIXED).join(improved, NETWORK)
 
     def _untrained(self, blocks: DataFrame, settings: NetworkSettings) -> DataFrame:
         moments = blocks.groupBy(NETWORK).agg(sum_arrays("moments").alias("moments"))
@@ -135,11 +136,10 @@ class NetworkStore:
     def _improved(self, blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> DataFrame:
         descend = partial(_descend, self.design, settings)
         results = _on_blocks(blocks, networks, "training", descend, "loss double, weights array<double>")
-        averaged = results.groupBy(NETWORK).agg(
+        return results.groupBy(NETWORK).agg(
             mean_arrays("weights", "training").alias("weights"),
             F.expr("sum(loss * training) / sum(training) AS train_loss"),
         )
-        return networks.select(NETWORK, *_FIXED).join(averaged, NETWORK)
 
     def _validated(self, blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> DataFrame:
         results = _on_blocks(blocks, networks, "validation", partial(_score, self.design, settings), "loss double")

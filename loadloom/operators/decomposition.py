@@ -127,7 +127,8 @@ def _remainders() -> dict[str, Column]:
 def _robust_fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The trend and season of at least two weeks of values."""
     level = np.median(observed)
-    values = observed - level
+    unit = np.ptp(observed) or 1.0
+    values = (observed - level) / unit
     # With few weeks to compare, only a row's neighbours show which of its weeks holds the spike.
     running_median = np.median(sliding_window_view(np.pad(values, 2, mode="reflect"), 5), axis=1)
     weights = _bisquare(values - running_median)
@@ -137,7 +138,7 @@ def _robust_fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seasonal = cycle - _weekly_mean(cycle, np.ones_like(values))
         trend = _weekly_mean(values - seasonal, weights)
         weights = _bisquare(values - trend - seasonal)
-    return level + trend, seasonal
+    return level + unit * trend, unit * seasonal
 
 
 def _bisquare(remainder: np.ndarray) -> np.ndarray:

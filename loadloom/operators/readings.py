@@ -20,7 +20,7 @@ from loadloom.domain import (
     WEATHER_DEFAULTS,
 )
 from loadloom.functions.clock import add_steps, midnight, slot_start
-from loadloom.functions.numbers import clean_power, finite
+from loadloom.functions.numbers import clean_power, clip, finite
 from loadloom.operators.groups import attach, named
 from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.series import Series, as_series
@@ -28,6 +28,9 @@ from loadloom.operators.series import Series, as_series
 # The measures that get a default where a source never delivers them.
 DEFAULTED = (NOT_USE_POWER, *WEATHER)
 
+# Beyond any real reading, yet small enough that a faulty meter's largest numbers overflow no sum of squares.
+_LARGEST_MEASURE = 1e15
+
 
 def has_key() -> Column:
     """Whether a row names both its station and its time."""
@@ -114,8 +117,9 @@ def apply_series_defaults(series: Series) -> Series:
 
 
 def filled_measures(series: Series) -> Series:
-    """Series of raw readings, cleaned, with all holes closed and defaults for the columns that stay empty."""
-    filled = series.map(with_finite).fill(MEASURES)
+    """Series of raw readings as models take them: cleaned, without holes, and with defaults for empty columns."""
+    limited = {name: clip(finite(name), -_LARGEST_MEASURE, _LARGEST_MEASURE) for name in MEASURES}
+    filled = series.with_columns(limited).fill(MEASURES)
     return filled.with_columns(defaulted_measures({name: F.isnotnull(name) for name in DEFAULTED}))
 
 
