@@ -19,7 +19,7 @@ from loadloom.functions.numbers import finite
 from loadloom.models.kernels import Record, map_records, mean_arrays, sum_arrays
 from loadloom.models.recurrent_samples import NETWORK, Batch, Design, Samples, scalers
 from loadloom.operators.forecasts import coming_steps
-from loadloom.operators.groups import attach, spread
+from loadloom.operators.groups import attach, kept_in_place
 from loadloom.operators.holidays import with_holidays
 from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.series import BLOCK, Series
@@ -75,12 +75,8 @@ class NetworkStore:
 
         Epoch 0 is the untrained state. Each epoch is a labelled write, so a stopped run resumes after the last.
         """
-        stored = materialize(blocks, "network-blocks")
-        dealt = spread(stored.drop("moments"), STATION, BLOCK).persist()
-        try:
-            self._run_epochs(dealt, self._untrained(stored, settings), settings)
-        finally:
-            dealt.unpersist()
+        with kept_in_place(blocks, STATION, BLOCK) as cached:
+            self._run_epochs(cached, settings)
         return self.report()
 
     def report(self) -> DataFrame:
@@ -116,7 +112,8 @@ class NetworkStore:
         predicted = map_records(inputs, partial(_predict, design), schema, [STATION, "origin_ts"])
         return predicted.select(STATION, "origin_ts", F.arrays_zip(*design.targets).alias("predictions"))
 
-    def _run_epochs(self, blocks: DataFrame, networks: DataFrame, settings: NetworkSettings) -> None:
+    def _run_epochs(self, blocks: DataFrame, settings: NetworkSettings) -> None:
+        networks = self._untrained(blocks, settings)
         for epoch in range(settings.epochs + 1):
             label = f"epoch-{epoch}"
             networks = self.weights.add(networks.withColumn("epoch", F.lit(epoch)), label)
@@ -154,7 +151,7 @@ def _on_blocks(blocks: DataFrame, networks: DataFrame, split: str, function: Cal
     """
     blocks = blocks.where(F.col(split) > 0)
     addressed = attach(blocks.select(STATION, BLOCK, NETWORK), networks, STATION, [NETWORK], salts=1)
-    paired = blocks.drop(NETWORK).join(spread(addressed, STATION, BLOCK).hint("merge"), [STATION, BLOCK])
+    paired = blocks.drop(NETWORK, "moments").join(addressed.hint("merge"), [STATION, BLOCK])
     return map_records(paired, function, schema, [NETWORK, "epoch", "train_loss", split])
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import TypeVar
 
@@ -19,6 +20,8 @@ DEFAULT_BLOCK_ROWS = 40_000
 # Up to this many large stations are named in a filter, which reaches the scan. More are joined as a table.
 _NAMED_STATIONS = 100
 
+_BLOCKS_PER_TASK = 256
+
 AnyGroups = TypeVar("AnyGroups", bound="Groups")
 
 
@@ -39,7 +42,7 @@ def attach(
 
     Spark broadcasts the facts if it finds them small. Otherwise a salt taken from ``spread_by`` scatters every
     group. The salt also gives both sides a shuffle of their own, without which adaptive execution cannot split
-    a partition that is still too large.
+    a partition that is still too large. A single salt buys just that, for facts too large to copy.
     """
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -47,20 +50,32 @@ def attach(
 
 
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Hash rows over all cores before work that costs far more than the rows' size suggests.
+    """Hash rows over the cluster before work that costs far more than the rows' size suggests.
 
-    Adaptive execution sizes tasks by bytes and would put such rows in too few of them.
+    Adaptive execution may merge the partitions only if there are more of them than cores. It goes by bytes, so
+    it would leave cores idle; but many tiny tasks are worse, as each has to set up the same wide plan.
     """
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
+    if int(initial or spark.conf.get("spark.sql.shuffle.partitions")) > _cores(rows):
+        return rows.repartition(*columns)
+    return rows.repartition(_cores(rows), *columns)
 
 
 def spread_if_few_files(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """:func:`spread`, unless the rows come from so many files that scanning them keeps all cores busy."""
-    is_wide = len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
-    return rows if is_wide else spread(rows, *columns)
+    """Hash rows over all cores, unless they come from so many files that scanning them keeps those busy."""
+    return rows if len(rows.inputFiles()) >= _cores(rows) else rows.repartition(_cores(rows), *columns)
+
+
+@contextmanager
+def kept_in_place(blocks: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache packed blocks, hashed by their keys, for many passes. A written copy stands in for lost executors."""
+    stored = materialize(blocks, "blocks")
+    cached = stored.repartition(max(_cores(stored), stored.count() // _BLOCKS_PER_TASK), *keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
 
 
 @dataclass(frozen=True)
@@ -149,3 +164,7 @@ def group_by_size(rows: DataFrame, sized_by: DataFrame | None = None) -> Groups:
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Columns aliased to their keys, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

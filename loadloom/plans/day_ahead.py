@@ -14,11 +14,11 @@ from loadloom.models.day_ahead import PAST, SPAN
 from loadloom.models.epochs import loss_history, run_epochs
 from loadloom.operators import load_export, scaling
 from loadloom.operators.cleaning import clip_sigmas
-from loadloom.operators.groups import attach, spread
+from loadloom.operators.groups import attach, kept_in_place
 from loadloom.operators.load_export import LOAD, LOAD_FEATURES
 from loadloom.operators.samples import fleet_sample_offsets, window_samples
 from loadloom.operators.scoring import rmse_and_mape
-from loadloom.operators.series import Series, already_numbered
+from loadloom.operators.series import BLOCK, Series, already_numbered
 from loadloom.sources.feeds import HOLIDAYS, LOAD_HISTORY
 from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import new_folder, no_rows
@@ -111,12 +111,9 @@ class DayAheadJob:
         """Write the best epoch's weights to ``day_ahead_model``; without samples to split, the untrained ones."""
         weights = day_ahead.first_weights()
         if offsets is not None:
-            blocks = spread(day_ahead.sample_blocks(series, scaler, offsets), STATION, "block").persist()
-            try:
+            with kept_in_place(day_ahead.sample_blocks(series, scaler, offsets), STATION, BLOCK) as blocks:
                 run_pass = partial(day_ahead.run_pass, blocks)
                 weights = run_epochs(self.table("epochs"), run_pass, weights, max_epochs, patience)
-            finally:
-                blocks.unpersist()
         self.table("day_ahead_model").replace(self.spark.range(0, 1, 1, 1).select(F.lit(weights).alias("weights")))
         return weights
 

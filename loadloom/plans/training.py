@@ -112,7 +112,7 @@ class TrainingJob:
         """Give a model with the default settings to every trainable station that has none. Returns the newest."""
         table = self.registry.table
         if table.exists():
-            series = as_series(table.without_stored(self.readings, [STATION]), READING_ORDER)
+            series = as_series(table.without_stored(self.readings, [STATION]), READING_ORDER, self.readings)
         else:
             series = self.series
         self.registry.register(train_with_defaults(self.samples(series)))

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, so a wide projection is better off in separate ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The feature stage generates more classes than the default cache holds, so every task would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.domain import MEASURES, POWER, STATION
 from loadloom.functions.text import csv_fields, parse_decimal, parse_integer, parse_time
-from loadloom.operators.groups import named, spread_if_few_files
+from loadloom.operators.groups import block_rows, named, spread, spread_if_few_files
 from loadloom.operators.readings import DEFAULTED, defaulted_measures
 from loadloom.sources.feeds import text_name
 
@@ -13,7 +13,10 @@ REQUIRED = ("ts", POWER, STATION)
 OPTIONAL = (*DEFAULTED, "code")
 
 _LINE_END = r"\r?\n"
-_LINES_PER_TASK = 1024
+
+# A file with more than a block of lines of this length is parsed in parts.
+_LINE_BYTES = 50
+_LINES_PER_PART = 1024
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -43,9 +46,10 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     places = {f"{name}_at": (F.array_position("header", text_name(name)) - 1).cast("int") for name in columns}
     files = _with_header(uploads).where(F.size(_absent(REQUIRED)) == 0)
     files = files.select("file_id", "content", F.size("header").alias("width"), *named(places))
-    lines = files.select("*", F.posexplode(F.split("content", _LINE_END)).alias("index", "line")).drop("content")
-    lines = lines.where("index > 0 AND line != ''")
-    lines = spread_if_few_files(lines, "file_id", F.expr(f"index div {_LINES_PER_TASK}"))
+    is_large = F.octet_length("content") > block_rows(uploads.sparkSession) * _LINE_BYTES
+    small_files = _data_lines(spread_if_few_files(files.where(~is_large), "file_id"))
+    large_files = spread(_data_lines(files.where(is_large)), "file_id", F.expr(f"index div {_LINES_PER_PART}"))
+    lines = small_files.unionByName(large_files)
 
     def field(name: str) -> Column:
         return F.trim(F.get("fields", f"{name}_at"))
@@ -68,6 +72,11 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _data_lines(files: DataFrame) -> DataFrame:
+    lines = files.select("*", F.posexplode(F.split("content", _LINE_END)).alias("index", "line"))
+    return lines.drop("content").where("index > 0 AND line != ''")
+
+
 def _with_header(uploads: DataFrame) -> DataFrame:
     first_line = F.regexp_extract("content", rf"\A\x{{FEFF}}?([^\n]*?)(?:{_LINE_END}|\z)", 1)
     return uploads.withColumn("header", csv_fields(F.coalesce(first_line, F.lit(""))))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import READING_KEY
-from loadloom.operators.groups import named
+from loadloom.operators.groups import attach, named
 from loadloom.operators.incremental import on_days_of
 from loadloom.sources.store import StoredTable
 
@@ -59,4 +59,5 @@ def log_and_recall(log: StoredTable, rows: DataFrame, label: str, scope: Mapping
     if is_first:
         return fresh.withColumns(dict(scope))
     touched = fresh.select(*named(scope)).distinct()
-    return log.read(on_days_of(fresh)).withColumns(dict(scope)).join(touched, list(scope), "left_semi")
+    logged = log.read(on_days_of(fresh)).withColumns(dict(scope))
+    return attach(logged, touched, "ts", list(scope), "left_semi", salts=1)

@@ -1,7 +1,5 @@
 """Streams over the feed of new and corrected readings, which delivers at least once and in any order."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,43 +59,50 @@ def maintain_features(spark: SparkSession, updates_path: str, out_dir: str, pace
     return table
 
 
-def maintain_naive_forecasts(
-    spark: SparkSession, readings_path: str, updates_path: str, out_dir: str, pace: Pace = CATCH_UP
-) -> StoredTable:
-    """Keep a repeat-last-week forecast for every station in ``naive_forecasts``, on top of the history.
+class NaiveForecasts:
+    """The table ``naive_forecasts`` of a folder: every station's next week as a repeat of its last.
 
-    A batch works on ``forecast_inputs``, a week of rows per station and the last values before them. The
+    Updates are applied to ``forecast_inputs``, a week of rows per station and the last values before them. The
     history is read again only for a station in which a correction has taken one of those last values away.
     """
-    history = with_clean_power(READINGS.read(spark, readings_path)).select(*READING_KEY, "reading_id", *TARGETS)
-    log = StoredTable(spark, f"{out_dir}/target_log")
-    inputs = StoredTable(spark, f"{out_dir}/forecast_inputs", [STATION])
-    published = StoredTable(spark, f"{out_dir}/naive_forecasts", [STATION])
-
-    def publish(versions: Callable[[], DataFrame], label: str) -> None:
-        if not inputs.has(label):
-            inputs.add(essential_rows(current_series(versions()), TARGETS, WEEK), label)
-        weeks = put_in_order(Groups((STATION,), inputs.written(label), None), ["ts"])
-        published.add(repeat_last_week(weeks), label)
-
-    def touched_versions(updates: DataFrame, label: str) -> DataFrame:
+
+    def __init__(self, spark: SparkSession, folder: str, readings: DataFrame):
+        self.history = with_clean_power(readings).select(*READING_KEY, "reading_id", *TARGETS)
+        self.log = StoredTable(spark, f"{folder}/target_log")
+        self.inputs = StoredTable(spark, f"{folder}/forecast_inputs", [STATION])
+        self.table = StoredTable(spark, f"{folder}/naive_forecasts", [STATION])
+
+    def start(self) -> None:
+        """Forecast from the history, unless that is already done."""
+        if not self.table.has("history"):
+            self._publish(self.history, "history")
+
+    def refresh(self, updates: DataFrame, label: str) -> None:
+        """Replace the forecasts of the stations that these updates touch."""
         usable = with_clean_power(updates.where(has_key())).select(*READING_KEY, "update_id", *TARGETS)
-        known = log_and_recall(log, usable, label, same_reading())
-        kept = inputs.read().join(log.written(label).select(STATION).distinct(), STATION, "left_semi")
+        known = log_and_recall(self.log, usable, label, same_reading())
+        kept = self.inputs.read().join(self.log.written(label).select(STATION).distinct(), STATION, "left_semi")
         versions = kept.drop("is_lead").unionByName(known, allowMissingColumns=True)
         blanks = known.where(null_count(TARGETS) > 0).select(*READING_KEY).distinct()
         unsettled = kept.where("is_lead").join(blanks, list(READING_KEY)).select(STATION)
-        if unsettled.isEmpty():
-            return versions
-        reread = as_versions(history, log.read(), TARGETS).join(unsettled, STATION, "left_semi")
-        return versions.unionByName(reread, allowMissingColumns=True)
+        if not unsettled.isEmpty():
+            reread = as_versions(self.history, self.log.read(), TARGETS).join(unsettled, STATION, "left_semi")
+            versions = versions.unionByName(reread, allowMissingColumns=True)
+        self._publish(versions, label)
+
+    def _publish(self, versions: DataFrame, label: str) -> None:
+        inputs = self.inputs.add(essential_rows(current_series(versions), TARGETS, WEEK), label)
+        self.table.add(repeat_last_week(put_in_order(Groups((STATION,), inputs, None), ["ts"])), label)
 
-    def on_batch(updates: DataFrame, label: str) -> None:
-        publish(lambda: touched_versions(updates, label), label)
 
-    publish(lambda: history, "history")
-    run_stream(UPDATES.stream(spark, updates_path, pace.files_per_batch), published.path, pace, on_batch)
-    return published
+def maintain_naive_forecasts(
+    spark: SparkSession, readings_path: str, updates_path: str, out_dir: str, pace: Pace = CATCH_UP
+) -> StoredTable:
+    """Keep :class:`NaiveForecasts` current, on top of the history."""
+    forecasts = NaiveForecasts(spark, out_dir, READINGS.read(spark, readings_path))
+    forecasts.start()
+    run_stream(UPDATES.stream(spark, updates_path, pace.files_per_batch), forecasts.table.path, pace, forecasts.refresh)
+    return forecasts.table
 
 
 def maintain_forecast_errors(

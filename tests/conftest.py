@@ -19,7 +19,6 @@ def spark():
         "spark.driver.memory": "3g",
         # The tables are small, so a JVM that starts code quickly beats one that optimizes it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a daylight-saving gap inside the test data: local times must not depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

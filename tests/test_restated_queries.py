@@ -2,11 +2,14 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from loadloom.cli import ready_made_queries
+from loadloom.operators.groups import BLOCK_ROWS_SETTING
 from tests.comparing import assert_same_table, run_sql
+from tests.making import ODD_BLOCK_ROWS
 
 
 def restated_queries():
@@ -17,6 +20,26 @@ def restated_queries():
             yield pytest.param(query, sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir):
+    """The coming results of all selected cases. Most of their time goes to planning, so they run side by side."""
+    in_blocks = spark.newSession()
+    in_blocks.conf.set(BLOCK_ROWS_SETTING, str(ODD_BLOCK_ROWS))
+    arguments = {"data_dir": (spark, data_dir), "odd_dir": (in_blocks, odd_dir)}
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+
+    def submit(query, tables):
+        pool = streams if query.__name__.startswith("stream") else batches
+        return pool.submit(lambda: query(*arguments[tables]).toArrow())
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["query"], case["tables"]): submit(case["query"], case["tables"]) for case in cases}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(restated_queries()))
-def test_query_equals_its_sql(spark, either_dir, query, sql):
-    assert_same_table(query(spark, either_dir), run_sql(sql, either_dir), tolerance=1e-7)
+def test_query_equals_its_sql(request, results, tables, query, sql):
+    expected = run_sql(sql, request.getfixturevalue(tables))
+    assert_same_table(results[query, tables].result(), expected, tolerance=1e-7)
