@@ -1,6 +1,7 @@
 """What the models share for running array code on one bounded row at a time, and for adding up its results."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -51,15 +52,28 @@ def map_groups(
     which must be equally long, becomes a matrix.
     """
     full_schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(full_schema)
+    return rows.groupBy(*keys).applyInArrow(_on_group(keys, order, function, full_schema), full_schema)
 
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by(order)
-        key = {name: group[name][0].as_py() for name in keys}
-        columns = {name: _as_array(group[name]) for name in group.column_names if name not in key}
-        return pa.Table.from_pylist([key | dict(out) for out in function(key | columns)], arrow_schema)
 
-    return rows.groupBy(*keys).applyInArrow(run, full_schema)
+def map_adjacent_groups(
+    rows: DataFrame, keys: list[str], order: str, function: Callable[[Record], Iterable[Record]], schema: str
+) -> DataFrame:
+    """:func:`map_groups` for rows that already follow each other wherever all keys but the last are equal.
+
+    This spares a sort, which for wide rows would take all of a task's memory from the windows that produce them.
+    """
+    full_schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
+    on_group = _on_group(keys, order, function, full_schema)
+    *shared, last = keys
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (part for batch in batches for part in _split_at_changes(batch, shared))
+        for _, parts in groupby(runs, key=lambda part: [part[name][0].as_py() for name in shared]):
+            together = pa.Table.from_batches(list(parts))
+            for value in pc.unique(together[last]):
+                yield from on_group(together.filter(pc.equal(together[last], value))).to_batches()
+
+    return rows.mapInArrow(run, full_schema)
 
 
 def sum_arrays(column: str) -> Column:
@@ -109,6 +123,26 @@ def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray)
     return np.array([absolute, relative, points])
 
 
+def _on_group(
+    keys: list[str], order: str, function: Callable[[Record], Iterable[Record]], schema: StructType
+) -> Callable[[pa.Table], pa.Table]:
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by(order)
+        key = {name: group[name][0].as_py() for name in keys}
+        columns = {name: _as_array(group[name]) for name in group.column_names if name not in key}
+        return pa.Table.from_pylist([key | dict(out) for out in function(key | columns)], arrow_schema)
+
+    return run
+
+
+def _split_at_changes(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    changes = [pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False) for name in names]
+    edges = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1), len(batch)]
+    return (batch.slice(start, end - start) for start, end in pairwise(edges) if end > start)
+
+
 def _as_array(column: pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_list(column.type):
         return pc.list_flatten(column).to_numpy().reshape(len(column), -1)

@@ -13,7 +13,7 @@ from loadloom.domain import DAY, DAY_WEIGHTS, STATION, TARGETS, WEEK
 from loadloom.functions.clock import cyclic, cyclic_weekday, day_angle, is_peak, is_weekday
 from loadloom.functions.numbers import flag
 from loadloom.models.day_ahead import PAST
-from loadloom.models.kernels import Record, map_groups, pack
+from loadloom.models.kernels import Record, map_adjacent_groups, map_groups, pack
 from loadloom.models.recurrent import Network
 from loadloom.models.week_samples import COMMON_INPUTS
 from loadloom.operators.load_export import LOAD, LOAD_FEATURES
@@ -88,7 +88,8 @@ def pack_blocks(rows: DataFrame, design: Design) -> DataFrame:
     keys = [name for name in (STATION, PIECE, BLOCK) if name in rows.columns]
     needed = rows.select(*keys, ROW_NO, IS_OWN, "training_samples", "values")
     schema = "values binary, moments array<double>, training int, validation int"
-    return map_groups(needed, keys, ROW_NO, reduce, schema).drop(PIECE).withColumn(NETWORK, design.owner())
+    run = map_adjacent_groups if PIECE in keys else map_groups
+    return run(needed, keys, ROW_NO, reduce, schema).drop(PIECE).withColumn(NETWORK, design.owner())
 
 
 def scalers(moments: np.ndarray) -> dict[str, np.ndarray]:

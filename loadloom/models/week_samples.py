@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from loadloom.domain import DAY, MEASURES, POWER, STATION, TARGETS, TRAINABLE_ROWS, WEEK
 from loadloom.functions.clock import step_of_day
 from loadloom.functions.numbers import training_count
-from loadloom.models.kernels import Record, map_groups, pack, sum_arrays, window_sums
+from loadloom.models.kernels import Record, map_adjacent_groups, pack, sum_arrays, window_sums
 from loadloom.models.week_model import (
     CELLS,
     HOLIDAY_KIND,
@@ -104,7 +105,7 @@ def week_samples(series: Series, holidays: DataFrame, purge: bool = False) -> We
     )
     last_training_origin = training_count(sample_count(WEEK, WEEK)) + (WEEK - 1)
     rows = rows.drop(*series.order).withColumn("last_training_origin", last_training_origin)
-    reduced = map_groups(rows, [STATION, PIECE, BLOCK], ROW_NO, lambda block: _reduce(block, purge), _BLOCK_COLUMNS)
+    reduced = map_adjacent_groups(rows, [STATION, PIECE, BLOCK], ROW_NO, partial(_reduce, purge=purge), _BLOCK_COLUMNS)
     blocks = materialize(reduced, "week-samples")
     training = blocks.groupBy(STATION).agg(
         F.first("data_points").alias("data_points"), F.first("names").alias("names"), sum_arrays("sums").alias("sums")

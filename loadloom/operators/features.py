@@ -99,7 +99,9 @@ def with_all_features(series: Series, holidays: DataFrame, decompose: bool = Fal
     No feature uses a later measurement, or one more than ``FEATURE_REACH`` rows back.
     """
     *preparation, far = _far_steps(decompose)
-    return _with_features(series, holidays, [*preparation, *_near_steps(far)], FEATURE_REACH)
+    packing, *near = _near_steps(far)
+    # Placed right before the first window step, the preparation shares its pass over the rows.
+    return _with_features(series, holidays, [packing, *preparation, *near], FEATURE_REACH)
 
 
 def tail_features(series: Series, holidays: DataFrame, count: int) -> Series:

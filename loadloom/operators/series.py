@@ -96,14 +96,18 @@ class Series(Groups):
         """The :meth:`blocks` of what ``derive`` makes of these series by looking at most ``reach`` rows away.
 
         Long series are cut into pieces of several blocks first, so only the narrow input rows are shuffled.
-        Grouping the result by the keys, ``piece`` and ``block`` moves no row again.
+        The rows of each series' ``piece`` come out next to each other, so they need no further shuffle or sort.
         """
+
+        def blocks_of(series: Series) -> DataFrame:
+            return derive(series).map(lambda rows: rows.sortWithinPartitions(*series.keys)).blocks(before, after, size)
+
         if self.large is None:
-            return derive(self).blocks(before, after, size).withColumn(PIECE, F.lit(0))
+            return blocks_of(self).withColumn(PIECE, F.lit(0))
         per_piece = max(_block_size(self.large, before + after + 2 * reach) // size, 1)
         cut = self.blocks(before + reach, after + reach, per_piece * size).withColumnRenamed(BLOCK, PIECE)
         pieces = Series((*self.keys, PIECE), spread(cut.drop(IS_OWN), *self.keys, PIECE), None, self.order)
-        return derive(pieces).blocks(before, after, size).where(f"{BLOCK} div {per_piece} = {PIECE}")
+        return blocks_of(pieces).where(f"{BLOCK} div {per_piece} = {PIECE}")
 
     def fill(self, columns: Sequence[str], backward: bool = True) -> Series:
         """Give nulls the latest earlier value of their column and, if ``backward``, leading ones its first."""

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
+from loadloom.models.kernels import map_adjacent_groups
+from loadloom.operators.features import FEATURE_REACH, with_all_features
+from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.series import BLOCK, PIECE
 from loadloom.plans import evaluation, features, preparation
-from tests.making import HOT
+from loadloom.plans.training import TrainingJob
+from tests.comparing import assert_same_table
+from tests.making import HOT, ODD_BLOCK_ROWS
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -25,6 +31,24 @@ def test_all_features_share_one_shuffle_and_stay_in_the_jvm(spark, data_dir):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("size", [ODD_BLOCK_ROWS, 10_000], ids=["in-blocks", "whole"])
+def test_wide_feature_rows_reach_the_models_whole_and_unsorted(spark, odd_dir, block_rows, size):
+    block_rows(size)
+    job = TrainingJob.on_tables(spark, odd_dir)
+    blocks = job.series.derived_blocks(lambda series: with_all_features(series, job.holidays), FEATURE_REACH, 1000)
+    keys = [STATION, PIECE, BLOCK]
+    counted = map_adjacent_groups(blocks, keys, ROW_NO, lambda block: [{"count": len(block["ts"])}], "count long")
+    plan = plan_of(counted)
+    assert not re.search("Sort|Exchange", plan[: plan.index("Window")])
+    assert_same_table(counted, blocks.groupBy(*keys).count())
+
+
+def test_the_decomposition_adds_no_pass_to_the_four_of_the_features(spark, data_dir):
+    job = TrainingJob.on_tables(spark, data_dir)
+    featured = with_all_features(job.series, job.holidays, decompose=True)
+    assert plan_of(featured.rows).count("Window [") == plan_of(job.series.rows).count("Window [") + 4
+
+
 def test_scans_read_only_the_columns_they_need(spark, data_dir):
     plan = plan_of(features.power_lag_features(spark, data_dir), "formatted")
     assert "humidity" not in plan and "ReadSchema" in plan
