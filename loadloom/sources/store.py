@@ -32,10 +32,11 @@ class StoredTable:
     With a ``key``, the rows of a write take the place of all earlier rows that have the same key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compression: str | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.compression = compression
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -100,6 +101,7 @@ class StoredTable:
         number = writes[-1].number + 1 if writes else 1
         path = f"{self.path}/{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         numbered = rows.withColumn(_NUMBER, F.lit(number))
-        numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, compression=self.compression)
         self._schema = numbered.schema
         return self._scan([_Write(path, number, kind == "full", label)]).drop(_NUMBER)
