@@ -1,5 +1,7 @@
 """Column names and fixed quantities of the load-forecasting domain."""
 
+from dataclasses import dataclass
+
 STATION = "station_ref_id"
 POWER = "total_active_power"
 NOT_USE_POWER = "not_use_power"
@@ -9,6 +11,9 @@ WEATHER = ("temp", "humidity", "wind_speed")
 MEASURES = (*TARGETS, *WEATHER)
 READING_VALUES = (*MEASURES, "code")
 
+# The struct that holds a table's further numeric columns, such as a price or the irradiance, if it has any.
+EXTRAS = "extras"
+
 # What the names of a target's derived columns start with.
 PREFIXES = {POWER: "power", NOT_USE_POWER: "not_use_power"}
 
@@ -40,3 +45,31 @@ MAPE_FLOOR = 1.0
 
 # Keeps a divisor away from zero.
 EPSILON = 1e-6
+
+
+@dataclass(frozen=True)
+class Horizon:
+    """How many rows a model reads and how many steps it forecasts. Both are whole days."""
+
+    past_steps: int = WEEK
+    future_steps: int = WEEK
+
+    def __post_init__(self) -> None:
+        if any(steps < DAY or steps % DAY for steps in (self.past_steps, self.future_steps)):
+            raise ValueError(f"Both lengths must be whole days of {DAY} steps: {self}")
+
+    @property
+    def span(self) -> int:
+        """The rows of a sample."""
+        return self.past_steps + self.future_steps
+
+    @property
+    def days(self) -> int:
+        """The days that are forecast."""
+        return self.future_steps // DAY
+
+
+WEEK_HORIZON = Horizon()
+
+# The columns in which a model's horizon is saved.
+LENGTHS = ("past_steps", "future_steps")

@@ -6,16 +6,16 @@ over a lower one, so updates may come twice, late and in any order.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.domain import READING_KEY, STATION
-from loadloom.functions.clock import midnight
+from loadloom.domain import EXTRAS, READING_KEY, STATION
 from loadloom.operators.groups import attach, group_by_size
 from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.readings import has_key
 from loadloom.operators.series import Series, put_in_order
-from loadloom.sources.workspace import materialize
+from loadloom.sources.store import BY_STATION, StoredTable, by_day
+from loadloom.sources.workspace import materialize, temporary_tables
 
 _KEY = list(READING_KEY)
 
@@ -27,7 +27,8 @@ def as_history(readings: DataFrame) -> DataFrame:
 
 def as_versions(readings: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The keyed rows of both tables in one, each with its own ``reading_id`` or ``update_id``."""
-    history, news = readings.select(*_KEY, "reading_id", *columns), updates.select(*_KEY, "update_id", *columns)
+    history = readings.select(*_KEY, "reading_id", *columns, *{EXTRAS} & set(readings.columns))
+    news = updates.select(*_KEY, "update_id", *columns, *{EXTRAS} & set(updates.columns))
     return history.unionByName(news, allowMissingColumns=True).where(has_key())
 
 
@@ -43,22 +44,25 @@ def current_series(versions: DataFrame, sized_by: DataFrame | None = None) -> Se
     return put_in_order(group_by_size(versions.where(has_key()), sized_by).reduce(winners), ["ts"])
 
 
-def on_days_of(rows: DataFrame) -> Column:
-    """A condition on ``ts`` for the whole days that these rows span, which lets a scan skip all other files."""
-    start = rows.agg(midnight(F.min("ts"))).scalar()
-    end = rows.agg(midnight(F.date_add(F.to_date(F.max("ts")), 1))).scalar()
-    return (F.col("ts") >= start) & (F.col("ts") < end)
-
-
 def winning_updates(stored: DataFrame, latest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Those of the ``latest`` updates per key that beat the stored row, with its ``carried`` columns."""
     rivals = stored.join(latest, _KEY, "left_semi").select(*_KEY, *carried, F.col("update_id").alias("stored_id"))
     return latest.join(rivals, _KEY, "left").where("stored_id IS NULL OR update_id > stored_id").drop("stored_id")
 
 
-def first_needed_dates(rows: DataFrame, count: int) -> DataFrame:
-    """For each station that has so many rows, the latest ``first_date`` from which on it has ``count`` of them."""
-    days = rows.groupBy(STATION, F.to_date("ts").alias("date")).count()
+def day_counts(rows: DataFrame) -> DataFrame:
+    """The ``count`` of rows per station and ``date``."""
+    return rows.groupBy(STATION, F.to_date("ts").alias("date")).count()
+
+
+def last_days(rows: DataFrame, count: int) -> DataFrame:
+    """The rows of as many of each station's last days as it takes to have ``count``. No history is sorted for it."""
+    marked = attach(rows, first_needed_dates(day_counts(rows), count), "ts", how="left")
+    return marked.where("first_date IS NULL OR to_date(ts) >= first_date").drop("first_date")
+
+
+def first_needed_dates(days: DataFrame, count: int) -> DataFrame:
+    """From :func:`day_counts`, the latest ``first_date`` from which on a station has ``count`` rows, if it has."""
     from_then_on = F.sum("count").over(Window.partitionBy(STATION).orderBy(F.desc("date")))
     enough = days.withColumn("from_then_on", from_then_on).where(F.col("from_then_on") >= count)
     return enough.groupBy(STATION).agg(F.max("date").alias("first_date"))
@@ -72,19 +76,46 @@ def essential_rows(series: Series, columns: Sequence[str], count: int) -> DataFr
     return marked.where(f"NOT is_lead OR {ROW_NO} IN ({', '.join(leads)})").select(*_KEY, *columns, "is_lead")
 
 
-def revised_features(
-    stored: DataFrame | None, updates: DataFrame, add_features: Callable[[Series], DataFrame], reach: int
-) -> DataFrame:
-    """The rows of a feature table that these updates add or may change.
+class FeatureTable:
+    """A stored table of features per station and time that takes in updates at a cost that follows them.
 
-    Only stations with updates are recomputed, from their earliest update on. ``reach`` is how many rows the
-    features look back.
+    The table has the ``columns`` that ``add_features`` gives series, looking at most ``reach`` rows back. A small
+    table beside it counts each station's rows per day, which tells what days have to be read.
     """
-    if stored is None:
-        return add_features(current_series(updates))
-    starts = updates.where(has_key()).groupBy(STATION).agg(F.min("ts").alias("since"))
-    lead_in = first_needed_dates(attach(stored, starts, "ts").where("ts < since"), reach)
-    bounds = materialize(starts.join(lead_in, STATION, "left"), "refresh-bounds")
-    known = attach(stored.select(*updates.columns).unionByName(updates), bounds, "ts")
-    known = known.where("first_date IS NULL OR to_date(ts) >= first_date")
-    return add_features(current_series(known)).where("ts >= since")
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: list[str], add_features: Callable[[Series], Series], reach: int
+    ):
+        self.table = StoredTable(spark, path, _KEY, by_day())
+        self.days = StoredTable(spark, f"{path}_days", [STATION, "date"], BY_STATION)
+        self.columns = [*_KEY, "update_id", *columns]
+        self.add_features = add_features
+        self.reach = reach
+
+    def take_in(self, updates: DataFrame, label: str = "") -> None:
+        """Recompute the stations that have updates, from their earliest update on."""
+        if self.days.has(label):
+            return
+        with temporary_tables(updates.sparkSession):
+            if not self.table.exists():
+                rows = self.add_features(current_series(updates)).rows.select(*self.columns)
+                self.days.add(day_counts(self.table.add(rows, label)), label)
+                return
+            if not self.days.exists():
+                self.days.add(day_counts(self.table.read()))
+            written = self.table.add(self._revised(updates.where(has_key())), label)
+            whole_days = day_counts(self.table.read(near=written))
+            self.days.add(whole_days.join(day_counts(written), self.days.key, "left_semi"), label)
+
+    def _revised(self, updates: DataFrame) -> DataFrame:
+        starts = updates.groupBy(STATION).agg(F.min("ts").alias("since"))
+        days = starts.join(self.days.read(near=starts), STATION, "left")
+        lead_in = first_needed_dates(days.where("date < to_date(since)"), self.reach)
+        days = days.join(lead_in, STATION, "left").where("first_date IS NULL OR date >= first_date")
+        days = materialize(days.withColumnRenamed("date", "ts"), "needed-days")
+        stored = self.table.read(near=days)
+        inputs = [name for name in updates.columns if name in stored.columns]
+        versions = stored.select(*inputs).unionByName(updates, allowMissingColumns=True)
+        known = attach(versions, days.select(STATION, "since", "first_date").distinct(), "ts")
+        known = known.where("first_date IS NULL OR to_date(ts) >= first_date")
+        return self.add_features(current_series(known)).rows.where("ts >= since").select(*self.columns)

@@ -1,13 +1,14 @@
-"""The input feeds: their declared schemas, and readers for Parquet, CSV, JSON lines and file streams."""
+"""The input feeds: their declared schemas, and readers for stored tables, Parquet, CSV, JSON lines and streams."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from loadloom.domain import POWER, STATION
+from loadloom.domain import EXTRAS, POWER, STATION
+from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import is_file, matching_paths, materialize, no_rows
 
 # Columns that CSV and JSON text spell differently.
@@ -15,6 +16,9 @@ TEXT_NAMES = {"wind_speed": "windSpeed"}
 
 _TIME = "timestamp_ntz"
 
+# Numbers that this library's own tables and exports keep beside the readings. They measure nothing.
+_BOOKKEEPING = ("file_id", "line_no", "update_id", "versions", "device_rows", "station")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,26 +42,33 @@ class Feed:
         """The feed's standard table in a data folder."""
         return spark.read.schema(self.schema).parquet(self.path_in(data_dir))
 
-    def read(self, spark: SparkSession, path: str | None) -> DataFrame:
-        """The feed from any Parquet, CSV or JSON-lines file or folder; no path gives no rows.
+    def read(self, spark: SparkSession, path: str | None, extras: Callable[[str], bool] | None = None) -> DataFrame:
+        """The feed from a stored table or any Parquet, CSV or JSON-lines file or folder; no path gives no rows.
 
         Columns are matched by name. A missing required one is an error, any other missing one is null, and
         so is a value that does not fit its declared type. Rows without ids are numbered in file order.
+
+        Undeclared numeric columns whose names ``extras`` accepts come along as doubles in the struct ``extras``.
         """
         if path is None:
             return no_rows(spark, self.schema)
-        found = _open(spark, path).withColumnsRenamed({text: name for name, text in TEXT_NAMES.items()})
+        found, is_text = self._open(spark, path)
         require_columns(found, self.required)
         present = set(found.columns)
-        rows = found.selectExpr(
-            *(
-                f"try_cast({name if name in present else 'null'} AS {kind}) AS {name}"
-                for name, kind in self.columns.items()
-            )
-        )
-        if self.row_id and self.row_id not in present:
-            return materialize(rows.withColumn(self.row_id, F.monotonically_increasing_id()), self.name)
-        return rows
+        columns = [
+            F.expr(f"try_cast({name if name in present else 'null'} AS {kind}) AS {name}")
+            for name, kind in self.columns.items()
+        ]
+        if numeric := _numeric(found, list(filter(extras, self._undeclared(found))) if extras else [], is_text):
+            columns.append(F.struct(*(_quoted(name).try_cast("double").alias(name) for name in numeric)).alias(EXTRAS))
+        if not self.row_id or self.row_id in present:
+            return found.select(*columns)
+        in_order = found.orderBy("file_id", "line_no") if {"file_id", "line_no"} <= present else found
+        return materialize(in_order.select(*columns).withColumn(self.row_id, F.monotonically_increasing_id()), self.name)
+
+    def undeclared_columns(self, spark: SparkSession, path: str) -> list[str]:
+        """The names of the columns at a path that the feed does not know."""
+        return self._undeclared(self._open(spark, path)[0])
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a folder, or a single such file, as a stream."""
@@ -68,6 +79,22 @@ class Feed:
         reader = spark.readStream.schema(self.schema)
         return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
+    def _undeclared(self, found: DataFrame) -> list[str]:
+        return [name for name in found.columns if name.lower() not in (*self.columns, *_BOOKKEEPING)]
+
+    def _open(self, spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+        """The rows at a path as they are, and whether their format is text, which has no types."""
+        if table := StoredTable.found_at(spark, path):
+            rows = table.read()
+            if self.row_id and table.key:
+                # Rows that came as updates have no id. Their key tells them apart, so its hash can stand in.
+                own = [self.row_id] if self.row_id in rows.columns else []
+                rows = rows.withColumn(self.row_id, F.coalesce(*own, F.xxhash64(*table.key)))
+            return rows, False
+        text = _open_text(spark, path)
+        rows = spark.read.parquet(path) if text is None else text
+        return rows.withColumnsRenamed({spelling: name for name, spelling in TEXT_NAMES.items()}), text is not None
+
 
 def text_name(column: str) -> str:
     """How CSV headers and JSON keys spell a column."""
@@ -81,7 +108,20 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
         raise ValueError(f"The input lacks required columns: {', '.join(missing)}")
 
 
-def _open(spark: SparkSession, path: str) -> DataFrame:
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _numeric(rows: DataFrame, names: list[str], is_text: bool) -> list[str]:
+    """Those of the columns that are numeric. In text, that takes a pass: all their values must be numbers."""
+    if not (is_text and names):
+        return [name for name in names if isinstance(rows.schema[name].dataType, NumericType)]
+    columns = map(_quoted, names)
+    verdicts = rows.agg(*(F.every(F.when(c.isNotNull(), c.try_cast("double").isNotNull())) for c in columns)).first()
+    return [name for name, is_numeric in zip(names, verdicts) if is_numeric]
+
+
+def _open_text(spark: SparkSession, path: str) -> DataFrame | None:
     if _holds(spark, path, "csv"):
         # With enforceSchema off, a file whose header differs from the others fails instead of being misread.
         reader = spark.read.options(header=True, escape='"', enforceSchema=False)
@@ -89,7 +129,7 @@ def _open(spark: SparkSession, path: str) -> DataFrame:
         return reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(path)
     if _holds(spark, path, "json"):
         return spark.read.json(path, primitivesAsString=True)
-    return spark.read.parquet(path)
+    return None
 
 
 def _holds(spark: SparkSession, path: str, extension: str) -> bool:

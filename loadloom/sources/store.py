@@ -1,81 +1,125 @@
 """Parquet tables that stay readable while they are changed, and whose writes can be repeated safely."""
 
+from __future__ import annotations
+
+import json
 import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.sources.workspace import matching_paths
+from loadloom.domain import STATION
+from loadloom.sources.workspace import matching_paths, read_note, write_note
+
+# So many writes are merged into one, and so many merged ones again. A row is thus rewritten only a few times.
+MERGED_WRITES = 8
+
+_NUMBER, _ZONE, _FOLDER = "write_number", "stored_zone", "zones"
+_NOTE = "_table.json"
+_FINISHED = re.compile(rf"(.*/(\d{{9}})/(\d{{9}})\.([\w-]*)\.\w+)/{_NOTE}")
+
+
+class Zoning(NamedTuple):
+    """SQL for a whole number by which rows are laid out, and how many neighbouring numbers share a folder."""
+
+    zone: str
+    per_folder: int
+
+    def of(self, rows: DataFrame) -> list[int]:
+        """The zones that some rows fall in. However many the rows, there are only so many days or buckets."""
+        return sorted(row[0] for row in rows.selectExpr(f"{self.zone} AS zone").dropna().distinct().collect())
+
 
-_NUMBER = "write_number"
-_FINISHED = re.compile(r"(.*/(\d{9})\.(full|part)\.([\w-]*)\.\w+)/_SUCCESS")
+BY_STATION = Zoning(f"pmod(hash({STATION}), 1024)", 1024)
+
+
+def by_day(column: str = "ts") -> Zoning:
+    """Lay rows out by the calendar day of a column, with about a month to a folder."""
+    return Zoning(f"unix_date(date({column}))", 32)
 
 
 class _Write(NamedTuple):
+    """A folder that takes the place of all writes from the number ``first`` on."""
+
     path: str
     number: int
-    is_full: bool
+    first: int
     label: str
 
 
 class StoredTable:
     """A table kept as one Parquet folder per write, for one writer at a time.
 
-    A write counts once Spark has marked its folder as finished, so a stopped job leaves the table as it was.
+    A write counts once a note in its folder marks it as finished, so a stopped job leaves the table as it was.
     Nothing is overwritten or removed. A write with a ``label`` happens only once, which is how restarted jobs
     and replayed stream batches avoid doubling rows.
 
-    With a ``key``, the rows of a write take the place of all earlier rows that have the same key.
+    With a ``key``, the rows of a write take the place of all earlier rows that have the same key. With a
+    ``zoning``, which the key must determine, a read can skip the folders and row groups of other zones. Tables
+    with either merge their small writes by themselves.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compression: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        zoning: Zoning | None = None,
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.zoning = zoning
         self.compression = compression
-        self._schema: StructType | None = None
+        self._live: list[_Write] = []
+        self._labelled: dict[str, _Write] = {}
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> StoredTable | None:
+        """The table at a path, to be read, with the key that it was written with; None if there is no table."""
+        table = cls(spark, path)
+        if not table.exists():
+            return None
+        table.key = table._note(table._live[-1])["key"]
+        return table
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
-        return bool(self._writes())
+        return bool(self._live_writes())
 
     def has(self, label: str) -> bool:
         """Whether the write with this label is finished."""
-        return any(write.label == label for write in self._writes())
+        return self.exists() and label in self._labelled
 
     def add(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Append rows, or upsert them if the table has a key. Returns these rows as stored."""
-        return self._write(rows, "part", label)
+        return self._write(rows, label, replaces=False)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make these rows the whole content of the table. Returns them as stored."""
-        return self._write(rows, "full", label)
+        return self._write(rows, label, replaces=True)
 
     def compact(self) -> None:
-        """Fold all writes into one, which makes later reads a plain scan again."""
+        """Fold all writes into one, the first and usually largest too, which makes later reads a plain scan."""
         self.replace(self.read())
 
-    def read(self, keys_where: Column | None = None) -> DataFrame:
-        """The current rows. A condition on the key columns is applied while the files are scanned."""
-        writes = self._writes()
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those of the zones in which these rows fall."""
+        writes = self._live_writes()
         if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        writes = writes[max((i for i, write in enumerate(writes) if write.is_full), default=0) :]
-        wanted = F.lit(True) if keys_where is None else keys_where
-        rows = self._scan(writes).where(wanted)
-        if self.key and len(writes) > 1:
-            revised = self._scan(writes[1:]).where(wanted).groupBy(*self.key).agg(F.max(_NUMBER).alias("newest"))
-            is_current = F.col("newest").isNull() | (F.col("newest") == F.col(_NUMBER))
-            rows = rows.join(revised, self.key, "left").where(is_current).select(*rows.columns)
-        return rows.drop(_NUMBER)
+        return self._current(writes, None if near is None else self.zoning.of(near)).drop(_NUMBER, _ZONE)
 
     def written(self, label: str) -> DataFrame:
         """The rows of one labelled write, whatever came after it."""
-        return self._scan([write for write in self._writes() if write.label == label]).drop(_NUMBER)
+        if not self.has(label):
+            raise FileNotFoundError(f"Nothing has been written to {self.path} as {label!r}")
+        return self._scan([self._labelled[label]]).drop(_NUMBER, _ZONE)
 
     def without_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows whose values in ``columns`` the table does not hold yet."""
@@ -83,25 +127,76 @@ class StoredTable:
             return rows
         return rows.join(self.read().select(*columns), list(columns), "left_anti").select(*rows.columns)
 
-    def _writes(self) -> list[_Write]:
-        found = filter(None, map(_FINISHED.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS")))
-        return [_Write(match[1], int(match[2]), match[3] == "full", match[4]) for match in found]
+    def _live_writes(self) -> list[_Write]:
+        """The writes that no other has taken the place of. Only the first call lists all folders."""
+        while found := self._listed(f"{self._next_number():09d}"):
+            for write in found if self._live else self._listed("*"):
+                self._remember(write)
+        return list(self._live)
+
+    def _next_number(self) -> int:
+        return self._live[-1].number + 1 if self._live else 1
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(writes[-1].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(write.path for write in writes))
+    def _listed(self, numbers: str) -> list[_Write]:
+        found = filter(None, map(_FINISHED.fullmatch, matching_paths(self.spark, f"{self.path}/{numbers}/*/{_NOTE}")))
+        writes = (_Write(match[1], int(match[2]), int(match[3]), match[4]) for match in found)
+        return sorted(writes, key=lambda write: (write.number, -write.first))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _remember(self, write: _Write) -> None:
+        self._live = [*(earlier for earlier in self._live if earlier.number < write.first), write]
+        if write.label:
+            self._labelled[write.label] = write
+
+    def _note(self, write: _Write) -> dict:
+        return json.loads(read_note(self.spark, f"{write.path}/{_NOTE}"))
+
+    def _current(self, writes: Sequence[_Write], zones: list[int] | None = None) -> DataFrame:
+        rows = self._scan(writes, zones)
+        if not self.key or len(writes) == 1:
+            return rows
+        revised = self._scan(writes[1:], zones).groupBy(*self.key).agg(F.max(_NUMBER).alias("newest"))
+        is_current = F.col("newest").isNull() | (F.col("newest") == F.col(_NUMBER))
+        return rows.join(revised, self.key, "left").where(is_current).select(*rows.columns)
+
+    def _scan(self, writes: Sequence[_Write], zones: list[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._note(writes[-1])["schema"])
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        if zones is None:
+            return reader.parquet(*(write.path for write in writes))
+        wanted = {f"{_FOLDER}={zone // self.zoning.per_folder}" for zone in zones}
+        folders = (path for write in writes for path in matching_paths(self.spark, f"{write.path}/{_FOLDER}=*"))
+        rows = reader.parquet(*(path for path in folders if path.rpartition("/")[2] in wanted))
+        return rows.where(f"{_ZONE} IN ({', '.join(map(str, zones)) or 'null'})")
+
+    def _write(self, rows: DataFrame, label: str, replaces: bool) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
+        if self.has(label):
             return self.written(label)
-        number = writes[-1].number + 1 if writes else 1
-        path = f"{self.path}/{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
-        numbered = rows.withColumn(_NUMBER, F.lit(number))
-        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, compression=self.compression)
-        self._schema = numbered.schema
-        return self._scan([_Write(path, number, kind == "full", label)]).drop(_NUMBER)
+        number = self._next_number()
+        write = self._save(rows.withColumn(_NUMBER, F.lit(number)), number, 0 if replaces else number, label)
+        if self.key or self.zoning:
+            self._merge_recent()
+        return self._scan([write]).drop(_NUMBER, _ZONE)
+
+    def _merge_recent(self) -> None:
+        """Count the writes after the first like an odometer, and merge those of each digit that has rolled over."""
+        newest, count = self._live[-1].number, self._live[-1].number - self._live[0].number
+        span = 1
+        while count and count % (span * MERGED_WRITES) == 0:
+            span *= MERGED_WRITES
+        if span > 1:
+            recent = [write for write in self._live if write.number > newest - span]
+            self._save(self._current(recent).hint("rebalance"), newest, recent[0].first, "")
+
+    def _save(self, rows: DataFrame, number: int, first: int, label: str) -> _Write:
+        write = _Write(f"{self.path}/{number:09d}/{first:09d}.{label}.{uuid.uuid4().hex[:8]}", number, first, label)
+        writer = rows.write
+        if self.zoning:
+            rows = rows.withColumn(_ZONE, F.expr(self.zoning.zone))
+            foldered = rows.withColumn(_FOLDER, F.floor(F.col(_ZONE) / self.zoning.per_folder))
+            writer = foldered.sortWithinPartitions(_FOLDER, _ZONE).write.partitionBy(_FOLDER)
+        writer.parquet(write.path, compression=self.compression)
+        write_note(self.spark, f"{write.path}/{_NOTE}", json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}))
+        self._remember(write)
+        return write

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -20,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadloom-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +44,17 @@ def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block at its end. Results must be stored by then."""
+    with staging_folder(spark, "temporary") as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block as soon as it ends, not at some later time."""
@@ -60,11 +74,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the rows' true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    with releasing_shuffles(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _table_path(rows.sparkSession, purpose))
+
+
+def settle(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`materialize` a result, and remove the tables that computing it took."""
+    path = _table_path(spark, purpose)
+    with temporary_tables(spark):
+        return _written(compute(), path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -72,11 +89,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, on any file system that Spark can read."""
     files, location = _locate(spark, pattern)
@@ -89,9 +101,55 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    files, draft = _locate(spark, f"{path}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    _rename(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What :func:`write_note` wrote."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written to a folder the suffix of their true format."""
     for path in matching_paths(spark, f"{folder}/part-*{old}"):
-        files, location = _locate(spark, path)
-        if not files.rename(location, _locate(spark, path.removesuffix(old) + new)[1]):
-            raise OSError(f"Could not rename {path}")
+        _rename(spark, path, path.removesuffix(old) + new)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="loadloom-")
+
+
+def _table_path(spark: SparkSession, purpose: str) -> str:
+    folder = _temporary_folder.get()
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else new_folder(spark, purpose)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path}")

@@ -8,7 +8,7 @@ from loadloom.functions.clock import slot_start
 from loadloom.operators.merging import device_sums, uncontrollable_load
 from loadloom.operators.readings import has_key, with_clean_power, with_finite
 from loadloom.sources.feeds import DEVICES, METERS
-from loadloom.sources.store import StoredTable
+from loadloom.sources.store import StoredTable, by_day
 from loadloom.sources.workspace import new_folder
 from loadloom.streaming.runner import CATCH_UP, Pace, log_and_recall, run_stream, same_reading
 
@@ -23,8 +23,8 @@ def maintain_merged_load(
     Rows without a station or time go to ``quarantined_reports``.
     """
     quarantine = StoredTable(spark, f"{out_dir}/quarantined_reports")
-    log = StoredTable(spark, f"{out_dir}/report_log")
-    merged = StoredTable(spark, f"{out_dir}/merged_load", READING_KEY)
+    log = StoredTable(spark, f"{out_dir}/report_log", zoning=by_day())
+    merged = StoredTable(spark, f"{out_dir}/merged_load", READING_KEY, by_day())
 
     def on_batch(reports: DataFrame, label: str) -> None:
         quarantine.add(reports.where(~has_key()), label)
@@ -49,8 +49,8 @@ def maintain_merged_load(
 
 def maintain_quarter_hours(spark: SparkSession, meter_path: str, out_dir: str, pace: Pace = CATCH_UP) -> StoredTable:
     """Keep each station's mean and peak load per quarter hour current in ``quarter_hours``."""
-    log = StoredTable(spark, f"{out_dir}/meter_log")
-    slots = StoredTable(spark, f"{out_dir}/quarter_hours", [STATION, "slot_start"])
+    log = StoredTable(spark, f"{out_dir}/meter_log", zoning=by_day())
+    slots = StoredTable(spark, f"{out_dir}/quarter_hours", [STATION, "slot_start"], by_day("slot_start"))
 
     def on_batch(reports: DataFrame, label: str) -> None:
         usable = reports.where(has_key()).select(*READING_KEY, POWER)

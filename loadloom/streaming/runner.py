@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import READING_KEY
-from loadloom.operators.groups import attach, named
-from loadloom.operators.incremental import on_days_of
+from loadloom.operators.groups import named
 from loadloom.sources.store import StoredTable
+from loadloom.sources.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,14 @@ CATCH_UP = Pace()
 
 def run_stream(stream: DataFrame, folder: str, pace: Pace, on_batch: Callable[[DataFrame, str], None]) -> None:
     """Call ``on_batch(rows, label)`` for every batch, resuming where the last run in this folder stopped."""
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with temporary_tables(stream.sparkSession):
+            on_batch(rows, f"batch-{number}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, number: on_batch(rows, f"batch-{number}"))
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{folder}/progress")
+    query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -52,12 +53,11 @@ def log_and_recall(log: StoredTable, rows: DataFrame, label: str, scope: Mapping
     """Append a batch to its log, and return it with the earlier rows that share a value of ``scope``.
 
     A result computed from these rows is complete for the scopes that the batch touches, whatever the order of
-    arrival. No scope may span more than one calendar day of ``ts``.
+    arrival. Only the batch's days of the log are read, so no scope may span more than one.
     """
     is_first = not log.exists()
     fresh = log.add(rows, label)
     if is_first:
         return fresh.withColumns(dict(scope))
     touched = fresh.select(*named(scope)).distinct()
-    logged = log.read(on_days_of(fresh)).withColumns(dict(scope))
-    return attach(logged, touched, "ts", list(scope), "left_semi", salts=1)
+    return log.read(near=fresh).withColumns(dict(scope)).join(touched, list(scope), "left_semi")

@@ -1,21 +1,23 @@
 """Streams over the feed of new and corrected readings, which delivers at least once and in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import DAY, POWER, READING_KEY, READING_VALUES, STATION, TARGETS, WEEK
+from loadloom.domain import DAY, HORIZON_DAYS, POWER, READING_KEY, READING_VALUES, STATION, TARGETS, WEEK
 from loadloom.functions.losses import percentage_error, root_mean_square
 from loadloom.functions.numbers import finite
 from loadloom.operators.cleaning import null_count
 from loadloom.operators.forecasts import repeat_last_week
 from loadloom.operators.groups import Groups
-from loadloom.operators.incremental import as_versions, current_series, essential_rows, on_days_of, revised_features
+from loadloom.operators.incremental import FeatureTable, as_versions, current_series, essential_rows
 from loadloom.operators.readings import has_key, latest_versions, with_clean_power, with_finite
 from loadloom.operators.scoring import join_actuals, predicted_steps
-from loadloom.operators.series import Series, put_in_order
+from loadloom.operators.series import put_in_order
 from loadloom.operators.windows import with_history
 from loadloom.sources.feeds import FORECASTS, READINGS, UPDATES
-from loadloom.sources.store import StoredTable
+from loadloom.sources.store import BY_STATION, StoredTable, by_day
 from loadloom.sources.workspace import new_folder
 from loadloom.streaming.runner import CATCH_UP, Pace, log_and_recall, run_stream, same_reading
 
@@ -28,8 +30,8 @@ def maintain_readings(spark: SparkSession, updates_path: str, out_dir: str, pace
     Updates without a station or time go to ``unkeyed_updates``.
     """
     quarantine = StoredTable(spark, f"{out_dir}/unkeyed_updates", ["update_id"])
-    log = StoredTable(spark, f"{out_dir}/update_log")
-    current = StoredTable(spark, f"{out_dir}/current_readings", READING_KEY)
+    log = StoredTable(spark, f"{out_dir}/update_log", zoning=by_day())
+    current = StoredTable(spark, f"{out_dir}/current_readings", READING_KEY, by_day())
 
     def on_batch(updates: DataFrame, label: str) -> None:
         quarantine.add(updates.where(~has_key()).distinct(), label)
@@ -45,18 +47,14 @@ def maintain_readings(spark: SparkSession, updates_path: str, out_dir: str, pace
 
 def maintain_features(spark: SparkSession, updates_path: str, out_dir: str, pace: Pace = CATCH_UP) -> StoredTable:
     """Keep lag and rolling features current in ``live_features``, repairing the rows after a late change."""
-    table = StoredTable(spark, f"{out_dir}/live_features", READING_KEY)
-
-    def add_features(series: Series) -> DataFrame:
-        return with_history(series, {POWER: "power"}, (1, DAY), (4, DAY)).rows
+    add_features = partial(with_history, prefixes={POWER: "power"}, distances=(1, DAY), widths=(4, DAY))
+    features = FeatureTable(spark, f"{out_dir}/live_features", [POWER, *LIVE_FEATURES], add_features, DAY)
 
     def on_batch(updates: DataFrame, label: str) -> None:
-        values = with_clean_power(updates).select(*READING_KEY, "update_id", POWER)
-        revised = revised_features(table.read() if table.exists() else None, values, add_features, DAY)
-        table.add(revised.select(*READING_KEY, "update_id", POWER, *LIVE_FEATURES), label)
+        features.take_in(with_clean_power(updates).select(*READING_KEY, "update_id", POWER), label)
 
-    run_stream(UPDATES.stream(spark, updates_path, pace.files_per_batch), table.path, pace, on_batch)
-    return table
+    run_stream(UPDATES.stream(spark, updates_path, pace.files_per_batch), features.table.path, pace, on_batch)
+    return features.table
 
 
 class NaiveForecasts:
@@ -68,9 +66,9 @@ class NaiveForecasts:
 
     def __init__(self, spark: SparkSession, folder: str, readings: DataFrame):
         self.history = with_clean_power(readings).select(*READING_KEY, "reading_id", *TARGETS)
-        self.log = StoredTable(spark, f"{folder}/target_log")
-        self.inputs = StoredTable(spark, f"{folder}/forecast_inputs", [STATION])
-        self.table = StoredTable(spark, f"{folder}/naive_forecasts", [STATION])
+        self.log = StoredTable(spark, f"{folder}/target_log", zoning=by_day())
+        self.inputs = StoredTable(spark, f"{folder}/forecast_inputs", [STATION], BY_STATION)
+        self.table = StoredTable(spark, f"{folder}/naive_forecasts", [STATION], BY_STATION)
 
     def start(self) -> None:
         """Forecast from the history, unless that is already done."""
@@ -81,7 +79,8 @@ class NaiveForecasts:
         """Replace the forecasts of the stations that these updates touch."""
         usable = with_clean_power(updates.where(has_key())).select(*READING_KEY, "update_id", *TARGETS)
         known = log_and_recall(self.log, usable, label, same_reading())
-        kept = self.inputs.read().join(self.log.written(label).select(STATION).distinct(), STATION, "left_semi")
+        touched = self.log.written(label).select(STATION).distinct()
+        kept = self.inputs.read(near=touched).join(touched, STATION, "left_semi")
         versions = kept.drop("is_lead").unionByName(known, allowMissingColumns=True)
         blanks = known.where(null_count(TARGETS) > 0).select(*READING_KEY).distinct()
         unsettled = kept.where("is_lead").join(blanks, list(READING_KEY)).select(STATION)
@@ -112,15 +111,16 @@ def maintain_forecast_errors(
 
     A day whose pairs were all corrected away stays in the table with 0 ``points``.
     """
-    steps = predicted_steps(FORECASTS.read(spark, forecasts_path))
-    log = StoredTable(spark, f"{out_dir}/actual_log")
-    metrics = StoredTable(spark, f"{out_dir}/live_errors", [STATION, "reading_date"])
+    issued = FORECASTS.read(spark, forecasts_path)
+    log = StoredTable(spark, f"{out_dir}/actual_log", zoning=by_day())
+    metrics = StoredTable(spark, f"{out_dir}/live_errors", [STATION, "reading_date"], by_day("reading_date"))
 
     def on_batch(updates: DataFrame, label: str) -> None:
         usable = updates.where(has_key()).select(*READING_KEY, "update_id", finite(POWER).alias("actual_power"))
         known = log_and_recall(log, usable, label, {STATION: F.col(STATION), "reading_date": F.to_date("ts")})
         actuals = latest_versions(known, "update_id", ["actual_power", "reading_date"])
-        pairs = join_actuals(steps.where(on_days_of(log.written(label))), actuals)
+        origin_days = {day - back for day in log.zoning.of(log.written(label)) for back in range(HORIZON_DAYS + 1)}
+        pairs = join_actuals(predicted_steps(issued.where(F.expr(by_day("origin_ts").zone).isin(origin_days))), actuals)
         error = percentage_error("predicted_power", "actual_power")
         miss = F.when(error.isNotNull(), F.expr("predicted_power - actual_power"))
         scores = (F.count(error).alias("points"), F.avg(error).alias("mape"), root_mean_square(miss).alias("rmse"))

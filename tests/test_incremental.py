@@ -1,10 +1,11 @@
 """Stored tables end up as a full rebuild would, whatever the order, batches and restarts of their input."""
 
+import os
 import random
 
 import pytest
 
-from loadloom.domain import POWER, STATION, WEEK
+from loadloom.domain import DAY, POWER, STATION, WEEK
 from loadloom.plans import features_sql, ingestion_sql
 from loadloom.plans.features import FeatureStore
 from loadloom.plans.ingestion import ReadingStore
@@ -116,3 +117,22 @@ def test_a_refresh_rewrites_only_the_rows_from_the_change_on(spark, tmp_path):
     store.refresh(frame(spark, UPDATES, as_updates([{STATION: "changed", "ts": END - 4 * STEP, POWER: 1.0}])))
     all_writes = StoredTable(spark, store.table.path).read()
     assert_rows(all_writes.groupBy(STATION).count(), [("changed", 205), ("untouched", 200)])
+
+
+def test_a_batch_reads_only_its_own_days_however_old_the_stream_is(spark, tmp_path, monkeypatch):
+    for day in range(10):
+        rows = as_updates(readings("a", DAY, end=END + day * DAY * STEP))
+        path = write_table(tmp_path, UPDATES, rows, day)
+        os.utime(f"{path}/part-{day}.parquet", (1e9 + day, 1e9 + day))
+    reads, read = [], StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda table, near=None: reads.append(read(table, near)) or reads[-1])
+    table = updates.maintain_readings(spark, path, f"{tmp_path}/out", ONE_FILE)
+    assert [rows_scanned(rows) for rows in reads] == [DAY] * 9
+    assert table.read().count() == 10 * DAY
+    assert len({file.split("/zones=")[0] for file in table.read().inputFiles()}) == 3
+
+
+def rows_scanned(rows) -> int:
+    """The rows that the Parquet reader hands on, before any filter of Spark's."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

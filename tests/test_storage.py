@@ -2,16 +2,17 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from loadloom.domain import STATION
+from loadloom.domain import EXTRAS, STATION
 from loadloom.sources import workspace
 from loadloom.sources.exports import read_station_csv, write_station_csv
 from loadloom.sources.feeds import READINGS
-from loadloom.sources.store import StoredTable
+from loadloom.sources.store import BY_STATION, MERGED_WRITES, StoredTable
 from tests.comparing import assert_rows
 from tests.making import HOT, ODD_IDS, TWIN
 
@@ -34,6 +35,21 @@ def test_later_writes_replace_all_rows_of_their_keys(spark, rows, tmp_path):
     assert_rows(StoredTable(spark, str(tmp_path)).read(), expected)
 
 
+def test_small_writes_merge_by_themselves_and_old_labels_still_count(spark, rows, tmp_path):
+    table, watcher = (StoredTable(spark, str(tmp_path), [STATION], BY_STATION) for _ in range(2))
+    for number in range(MERGED_WRITES + 2):
+        table.add(rows(("always", number), (f"once {number}", number)).coalesce(1), f"batch-{number}")
+        assert watcher.has(f"batch-{number}")
+    reopened = StoredTable(spark, str(tmp_path), [STATION], BY_STATION)
+    assert_rows(reopened.add(rows(("always", -1)), "batch-3"), [("always", 3), ("once 3", 3)])
+    expected = [("always", MERGED_WRITES + 1), *((f"once {number}", number) for number in range(MERGED_WRITES + 2))]
+    for reader in (table, watcher, reopened, StoredTable.found_at(spark, str(tmp_path))):
+        assert_rows(reader.read(), expected)
+    assert len(reopened.read().inputFiles()) == 3
+    assert_rows(reopened.read(near=rows(("always", 0))), expected[:1])
+    assert_rows(reopened.read(near=rows()), [])
+
+
 def test_a_labelled_write_happens_once(spark, rows, tmp_path):
     StoredTable(spark, str(tmp_path)).add(rows(("a", 1)), "monday")
     reopened = StoredTable(spark, str(tmp_path))
@@ -77,6 +93,14 @@ def test_csv_is_read_by_its_header_with_ids_as_text(spark, tmp_path):
     assert_rows(read, expected)
 
 
+def test_further_numeric_columns_come_along_on_request(spark, tmp_path):
+    path = tmp_path / "readings.csv"
+    path.write_text(f"ts,{STATION},total_active_power,price (ct.),note,unwanted\n,a,1,2.5,7,1\n,a,1,,x,1\n")
+    assert EXTRAS not in READINGS.read(spark, str(path)).columns
+    read = READINGS.read(spark, str(path), extras=lambda name: name != "unwanted").sort("reading_id")
+    assert [row[EXTRAS].asDict() for row in read.collect()] == [{"price (ct.)": 2.5}, {"price (ct.)": None}]
+
+
 def test_json_lines_are_read_with_ids_as_text(spark, tmp_path):
     path = tmp_path / "readings.json"
     path.write_text(json.dumps({"ts": "2024-03-04T06:30:00", STATION: int(HOT), "total_active_power": 4}))
@@ -95,3 +119,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
     assert_rows(stored, [("a", 1)])
+
+
+def test_a_settled_result_outlives_the_tables_that_it_took(spark, rows):
+    steps = []
+
+    def compute():
+        steps.append(workspace.materialize(rows(("a", 1)), "step"))
+        return steps[0]
+
+    settings = spark.conf.getAll
+    assert_rows(workspace.settle(spark, compute, "result"), [("a", 1)])
+    assert not any(Path(path.removeprefix("file:")).exists() for path in steps[0].inputFiles())
+    assert spark.conf.getAll == settings
