@@ -8,8 +8,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.domain import STATION
+from loadloom.domain import LENGTHS, STATION, WEEK, Horizon
 from loadloom.models.registry import ModelRegistry
+from loadloom.models.training_table import is_candidate
 from loadloom.models.week_training import SCORES
 from loadloom.operators.readings import only_station
 from loadloom.plans import (
@@ -31,6 +32,7 @@ from loadloom.plans.day_ahead import DayAheadJob
 from loadloom.plans.training import FineTuning, TrainingJob
 from loadloom.session import build_session
 from loadloom.sources.feeds import HOLIDAYS, READINGS, TRIALS, UPDATES
+from loadloom.sources.workspace import temporary_tables
 from loadloom.streaming import meters as meter_streams
 from loadloom.streaming import requests as request_streams
 from loadloom.streaming import updates as update_streams
@@ -41,12 +43,12 @@ _OPTIONS = {
     "meters": {"help": "main-meter feed"},
     "devices": {"help": "device feed"},
     "uploads": {"help": "table of uploaded CSV files"},
-    "readings": {"help": "readings as Parquet, CSV or JSON lines"},
+    "readings": {"help": "readings as a stored table, Parquet, CSV or JSON lines"},
     "updates": {"help": "new and corrected readings"},
     "export": {"help": "the older load export"},
     "holidays": {"help": "table with a column holiday_date"},
     "requests": {"help": "table of forecast requests"},
-    "forecasts": {"help": "table of issued forecasts"},
+    "forecasts": {"help": "table of issued forecasts, such as 'forecasts' in a model folder"},
     "trial_log": {"help": "log of earlier searches; by default, the searches run in the model folder"},
     "models": {"help": "folder of the models and everything stored beside them"},
     "out": {"help": "folder for the results"},
@@ -55,12 +57,15 @@ _OPTIONS = {
     "mode": {"choices": ("tune", "apply", "finetune"), "help": "search, train with the best found, or fine-tune"},
     "trials": {"type": int, "help": "trials per station; at most 100 random ones"},
     "grid": {"type": json.loads, "help": 'search these values, such as {"top_k": [60, 90]}, instead of at random'},
+    "past_steps": {"type": int, "help": "rows that a model reads, in whole days of 96"},
+    "future_steps": {"type": int, "help": "steps that a model forecasts, in whole days of 96"},
     "top_k": {"type": int, "help": "features to keep"},
     "epochs": {"type": int, "help": "the most epochs to run"},
     "learning_rate": {"type": float, "help": "share of a full Newton step that an epoch takes, at most 1"},
     "focus_days": {"type": int, "nargs": "+", "help": "horizon days whose weight is doubled"},
     "settings": {"type": json.loads, "help": 'network settings to change, such as {"hidden_dim": 64}'},
     "purge": {"action": "store_true", "help": "leave out training samples that overlap the validation weeks"},
+    "then_finetune": {"action": "store_true", "help": "fine-tune each winner on its own weak horizon days"},
     "as_json": {"action": "store_true", "help": "write JSON documents instead of CSV rows"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'; else stop once caught up"},
     "files_per_batch": {"type": int, "help": "the most input files that a batch takes"},
@@ -142,9 +147,9 @@ def select_features(spark, readings, models, holidays=None, station=None, top_k=
 
 
 @command
-def train(spark, readings, models, holidays=None, station=None, purge=False):
-    """Train a week-ahead model for every station that has enough history and no model yet."""
-    job = TrainingJob(spark, readings, holidays, models, station, purge)
+def train(spark, readings, models, holidays=None, station=None, purge=False, past_steps=WEEK, future_steps=WEEK):
+    """Train a model for every station that has enough history and no model of these lengths yet."""
+    job = TrainingJob(spark, readings, holidays, models, station, purge, Horizon(past_steps, future_steps))
     job.train()
     return job.report()
 
@@ -160,6 +165,7 @@ def tune(
     trials=tuning.DEFAULT_TRIALS,
     grid=None,
     trial_log=None,
+    then_finetune=False,
 ):
     """Search training parameters per station, or train or fine-tune with the best ones found before."""
     job = TrainingJob(spark, readings, holidays, models, station)
@@ -167,7 +173,10 @@ def tune(
         return job.train_with_trials(_known_trials(job, trial_log))
     if mode == "finetune":
         return job.fine_tune(FineTuning(), _known_trials(job, trial_log))
-    return tuning.search(job, tuning.random_trials(count=trials) if grid is None else tuning.grid_trials(grid, trials))
+    planned = tuning.random_trials(count=trials) if grid is None else tuning.grid_trials(grid, trials)
+    if then_finetune:
+        return tuning.search_and_fine_tune(job, planned, FineTuning(focus_days=None))
+    return tuning.search(job, planned)
 
 
 @command
@@ -185,13 +194,13 @@ def finetune(
 ):
     """Continue training the newest models and save the results as new versions."""
     job = TrainingJob(spark, readings, holidays, models, station)
-    new_rows = None if updates is None else UPDATES.read(spark, updates)
+    new_rows = None if updates is None else UPDATES.read(spark, updates, extras=is_candidate)
     return job.fine_tune(FineTuning(focus_days, epochs, learning_rate), _known_trials(job, trial_log), new_rows)
 
 
 @command
 def forecast(spark, readings, models, holidays=None, station=None):
-    """Publish the coming week of every station that has a model."""
+    """Publish the coming steps of every station that has a model, as many as each model was trained for."""
     return forecasting.publish(TrainingJob(spark, readings, holidays, models, station))
 
 
@@ -211,7 +220,8 @@ def list_models(spark, models):
 def describe_model(spark, models, station):
     """Show the settings, feature lists and scores of a station's newest model."""
     newest = only_station(ModelRegistry(spark, models).newest(), station)
-    return newest.selectExpr(STATION, "version", "params.*", "features.name AS features", "decoder_features", *SCORES)
+    lists = "features.name AS features", "decoder_features"
+    return newest.selectExpr(STATION, "version", *LENGTHS, "params.*", *lists, *SCORES)
 
 
 @command
@@ -238,6 +248,12 @@ def train_day_ahead(spark, export, out, holidays=None, epochs=day_ahead.MAX_EPOC
     return DayAheadJob(spark, export, holidays, out).train_and_test(epochs)
 
 
+@command
+def forecast_day_ahead(spark, export, out, holidays=None):
+    """Forecast every station's coming day from the shared model that was trained in the same folder."""
+    return DayAheadJob(spark, export, holidays, out).forecast()
+
+
 @command
 def week_networks(spark, readings, models, holidays=None, station=None, settings=None):
     """Train an encoder-decoder network per station and write its forecast of the coming week."""
@@ -309,8 +325,10 @@ def run(arguments: Sequence[str] | None = None, spark: SparkSession | None = Non
 
 def main() -> None:
     """Run a command and show the first rows of its result. Unusable input ends it with a one-line message."""
+    options, spark = vars(_parser().parse_args()), build_session()
     try:
-        run().show(truncate=40)
+        with temporary_tables(spark):
+            options.pop("function")(spark, **options).show(truncate=40)
     except (ValueError, FileNotFoundError) as error:
         raise SystemExit(f"loadloom: {error}") from error
 

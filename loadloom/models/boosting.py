@@ -1,7 +1,7 @@
 """Feature importance per station, from gradient-boosted regression trees (Friedman, 2001).
 
-Spark ML boosts one model per job, and a fleet needs one per station. So each station's sample is dealt into
-random parts of bounded size, the parts are boosted side by side, and their gains are added up.
+Spark ML boosts one model per job, and a fleet needs one per station. Every station has one ensemble and one stopping
+decision. If its sample is too large for a task, Spark adds up the parts' histograms under shared bin edges.
 """
 
 import math
@@ -11,43 +11,52 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.domain import POWER, STATION
-from loadloom.models.kernels import Record, map_groups
-from loadloom.models.week_samples import input_matrix, model_inputs
+from loadloom.domain import STATION, TARGETS
+from loadloom.models.kernels import Record, units_of
+from loadloom.models.stations import Agree, alone
+from loadloom.models.training_table import Cleaned, TrainingTable
 from loadloom.operators.features import PREVIOUS_FEATURES, is_future_side
-from loadloom.operators.groups import spread
-from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.groups import block_rows
 from loadloom.operators.samples import SELECTION_SEED, with_selection_split
-from loadloom.operators.series import Series
+from loadloom.operators.series import BLOCK, Series
 
 MAX_TREES = 500
 PATIENCE = 50
 
-_PART_ROWS = 2048
 _LEARNING_RATE = 0.4
 _FEATURE_SHARE = 0.3
 _DEPTH = 3
 _BINS = 32
 _MIN_LEAF_ROWS = 20
 
+# Residuals are whole numbers of this many to the target's range. Their sums are then the same in any order, so
+# no split depends on how a sample was dealt out.
+_RESOLUTION = 2**24
 
-def feature_gains(cleaned: Series, holidays: DataFrame) -> DataFrame:
-    """Per station of ``cleaned_measures``, each candidate feature's ``gain`` in predicting the total load."""
-    part = F.expr(f"draw_no % ((sample_size - 1) div {_PART_ROWS} + 1) AS part")
+
+def feature_gains(series: Series, holidays: DataFrame, max_trees: int = MAX_TREES) -> DataFrame:
+    """For series of raw readings, each candidate feature's ``gain`` in predicting the cleaned total load."""
     # The draw comes first, while the rows that it has to sort are still narrow.
-    inputs = model_inputs(with_selection_split(cleaned, "reading_id"), holidays, "split", part)
-    sample = inputs.rows.dropna(subset="split").selectExpr(
-        STATION, "part", ROW_NO, "split = 'train' AS trains", POWER, "code", "codes", "inputs"
+    drawn = with_selection_split(series, "reading_id").with_columns(
+        {"is_drawn": F.col("split").isNotNull(), "trains": F.col("split").eqNullSafe("train")}
+    )
+    table = TrainingTable.of(drawn, holidays, "draw_no", "is_drawn", "trains")
+    part = F.expr(f"(draw_no - 1) div {block_rows(holidays.sparkSession)}")
+    parts = table.series.branch(
+        lambda rows: rows.withColumn(BLOCK, F.lit(0).cast("long")),
+        lambda rows: rows.where("is_drawn").withColumn(BLOCK, part),
     )
 
-    def learn(rows: Record) -> Iterator[Record]:
-        names, values = input_matrix(rows)
-        gains = boosted_gains(values.T, rows[POWER], rows["trains"])
-        return ({"feature": name, "gain": gain} for name, gain in zip(names, gains))
+    def learn(cleaned: Cleaned, rows: Record, agree: Agree) -> Iterator[Record]:
+        sample, (lowest, highest) = cleaned.values[rows["is_drawn"]], cleaned.bounds[:, 0]
+        columns, extent = (sample / units_of(cleaned.bounds)).T[len(TARGETS) :], highest - lowest or 1.0
+        gains = boosted_gains(columns, (sample[:, 0] - lowest) / extent, rows["trains"][rows["is_drawn"]], max_trees, agree)
+        with np.errstate(over="ignore"):
+            gains = np.nan_to_num(gains * extent * extent)
+        if rows[BLOCK] == 0:
+            yield from ({"feature": name, "gain": gain} for name, gain in zip(cleaned.names, gains))
 
-    parts = map_groups(spread(sample, STATION, "part"), [STATION, "part"], ROW_NO, learn, "feature string, gain double")
-    # Single precision hides the order in which the parts were added, so reruns give the same rows.
-    return parts.groupBy(STATION, "feature").agg(F.expr("double(float(least(sum(gain), 1e38))) AS gain"))
+    return table.map(parts, learn, "feature string, gain double").drop(BLOCK)
 
 
 def choose_features(gains: DataFrame, top_k: int) -> DataFrame:
@@ -59,49 +68,80 @@ def choose_features(gains: DataFrame, top_k: int) -> DataFrame:
     return ranked.withColumns({"in_encoder": in_encoder, "in_decoder": in_encoder & is_future_side(F.col("feature"))})
 
 
-def boosted_gains(columns: np.ndarray, target: np.ndarray, trains: np.ndarray) -> np.ndarray:
+def boosted_gains(
+    columns: np.ndarray, target: np.ndarray, trains: np.ndarray, max_trees: int = MAX_TREES, agree: Agree = alone
+) -> np.ndarray:
     """Each column's reduction of squared error, over the trees up to the least held-out absolute error."""
-    gains = np.zeros(len(columns))
-    if np.ptp(target[trains]) == 0:
-        return gains
-    # Missing values join the column's lowest, so that they alone never make a constant column informative.
-    columns = np.nan_to_num(np.fmax(columns, np.fmin.reduce(columns, axis=1, keepdims=True)))
-    edges = np.quantile(columns[:, trains], np.arange(1, _BINS) / _BINS, axis=1).T
-    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)])
-    training_bins, residuals = bins[:, trains].copy(), target - target[trains].mean()
+    bins = _binned(columns, trains, agree)
+    training_bins, residuals = bins[:, trains].copy(), np.rint(target * _RESOLUTION)
+    total, count = agree(lambda: np.array([residuals[trains].sum(), trains.sum()]), np.rint)
+    residuals -= np.rint(total / count)
+
     draws = np.random.default_rng(SELECTION_SEED)
-    best, least_error, waited = gains.copy(), np.inf, 0
-    for _ in range(MAX_TREES):
+    gains, best, least_error, waited = np.zeros(len(bins)), np.zeros(len(bins)), np.inf, 0
+    for _ in range(max_trees):
         offered = np.sort(draws.permutation(len(bins))[: math.ceil(_FEATURE_SHARE * len(bins))])
-        leaves, tree_gains = _grow_tree(bins[offered], training_bins[offered], trains, residuals[trains])
+        steps, tree_gains = _grow_tree(bins[offered], training_bins[offered], trains, residuals[trains], agree)
         gains[offered] += tree_gains
-        sizes = np.maximum(np.bincount(leaves[trains], minlength=2**_DEPTH), 1)
-        residuals -= _LEARNING_RATE * (np.bincount(leaves[trains], residuals[trains], len(sizes)) / sizes)[leaves]
-        error, waited = np.abs(residuals[~trains]).sum(), waited + 1
+        residuals -= steps
+        (error,), waited = agree(lambda: np.abs(residuals[~trains]).sum(keepdims=True), np.rint), waited + 1
         if error < least_error:
             best, least_error, waited = gains.copy(), error, 0
         if waited == PATIENCE:
             break
-    return best
+    return best / _RESOLUTION**2
+
+
+def _binned(columns: np.ndarray, trains: np.ndarray, agree: Agree) -> np.ndarray:
+    """Each value's bin between quantiles of its column's training rows.
+
+    The quantiles are found one hexadecimal digit at a time, from counts of the values below each candidate.
+    """
+    bits = (columns + 0.0).astype(np.float32, order="C").view(np.int32).astype(np.int64)
+    keys = np.where(bits < 0, ~bits, bits + 2**31)
+    ascending, edges = np.sort(keys[:, trains]), np.zeros((len(keys), _BINS - 1), np.int64)
+    (count,) = agree(lambda: trains.sum(keepdims=True), np.rint)
+    ranks = np.arange(1, _BINS)[:, None] * count // _BINS
+
+    def next_digits(candidates: np.ndarray) -> np.ndarray:
+        return agree(
+            lambda: np.array([np.searchsorted(*pair) for pair in zip(ascending, candidates)]),
+            lambda below: np.count_nonzero(np.rint(below) <= ranks, axis=2).astype(np.uint8),
+        )
+
+    for weight in 16 ** np.arange(8)[::-1]:
+        edges += weight * next_digits(edges[:, :, None] + weight * np.arange(1, 16))
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, keys)])
 
 
 def _grow_tree(
-    bins: np.ndarray, training_bins: np.ndarray, trains: np.ndarray, residuals: np.ndarray
+    bins: np.ndarray, training_bins: np.ndarray, trains: np.ndarray, residuals: np.ndarray, agree: Agree
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Split all nodes of a level at once from histograms. Returns every row's leaf and each column's gain."""
+    """Split all nodes of a level at once from histograms. Returns every row's step and each column's gain."""
     width, rows = bins.shape
-    nodes, gains = np.zeros(rows, int), np.zeros(width)
-    cells, repeated = training_bins + _BINS * np.arange(width)[:, None], np.tile(residuals, width)
+    nodes, gains, level = np.zeros(rows, int), np.zeros(width), 0
+
+    def histograms() -> np.ndarray:
+        slots = (training_bins + _BINS * np.arange(width)[:, None] + nodes[trains] * (width * _BINS)).ravel()
+        both = [np.bincount(slots, terms, 2**level * width * _BINS) for terms in (None, np.tile(residuals, width))]
+        return np.reshape(both, (2, -1, width, _BINS))
+
     for level in range(_DEPTH):
-        shape = (2**level, width, _BINS)
-        slots = (cells + nodes[trains] * (width * _BINS)).ravel()
-        counts = np.bincount(slots, minlength=math.prod(shape)).reshape(shape).cumsum(axis=2)
-        sums = np.bincount(slots, repeated, math.prod(shape)).reshape(shape).cumsum(axis=2)
-        count, total = counts[:, :1, -1:], sums[:, :1, -1:]
-        is_allowed = np.minimum(counts, count - counts) >= _MIN_LEAF_ROWS
-        contrast, balance = (sums * count - total * counts) ** 2, counts * (count - counts) * count
-        merit = np.divide(contrast, balance, out=np.zeros(shape), where=is_allowed).reshape(len(sums), -1)
-        column, edge = np.divmod(merit.argmax(axis=1), _BINS)
-        gains += np.bincount(column, merit.max(axis=1), width)
-        nodes = 2 * nodes + (bins[column[nodes], np.arange(rows)] > edge[nodes])
-    return nodes, gains
+        column, edge, merit, *child_means = agree(histograms, _best_splits)
+        gains += np.bincount(column.astype(int), merit, width)
+        nodes = 2 * nodes + (bins[column.astype(int)[nodes], np.arange(rows)] > edge[nodes])
+    return np.rint(_LEARNING_RATE * np.column_stack(child_means).ravel())[nodes], gains
+
+
+def _best_splits(histograms: np.ndarray) -> np.ndarray:
+    """For each node its best column and bin, the gain, and the mean residual on either side."""
+    counts, sums = np.rint(histograms).cumsum(axis=3).reshape(2, histograms.shape[1], -1)
+    count, total = counts[:, -1:], sums[:, -1:]
+    is_allowed = np.minimum(counts, count - counts) >= _MIN_LEAF_ROWS
+    contrast, balance = (sums * count - total * counts) ** 2, counts * (count - counts) * count
+    merit = np.divide(contrast, balance, out=np.zeros_like(counts), where=is_allowed)
+    # A node that no split improves sends all its rows to the left.
+    best = np.where(merit.any(axis=1), merit.argmax(axis=1), _BINS - 1)[:, None]
+    left, left_sum, gain = (np.take_along_axis(each, best, axis=1) for each in (counts, sums, merit))
+    means = left_sum / np.maximum(left, 1), (total - left_sum) / np.maximum(count - left, 1)
+    return np.hstack([*np.divmod(best, _BINS), gain, *means]).T

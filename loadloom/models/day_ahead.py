@@ -19,9 +19,11 @@ from loadloom.domain import DAY, STATION
 from loadloom.functions.numbers import training_count
 from loadloom.models.epochs import Pass
 from loadloom.models.kernels import Record, map_groups, map_records, pack, sum_arrays
+from loadloom.operators.forecasts import coming_steps
 from loadloom.operators.groups import attach
+from loadloom.operators.holidays import with_holidays
 from loadloom.operators.load_export import LOAD, LOAD_FEATURES
-from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.scaling import FleetScaler
 from loadloom.operators.series import BLOCK, Series
 
@@ -86,6 +88,19 @@ def run_pass(blocks: DataFrame, weights: np.ndarray) -> Pass:
 
 def forecast_last_day(series: Series, scaler: FleetScaler, weights: np.ndarray) -> DataFrame:
     """The last day of each long enough station: its ``actual`` load, and that ``predicted`` from the days before."""
+    return _forecast(series.at_least(SPAN).tail(SPAN).rows, scaler, weights)
+
+
+def forecast_next_day(series: Series, holidays: DataFrame, scaler: FleetScaler, weights: np.ndarray) -> DataFrame:
+    """The load ``predicted`` for the day after each station that has five days of rows."""
+    past = series.at_least(PAST).tail(PAST).rows
+    origins = past.where(f"{ROW_NO} = {LENGTH}").selectExpr(STATION, LENGTH, "energy_date AS origin_ts")
+    steps = coming_steps(origins, DAY).selectExpr(STATION, f"{LENGTH} + step AS {ROW_NO}", "ts AS energy_date")
+    rows = past.unionByName(with_holidays(steps, holidays, "energy_date"), allowMissingColumns=True)
+    return _forecast(rows.fillna({"load_id": 0}), scaler, weights).drop("load_id", "actual")
+
+
+def _forecast(six_days: DataFrame, scaler: FleetScaler, weights: np.ndarray) -> DataFrame:
     mean, std = scaler[LOAD]
 
     def predict(rows: Record) -> Iterator[Record]:
@@ -94,8 +109,7 @@ def forecast_last_day(series: Series, scaler: FleetScaler, weights: np.ndarray)
             known = {name: rows[name][PAST + step - 1] for name in ("load_id", "energy_date", "actual")}
             yield {"step": step, **known, "predicted": predicted}
 
-    last_days = series.at_least(SPAN).tail(SPAN).rows
-    rows = model_rows(last_days, scaler, "load_id", "energy_date", f"{LOAD} AS actual")
+    rows = model_rows(six_days, scaler, "load_id", "energy_date", f"{LOAD} AS actual")
     return map_groups(rows, [STATION], ROW_NO, predict, FORECAST_COLUMNS)
 
 

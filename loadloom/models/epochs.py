@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import no_rows
 
-# Losses are kept to this many decimals; smaller changes are noise, not improvement.
-_LOSS_DECIMALS = 4
-
 
 @dataclass(frozen=True)
 class Pass:
@@ -46,8 +43,8 @@ def run_epochs(
         epochs.append(
             {
                 "epoch": len(epochs) + 1,
-                "train_loss": round(outcome.train_loss, _LOSS_DECIMALS),
-                "validation_loss": round(outcome.validation_loss, _LOSS_DECIMALS),
+                "train_loss": outcome.train_loss,
+                "validation_loss": outcome.validation_loss,
                 "weights": weights,
                 "next_weights": outcome.next_weights,
             }

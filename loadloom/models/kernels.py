@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadloom.domain import DAY, HORIZON_DAYS, MAPE_FLOOR, WEEK
+from loadloom.domain import DAY
 
 Record = Mapping[str, Any]
 
@@ -58,20 +58,17 @@ def map_groups(
 def map_adjacent_groups(
     rows: DataFrame, keys: list[str], order: str, function: Callable[[Record], Iterable[Record]], schema: str
 ) -> DataFrame:
-    """:func:`map_groups` for rows that already follow each other wherever all keys but the last are equal.
+    """:func:`map_groups` for groups whose rows already follow each other.
 
     This spares a sort, which for wide rows would take all of a task's memory from the windows that produce them.
     """
     full_schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
     on_group = _on_group(keys, order, function, full_schema)
-    *shared, last = keys
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (part for batch in batches for part in _split_at_changes(batch, shared))
-        for _, parts in groupby(runs, key=lambda part: [part[name][0].as_py() for name in shared]):
-            together = pa.Table.from_batches(list(parts))
-            for value in pc.unique(together[last]):
-                yield from on_group(together.filter(pc.equal(together[last], value))).to_batches()
+        runs = (part for batch in batches for part in _split_at_changes(batch, keys))
+        for _, parts in groupby(runs, key=lambda part: [part[name][0].as_py() for name in keys]):
+            yield from on_group(pa.Table.from_batches(list(parts))).to_batches()
 
     return rows.mapInArrow(run, full_schema)
 
@@ -97,20 +94,23 @@ def window_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
-def weeks(values: np.ndarray) -> np.ndarray:
-    """Every run of a week's values as a view of shape (start, day, step), without a copy."""
-    return np.lib.stride_tricks.sliding_window_view(values, WEEK).reshape(-1, HORIZON_DAYS, DAY)
+def units_of(values: np.ndarray) -> np.ndarray:
+    """For each column a power of two near its largest size. Dividing by it is exact, and no square overflows then."""
+    return np.ldexp(0.5, np.frexp(np.abs(values).max(axis=0))[1])
 
 
-def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Per horizon day: the sum of absolute errors, that of percentage errors, and the number of the latter.
 
     The future of sample i starts at row i, and its forecast for row t on day d is ``levels[i, d] * profile[t]``.
+    ``counts`` marks the rows that have a percentage error.
     """
-    counts = actual > MAPE_FLOOR
-    actuals, profiles = weeks(actual), weeks(profile)
-    reciprocals = weeks(np.divide(1.0, actual, out=np.zeros_like(actual), where=counts))
-    absolute, relative = np.zeros((2, HORIZON_DAYS))
+    days = levels.shape[1]
+    actuals, profiles, reciprocals = (
+        np.lib.stride_tricks.sliding_window_view(values, days * DAY).reshape(-1, days, DAY)
+        for values in (actual, profile, np.divide(1.0, actual, out=np.zeros_like(actual), where=counts))
+    )
+    absolute, relative = np.zeros((2, days))
     for start in range(0, len(levels), _BATCH):
         batch = slice(start, start + _BATCH)
         errors = levels[batch, :, None] * profiles[batch]
@@ -119,7 +119,7 @@ def horizon_errors(actual: np.ndarray, profile: np.ndarray, levels: np.ndarray)
         absolute += np.einsum("ids->d", errors)
         relative += np.einsum("ids,ids->d", errors, reciprocals[batch])
     daily_counts = window_sums(counts, DAY)
-    points = [daily_counts[start : start + len(levels)].sum() for start in range(0, WEEK, DAY)]
+    points = [daily_counts[start : start + len(levels)].sum() for start in range(0, days * DAY, DAY)]
     return np.array([absolute, relative, points])
 
 

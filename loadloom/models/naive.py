@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.domain import HORIZON_DAYS, STATION, TARGETS, WEEK
+from loadloom.domain import HORIZON_DAYS, MAPE_FLOOR, STATION, TARGETS, WEEK
 from loadloom.functions.numbers import training_count
 from loadloom.models.kernels import Record, horizon_errors, map_groups
 from loadloom.operators.ranking import ROW_NO
@@ -40,7 +40,7 @@ def _score(block: Record) -> Iterator[Record]:
             "last_value": (np.ones(len(load) - WEEK), ones * load[WEEK - 1 : -WEEK, None]),
         }
         for method, (profile, levels) in forecasts.items():
-            _, errors, points = horizon_errors(load[WEEK:], profile, levels)
+            _, errors, points = horizon_errors(load[WEEK:], profile, levels, load[WEEK:] > MAPE_FLOOR)
             for day in range(HORIZON_DAYS):
                 scores = {"horizon_day": day + 1, "points": int(points[day]), "relative_error": errors[day]}
                 yield {"method": method, "target": target, **scores}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,12 +14,12 @@ from loadloom.domain import DAY, DAY_WEIGHTS, STATION, TARGETS, WEEK
 from loadloom.functions.clock import cyclic, cyclic_weekday, day_angle, is_peak, is_weekday
 from loadloom.functions.numbers import flag
 from loadloom.models.day_ahead import PAST
-from loadloom.models.kernels import Record, map_adjacent_groups, map_groups, pack
+from loadloom.models.kernels import Record, map_groups, pack
 from loadloom.models.recurrent import Network
-from loadloom.models.week_samples import COMMON_INPUTS
+from loadloom.models.training_table import COMMON_INPUTS
 from loadloom.operators.load_export import LOAD, LOAD_FEATURES
 from loadloom.operators.ranking import ROW_NO
-from loadloom.operators.series import BLOCK, IS_OWN, PIECE
+from loadloom.operators.series import BLOCK, IS_OWN
 
 NETWORK = "network"
 SHARED_NETWORK = "all"
@@ -78,6 +79,8 @@ def pack_blocks(rows: DataFrame, design: Design) -> DataFrame:
 
     def reduce(block: Record) -> Iterator[Record]:
         values, row_no, limit = _limited(block["values"]), block[ROW_NO], block["training_samples"][0]
+        if (np.abs(block["values"]) > _LARGEST_VALUE).any():
+            logging.getLogger("loadloom").warning("Values of %s are limited to %g", block[STATION], _LARGEST_VALUE)
         samples = max(len(values) - design.span + 1, 0)
         training = int(np.clip(limit - row_no[0] + 1, 0, samples))
         seen = values[block[IS_OWN] & (row_no < limit + design.span) & (limit > 0)]
@@ -85,11 +88,9 @@ def pack_blocks(rows: DataFrame, design: Design) -> DataFrame:
         counts = {"training": training, "validation": samples - training}
         yield {"values": pack(values, np.float32), "moments": moments, **counts}
 
-    keys = [name for name in (STATION, PIECE, BLOCK) if name in rows.columns]
-    needed = rows.select(*keys, ROW_NO, IS_OWN, "training_samples", "values")
+    needed = rows.select(STATION, BLOCK, ROW_NO, IS_OWN, "training_samples", "values")
     schema = "values binary, moments array<double>, training int, validation int"
-    run = map_adjacent_groups if PIECE in keys else map_groups
-    return run(needed, keys, ROW_NO, reduce, schema).drop(PIECE).withColumn(NETWORK, design.owner())
+    return map_groups(needed, [STATION, BLOCK], ROW_NO, reduce, schema).withColumn(NETWORK, design.owner())
 
 
 def scalers(moments: np.ndarray) -> dict[str, np.ndarray]:

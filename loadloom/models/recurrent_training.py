@@ -19,7 +19,7 @@ from loadloom.functions.numbers import finite
 from loadloom.models.kernels import Record, map_records, mean_arrays, sum_arrays
 from loadloom.models.recurrent_samples import NETWORK, Batch, Design, Samples, scalers
 from loadloom.operators.forecasts import coming_steps
-from loadloom.operators.groups import attach, kept_in_place
+from loadloom.operators.groups import attach_wide, kept_in_place
 from loadloom.operators.holidays import with_holidays
 from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.series import BLOCK, Series
@@ -38,26 +38,23 @@ _SLOWDOWN = 0.7
 class NetworkSettings:
     """How networks are shaped and trained. The defaults suit executors without accelerators.
 
-    A recurrent step reads ``segment`` rows. Neighbouring samples nearly coincide, so a sweep over a block takes
-    one out of every ``stride``, a different one each time, and an epoch makes several ``sweeps``. With all
-    three at 1, a network reads row by row and sees every sample once per epoch.
+    A recurrent step reads the loads of ``segment`` rows and the means of their features; at 1, a network reads row
+    by row. Every epoch trains on all training samples and scores all validation samples.
     """
 
     hidden_dim: int = 16
     num_layers: int = 1
     segment: int = 24
-    stride: int = 48
-    sweeps: int = 4
-    batch_size: int = 16
+    batch_size: int = 128
     drop_rate: float = 0.2
     learning_rate: float = 0.01
-    epochs: int = 5
+    epochs: int = 150
     patience: int = 3
     target_weights: tuple[float, ...] = tuple(TARGET_WEIGHTS.values())
     seed: int = 42
 
     def __post_init__(self):
-        counts = (self.hidden_dim, self.num_layers, self.segment, self.stride, self.sweeps, self.batch_size)
+        counts = (self.hidden_dim, self.num_layers, self.segment, self.batch_size)
         if min(counts) < 1 or DAY % self.segment or not 0 <= self.drop_rate < 1:
             raise ValueError(f"Sizes must be positive, a segment must divide {DAY} and a drop rate be below 1: {self}")
 
@@ -107,7 +104,7 @@ class NetworkStore:
             .agg(F.max("origin_ts").alias("origin_ts"), F.flatten(rows["values"]).alias("values"))
         )
         best = self.weights.read().join(self.report().selectExpr(NETWORK, "best_epoch AS epoch"), [NETWORK, "epoch"])
-        inputs = attach(samples.withColumn(NETWORK, design.owner()), best, STATION, [NETWORK], salts=1)
+        inputs = attach_wide(samples.withColumn(NETWORK, design.owner()), best, STATION, [NETWORK])
         schema = ", ".join(f"{target} array<double>" for target in design.targets)
         predicted = map_records(inputs, partial(_predict, design), schema, [STATION, "origin_ts"])
         return predicted.select(STATION, "origin_ts", F.arrays_zip(*design.targets).alias("predictions"))
@@ -150,7 +147,7 @@ def _on_blocks(blocks: DataFrame, networks: DataFrame, split: str, function: Cal
     The blocks stay where they are: a copy of that row is addressed to each of them.
     """
     blocks = blocks.where(F.col(split) > 0)
-    addressed = attach(blocks.select(STATION, BLOCK, NETWORK), networks, STATION, [NETWORK], salts=1)
+    addressed = attach_wide(blocks.select(STATION, BLOCK, NETWORK), networks, F.struct(STATION, BLOCK), [NETWORK])
     paired = blocks.drop(NETWORK, "moments").join(addressed.hint("merge"), [STATION, BLOCK])
     return map_records(paired, function, schema, [NETWORK, "epoch", "train_loss", split])
 
@@ -165,8 +162,7 @@ def _descend(design: Design, settings: NetworkSettings, block: Record) -> Iterat
     """Minibatch steps with Adam (Kingma and Ba, 2015) through a block's training samples."""
     network, samples = design.network(block), Samples(np.frombuffer(block["values"], np.float32), design, block)
     draws = np.random.default_rng([settings.seed, block["epoch"], block[BLOCK]])
-    firsts = np.tile(np.arange(0, block["training"], settings.stride), settings.sweeps)
-    starts = draws.permutation(draws.integers(firsts, np.minimum(firsts + settings.stride, block["training"])))
+    starts = draws.permutation(block["training"])
 
     def dropout(shape: tuple[int, ...]) -> np.ndarray:
         return (draws.random(shape) >= settings.drop_rate).astype(np.float32) / (1 - settings.drop_rate)
@@ -186,7 +182,7 @@ def _descend(design: Design, settings: NetworkSettings, block: Record) -> Iterat
 
 def _score(design: Design, settings: NetworkSettings, block: Record) -> Iterator[Record]:
     network, samples = design.network(block), Samples(np.frombuffer(block["values"], np.float32), design, block)
-    starts = block["training"] + np.arange(block["validation"] - 1, -1, -settings.stride)
+    starts = block["training"] + np.arange(block["validation"])
     weights, total = block["weights"].astype(np.float32), 0.0
     for chosen in _minibatches(starts, settings.batch_size):
         batch = samples.batch(chosen)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import STATION, WEEK
+from loadloom.domain import LENGTHS, STATION, Horizon
 from loadloom.models.week_model import MODEL_FIELDS
 from loadloom.models.week_training import SCORES
-from loadloom.operators.catalog import newest_models
 from loadloom.operators.features import future_side
 from loadloom.operators.groups import named
-from loadloom.sources.store import StoredTable
+from loadloom.sources.store import BY_STATION, StoredTable
 
 _FINE_TUNING_DETAILS = {
     "fine_tuned_from": "long",
@@ -24,11 +23,17 @@ class ModelRegistry:
     """The table ``models`` of a folder. It has all columns of the saved-models feed, so the same reports apply."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/models")
-
-    def newest(self) -> DataFrame:
-        """The newest version of each station."""
-        return newest_models(self.table.read(), ["version"]).drop("versions")
+        self.table = StoredTable(spark, f"{folder}/models", zoning=BY_STATION)
+
+    def newest(self, horizon: Horizon | None = None, stations: DataFrame | None = None) -> DataFrame:
+        """Each station's newest version for each horizon, or for the given one; or only for the given stations."""
+        models = self.table.read(near=stations)
+        if stations is not None:
+            models = models.join(stations.select(STATION).distinct(), STATION, "left_semi")
+        if horizon is not None:
+            models = models.where(" AND ".join(f"{name} = {getattr(horizon, name)}" for name in LENGTHS))
+        latest = models.groupBy(STATION, *LENGTHS).agg(F.max("version").alias("version"))
+        return models.join(latest, [STATION, "version"], "left_semi")
 
     def register(self, models: DataFrame, label: str = "") -> DataFrame:
         """Save model rows, one per station, as their stations' next versions. Returns the saved rows."""
@@ -40,7 +45,7 @@ class ModelRegistry:
         details = {
             "model_id": F.shiftrightunsigned(F.xxhash64(STATION, "version"), 1),
             "saved_at": F.localtimestamp(),
-            "training_samples": F.expr(f"data_points - {2 * WEEK - 1}"),
+            "training_samples": F.expr("data_points - past_steps - future_steps + 1"),
             "features_count": F.size("features"),
             "decoder_features": future_side(F.col("features.name")),
             **{

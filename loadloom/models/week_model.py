@@ -1,8 +1,8 @@
 """The week-ahead model of one station: ``forecast = level * day factor * calendar shape``, for both targets.
 
 * The *shape* is the station's relative load in each calendar cell, a quarter hour of a weekday or a holiday.
-* The *level* is a robust ratio of load to shape over the week before the origin. It has no parameters, so the
-  model follows a station, or a request, whose load has moved since training.
+* The *level* is a robust ratio of load to shape over the past rows before the origin. It has no parameters, so
+  the model follows a station, or a request, whose load has moved since training.
 * The *day factor* corrects each horizon day, linearly in the selected features of the origin's row.
 
 Shape and factors are penalized least-squares fits. They depend on the data only through :class:`Sums`, which
@@ -11,19 +11,17 @@ add up over blocks of rows, so no task ever needs a station's whole history.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 
-from loadloom.domain import DAY, DAY_WEIGHTS, HORIZON_DAYS, TARGETS, WEEK
-from loadloom.models.kernels import Record, window_sums
+from loadloom.domain import DAY, DAY_WEIGHTS, TARGETS, Horizon
+from loadloom.models.kernels import Record, units_of, window_sums
+from loadloom.models.training_table import CELLS, HOLIDAY_KIND
 from loadloom.operators.decomposition import DECOMPOSITION_FEATURES
-from loadloom.operators.features import PREVIOUS_FEATURES
-
-# Calendar cells run through the weekdays, from Monday, and then through a holiday.
-HOLIDAY_KIND = 7
-CELLS = (HOLIDAY_KIND + 1) * DAY
+from loadloom.operators.features import CODE_PREFIX, PREVIOUS_FEATURES
 
 # No day factor moves the forecast by more than this share, and no input counts as more deviations out.
 MAX_CORRECTION = 0.3
@@ -34,15 +32,16 @@ _WAVE_PENALTY = 0.3
 _WEEKDAY_PENALTY = 200.0
 _LEAST_SHAPE = 1e-3
 
-# Day factors and errors are kept per target and horizon day.
-OUTPUTS = len(TARGETS) * HORIZON_DAYS
-
 # The inputs that the sums hold ahead of the features: a constant and both targets.
 LEADING_INPUTS = 1 + len(TARGETS)
 
 # The columns that store a model.
 MODEL_FIELDS = {
+    "past_steps": "int",
+    "future_steps": "int",
     "features": "array<struct<name: string, mean: double, std: double>>",
+    "lower_bounds": "array<double>",
+    "upper_bounds": "array<double>",
     "target_means": "array<double>",
     "target_stds": "array<double>",
     "shapes": "array<double>",
@@ -52,23 +51,34 @@ MODEL_FIELDS = {
 
 @dataclass(frozen=True)
 class Sums:
-    """What training needs to know of a station's training samples. The fields are views of one flat array."""
+    """What training needs to know of a station's training samples. The last fields are views of one flat array.
+
+    Targets and features, whose winsorizing ``bounds`` are given in that order, are summed in units of those bounds.
+    ``cells`` holds the weights and then the weighted relative loads, per target and calendar cell.
+    """
 
     names: Sequence[str]
+    bounds: np.ndarray
+    horizon: Horizon
     flat: np.ndarray
-    cell_weights: np.ndarray
-    cell_loads: np.ndarray
+    cells: np.ndarray
     gram: np.ndarray
     cross: np.ndarray
 
     @classmethod
-    def over(cls, names: Sequence[str], flat: np.ndarray | None = None) -> Sums:
+    def over(cls, names: Sequence[str], bounds: np.ndarray, horizon: Horizon, flat: np.ndarray | None = None) -> Sums:
         """The sums for these features that ``flat`` holds; by default, zeros."""
         inputs = LEADING_INPUTS + len(names)
-        shapes = [(len(TARGETS), CELLS), (len(TARGETS), CELLS), (inputs, inputs), (inputs, OUTPUTS)]
-        ends = np.cumsum([rows * columns for rows, columns in shapes])
+        shapes = [(2, len(TARGETS), CELLS), (inputs, inputs), (inputs, len(TARGETS) * horizon.days)]
+        ends = np.cumsum([math.prod(shape) for shape in shapes])
         flat = np.zeros(ends[-1]) if flat is None else flat
-        return cls(names, flat, *(part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)))
+        parts = (part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes))
+        return cls(names, bounds.reshape(2, -1), horizon, flat, *parts)
+
+    @property
+    def units(self) -> np.ndarray:
+        """The unit of each input, the constant too."""
+        return np.append(1.0, units_of(self.bounds))
 
     def moments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each input's mean, its deviation, and its correlation with the total load; 0 for a constant."""
@@ -77,14 +87,18 @@ class Sums:
         variance = np.diag(covariance)
         stds = np.sqrt(np.where(variance > 1e-12 * np.diag(products), variance, 0.0))
         scale = stds * stds[1]
-        return products[0], stds, np.divide(covariance[1], scale, out=np.zeros_like(scale), where=scale > 0)
+        return products[0] * self.units, stds * self.units, _ratio(covariance[1], scale)
 
 
 @dataclass(frozen=True)
 class WeekModel:
-    """The selected features with their scalers, the targets' scalers, and the fitted shapes and slopes."""
+    """The lengths, the selected features with scalers and bounds, the targets' scalers, and shapes and slopes."""
 
+    past_steps: int
+    future_steps: int
     features: Sequence[Record]
+    lower_bounds: np.ndarray
+    upper_bounds: np.ndarray
     target_means: np.ndarray
     target_stds: np.ndarray
     shapes: np.ndarray
@@ -104,15 +118,17 @@ class WeekModel:
         ]
         curvature, pull = _standardized(sums, features)
         eigenvalues, axes = np.linalg.eigh(curvature)
-        shrunk = (axes.T @ pull) / (eigenvalues[:, None] + params["penalty"] / loss_weights(params, DAY_WEIGHTS))
-        targets = slice(1, LEADING_INPUTS)
-        return cls(features, means[targets], stds[targets], _fitted_shapes(sums), axes @ shrunk)
+        penalties = params["penalty"] / loss_weights(params, DAY_WEIGHTS, sums.horizon.days)
+        slopes = axes @ ((axes.T @ pull) / (eigenvalues[:, None] + penalties))
+        lengths, targets = astuple(sums.horizon), slice(1, LEADING_INPUTS)
+        bounds = sums.bounds[:, [place[feature["name"]] - 1 for feature in features]]
+        return cls(*lengths, features, *bounds, means[targets], stds[targets], smooth_shapes(sums.cells), slopes)
 
     @classmethod
     def from_record(cls, record: Record) -> WeekModel:
         """The model that a row with ``MODEL_FIELDS`` holds."""
-        shapes, slopes = record["shapes"].reshape(-1, CELLS), record["slopes"].reshape(-1, OUTPUTS)
-        return cls(record["features"], record["target_means"], record["target_stds"], shapes, slopes)
+        flat = cls(*(record[name] for name in MODEL_FIELDS))
+        return replace(flat, shapes=flat.shapes.reshape(-1, CELLS), slopes=flat.slopes.reshape(len(flat.features), -1))
 
     def to_record(self) -> dict:
         """The values of ``MODEL_FIELDS``."""
@@ -125,9 +141,9 @@ class WeekModel:
         weight and any rate up to 1 is stable. Features and scalers stay as they are.
         """
         curvature, pull = _standardized(sums, self.features)
-        weights, penalty = loss_weights(params, day_weights), params["penalty"]
+        weights, penalty = loss_weights(params, day_weights, sums.horizon.days), params["penalty"]
         step = rate * np.linalg.inv(weights.max() * curvature + penalty * np.eye(len(curvature)))
-        model, best_shapes = self, _fitted_shapes(sums)
+        model, best_shapes = self, smooth_shapes(sums.cells)
         while True:
             yield model
             gradient = weights * (curvature @ model.slopes - pull) + penalty * model.slopes
@@ -135,47 +151,52 @@ class WeekModel:
             model = replace(model, shapes=shapes, slopes=model.slopes - step @ gradient)
 
     def encode(self, names: Sequence[str], values: np.ndarray) -> np.ndarray:
-        """Rows of feature values in this model's order and scaling; NaN where a value is missing."""
+        """Rows of feature values in this model's order, bounds and scaling; NaN where a value is missing."""
         place = {name: index for index, name in enumerate(names)}
-        padded = np.column_stack([values, np.zeros(len(values))])
-        means, scales = _scalers(self.features)
-        scaled = (padded[:, [place.get(feature["name"], -1) for feature in self.features]] - means) * scales
-        return np.clip(scaled, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        padded = np.column_stack([values, np.full(len(values), np.nan), np.zeros(len(values))])
+        chosen = [place.get(name, -1 if name.startswith(CODE_PREFIX) else -2) for name in _names(self.features)]
+        means, stds = _scalers(self.features)
+        limited = padded[:, chosen].clip(self.lower_bounds, self.upper_bounds)
+        return np.clip((limited - means) / np.where(stds > 0, stds, np.inf), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
 
     def day_levels(self, encoded: np.ndarray, loads: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """What the shape is multiplied by, as (target, origin, day), for consecutive origins.
 
-        ``loads`` and ``cells`` begin with the week that ends at the first origin. A missing input counts as 0.
+        ``loads`` and ``cells`` begin with the past that ends at the first origin. A missing input counts as 0.
         """
         corrections = np.clip(np.nan_to_num(encoded) @ self.slopes, -MAX_CORRECTION, MAX_CORRECTION)
-        factors = 1 + corrections.reshape(-1, len(TARGETS), HORIZON_DAYS).transpose(1, 0, 2)
-        past = slice(len(encoded) + WEEK - 1)
-        levels = [origin_levels(load[past], shape[cells[past]]) for load, shape in zip(loads, self.shapes)]
+        factors = 1 + corrections.reshape(len(encoded), len(TARGETS), -1).transpose(1, 0, 2)
+        past = slice(len(encoded) + self.past_steps - 1)
+        shapes = self.shapes[:, cells[past]]
+        levels = [origin_levels(load[past], shape, self.past_steps) for load, shape in zip(loads, shapes)]
         return np.array(levels)[:, :, None] * factors
 
 
-def loss_weights(params: Record, day_weights: Sequence[float]) -> np.ndarray:
-    """The weight of each output in the loss."""
-    return np.outer([params["power_weight"], params["not_use_power_weight"]], day_weights).ravel()
+def loss_weights(params: Record, day_weights: Sequence[float], days: int) -> np.ndarray:
+    """The weight in the loss of each target's horizon days. Days beyond the given ones weigh as the last."""
+    per_day = np.take(day_weights, range(days), mode="clip")
+    return np.outer([params["power_weight"], params["not_use_power_weight"]], per_day).ravel()
 
 
-def origin_levels(load: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    """The level after each whole week of rows: midway between the median of its days and of its last three."""
-    days = daily_ratios(load, shape)
+def origin_levels(load: np.ndarray, shape: np.ndarray, past: int) -> np.ndarray:
+    """The level after each run of ``past`` rows: midway between the median of its days and of its last three."""
+    days = daily_ratios(load, shape, past)
     return (np.median(days, axis=1) + np.median(days[:, -3:], axis=1)) / 2
 
 
-def daily_ratios(load: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    """For each whole week of rows, by its start, the ratio of load to shape on its seven days."""
+def daily_ratios(load: np.ndarray, shape: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` rows, by its start, the ratio of load to shape on each of its days."""
     ratios = np.maximum(window_sums(load, DAY), 0.0) / window_sums(shape, DAY)
-    return np.lib.stride_tricks.sliding_window_view(ratios, WEEK - DAY + 1)[:, ::DAY]
+    return np.lib.stride_tricks.sliding_window_view(ratios, width - DAY + 1)[:, ::DAY]
 
 
-def smooth_shape(weights: np.ndarray, weighted_loads: np.ndarray) -> np.ndarray:
-    """The shape that fits each cell's weighted sum of relative loads; it is flat where nothing is known."""
-    curvature = _BASIS.T @ (_BASIS * weights[:, None]) + np.diag(_BASIS_PENALTIES)
-    departure = _BASIS @ np.linalg.solve(curvature, _BASIS.T @ (weighted_loads - weights))
-    return np.maximum(1 + departure, _LEAST_SHAPE)
+def smooth_shapes(cell_sums: np.ndarray) -> np.ndarray:
+    """Per target, the shape that fits each cell's weighted sum of relative loads; flat where nothing is known."""
+    shapes = []
+    for weights, weighted_loads in zip(*cell_sums):
+        curvature = _BASIS.T @ (_BASIS * weights[:, None]) + np.diag(_BASIS_PENALTIES)
+        shapes.append(1 + _BASIS @ np.linalg.solve(curvature, _BASIS.T @ (weighted_loads - weights)))
+    return np.maximum(shapes, _LEAST_SHAPE)
 
 
 def _shape_basis() -> tuple[np.ndarray, np.ndarray]:
@@ -193,23 +214,29 @@ def _shape_basis() -> tuple[np.ndarray, np.ndarray]:
 _BASIS, _BASIS_PENALTIES = _shape_basis()
 
 
-def _fitted_shapes(sums: Sums) -> np.ndarray:
-    return np.array([smooth_shape(*target) for target in zip(sums.cell_weights, sums.cell_loads)])
+def _names(features: Sequence[Record]) -> list[str]:
+    return [feature["name"] for feature in features]
 
 
-def _scalers(features: Sequence[Record]) -> tuple[np.ndarray, np.ndarray]:
-    """Means, and factors that standardize. A feature that was constant in training gets no say."""
-    means, stds = np.array([(feature["mean"], feature["std"]) for feature in features]).T
-    return means, np.divide(1.0, stds, out=np.zeros_like(stds), where=stds > 0)
+def _scalers(features: Sequence[Record]) -> np.ndarray:
+    return np.array([(feature["mean"], feature["std"]) for feature in features]).T
+
+
+def _ratio(values: np.ndarray, stds: np.ndarray) -> np.ndarray:
+    """A quotient that is 0 for a constant input, which thus gets no say."""
+    return np.divide(values, stds, out=np.zeros_like(stds), where=stds > 0)
 
 
 def _standardized(sums: Sums, features: Sequence[Record]) -> tuple[np.ndarray, np.ndarray]:
-    """The normal equations for standardized features. A day's samples overlap so much that they count as one."""
-    means, scales = _scalers(features)
+    """The normal equations for standardized features. A day's samples overlap so much that they count as one.
+
+    A weather code that the sums lack never occurred. Any other feature that they lack stays at its mean.
+    """
+    means, stds = _scalers(features)
     place = {name: LEADING_INPUTS + index for index, name in enumerate(sums.names)}
+    rows = np.array([place.get(name, 0) for name in _names(features)])
+    is_known = (rows > 0) | [name.startswith(CODE_PREFIX) for name in _names(features)]
     mapping = np.zeros((len(sums.gram), len(features)))
-    mapping[0] = -means * scales
-    for column, feature in enumerate(features):
-        if feature["name"] in place:
-            mapping[place[feature["name"]], column] = scales[column]
+    mapping[rows, np.arange(len(rows))] = _ratio(sums.units[rows], stds)
+    mapping[0] = -_ratio(means, stds) * is_known
     return mapping.T @ sums.gram @ mapping / DAY, mapping.T @ sums.cross / DAY

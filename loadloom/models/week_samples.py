@@ -1,8 +1,9 @@
-"""From readings to what the week-ahead models learn from, in one pass over the features.
+"""From the cleaned table to what the week-ahead models learn from.
 
-A sample is a week of rows and the week after it; its *origin* is the last past row. One starts at every row,
-and a station's first 80% train while the rest validate. The overlapping samples are never built. Each block of
-rows yields the sums of its training samples and a compact copy of the rows that its validation samples need.
+A sample is a run of past rows, by default a week, and the run of future rows after it; its *origin* is the last past
+row. One starts at every row, and a station's first 80% train while the rest validate. The overlapping samples are
+never built. Each block of rows yields the sums of its training samples and a compact copy of the rows that its
+validation samples need.
 """
 
 from __future__ import annotations
@@ -15,44 +16,35 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.domain import DAY, MEASURES, POWER, STATION, TARGETS, TRAINABLE_ROWS, WEEK
-from loadloom.functions.clock import step_of_day
+from loadloom.domain import STATION, TARGETS, WEEK_HORIZON, Horizon
 from loadloom.functions.numbers import training_count
-from loadloom.models.kernels import Record, map_adjacent_groups, pack, sum_arrays, window_sums
-from loadloom.models.week_model import (
-    CELLS,
-    HOLIDAY_KIND,
-    MAX_CORRECTION,
-    Sums,
-    daily_ratios,
-    origin_levels,
-    smooth_shape,
-)
-from loadloom.operators.cleaning import winsorize_filled
-from loadloom.operators.decomposition import DECOMPOSITION_FEATURES
-from loadloom.operators.features import CODE_PREFIX, FEATURE_REACH, FEATURES, with_all_features
+from loadloom.models.kernels import Record, pack, sum_arrays, units_of, window_sums
+from loadloom.models.stations import Agree, median_size, size_counts
+from loadloom.models.training_table import CELLS, Cleaned, TrainingTable
+from loadloom.models.week_model import MAX_CORRECTION, Sums, daily_ratios, origin_levels, smooth_shapes
+from loadloom.operators.groups import spread
 from loadloom.operators.ranking import LENGTH, ROW_NO
-from loadloom.operators.readings import filled_measures
 from loadloom.operators.samples import sample_count
-from loadloom.operators.series import BLOCK, IS_OWN, PIECE, Series
-from loadloom.sources.workspace import materialize
+from loadloom.operators.series import IS_OWN, Series
+from loadloom.sources.workspace import settle
 
-# The candidate features of every station; each adds the indicators of its own weather codes.
-COMMON_INPUTS = (*FEATURES, *DECOMPOSITION_FEATURES)
-
-_BLOCK_ROWS = 12 * WEEK
 _ROBUST_PASSES = 5
-_BLOCK_COLUMNS = (
-    "data_points long, names array<string>, sums array<double>, inputs binary, loads binary, cells binary"
-)
+_LEAST_REMAINDER = 1e-3
+
+# Validation samples are handed out in parts of this many, so that a long station's are scored side by side.
+_SAMPLES_PER_PART = 2048
+
+_TRAINING = {"data_points": "long", "names": "array<string>", "bounds": "array<double>", "sums": "array<double>"}
+_VALIDATION = {"part": "long", "inputs": "binary", "loads": "binary", "cells": "binary"}
 
 
 @dataclass(frozen=True)
 class WeekSamples:
-    """``training`` has one row of sums per trainable station, ``validation`` one row per block to score on."""
+    """``training`` has one row of sums per trainable station, ``validation`` one row per ``part`` to score on."""
 
     training: DataFrame
     validation: DataFrame
+    horizon: Horizon
 
     def joined(self, stations: DataFrame, how: str = "inner") -> WeekSamples:
         """Join one row per station onto the training rows, to add settings or to choose stations."""
@@ -62,120 +54,117 @@ class WeekSamples:
         """Add columns to the training rows."""
         return replace(self, training=self.training.withColumns(dict(columns)))
 
+    def parts(self) -> DataFrame:
+        """Every validation row with a copy of its station's training row."""
+        addressed = self.training.withColumn("part", F.explode("parts")).drop("parts")
+        return spread(self.validation, STATION, "part").join(addressed, [STATION, "part"])
 
-def calendar_cell() -> Column:
-    """The calendar cell of a row with ``ts`` and ``is_holiday``."""
-    return F.expr(f"if(is_holiday = 1, {HOLIDAY_KIND}, weekday(ts)) * {DAY}") + step_of_day("ts")
-
-
-def input_array() -> Column:
-    """A row's ``COMMON_INPUTS`` as one array, which is cheaper to sort and to hand over than so many columns."""
-    return F.expr(f"array({', '.join(COMMON_INPUTS)})")
-
-
-def cleaned_measures(series: Series) -> Series:
-    """The series of raw readings that have a total load, filled and winsorized, with the ``codes`` they saw.
-
-    Cleaning the five measures first leaves no holes or extremes for the many features to inherit.
-    """
-    usable = filled_measures(series).where(F.isnotnull(POWER)).stored()
-    return winsorize_filled(usable.with_totals({"codes": F.collect_set("code")}, ROW_NO), MEASURES, ROW_NO)
-
-
-def model_inputs(cleaned: Series, holidays: DataFrame, *kept: Column | str) -> Series:
-    """From :func:`cleaned_measures` to each row's targets, weather code, calendar cell and ``COMMON_INPUTS``."""
-    packed = calendar_cell().alias("cell"), input_array().alias("inputs")
-    return with_all_features(cleaned, holidays, decompose=True).select(*TARGETS, "code", "codes", *packed, *kept)
 
-
-def input_matrix(rows: Record) -> tuple[list[str], np.ndarray]:
-    """The names and values of all candidate features, for some rows of :func:`model_inputs`."""
-    codes = np.sort(rows["codes"][0])
-    names = [*COMMON_INPUTS, *(f"{CODE_PREFIX}{code}" for code in codes)]
-    return names, np.column_stack([rows["inputs"], rows["code"][:, None] == codes])
-
-
-def week_samples(series: Series, holidays: DataFrame, purge: bool = False) -> WeekSamples:
+def week_samples(series: Series, holidays: DataFrame, horizon: Horizon = WEEK_HORIZON, purge: bool = False) -> WeekSamples:
     """Clean series of raw readings, derive their features and reduce them, for the stations that can train.
 
     With ``purge``, training leaves out the samples whose future overlaps that of a validation sample.
     """
-    rows = cleaned_measures(series.at_least(TRAINABLE_ROWS)).derived_blocks(
-        lambda cleaned: model_inputs(cleaned, holidays), FEATURE_REACH, _BLOCK_ROWS, before=WEEK - 1, after=WEEK
-    )
-    last_training_origin = training_count(sample_count(WEEK, WEEK)) + (WEEK - 1)
-    rows = rows.drop(*series.order).withColumn("last_training_origin", last_training_origin)
-    reduced = map_adjacent_groups(rows, [STATION, PIECE, BLOCK], ROW_NO, partial(_reduce, purge=purge), _BLOCK_COLUMNS)
-    blocks = materialize(reduced, "week-samples")
-    training = blocks.groupBy(STATION).agg(
-        F.first("data_points").alias("data_points"), F.first("names").alias("names"), sum_arrays("sums").alias("sums")
+
+    def reduce() -> DataFrame:
+        table = TrainingTable.of(series.at_least(horizon.span + 1), holidays)
+        split = training_count(sample_count(horizon.past_steps, horizon.future_steps)) + (horizon.past_steps - 1)
+        # Every robust pass looks half a past further each way, and a whole one at a series' ends.
+        reach = (_ROBUST_PASSES + 1) * horizon.past_steps // 2
+        blocks = table.series.with_columns({"split": split}).whole_or_cut(reach, reach + horizon.future_steps)
+        schema = ", ".join(f"{name} {kind}" for name, kind in (_TRAINING | _VALIDATION).items())
+        return table.map(blocks, partial(_reduce, horizon=horizon, purge=purge), schema)
+
+    reduced = settle(holidays.sparkSession, reduce, "week-samples")
+    training = reduced.groupBy(STATION).agg(
+        *(F.first(name).alias(name) for name in ("data_points", "names", "bounds")),
+        sum_arrays("sums").alias("sums"),
+        F.collect_list("part").alias("parts"),
     )
-    return WeekSamples(training, blocks.dropna(subset="inputs").select(STATION, BLOCK, "inputs", "loads", "cells"))
+    return WeekSamples(training, reduced.dropna(subset="part").select(STATION, *_VALIDATION), horizon)
 
 
-def unpack_validation(block: Record) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A validation row's features per origin, and the loads and cells from a week before to a week after."""
-    inputs = np.frombuffer(block["inputs"], np.float32).reshape(-1, len(block["names"]))
-    loads = np.frombuffer(block["loads"]).reshape(len(TARGETS), -1)
-    return inputs, loads, np.frombuffer(block["cells"], np.int16)
+def unpack_validation(part: Record, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A validation row's features per origin, and its loads, in ``units``, and cells from first past to last future."""
+    inputs = np.frombuffer(part["inputs"], np.float32).reshape(-1, len(part["names"]))
+    loads = np.frombuffer(part["loads"]).reshape(len(TARGETS), -1)
+    return inputs * units[len(TARGETS) :], loads, np.frombuffer(part["cells"], np.int16)
 
 
-def _reduce(block: Record, purge: bool) -> Iterator[Record]:
+def _reduce(table: Cleaned, block: Record, agree: Agree, horizon: Horizon, purge: bool) -> Iterator[Record]:
     row_no, is_own, cells = block[ROW_NO], block[IS_OWN], block["cell"]
-    length, split = block[LENGTH][0], block["last_training_origin"][0]
-    loads = np.array([block[target] for target in TARGETS])
-    names, inputs = input_matrix(block)
-    # Only lags that reach before a series' start are missing; they take their first value.
-    is_missing = np.isnan(inputs)
-    np.copyto(inputs, inputs[is_missing.argmin(axis=0), np.arange(len(names))], where=is_missing)
-
-    sums = Sums.over(names)
-    known = np.count_nonzero(row_no <= split + (1 if purge else WEEK))
-    if is_own[:known].any():
-        _add_training_rows(sums, inputs[:known], loads[:, :known], cells[:known], is_own[:known])
-    reduced = {"data_points": length, "names": names, "sums": sums.flat}
-
-    origins = np.flatnonzero(is_own & (row_no > split) & (row_no <= length - WEEK))
-    if len(origins):
-        around = slice(origins[0] - WEEK + 1, origins[-1] + WEEK + 1)
-        reduced |= {
-            "inputs": pack(inputs[origins], np.float32),
-            "loads": pack(loads[:, around]),
+    length, split = block[LENGTH][0], block["split"][0]
+    values = table.values / units_of(table.bounds)
+
+    known = np.count_nonzero(row_no <= split + (1 if purge else horizon.future_steps))
+    known = known if is_own[:known].any() else 0
+    sums = Sums.over(table.names, table.bounds, horizon)
+    _add_training_rows(sums, values[:known], cells[:known], is_own[:known], agree)
+    station = {"data_points": length, "names": table.names, "bounds": table.bounds.ravel(), "sums": sums.flat}
+
+    origins = np.flatnonzero(is_own & (row_no > split) & (row_no <= length - horizon.future_steps))
+    if not len(origins):
+        yield station
+    for start in range(0, len(origins), _SAMPLES_PER_PART):
+        some = origins[start : start + _SAMPLES_PER_PART]
+        around = slice(some[0] - horizon.past_steps + 1, some[-1] + horizon.future_steps + 1)
+        yield station | {
+            "sums": sums.flat * (start == 0),
+            "part": row_no[some[0]],
+            "inputs": pack(values[some, len(TARGETS) :], np.float32),
+            "loads": pack(values[around, : len(TARGETS)].T),
             "cells": pack(cells[around], np.int16),
         }
-    yield reduced
 
 
-def _add_training_rows(
-    sums: Sums, inputs: np.ndarray, loads: np.ndarray, cells: np.ndarray, is_own: np.ndarray
-) -> None:
+def _add_training_rows(sums: Sums, values: np.ndarray, cells: np.ndarray, is_own: np.ndarray, agree: Agree) -> None:
     """Add a block's own rows to the cell sums, and the samples with an own origin to the normal equations."""
-    origins = WEEK - 1 + np.flatnonzero(is_own[WEEK - 1 : len(cells) - WEEK])
+    past, future = sums.horizon.past_steps, sums.horizon.future_steps
+    loads = values[:, : len(TARGETS)].T.copy()
+    sums.cells[:], weights, shapes = _robust_shapes(loads, cells, is_own, past, agree)
+    origins = past - 1 + np.flatnonzero(is_own[past - 1 : max(len(cells) - future, 0)])
+    if not len(origins):
+        return
     misses = []
-    for target, load in enumerate(loads):
-        relative, weights, shape = _robust_shape(load, cells)
-        sums.cell_weights[target] += np.bincount(cells, weights * is_own, CELLS)
-        sums.cell_loads[target] += np.bincount(cells, weights * is_own * relative, CELLS)
-        expected = origin_levels(load, shape)[origins - WEEK + 1, None]
-        observed = daily_ratios(weights * load, weights * shape)[origins + 1]
+    for load, weight, shape in zip(loads, weights, shapes):
+        expected = origin_levels(load, shape, past)[origins - past + 1, None]
+        observed = daily_ratios(weight * load, weight * shape, future)[origins + 1]
         misses.append(np.divide(observed - expected, expected, out=np.zeros_like(observed), where=expected > 0))
-    design = np.column_stack([np.ones(len(origins)), loads.T[origins], inputs[origins]])
-    sums.gram[:] += design.T @ design
-    sums.cross[:] += design.T @ np.clip(np.hstack(misses), -MAX_CORRECTION, MAX_CORRECTION)
+    design = np.column_stack([np.ones(len(origins)), values[origins]])
+    sums.gram[:] = design.T @ design
+    sums.cross[:] = design.T @ np.clip(np.hstack(misses), -MAX_CORRECTION, MAX_CORRECTION)
 
 
-def _robust_shape(load: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's load relative to its week, its weight, and its value of a shape fitted to this block alone.
+def _robust_shapes(
+    loads: np.ndarray, cells: np.ndarray, is_own: np.ndarray, width: int, agree: Agree
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's share of the cell sums, and each row's weight and value of the station's shape, per target.
 
-    Reweighting by the remainder turns the squared loss into an absolute one, which resists spikes and outages.
+    Loads are taken relative to the ``width`` rows around them. Reweighting by the remainder turns the squared loss
+    into an absolute one, which resists spikes and outages.
     """
-    week_start = np.clip(np.arange(len(load)) - WEEK // 2, 0, len(load) - WEEK)
-    weights, shape = np.ones((2, len(load)))
+    start = np.clip(np.arange(len(cells)) - width // 2, 0, len(cells) - width)
+
+    def around(terms: np.ndarray) -> np.ndarray:
+        return np.array([window_sums(target, width)[start] for target in terms])
+
+    def by_cell(terms: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(cells[is_own], target[is_own], CELLS) for target in terms]
+
+    def improved(weights: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        levels = around(weights * loads) / around(weights * shapes)
+        relative = np.divide(loads, levels, out=shapes.copy(), where=levels > 0)
+        cell_sums = np.array([by_cell(weights), by_cell(weights * relative)])
+        shapes = agree(lambda: cell_sums, smooth_shapes)[:, cells]
+        remainders = np.abs(relative - shapes)
+        usual = agree(lambda: np.array([size_counts(target[is_own]) for target in remainders]), _usual_remainders)
+        return cell_sums, usual / np.maximum(remainders, usual), shapes
+
+    fit = None, np.ones_like(loads), np.ones_like(loads)
     for _ in range(_ROBUST_PASSES):
-        level = (window_sums(weights * load, WEEK) / window_sums(weights * shape, WEEK))[week_start]
-        relative = np.divide(load, level, out=shape.copy(), where=level > 0)
-        shape = smooth_shape(np.bincount(cells, weights, CELLS), np.bincount(cells, weights * relative, CELLS))[cells]
-        remainder = np.abs(relative - shape)
-        usual = max(np.median(remainder), 1e-3)
-        weights = usual / np.maximum(remainder, usual)
-    return relative, weights, shape
+        fit = improved(*fit[1:])
+    return fit
+
+
+def _usual_remainders(counts: np.ndarray) -> np.ndarray:
+    return np.array([[max(median_size(target), _LEAST_REMAINDER)] for target in counts])

@@ -1,26 +1,27 @@
 """Training, comparing and fine-tuning week-ahead models for all stations at once.
 
 A station's *candidates*, be they tuning trials or fine-tuning epochs, all follow from its one row of sums. So
-every validation block scores all candidates in a single pass, Spark adds up the errors, and only the winners are
+every validation part scores many candidates in a single pass, Spark adds up the errors, and only the winners are
 built to be saved.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.domain import DAY_WEIGHTS, HORIZON_DAYS, PREFIXES, STATION, WEEK
+from loadloom.domain import DAY_WEIGHTS, MAPE_FLOOR, PREFIXES, STATION, TARGETS, Horizon
 from loadloom.functions.losses import day_weights
 from loadloom.functions.numbers import finite
-from loadloom.models.kernels import Record, horizon_errors, map_records, sum_arrays
-from loadloom.models.week_model import MODEL_FIELDS, OUTPUTS, Sums, WeekModel, loss_weights
+from loadloom.models.kernels import Record, horizon_errors, map_records, sum_arrays, units_of
+from loadloom.models.week_model import MODEL_FIELDS, Sums, WeekModel, loss_weights
 from loadloom.models.week_samples import WeekSamples, unpack_validation
-from loadloom.operators.groups import attach, named, spread
-from loadloom.operators.series import BLOCK
+from loadloom.operators.groups import named, spread
+from loadloom.sources.workspace import materialize
 
 # What a model is trained with. ``penalty`` shrinks the slopes of the day factors.
 PARAMETERS = {
@@ -35,8 +36,8 @@ PENALTIES = (100.0, 1000.0, 10000.0)
 # ``loss`` is the mean absolute error on standardized targets, weighted by horizon day and by target.
 SCORES = ("loss", *(f"{prefix}_mape{kind}" for kind in ("", "_by_day") for prefix in PREFIXES.values()))
 
-# From a station's row to its candidates: each one's ``trial`` number and parameters, and its model unless it failed.
-Candidates = Callable[[Record], Iterator[tuple[Record, WeekModel | None]]]
+# From a station's row and sums to its candidates: each one's ``trial`` and parameters, and its model unless it failed.
+Candidates = Callable[[Record, Sums], Iterator[tuple[Record, WeekModel | None]]]
 
 
 def score_trials(samples: WeekSamples) -> DataFrame:
@@ -50,15 +51,15 @@ def score_trials(samples: WeekSamples) -> DataFrame:
 def build_models(samples: WeekSamples, chosen: DataFrame) -> DataFrame:
     """The model rows for one scored trial per station."""
     stations = samples.training.drop(*PARAMETERS).join(chosen, STATION)
-    return _build(stations.withColumn("trials", F.array(F.struct("trial", *PARAMETERS))), _trial_models)
+    trials = F.array(F.struct("trial", *PARAMETERS))
+    return _build(stations.withColumn("trials", trials), samples.horizon, _trial_models)
 
 
 def train(samples: WeekSamples) -> DataFrame:
-    """One model row per station, with the best of ``PENALTIES``; the stations' rows hold the other parameters."""
+    """One model row per station, whose row holds the ``PARAMETERS``. For a null penalty, ``PENALTIES`` are tried."""
     given = [name for name in PARAMETERS if name != "penalty"]
-    trials = F.transform(
-        F.lit(list(PENALTIES)), lambda penalty, index: F.struct(index.alias("trial"), *given, penalty.alias("penalty"))
-    )
+    penalties = F.when(F.isnull("penalty"), F.lit(list(PENALTIES))).otherwise(F.array("penalty"))
+    trials = F.transform(penalties, lambda value, index: F.struct(index.alias("trial"), *given, value.alias("penalty")))
     return build_models(samples, best_of(score_trials(samples.with_columns({"trials": trials})), "loss"))
 
 
@@ -69,21 +70,32 @@ def best_of(scored: DataFrame, score: str) -> DataFrame:
 
 
 def fine_tune(
-    samples: WeekSamples, parents: DataFrame, focus_days: Sequence[int], epochs: int, rate: float, patience: int
+    samples: WeekSamples, parents: DataFrame, focus_days: Column, epochs: int, rate: float, patience: int
 ) -> DataFrame:
     """Continue training the parent models on new samples and return each one's best state as a model row.
 
     A station stops once ``patience`` epochs in a row have not lowered its validation loss. The parent is epoch
-    0, so the kept state is never worse than it.
+    0, so the kept state is never worse than it. ``focus_days`` may depend on the parent's row.
     """
-    if not 0 < rate <= 1:
-        raise ValueError("The learning rate must be above 0 and at most 1")
-    focus = F.lit(list(focus_days)).cast("array<int>")
-    provenance = {"fine_tuned_from": F.col("model_id"), "focus_days": focus, "fine_tuning_lr": F.lit(float(rate))}
-    weights = day_weights(focus).alias("day_weights")
+    if not 0 < rate <= 1 or patience < 1:
+        raise ValueError("The learning rate must be above 0 and at most 1, and the patience at least 1")
+    provenance = {"fine_tuned_from": F.col("model_id"), "focus_days": focus_days, "fine_tuning_lr": F.lit(float(rate))}
+    weights = day_weights(focus_days).alias("day_weights")
     samples = samples.joined(parents.select(STATION, "params", *MODEL_FIELDS, weights, *named(provenance)))
-    kept = _stop_early(_validate(samples.with_columns({"trial": F.lit(epochs)}), _epoch_models), patience)
-    return _build(samples.training.join(kept, STATION), _epoch_models, *provenance, "fine_tuning_epochs", "parent_loss")
+    samples = replace(samples, training=materialize(samples.training, "parents"))
+
+    # No station can stop sooner than its patience allows, so that many epochs are validated in one pass.
+    history, unfinished, first = None, samples, 0
+    for last in [*range(patience, epochs, patience), epochs]:
+        due = unfinished.with_columns({"first_epoch": F.lit(first), "trial": F.lit(last)})
+        scored = materialize(_validate(due, _epoch_models), "epochs")
+        history, first = scored if history is None else history.union(scored), last + 1
+        waiting = _stop_early(history, patience).where("NOT has_stopped").select(STATION)
+        if last == epochs or waiting.isEmpty():
+            break
+        unfinished = samples.joined(waiting, "left_semi")
+    kept = samples.training.join(_stop_early(history, patience), STATION).withColumn("first_epoch", F.col("trial"))
+    return _build(kept, samples.horizon, _epoch_models, *provenance, "fine_tuning_epochs", "parent_loss")
 
 
 def _stop_early(history: DataFrame, patience: int) -> DataFrame:
@@ -94,6 +106,7 @@ def _stop_early(history: DataFrame, patience: int) -> DataFrame:
     out_of_patience = F.expr(f"min(if(waited >= {patience}, trial, null))").over(station)
     stopped = waited.withColumns(
         {
+            "has_stopped": out_of_patience.isNotNull(),
             "fine_tuning_epochs": F.coalesce(out_of_patience, F.max("trial").over(station)),
             "parent_loss": F.min_by("loss", "trial").over(station),
         }
@@ -101,8 +114,11 @@ def _stop_early(history: DataFrame, patience: int) -> DataFrame:
     return best_of(stopped.where("trial <= fine_tuning_epochs"), "loss")
 
 
-def _trial_models(station: Record) -> Iterator[tuple[Record, WeekModel | None]]:
-    sums = Sums.over(station["names"], station["sums"])
+def _sums(station: Record, horizon: Horizon) -> Sums:
+    return Sums.over(station["names"], station["bounds"], horizon, station["sums"])
+
+
+def _trial_models(station: Record, sums: Sums) -> Iterator[tuple[Record, WeekModel | None]]:
     for trial in station["trials"]:
         try:
             with np.errstate(divide="raise", invalid="raise", over="raise"):
@@ -113,59 +129,64 @@ def _trial_models(station: Record) -> Iterator[tuple[Record, WeekModel | None]]:
         yield trial, model
 
 
-def _epoch_models(station: Record) -> Iterator[tuple[Record, WeekModel]]:
-    """The parent's states up to the epoch that the row's ``trial`` names."""
-    sums, parent = Sums.over(station["names"], station["sums"]), WeekModel.from_record(station)
+def _epoch_models(station: Record, sums: Sums) -> Iterator[tuple[Record, WeekModel]]:
+    """The parent's states from the row's ``first_epoch`` up to the one that its ``trial`` names."""
+    parent = WeekModel.from_record(station)
     states = parent.epochs(sums, station["params"], station["day_weights"], station["fine_tuning_lr"])
-    for epoch, model in enumerate(islice(states, station["trial"] + 1)):
+    for epoch, model in islice(enumerate(states), station["first_epoch"], station["trial"] + 1):
         yield {"trial": epoch, **station["params"]}, model
 
 
 def _validate(samples: WeekSamples, candidates: Candidates) -> DataFrame:
     """One row per station and candidate, with its ``SCORES`` over all validation samples."""
+    horizon = samples.horizon
+    outputs = len(TARGETS) * horizon.days
 
-    def score(block: Record) -> Iterator[Record]:
-        inputs, loads, cells = unpack_validation(block)
+    def score(part: Record) -> Iterator[Record]:
+        sums = _sums(part, horizon)
+        units = units_of(sums.bounds)
+        inputs, loads, cells = unpack_validation(part, units)
         features = encoded = None
-        for trial, model in candidates(block):
-            sums = np.zeros(2 + 2 * OUTPUTS)
+        for trial, model in candidates(part, sums):
+            errors = np.zeros(2 + 2 * outputs)
             if model is not None:
                 if model.features != features:
-                    features, encoded = model.features, model.encode(block["names"], inputs)
-                weights = loss_weights(trial, block.get("day_weights", DAY_WEIGHTS))
-                sums = _error_sums(model, encoded, loads, cells, weights)
-            yield {**trial, "sums": sums}
+                    features, encoded = model.features, model.encode(part["names"], inputs)
+                weights = loss_weights(trial, part.get("day_weights", DAY_WEIGHTS), horizon.days)
+                errors = _error_sums(model, encoded, loads, units[: len(TARGETS)], cells, weights)
+            yield {**trial, "sums": errors}
 
     columns = [STATION, "trial", *PARAMETERS]
-    blocks = spread(attach(samples.validation, samples.training, BLOCK, salts=1), STATION, BLOCK)
-    partial = map_records(blocks, score, f"trial int, {_ddl(PARAMETERS)}, sums array<double>", [STATION])
+    partial = map_records(samples.parts(), score, f"trial int, {_ddl(PARAMETERS)}, sums array<double>", [STATION])
     scores = {"loss": finite(F.expr("try_divide(sums[0], sums[1])"))}
     for target, prefix in enumerate(PREFIXES.values()):
-        errors = [f"sums[{2 + target * HORIZON_DAYS + day}]" for day in range(HORIZON_DAYS)]
-        points = [f"sums[{2 + OUTPUTS + target * HORIZON_DAYS + day}]" for day in range(HORIZON_DAYS)]
+        errors = [f"sums[{2 + target * horizon.days + day}]" for day in range(horizon.days)]
+        points = [f"sums[{2 + outputs + target * horizon.days + day}]" for day in range(horizon.days)]
         scores[f"{prefix}_mape"] = finite(F.expr(f"try_divide({' + '.join(errors)}, {' + '.join(points)})"))
         daily = ", ".join(f"try_divide({error}, {count})" for error, count in zip(errors, points))
-        scores[f"{prefix}_mape_by_day"] = F.expr(f"array({daily})")
+        scores[f"{prefix}_mape_by_day"] = F.transform(F.expr(f"array({daily})"), finite)
     return partial.groupBy(*columns).agg(sum_arrays("sums").alias("sums")).select(*columns, *named(scores))
 
 
 def _error_sums(
-    model: WeekModel, encoded: np.ndarray, loads: np.ndarray, cells: np.ndarray, weights: np.ndarray
+    model: WeekModel, encoded: np.ndarray, loads: np.ndarray, units: np.ndarray, cells: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """The loss and its number of steps, then the percentage errors and their number per target and horizon day."""
-    arrays = loads[:, WEEK:], model.shapes[:, cells[WEEK:]], model.day_levels(encoded, loads, cells)
-    by_target = [horizon_errors(*target) for target in zip(*(np.ascontiguousarray(a, np.float32) for a in arrays))]
+    future = slice(model.past_steps, None)
+    arrays = loads[:, future], model.shapes[:, cells[future]], model.day_levels(encoded, loads, cells)
+    singles = (np.ascontiguousarray(each, np.float32) for each in arrays)
+    by_target = [horizon_errors(*target) for target in zip(*singles, loads[:, future] * units[:, None] > MAPE_FLOOR)]
     absolute, relative, points = np.stack(by_target, axis=1)
-    scaled = absolute / np.where(model.target_stds > 0, model.target_stds, 1.0)[:, None]
-    return np.concatenate([[weights @ scaled.ravel(), len(encoded) * WEEK], relative.ravel(), points.ravel()])
+    loss = weights @ (absolute * (units / np.where(model.target_stds > 0, model.target_stds, 1.0))[:, None]).ravel()
+    return np.concatenate([[loss, len(encoded) * model.future_steps], relative.ravel(), points.ravel()])
 
 
-def _build(stations: DataFrame, candidates: Candidates, *details: str) -> DataFrame:
+def _build(stations: DataFrame, horizon: Horizon, candidates: Candidates, *details: str) -> DataFrame:
     """The model row of each station's last candidate."""
     kept = [STATION, "data_points", *PARAMETERS, *SCORES, *details]
 
     def build(station: Record) -> Iterator[Record]:
-        *_, (_, model) = candidates(station)
+        *_, (_, model) = candidates(station, _sums(station, horizon))
         yield model.to_record()
 
     models = map_records(spread(stations, STATION), build, _ddl(MODEL_FIELDS), kept)

@@ -3,24 +3,14 @@
 import math
 from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
 from loadloom.functions.numbers import clip, finite
-from loadloom.operators.groups import AnyGroups, Groups, attach, group_by_size, named
-from loadloom.operators.quantiles import (
-    order_statistics,
-    quantile,
-    quantile_after_median_fill,
-    side_by_side,
-    with_quantiles,
-)
-from loadloom.operators.ranking import ROW_NO
+from loadloom.operators.groups import Groups, attach, group_by_size, named
+from loadloom.operators.quantiles import order_statistics, quantile, quantile_after_median_fill, side_by_side
 from loadloom.operators.readings import with_finite
-from loadloom.operators.series import Series
 
 WINSOR_QUANTILES = (0.001, 0.999)
 OVERFLOW_QUANTILES = (0.01, 0.99)
@@ -77,37 +67,6 @@ def winsorize(rows: DataFrame, limits: DataFrame, columns: Sequence[str], row_id
     return attach(rows, side_by_side(limits, columns), row_id).withColumns(limited).select(*rows.columns)
 
 
-def winsorize_filled(groups: AnyGroups, columns: Sequence[str], spread_by: str) -> AnyGroups:
-    """:func:`winsorize` in place, for columns that are either complete or, in a whole group, null."""
-    limited = {
-        name: F.expr(f"coalesce(least(greatest({name}, {name}_quantiles[0]), {name}_quantiles[1]), 0d)")
-        for name in columns
-    }
-    bounded = with_quantiles(groups, columns, WINSOR_QUANTILES, spread_by)
-    return bounded.map(lambda rows: rows.withColumns(limited).drop(*(f"{name}_quantiles" for name in columns)))
-
-
-def fill_and_winsorize(series: Series, columns: Sequence[str], nullable: Sequence[str]) -> Series:
-    """Keep only these columns, as doubles, and winsorize them after filling those that are ``nullable``.
-
-    For dozens of columns, arrays do this several times faster than as many window functions. So a series that
-    fits one task is cleaned there, and only a long one goes through the distributed fill and quantiles.
-    """
-    columns = list(columns)
-
-    def clean(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(ROW_NO)
-        filled = rows[columns].ffill().bfill().fillna(0.0).to_numpy()
-        limited = np.clip(filled, *np.quantile(filled, WINSOR_QUANTILES, axis=0))
-        return pd.concat([rows.drop(columns=columns), pd.DataFrame(limited, rows.index, columns)], axis=1)
-
-    doubles = series.select(*(F.expr(f"double({name}) AS {name}") for name in columns))
-    return doubles.branch(
-        lambda rows: rows.groupBy(*series.keys).applyInPandas(clean, rows.schema),
-        lambda rows: winsorize_filled(doubles.stored().fill(nullable).stored(), columns, ROW_NO).large,
-    )
-
-
 def sigma_statistics(column: str) -> dict[str, Column]:
     """The station aggregates that :func:`sigma_clipped` reads."""
     return {

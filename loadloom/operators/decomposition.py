@@ -1,11 +1,7 @@
-"""Three ways to split both targets into a trend, a weekly season and a remainder.
+"""Splitting both targets into ``<prefix>_trend``, a weekly ``_seasonal`` part and a ``_resid`` with windows."""
 
-Each takes series whose targets are filled, and adds ``<prefix>_trend``, ``_seasonal`` and ``_resid``.
-"""
+from itertools import pairwise
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,11 +17,7 @@ DECOMPOSITION_FEATURES = tuple(f"{prefix}_{part}" for prefix in PREFIXES.values(
 # A season can be told from a trend only once it has repeated.
 MIN_ROWS = 2 * WEEK
 
-_ROBUST_PASSES = 4
-_SEASON_REACH_WEEKS = 3
-
-# Adjacent rows stand in where all weeks of a time are outliers, but count too little to blur a sharp step.
-_NEIGHBOUR_WEIGHT = 0.05
+_NOTHING = "struct(0d AS sum, 0L AS count)"
 
 
 def by_target(rows: DataFrame) -> DataFrame:
@@ -38,7 +30,7 @@ def by_target(rows: DataFrame) -> DataFrame:
 
 
 def moving_average_parts(series: Series) -> Series:
-    """The classical decomposition: a centred weekly mean, and a fixed profile of medians around it."""
+    """The classical decomposition: a centred weekly mean, and a fixed profile of medians. Targets must be filled."""
     half = WEEK // 2
     trends = [f"{prefix}_trend" for prefix in PREFIXES.values()]
     detrended = {f"{prefix}_detrended": F.expr(f"{target} - {prefix}_trend") for target, prefix in PREFIXES.items()}
@@ -73,7 +65,12 @@ def moving_average_parts(series: Series) -> Series:
 def running_sums(window: WindowSpec) -> dict[str, Column]:
     """The step that prepares :func:`trailing_parts`."""
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return {f"_sum_{target}": F.sum(target).over(so_far) for target in TARGETS}
+    return {
+        f"_so_far_{target}": F.struct(
+            F.sum(F.coalesce(target, F.lit(0.0))).over(so_far).alias("sum"), F.count(target).over(so_far).alias("count")
+        )
+        for target in TARGETS
+    }
 
 
 def trailing_parts(window: WindowSpec) -> dict[str, Column]:
@@ -83,11 +80,11 @@ def trailing_parts(window: WindowSpec) -> dict[str, Column]:
     """
     columns, distances = {}, (0, WEEK, 2 * WEEK)
     for target, prefix in PREFIXES.items():
-        sums = {rows: F.lag(f"_sum_{target}", rows, 0.0).over(window) for rows in (*distances, 3 * WEEK)}
+        totals = [F.expr(f"lag(_so_far_{target}, {rows}, {_NOTHING})").over(window) for rows in (*distances, 3 * WEEK)]
         # Single precision hides the rounding of long sums, so that a constant load has a constant trend.
         trends = [
-            ((sums[rows] - sums[rows + WEEK]) / F.expr(f"greatest(least({ROW_NO} - {rows}, {WEEK}), 1)")).cast("float")
-            for rows in distances
+            F.try_divide(later["sum"] - earlier["sum"], later["count"] - earlier["count"]).cast("float")
+            for later, earlier in pairwise(totals)
         ]
         now, last_week, week_before = (F.lag(target, rows).over(window) - t for rows, t in zip(distances, trends))
         season = (last_week + F.coalesce(week_before, last_week)) / 2
@@ -96,71 +93,5 @@ def trailing_parts(window: WindowSpec) -> dict[str, Column]:
     return columns
 
 
-def robust_parts(series: Series) -> DataFrame:
-    """A seasonal-trend decomposition after STL (Cleveland and others, 1990), with weighted means as smoothers.
-
-    The season may drift from week to week, and rows with large remainders count less in each further pass.
-    The smoothers are local, so a long series is decomposed in blocks that overlap by several weeks.
-    """
-    margin = (_SEASON_REACH_WEEKS + 2) * WEEK
-    kept = [STATION, "reading_id", *TARGETS]
-
-    def decompose(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(ROW_NO)
-        for target, prefix in PREFIXES.items():
-            observed = block[target].to_numpy(float)
-            usable = len(observed) >= MIN_ROWS and not np.isnan(observed[0])
-            trend, seasonal = _robust_fit(observed) if usable else (np.nan, np.nan)
-            parts = zip(PARTS, (trend, seasonal, observed - trend - seasonal))
-            block = block.assign(**{f"{prefix}_{part}": values for part, values in parts})
-        return block.loc[block[IS_OWN], [*kept, *DECOMPOSITION_FEATURES]]
-
-    blocks = series.blocks(before=margin, after=margin).select(*kept, ROW_NO, BLOCK, IS_OWN)
-    doubles = ", ".join(f"{name} double" for name in (*TARGETS, *DECOMPOSITION_FEATURES))
-    return blocks.groupBy(STATION, BLOCK).applyInPandas(decompose, f"{STATION} string, reading_id long, {doubles}")
-
-
 def _remainders() -> dict[str, Column]:
     return {f"{p}_resid": F.expr(f"{target} - {p}_trend - {p}_seasonal") for target, p in PREFIXES.items()}
-
-
-def _robust_fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The trend and season of at least two weeks of values."""
-    level = np.median(observed)
-    unit = np.ptp(observed) or 1.0
-    values = (observed - level) / unit
-    # With few weeks to compare, only a row's neighbours show which of its weeks holds the spike.
-    running_median = np.median(sliding_window_view(np.pad(values, 2, mode="reflect"), 5), axis=1)
-    weights = _bisquare(values - running_median)
-    trend = _weekly_mean(running_median, np.ones_like(values))
-    for _ in range(_ROBUST_PASSES):
-        cycle = _across_weeks(weights * (values - trend)) / _across_weeks(weights)
-        seasonal = cycle - _weekly_mean(cycle, np.ones_like(values))
-        trend = _weekly_mean(values - seasonal, weights)
-        weights = _bisquare(values - trend - seasonal)
-    return level + unit * trend, unit * seasonal
-
-
-def _bisquare(remainder: np.ndarray) -> np.ndarray:
-    """Weights that fall to almost 0 at six median remainders."""
-    size = np.abs(remainder)
-    limit = 6 * np.median(size) or size.mean() or 1.0
-    return (1 - np.minimum(size / limit, 1) ** 2) ** 2 + 1e-6
-
-
-def _weekly_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weighted mean of the week around each row; near the ends, of the nearest whole week."""
-    start = np.clip(np.arange(len(values)) - WEEK // 2, 0, len(values) - WEEK)
-    totals, masses = (np.concatenate([[0.0], np.cumsum(terms)]) for terms in (values * weights, weights))
-    return (totals[start + WEEK] - totals[start]) / (masses[start + WEEK] - masses[start])
-
-
-def _across_weeks(values: np.ndarray) -> np.ndarray:
-    """Tricube-weighted sums over the same time in nearby weeks."""
-    nearby = np.convolve(values, [_NEIGHBOUR_WEIGHT, 1.0, _NEIGHBOUR_WEIGHT], mode="same")
-    total = nearby.copy()
-    for weeks in range(1, _SEASON_REACH_WEEKS + 1):
-        weight, rows = (1 - (weeks / (_SEASON_REACH_WEEKS + 1)) ** 3) ** 3, weeks * WEEK
-        total[rows:] += weight * nearby[:-rows]
-        total[:-rows] += weight * nearby[rows:]
-    return total

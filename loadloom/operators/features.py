@@ -105,7 +105,7 @@ def with_all_features(series: Series, holidays: DataFrame, decompose: bool = Fal
 
 
 def tail_features(series: Series, holidays: DataFrame, count: int) -> Series:
-    """The last rows of :func:`with_all_features` with a decomposition, for series of filled readings.
+    """The last rows of :func:`with_all_features` with a decomposition, for series of prepared readings.
 
     Most features reach back a day at most, so only the few others are computed over the weeks before.
     """

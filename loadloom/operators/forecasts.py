@@ -43,8 +43,18 @@ def labelled_steps(forecasts: DataFrame) -> DataFrame:
     return with_clean_power(forecast_steps(forecasts)).withColumns(step_labels("step", "ts"))
 
 
-def documents(forecasts: DataFrame, metadata: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add to each non-empty forecast its header columns and ``document``, the whole forecast as JSON text."""
+def document_header() -> dict[str, Column]:
+    """The first and last time of a forecast, as text, and its number of steps."""
+    points = F.size("predictions")
+    return {
+        "prediction_start": iso_text(add_steps("origin_ts", 1)),
+        "prediction_end": iso_text(add_steps("origin_ts", points)),
+        "total_points": points,
+    }
+
+
+def document(metadata: Mapping[str, Column] | None = None) -> Column:
+    """A whole forecast as the struct that is published in JSON."""
 
     def entry(prediction: Column, index: Column) -> Column:
         step = index + 1
@@ -52,20 +62,12 @@ def documents(forecasts: DataFrame, metadata: Mapping[str, Column] | None = None
         targets = {name: clean_power(prediction[name]) for name in TARGETS}
         return F.struct(*named({"step": step, "timestamp": iso_text(ts), **step_labels(step, ts), **targets}))
 
-    points = F.size("predictions")
-    header = {
-        "prediction_start": iso_text(add_steps("origin_ts", 1)),
-        "prediction_end": iso_text(add_steps("origin_ts", points)),
-        "total_points": points,
-    }
     about = {"prediction_horizon_days": F.lit(HORIZON_DAYS), "interval_minutes": F.lit(STEP_MINUTES)}
-    document = F.struct(
-        *named({"status": F.lit("success"), "station_id": F.col(STATION), **header}),
+    return F.struct(
+        *named({"status": F.lit("success"), "station_id": F.col(STATION), **document_header()}),
         F.struct(*named({**about, **(metadata or {})})).alias("metadata"),
         F.transform("predictions", entry).alias("predictions"),
     )
-    text = F.to_json(document, {"ignoreNullFields": "false"})
-    return forecasts.where(points > 0).withColumns({**header, "document": text})
 
 
 def daily_summary(forecasts: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ DEFAULT_BLOCK_ROWS = 40_000
 _NAMED_STATIONS = 100
 
 _BLOCKS_PER_TASK = 256
+_SALTS = 16
+_ROWS_PER_WIDE_FACT = 100
 
 AnyGroups = TypeVar("AnyGroups", bound="Groups")
 
@@ -31,24 +33,27 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def attach(
-    rows: DataFrame,
-    facts: DataFrame,
-    spread_by: Column | str,
-    keys: Sequence[str] = (STATION,),
-    how: str = "inner",
-    salts: int = 16,
+    rows: DataFrame, facts: DataFrame, spread_by: Column | str, keys: Sequence[str] = (STATION,), how: str = "inner"
 ) -> DataFrame:
     """Join the few facts of each group onto its many rows without gathering those rows in one task.
 
     Spark broadcasts the facts if it finds them small. Otherwise a salt taken from ``spread_by`` scatters every
     group. The salt also gives both sides a shuffle of their own, without which adaptive execution cannot split
-    a partition that is still too large. A single salt buys just that, for facts too large to copy.
+    a partition that is still too large.
     """
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted_rows.join(salted_facts, [*keys, "salt"], how).drop("salt")
 
 
+def attach_wide(rows: DataFrame, facts: DataFrame, spread_by: Column | str, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """:func:`attach` for facts too large to copy lightly: a group gets only as many salts as its rows call for."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_WIDE_FACT).alias("salts"))
+    salted_rows = attach(rows, counts, spread_by, keys).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts"))
+    salted_facts = facts.join(counts, list(keys)).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    return salted_rows.join(salted_facts, [*keys, "salts", "salt"]).drop("salts", "salt")
+
+
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Hash rows over the cluster before work that costs far more than the rows' size suggests.
 
@@ -68,10 +73,10 @@ def spread_if_few_files(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 @contextmanager
-def kept_in_place(blocks: DataFrame, *keys: str) -> Iterator[DataFrame]:
+def kept_in_place(blocks: DataFrame, *keys: str, per_task: int = _BLOCKS_PER_TASK) -> Iterator[DataFrame]:
     """Cache packed blocks, hashed by their keys, for many passes. A written copy stands in for lost executors."""
     stored = materialize(blocks, "blocks")
-    cached = stored.repartition(max(_cores(stored), stored.count() // _BLOCKS_PER_TASK), *keys).persist()
+    cached = stored.repartition(max(_cores(stored), stored.count() // per_task), *keys).persist()
     try:
         yield cached
     finally:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.domain import MEASURES, POWER, STATION, STEP_SECONDS, TRAINABLE_ROWS, WEEK
+from loadloom.domain import MEASURES, POWER, STATION, STEP_SECONDS, WEEK
 from loadloom.functions.clock import seconds_between, slot_start
 from loadloom.functions.numbers import finite, floor_div, training_count
 from loadloom.operators.groups import group_by_size
@@ -17,8 +17,8 @@ SKETCH_ACCURACY = 10_000
 _FINITE = "if(abs({0}) < double('inf'), {0}, null)"
 
 
-def history_sizes(readings: DataFrame) -> DataFrame:
-    """Per station: its rows, those with a usable total, its time span and the samples that these yield."""
+def history_sizes(readings: DataFrame, span: int = 2 * WEEK) -> DataFrame:
+    """Per station: its rows, those with a usable total, its time span and its samples of ``span`` rows."""
     sizes = readings.groupBy(STATION).agg(
         F.count("*").alias("data_points"),
         F.count(finite(POWER)).alias("power_points"),
@@ -27,8 +27,8 @@ def history_sizes(readings: DataFrame) -> DataFrame:
     )
     return sizes.selectExpr(
         "*",
-        f"greatest(data_points - {2 * WEEK - 1}, 0) AS samples",
-        f"data_points >= {TRAINABLE_ROWS} AND power_points > 0 AS can_train",
+        f"greatest(data_points - {span - 1}, 0) AS samples",
+        f"data_points > {span} AND power_points > 0 AS can_train",
     )
 
 

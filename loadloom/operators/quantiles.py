@@ -63,7 +63,6 @@ def with_quantiles(
 ) -> AnyGroups:
     """Give every row an array ``<column>_quantiles`` of its group, or of its part ``within`` the group."""
     keys = (*groups.keys, *within)
-    positions = {f"q{index}": quantile(fraction) for index, fraction in enumerate(fractions)}
 
     def over_window(rows: DataFrame) -> DataFrame:
         wanted, window = ", ".join(map(str, fractions)), f"PARTITION BY {', '.join(keys)}"
@@ -72,15 +71,23 @@ def with_quantiles(
         )
 
     def by_join(rows: DataFrame) -> DataFrame:
-        only_tails = all(not _TAIL < fraction < 1 - _TAIL for fraction in fractions)
-        counted = _with_middle_merged(rows, keys, columns, spread_by) if only_tails else rows
-        found = _by_counting(counted, keys, columns, positions)
-        found = found.select(*keys, MEASURE, F.array(*positions).alias("quantiles"))
-        return attach(rows, materialize(side_by_side(found, columns, keys), "quantiles"), spread_by, keys)
+        found = side_by_side(counted_quantiles(rows, keys, columns, fractions, spread_by), columns, keys)
+        return attach(rows, materialize(found, "quantiles"), spread_by, keys)
 
     return groups.branch(over_window, by_join)
 
 
+def counted_quantiles(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float], spread_by: str
+) -> DataFrame:
+    """An array of ``quantiles`` per group and column, named in ``measure``, for groups of any size."""
+    positions = {f"q{index}": quantile(fraction) for index, fraction in enumerate(fractions)}
+    only_tails = all(not _TAIL < fraction < 1 - _TAIL for fraction in fractions)
+    counted = _with_middle_merged(rows, keys, columns, spread_by) if only_tails else rows
+    found = _by_counting(counted, keys, columns, positions)
+    return found.select(*keys, MEASURE, F.array(*positions).alias("quantiles"))
+
+
 def side_by_side(statistics: DataFrame, columns: Sequence[str], keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Turn rows per group and ``measure`` into one row per group, with columns ``<measure>_<statistic>``."""
     names = [name for name in statistics.columns if name not in (*keys, MEASURE)]

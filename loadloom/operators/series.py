@@ -20,7 +20,6 @@ from loadloom.operators.ranking import LENGTH, ROW_NO, number_rows
 
 BLOCK = "block"
 IS_OWN = "is_own"
-PIECE = "piece"
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -90,24 +89,10 @@ class Series(Groups):
         """
         return _cut(self.rows, before, after, size)
 
-    def derived_blocks(
-        self, derive: Callable[[Series], Series], reach: int, size: int, before: int = 0, after: int = 0
-    ) -> DataFrame:
-        """The :meth:`blocks` of what ``derive`` makes of these series by looking at most ``reach`` rows away.
-
-        Long series are cut into pieces of several blocks first, so only the narrow input rows are shuffled.
-        The rows of each series' ``piece`` come out next to each other, so they need no further shuffle or sort.
-        """
-
-        def blocks_of(series: Series) -> DataFrame:
-            return derive(series).map(lambda rows: rows.sortWithinPartitions(*series.keys)).blocks(before, after, size)
-
-        if self.large is None:
-            return blocks_of(self).withColumn(PIECE, F.lit(0))
-        per_piece = max(_block_size(self.large, before + after + 2 * reach) // size, 1)
-        cut = self.blocks(before + reach, after + reach, per_piece * size).withColumnRenamed(BLOCK, PIECE)
-        pieces = Series((*self.keys, PIECE), spread(cut.drop(IS_OWN), *self.keys, PIECE), None, self.order)
-        return blocks_of(pieces).where(f"{BLOCK} div {per_piece} = {PIECE}")
+    def whole_or_cut(self, before: int = 0, after: int = 0) -> Series:
+        """:meth:`blocks` for the long series only; each of the others is its own block 0."""
+        whole = {BLOCK: F.lit(0).cast("long"), IS_OWN: F.lit(True)}
+        return self.branch(lambda rows: rows.withColumns(whole), lambda rows: _cut(rows, before, after))
 
     def fill(self, columns: Sequence[str], backward: bool = True) -> Series:
         """Give nulls the latest earlier value of their column and, if ``backward``, leading ones its first."""

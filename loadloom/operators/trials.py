@@ -44,7 +44,7 @@ def resolve_parameters(stations: DataFrame, trials: DataFrame, untuned: Mapping[
     """Per station, its best trial's id and the parameters that ``untuned`` names.
 
     A station without a successful trial gets the values of ``untuned``. A parameter that the best trial left
-    null ran with its default, and keeps it.
+    null ran with its default, and keeps it. ``penalty`` is null unless the log records one for the best trial.
     """
     best = best_trials(trials)
 
@@ -53,7 +53,8 @@ def resolve_parameters(stations: DataFrame, trials: DataFrame, untuned: Mapping[
         return F.when(F.isnull("trial_id"), F.lit(untuned[name])).otherwise(tuned).alias(name)
 
     joined = stations.select(STATION).distinct().join(best, STATION, "left")
-    return joined.select(STATION, "trial_id", *map(resolved, untuned))
+    penalty = F.expr(f"double({'penalty' if 'penalty' in best.columns else 'null'}) AS penalty")
+    return joined.select(STATION, "trial_id", *map(resolved, untuned), penalty)
 
 
 def parameter_effects(trials: DataFrame) -> DataFrame:

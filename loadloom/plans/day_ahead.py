@@ -16,17 +16,19 @@ from loadloom.operators import load_export, scaling
 from loadloom.operators.cleaning import clip_sigmas
 from loadloom.operators.groups import attach, kept_in_place
 from loadloom.operators.load_export import LOAD, LOAD_FEATURES
+from loadloom.operators.ranking import LENGTH
 from loadloom.operators.samples import fleet_sample_offsets, window_samples
 from loadloom.operators.scoring import rmse_and_mape
 from loadloom.operators.series import BLOCK, Series, already_numbered
 from loadloom.sources.feeds import HOLIDAYS, LOAD_HISTORY
 from loadloom.sources.store import StoredTable
-from loadloom.sources.workspace import new_folder, no_rows
+from loadloom.sources.workspace import materialize, new_folder, no_rows, temporary_tables
 
 MAX_EPOCHS = 150
 PATIENCE = 15
 
 _IDENTITY = ("load_id", STATION, "energy_date")
+_PREDICTIONS = f"{STATION} string, station_enc int, step int, energy_date timestamp_ntz, predicted double"
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,10 @@ class DayAheadJob:
 
         The stored rows keep their position in their station's series, so no later step sorts them again.
         """
-        rows = load_export.prepared_load(self.export, self.holidays).rows
-        self.table("prepared_load").replace(attach(rows, self.store_codes(rows), "load_id"))
+        export = self.export
+        with temporary_tables(self.spark):
+            rows = materialize(load_export.prepared_load(export, self.holidays).rows, "uncoded")
+            self.table("prepared_load").replace(attach(rows, self.store_codes(rows), "load_id"))
         return self.prepared()
 
     def prepared(self) -> Series:
@@ -94,7 +98,7 @@ class DayAheadJob:
         series = self.prepare()
         tested = series.at_least(SPAN).lengths
         skipped = self.export.select(STATION).distinct().join(tested, STATION, "left_anti")
-        self.table("skipped_stations").replace(skipped)
+        self.table("skipped_stations").replace(skipped.withColumn("reason", F.lit("too_short")))
         if tested.isEmpty():
             return no_rows(self.spark, f"{STATION} string, {day_ahead.FORECAST_COLUMNS}")
 
@@ -105,16 +109,39 @@ class DayAheadJob:
         self.table("day_ahead_metrics").replace(rmse_and_mape(forecasts, "predicted", "actual"))
         return forecasts
 
+    def forecast(self) -> DataFrame:
+        """Write the coming day of the export's stations to ``predictions``, from the saved model, scalers and codes.
+
+        Stations that are too short or were not known in training go to ``skipped_stations``. Without a trained
+        model there are no rows.
+        """
+        model = self.table("day_ahead_model")
+        saved = model.read().where("is_trained").first() if model.exists() else None
+        if saved is None:
+            return no_rows(self.spark, _PREDICTIONS)
+        codes, scaler = self.table("station_codes").read(), scaling.as_fleet_scaler(self.table("fleet_scalers").read())
+        export = self.export
+        with temporary_tables(self.spark):
+            recent = materialize(load_export.prepared_load(export, self.holidays).tail(PAST).rows, "recent")
+            known = already_numbered(recent, LOAD_ORDER).at_least(PAST).lengths.join(codes, STATION, "left")
+            reason = f"CASE WHEN {LENGTH} IS NULL THEN 'too_short' WHEN station_enc IS NULL THEN 'no_code' END AS reason"
+            stations = export.select(STATION).distinct().join(known, STATION, "left")
+            self.table("skipped_stations").replace(stations.selectExpr(STATION, reason).dropna())
+            series = already_numbered(recent.join(codes, STATION), LOAD_ORDER)
+            steps = day_ahead.forecast_next_day(series, self.holidays, scaler, np.array(saved["weights"]))
+            return self.table("predictions").replace(codes.join(steps, STATION))
+
     def _fit(
         self, series: Series, scaler: scaling.FleetScaler, offsets: DataFrame | None, max_epochs: int, patience: int
     ) -> np.ndarray:
-        """Write the best epoch's weights to ``day_ahead_model``; without samples to split, the untrained ones."""
+        """Write the best weights to ``day_ahead_model``. Without samples to split, its ``is_trained`` is false."""
         weights = day_ahead.first_weights()
         if offsets is not None:
             with kept_in_place(day_ahead.sample_blocks(series, scaler, offsets), STATION, BLOCK) as blocks:
                 run_pass = partial(day_ahead.run_pass, blocks)
                 weights = run_epochs(self.table("epochs"), run_pass, weights, max_epochs, patience)
-        self.table("day_ahead_model").replace(self.spark.range(0, 1, 1, 1).select(F.lit(weights).alias("weights")))
+        model = F.lit(weights).alias("weights"), F.lit(offsets is not None).alias("is_trained")
+        self.table("day_ahead_model").replace(self.spark.range(0, 1, 1, 1).select(*model))
         return weights
 
 
@@ -167,3 +194,10 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_day_ahead_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared model's forecast of every station's last day, beside the actual load."""
     return DayAheadJob.on_tables(spark, data_dir).train_and_test()
+
+
+def forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the shared model, then forecast every station's coming day from the saved copies."""
+    job = DayAheadJob.on_tables(spark, data_dir)
+    job.train()
+    return job.forecast()

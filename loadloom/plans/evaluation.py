@@ -1,16 +1,17 @@
 """Publishing issued forecasts and scoring them against the readings that came true."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.domain import DAY, STATION, TARGETS, WEEK
 from loadloom.functions.clock import iso_text
 from loadloom.operators import forecasts, scoring
 from loadloom.operators.catalog import retraining_verdicts
-from loadloom.operators.groups import spread_if_few_files
+from loadloom.operators.groups import named, spread_if_few_files
 from loadloom.sources.exports import write_station_csv, write_station_documents
 from loadloom.sources.feeds import FORECASTS, HOLIDAYS, READINGS, SAVED_MODELS, TRIALS
 from loadloom.sources.store import StoredTable
-from loadloom.sources.workspace import materialize, new_folder
+from loadloom.sources.workspace import new_folder
 
 
 def export_rows(spark: SparkSession, forecasts_path: str, out_dir: str) -> DataFrame:
@@ -25,12 +26,11 @@ def export_rows(spark: SparkSession, forecasts_path: str, out_dir: str) -> DataF
 
 def export_documents(spark: SparkSession, forecasts_path: str, out_dir: str) -> DataFrame:
     """Write one JSON document per forecast to ``forecast_documents``, and return them with their headers."""
-    rendered = forecasts.documents(spread_if_few_files(FORECASTS.read(spark, forecasts_path), "forecast_id")).select(
-        "forecast_id", STATION, "prediction_start", "prediction_end", "total_points", "document"
-    )
-    documents = materialize(rendered, "documents")
-    write_station_documents(documents, f"{out_dir}/forecast_documents")
-    return documents
+    issued = FORECASTS.read(spark, forecasts_path).where("size(predictions) > 0")
+    write_station_documents(issued, forecasts.document(), f"{out_dir}/forecast_documents")
+    text = F.to_json(forecasts.document(), {"ignoreNullFields": "false"})
+    columns = named({**forecasts.document_header(), "document": text})
+    return spread_if_few_files(issued, "forecast_id").select("forecast_id", STATION, *columns)
 
 
 def score_forecasts(spark: SparkSession, forecasts_path: str, readings_path: str, out_dir: str) -> DataFrame:

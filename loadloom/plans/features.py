@@ -1,7 +1,8 @@
 """Feature tables for the week-ahead models: each family on its own, all together, and kept up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.domain import (
     DAY,
@@ -17,11 +18,12 @@ from loadloom.domain import (
 )
 from loadloom.functions.clock import calendar_columns
 from loadloom.functions.numbers import share
+from loadloom.models.seasonal import robust_parts
+from loadloom.models.training_table import TrainingTable
 from loadloom.operators import decomposition, features, holidays
-from loadloom.operators.cleaning import fill_and_winsorize
 from loadloom.operators.correlation import rank_by_correlation
 from loadloom.operators.groups import named
-from loadloom.operators.incremental import as_history, current_series, revised_features
+from loadloom.operators.incremental import FeatureTable, as_history
 from loadloom.operators.merging import merged_targets
 from loadloom.operators.readings import (
     apply_series_defaults,
@@ -41,29 +43,20 @@ _STORED_LAGS = (1, DAY, WEEK, 2 * WEEK)
 STORED_FEATURES = (*(lag_name("power", rows) for rows in _STORED_LAGS), f"power_ma{DAY}")
 
 
-class FeatureStore:
+class FeatureStore(FeatureTable):
     """The table ``features`` of a folder: lags and the daily mean of the total load, per station and time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/features", READING_KEY)
+        add_features = partial(with_history, prefixes={POWER: "power"}, distances=_STORED_LAGS, widths=[DAY])
+        super().__init__(spark, f"{folder}/features", [POWER, *STORED_FEATURES], add_features, max(_STORED_LAGS))
 
     def start_from(self, readings: DataFrame) -> None:
         """Build the table for the history, unless that is already done."""
-        if not self.table.has("history"):
-            values = with_clean_power(readings).select(*IDENTITY, POWER)
-            self._save(self._add_features(current_series(as_history(values))), "history")
+        self.take_in(as_history(with_clean_power(readings).select(*IDENTITY, POWER)), "history")
 
     def refresh(self, updates: DataFrame) -> None:
         """Upsert the updated rows and the later rows that may depend on them."""
-        values = with_clean_power(updates).select(*READING_KEY, "update_id", POWER)
-        self._save(revised_features(self.table.read(), values, self._add_features, max(_STORED_LAGS)))
-
-    def _save(self, rows: DataFrame, label: str = "") -> None:
-        self.table.add(rows.select(*READING_KEY, "update_id", POWER, *STORED_FEATURES), label)
-
-    @staticmethod
-    def _add_features(series: Series) -> DataFrame:
-        return with_history(series, {POWER: "power"}, _STORED_LAGS, [DAY]).rows
+        self.take_in(with_clean_power(updates).select(*READING_KEY, "update_id", POWER))
 
 
 def feature_series(readings: DataFrame, calendar: DataFrame) -> Series:
@@ -71,18 +64,10 @@ def feature_series(readings: DataFrame, calendar: DataFrame) -> Series:
     return features.with_all_features(apply_series_defaults(as_series(readings, READING_ORDER)), calendar)
 
 
-def training_series(readings: DataFrame, calendar: DataFrame) -> Series:
-    """:func:`feature_series` with every column filled and winsorized, for the stations that have a total load."""
-    prepared = apply_series_defaults(as_series(readings, READING_ORDER))
-    usable = prepared.with_totals({"power_points": F.count(POWER)}, "reading_id").where(F.expr("power_points > 0"))
-    featured = features.with_all_features(usable, calendar)
-    return fill_and_winsorize(featured, [*TARGETS, *features.FEATURES], [*TARGETS, *features.MEASURED_FEATURES])
-
-
 def store_feature_table(spark: SparkSession, readings_path: str, holidays_path: str | None, out_dir: str) -> DataFrame:
     """Write every reading with its prepared targets and all features to ``feature_table``."""
     series = feature_series(READINGS.read(spark, readings_path).where(has_key()), HOLIDAYS.read(spark, holidays_path))
-    return StoredTable(spark, f"{out_dir}/feature_table").replace(_as_table(series))
+    return StoredTable(spark, f"{out_dir}/feature_table").replace(_as_table(series.rows))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,17 +132,19 @@ def moving_average_decomposition(spark: SparkSession, data_dir: str) -> DataFram
 def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both targets as a trend, an evolving weekly season and a remainder, resistant to spikes."""
     series = target_series(READINGS.load(spark, data_dir)).fill(TARGETS)
-    return decomposition.by_target(decomposition.robust_parts(series))
+    return decomposition.by_target(robust_parts(series))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its prepared targets and all feature families, from a single shuffle."""
-    return _as_table(feature_series(READINGS.load(spark, data_dir), HOLIDAYS.load(spark, data_dir)))
+    return _as_table(feature_series(READINGS.load(spark, data_dir), HOLIDAYS.load(spark, data_dir)).rows)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table without holes or extremes, for the stations that report a total load."""
-    return _as_table(training_series(READINGS.load(spark, data_dir), HOLIDAYS.load(spark, data_dir)))
+    """The feature table without holes or extremes, as the models learn from it, for stations with a total load."""
+    series = as_series(READINGS.load(spark, data_dir), READING_ORDER)
+    table = TrainingTable.of(series, HOLIDAYS.load(spark, data_dir), features=features.FEATURES)
+    return _as_table(table.as_rows(features.FEATURES))
 
 
 def rank_features_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,5 +177,5 @@ def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFr
     return store.table.read().drop("update_id")
 
 
-def _as_table(series: Series) -> DataFrame:
-    return series.rows.selectExpr("reading_id", STATION, "ts AS energy_date", *TARGETS, *features.FEATURES)
+def _as_table(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("reading_id", STATION, "ts AS energy_date", *TARGETS, *features.FEATURES)

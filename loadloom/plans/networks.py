@@ -3,43 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import STATION, TARGETS, TRAINABLE_ROWS, WEEK
+from loadloom.domain import READING_ORDER, STATION, TARGETS, TRAINABLE_ROWS, WEEK
 from loadloom.functions.numbers import training_count
 from loadloom.models.recurrent_samples import DAY_AHEAD, NETWORK, WEEK_AHEAD, pack_blocks
 from loadloom.models.recurrent_training import NetworkSettings, NetworkStore
-from loadloom.models.week_forecast import last_week_features
-from loadloom.models.week_samples import cleaned_measures
-from loadloom.operators.features import FEATURE_REACH, with_all_features
+from loadloom.models.training_table import COMMON_INPUTS, TrainingTable
+from loadloom.models.week_forecast import last_features
 from loadloom.operators.forecasts import forecast_steps, labelled_steps
 from loadloom.operators.groups import attach
 from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.samples import fleet_sample_offsets, sample_count
-from loadloom.operators.series import Series
+from loadloom.operators.series import already_numbered
 from loadloom.plans.day_ahead import DayAheadJob
 from loadloom.plans.forecasting import STEP_COLUMNS
 from loadloom.plans.training import TrainingJob
 
 WEEK_SETTINGS = NetworkSettings()
-DAY_SETTINGS = NetworkSettings(num_layers=2, stride=24)
+DAY_SETTINGS = NetworkSettings(num_layers=2)
 
 _BLOCK_SAMPLES = 8 * WEEK
 
 
 def train_week_networks(job: TrainingJob, settings: NetworkSettings = WEEK_SETTINGS) -> DataFrame:
     """Train every trainable station's encoder-decoder in ``week_networks``. Its first 80% of samples train."""
-
-    def derive(cleaned: Series) -> Series:
-        return with_all_features(cleaned, job.holidays, decompose=True).select(WEEK_AHEAD.values("ts").alias("values"))
-
-    cleaned = cleaned_measures(job.series.at_least(TRAINABLE_ROWS))
-    rows = cleaned.derived_blocks(derive, FEATURE_REACH, _BLOCK_SAMPLES, after=WEEK_AHEAD.span - 1)
+    cleaned = TrainingTable.of(job.series.at_least(TRAINABLE_ROWS), job.holidays).as_rows(COMMON_INPUTS)
+    packed = already_numbered(cleaned, READING_ORDER).select(WEEK_AHEAD.values("ts").alias("values"))
+    rows = packed.blocks(after=WEEK_AHEAD.span - 1, size=_BLOCK_SAMPLES)
     rows = rows.withColumn("training_samples", training_count(sample_count(WEEK, WEEK)))
     return _week_store(job).train(pack_blocks(rows, WEEK_AHEAD), settings)
 
 
 def forecast_with_week_networks(job: TrainingJob) -> DataFrame:
     """Write the coming week of every station that has a network to ``network_predictions``, and return it."""
-    last_week = last_week_features(job.series, job.holidays)
+    last_week = last_features(job.series.at_least(WEEK), job.holidays, WEEK)
     steps = labelled_steps(_week_store(job).forecast(last_week, job.holidays))
     table = job.table("network_predictions", [STATION, "origin_ts"])
     return table.add(steps.select(STATION, "origin_ts", *STEP_COLUMNS, *TARGETS))

@@ -4,24 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.domain import READING_ORDER, READING_VALUES, STATION, WEEK
+from loadloom.domain import READING_ORDER, READING_VALUES, STATION, WEEK_HORIZON, Horizon
 from loadloom.functions.losses import day_weights
+from loadloom.functions.numbers import training_count
 from loadloom.models import week_training
 from loadloom.models.boosting import choose_features, feature_gains
 from loadloom.models.registry import ModelRegistry
-from loadloom.models.week_samples import WeekSamples, cleaned_measures, week_samples
+from loadloom.models.training_table import extra_scalers, is_candidate
+from loadloom.models.week_samples import WeekSamples, week_samples
 from loadloom.operators.incremental import as_versions, current_series
 from loadloom.operators.quality import history_sizes
-from loadloom.operators.ranking import LENGTH
 from loadloom.operators.readings import has_key, only_station
 from loadloom.operators.series import Series, as_series
 from loadloom.operators.trials import DEFAULT_PARAMETERS, PRESET_PARAMETERS, resolve_parameters
 from loadloom.sources.feeds import HOLIDAYS, READINGS, TRIALS, UPDATES
 from loadloom.sources.store import StoredTable
-from loadloom.sources.workspace import materialize, new_folder
+from loadloom.sources.workspace import materialize, new_folder, temporary_tables
 
 DEFAULT_SETTINGS = {name: DEFAULT_PARAMETERS[name] for name in PRESET_PARAMETERS}
 
@@ -30,25 +31,33 @@ _TARGET_WEIGHTS = ("power_weight", "not_use_power_weight")
 
 @dataclass(frozen=True)
 class FineTuning:
-    """How models are fine-tuned. The learning rate is the share of a full Newton step that an epoch takes."""
+    """How models are fine-tuned. The learning rate is the share of a full Newton step that an epoch takes.
 
-    focus_days: Sequence[int] = ()
+    With ``focus_days`` of None, each model gets the days on which its total load scores worse than overall.
+    """
+
+    focus_days: Sequence[int] | None = ()
     epochs: int = 50
     learning_rate: float = 0.1
     patience: int = 15
 
     def run(self, samples: WeekSamples, parents: DataFrame) -> DataFrame:
         """The fine-tuned model rows of these parents."""
-        return week_training.fine_tune(
-            samples, parents, self.focus_days, self.epochs, self.learning_rate, self.patience
-        )
+        return week_training.fine_tune(samples, parents, self.focus(), self.epochs, self.learning_rate, self.patience)
+
+    def focus(self) -> Column:
+        """The focus days for the row of a parent model."""
+        if self.focus_days is None:
+            return F.expr("array_compact(transform(power_mape_by_day, (mape, i) -> if(mape > power_mape, i + 1, null)))")
+        return F.lit(list(self.focus_days)).cast("array<int>")
 
 
 @dataclass(frozen=True)
 class TrainingJob:
     """Trains on a table of readings, for all its stations or for one, and keeps the models in ``model_dir``.
 
-    With ``purge``, training leaves out the samples whose future overlaps that of a validation sample.
+    Further numeric columns of the table become candidate features. With ``purge``, training leaves out the samples
+    whose future overlaps that of a validation sample. Models of several horizons can share a folder.
     """
 
     spark: SparkSession
@@ -57,6 +66,7 @@ class TrainingJob:
     model_dir: str
     station_id: str | None = None
     purge: bool = False
+    horizon: Horizon = WEEK_HORIZON
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str) -> "TrainingJob":
@@ -66,7 +76,8 @@ class TrainingJob:
     @cached_property
     def readings(self) -> DataFrame:
         """The readings, once their columns and the station id have been checked."""
-        return only_station(READINGS.read(self.spark, self.readings_path).where(has_key()), self.station_id)
+        rows = READINGS.read(self.spark, self.readings_path, extras=is_candidate)
+        return only_station(rows.where(has_key()), self.station_id)
 
     @cached_property
     def series(self) -> Series:
@@ -83,13 +94,17 @@ class TrainingJob:
         """The saved models."""
         return ModelRegistry(self.spark, self.model_dir)
 
+    def models(self) -> DataFrame:
+        """Each station's newest model for the job's horizon."""
+        return self.registry.newest(self.horizon)
+
     def table(self, name: str, key: Sequence[str] = (STATION,)) -> StoredTable:
         """One of the tables beside the models."""
         return StoredTable(self.spark, f"{self.model_dir}/{name}", key)
 
     def samples(self, series: Series) -> WeekSamples:
         """The samples of series of readings, with their stations' feature ranking if one was learned."""
-        samples = week_samples(series, self.holidays, self.purge)
+        samples = week_samples(series, self.holidays, self.horizon, self.purge)
         lists = self.table("feature_lists")
         return samples.joined(lists.read().select(STATION, "ranking"), "left") if lists.exists() else samples
 
@@ -98,8 +113,9 @@ class TrainingJob:
 
         Later training in this folder follows that ranking instead of the far cheaper one by correlation.
         """
-        gains = feature_gains(cleaned_measures(self.series.at_least(2 * WEEK)), self.holidays)
-        chosen = self.table("feature_gains").add(choose_features(gains, top_k))
+        series = self.series.at_least(self.horizon.span)
+        with temporary_tables(self.spark):
+            chosen = self.table("feature_gains").add(choose_features(feature_gains(series, self.holidays), top_k))
         conditions = {"ranking": "true", "encoder_features": "in_encoder", "decoder_features": "in_decoder"}
         lists = (
             F.expr(f"sort_array(collect_list((feature_rank, feature)) FILTER (WHERE {condition})).feature AS {name}")
@@ -110,13 +126,12 @@ class TrainingJob:
 
     def train(self) -> DataFrame:
         """Give a model with the default settings to every trainable station that has none. Returns the newest."""
-        table = self.registry.table
-        if table.exists():
-            series = as_series(table.without_stored(self.readings, [STATION]), READING_ORDER, self.readings)
-        else:
-            series = self.series
-        self.registry.register(train_with_defaults(self.samples(series)))
-        return self.registry.newest()
+        series = self.series
+        with temporary_tables(self.spark):
+            if self.registry.table.exists():
+                series = as_series(self.readings.join(self.models(), STATION, "left_anti"), READING_ORDER, self.readings)
+            self.registry.register(train_with_defaults(self.samples(series)))
+        return self.models()
 
     def report(self) -> DataFrame:
         """Every station with its status, its sizes and its newest model's validation errors."""
@@ -126,9 +141,21 @@ class TrainingJob:
                  WHEN NOT can_train THEN 'too_short'
                  ELSE 'failed' END AS status"""
         scores = ["features_count", *(name for name in week_training.SCORES if name != "loss")]
-        stations = history_sizes(self.readings).join(self.registry.newest().select(STATION, *scores), STATION, "left")
+        stations = history_sizes(self.readings, self.horizon.span)
+        stations = stations.join(self.models().select(STATION, *scores), STATION, "left")
         return stations.selectExpr(STATION, status, "data_points", "samples AS training_samples", *scores)
 
+    def extra_column_report(self) -> DataFrame:
+        """After selection and training, what became of each undeclared column of the readings in each model."""
+        names = F.lit(READINGS.undeclared_columns(self.spark, self.readings_path)).cast("array<string>")
+        columns = self.models().select(STATION, "features", F.explode(names).alias("feature"))
+        key = [STATION, "feature"]
+        known = self.table("feature_gains").read().join(extra_scalers(self.series), key)
+        return columns.join(known, key, "left").selectExpr(
+            *(STATION, "feature AS column_name", "gain IS NOT NULL AS is_candidate", "mean", "std", "gain"),
+            "gain IS NOT NULL AND array_contains(features.name, feature) AS in_encoder",
+        )
+
     def train_with_trials(self, trials: DataFrame) -> DataFrame:
         """Save a new version for each trainable station with its best trial's parameters, or the preset ones."""
         samples = self.samples(self.series)
@@ -149,7 +176,7 @@ class TrainingJob:
         With ``updates`` only the stations that have some are tuned, on the readings with the updates applied.
         The target weights are those of the station's best trial, if it has one.
         """
-        parents = only_station(self.registry.newest(), self.station_id)
+        parents = only_station(self.models(), self.station_id)
         if updates is not None:
             parents = parents.join(updates.where(has_key()).select(STATION).distinct(), STATION, "left_semi")
         weights = resolve_parameters(parents, trials, {name: DEFAULT_PARAMETERS[name] for name in _TARGET_WEIGHTS})
@@ -158,13 +185,15 @@ class TrainingJob:
 
         rows = self.readings if updates is None else as_versions(self.readings, updates, READING_VALUES)
         chosen = rows.join(parents, STATION, "left_semi")
-        series = as_series(chosen, READING_ORDER, rows) if updates is None else current_series(chosen, rows)
-        saved = self.registry.register(tuning.run(self.samples(series), parents)).drop("data_points")
-        focus_days = F.lit(list(tuning.focus_days)).cast("array<int>")
+        with temporary_tables(self.spark):
+            series = as_series(chosen, READING_ORDER, rows) if updates is None else current_series(chosen, rows)
+            saved = self.registry.register(tuning.run(self.samples(series), parents))
+        points = F.count("*") if updates is None else F.count_distinct("ts")
         return (
-            series.lengths.withColumnRenamed(LENGTH, "data_points")
-            .join(saved, STATION, "left")
-            .withColumns({"focus_days": focus_days, "day_weights": day_weights(focus_days)})
+            parents.select(STATION, tuning.focus().alias("focus_days"))
+            .withColumn("day_weights", day_weights(F.col("focus_days")))
+            .join(chosen.groupBy(STATION).agg(points.alias("data_points")), STATION)
+            .join(saved.drop("data_points", "focus_days"), STATION, "left")
             .selectExpr(
                 *(STATION, "data_points", "focus_days", "day_weights", "coalesce(fine_tuning_epochs, 0) AS epochs"),
                 *("parent_loss AS loss_before", "loss AS loss_after", "power_mape"),
@@ -173,8 +202,9 @@ class TrainingJob:
 
 
 def train_with_defaults(samples: WeekSamples) -> DataFrame:
-    """A model row with ``DEFAULT_SETTINGS`` for every station of these samples."""
-    return week_training.train(samples.with_columns({name: F.lit(value) for name, value in DEFAULT_SETTINGS.items()}))
+    """A model row with ``DEFAULT_SETTINGS`` and the best penalty for every station of these samples."""
+    settings = {name: F.lit(value) for name, value in DEFAULT_SETTINGS.items()}
+    return week_training.train(samples.with_columns(settings | {"penalty": F.lit(None).cast("double")}))
 
 
 def select_features_by_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +219,23 @@ def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.report()
 
 
+def train_on_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select each station's features by gain, train on the chosen ones, and list them as the model has saved them."""
+    job = TrainingJob.on_tables(spark, data_dir)
+    by_name = F.map_from_entries(F.collect_list(F.struct("feature", "gain"))).alias("gains")
+    gains = job.select_features().groupBy(STATION).agg(by_name)
+    return job.train().join(gains, STATION).select(
+        STATION,
+        F.size("gains").alias("candidates"),
+        F.col("features.name").alias("encoder_features"),
+        F.expr("transform(features.name, name -> gains[name]) AS encoder_gains"),
+        "decoder_features",
+        (F.col("training_samples") - training_count("training_samples")).alias("validation_samples"),
+        "power_mape",
+        "not_use_power_mape",
+    )
+
+
 def train_with_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train each station's final model with its best logged parameters, or the preset ones."""
     return TrainingJob.on_tables(spark, data_dir).train_with_trials(TRIALS.load(spark, data_dir))

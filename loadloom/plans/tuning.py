@@ -1,16 +1,19 @@
 """Searching each station's training parameters. The features are built once, however many trials there are."""
 
-import itertools
+import math
 import random
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
+from loadloom.functions.losses import day_weights
+from loadloom.models.week_samples import WeekSamples
 from loadloom.models.week_training import PARAMETERS, best_of, build_models, score_trials
 from loadloom.operators.groups import named
-from loadloom.plans.training import DEFAULT_SETTINGS, TrainingJob
+from loadloom.plans.training import DEFAULT_SETTINGS, FineTuning, TrainingJob
 from loadloom.sources.exports import write_station_csv
 
 Space = Mapping[str, Sequence[object]]
@@ -52,20 +55,20 @@ def grid_trials(space: Space = FEATURE_GRID, limit: int = DEFAULT_TRIALS, seed:
     if limit < 1:
         raise ValueError("A search needs at least one trial")
     space = _completed(space)
-    combinations = list(itertools.product(*space.values()))
-    if len(combinations) > limit:
-        combinations = random.Random(seed).sample(combinations, limit)
-    settings = (dict(zip(space, map(F.lit, values))) for values in combinations)
+    sizes = [len(values) for values in space.values()]
+    numbers = range(math.prod(sizes))
+    picks = zip(*np.unravel_index(random.Random(seed).sample(numbers, limit) if len(numbers) > limit else numbers, sizes))
+    settings = ({name: F.lit(space[name][index]) for name, index in zip(space, pick)} for pick in picks)
     return F.array(*(_trial(F.lit(number), values) for number, values in enumerate(settings, 1)))
 
 
-def search(job: TrainingJob, trials: Column) -> DataFrame:
+def search(job: TrainingJob, trials: Column, samples: WeekSamples | None = None) -> DataFrame:
     """Run the trials for every trainable station and save a final model with its best one.
 
     Scores are kept in ``trials``, which lets a restarted search skip the finished ones, and written as CSV to
     ``trial_reports``. ``best_params`` gets each station's winner. Returns the trials with ``mape`` and ``is_best``.
     """
-    samples = job.samples(job.series)
+    samples = samples or job.samples(job.series)
     identity = [STATION, "trial", *PARAMETERS]
     log = job.table("trials", ())
     if log.exists():
@@ -85,6 +88,24 @@ def search(job: TrainingJob, trials: Column) -> DataFrame:
     return report
 
 
+def search_and_fine_tune(job: TrainingJob, trials: Column, tuning: FineTuning) -> DataFrame:
+    """:func:`search`, then fine-tune each saved winner on the same samples, and report both versions' scores."""
+    samples = job.samples(job.series)
+    searched = search(job, trials, samples).groupBy(STATION).agg(
+        F.expr("sort_array(collect_list((trial, mape))).mape AS trial_mapes"),
+        F.expr("max(if(is_best, trial, null)) AS best_trial"),
+    )
+    winners = job.models().join(searched.dropna(subset="best_trial"), STATION, "left_semi")
+    before = winners.selectExpr(STATION, "power_mape AS mape_before", "power_mape_by_day AS by_day_before")
+    tuned = job.registry.register(tuning.run(samples, winners))
+    after = tuned.withColumn("day_weights", day_weights(F.col("focus_days"))).selectExpr(
+        *(STATION, "focus_days", "day_weights", "fine_tuning_epochs AS epochs", "parent_loss AS loss_before"),
+        *("loss AS loss_after", "power_mape AS mape_after", "power_mape_by_day AS by_day_after"),
+    )
+    stations = samples.training.select(STATION, "data_points").join(searched, STATION)
+    return stations.join(before, STATION, "left").join(after, STATION, "left")
+
+
 def stored_winners(job: TrainingJob) -> DataFrame | None:
     """The winners of the searches in the job's folder, in the form of a trial log; None if there was no search."""
     table = job.table("best_params")
@@ -107,6 +128,11 @@ def tune_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(STATION, "trial", *FEATURE_GRID, "mape", "is_best")
 
 
+def tune_then_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten random trials per station, whose winner is then fine-tuned on its own weak horizon days."""
+    return search_and_fine_tune(TrainingJob.on_tables(spark, data_dir), random_trials(), FineTuning(focus_days=None))
+
+
 def _completed(space: Space) -> dict[str, Sequence[object]]:
     unknown = sorted(space.keys() - PARAMETERS.keys())
     if unknown or not all(space.values()):

@@ -1,6 +1,6 @@
 """Text exports with one folder per station. A rerun replaces the folders of the stations it covers, no more."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,12 +29,12 @@ def read_station_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
     return reader.csv(folder).fillna({STATION: ""})
 
 
-def write_station_documents(documents: DataFrame, folder: str) -> None:
-    """Write the JSON text in the column ``document``, one document per line."""
-    _by_station(documents, ["document"]).text(folder)
+def write_station_documents(rows: DataFrame, document: Column, folder: str) -> None:
+    """Write a struct of each row as JSON, one document per line."""
+    _by_station(rows, [F.inline(F.array(document))]).json(folder, ignoreNullFields=False)
 
 
-def _by_station(rows: DataFrame, columns: list[str]) -> DataFrameWriter:
+def _by_station(rows: DataFrame, columns: list[Column | str]) -> DataFrameWriter:
     # Rebalancing gathers a small station in one file and spreads a large one over several tasks.
-    foldered = rows.select(*columns, F.col(STATION).alias(_FOLDER)).hint("rebalance", _FOLDER)
+    foldered = rows.withColumn(_FOLDER, F.col(STATION)).hint("rebalance", _FOLDER).select(*columns, _FOLDER)
     return foldered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_FOLDER)

@@ -26,37 +26,41 @@ MESSAGES = {
 }
 
 _RECORD = ", ".join(f"{text_name(name)}: variant" for name in ("ts", *MEASURES, "code"))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def unpack(requests: DataFrame) -> DataFrame:
-    """Replace the body by ``data``, its array of records, which is null if the body is unreadable."""
-    # JSON allows a key to repeat; with this setting the last value counts instead of the body failing.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Replace the body by ``data``, its array of typed records, which is null if the body is unreadable.
+
+    ``has_<name>`` tells whether any record has that key, and ``has_other_power`` whether a total is no number.
+    """
     # The parser ignores what trails the first value. So the body is followed by its own hash, which no body
     # can forge, and is whole only if that hash is the next value.
     marked = spread_if_few_files(requests, "request_id").withColumn("marker", F.xxhash64("body"))
-    parsed = marked.withColumn("parsed", F.expr("try_parse_json('[' || body || ', ' || marker || ']')"))
-    is_whole = "try_variant_get(parsed, '$[1]', 'bigint') = marker"
-    data = f"try_variant_get(parsed, '$[0].data', 'array<struct<{_RECORD}>>')"
-    return parsed.selectExpr("request_id", STATION, f"if({is_whole}, {data}, null) AS data")
+    framed = marked.withColumn("framed", F.expr("""'[' || body || ', {"marker": ' || marker || '}]'"""))
+    # Variants refuse a key that repeats, which JSON allows. Such bodies take a slower way, where the last one counts.
+    lenient = F.from_json("framed", "array<struct<data: array<string>, marker: long>>", _STRICT_JSON)
+    parsed = framed.withColumn("parsed", F.try_parse_json("framed"))
+    parsed = parsed.withColumn("lenient", F.when(F.isnull("parsed"), lenient))
+    data = F.when(
+        F.try_variant_get("parsed", "$[1].marker", "long") == F.col("marker"),
+        F.try_variant_get("parsed", "$[0].data", f"array<struct<{_RECORD}>>"),
+    ).when(
+        F.get("lenient", 1)["marker"] == F.col("marker"),
+        F.transform(F.get("lenient", 0)["data"], lambda text: F.from_json(text, f"struct<{_RECORD}>")),
+    )
+    facts = {f"has_{name}": _has_key(name) for name in ("ts", *MEASURES)}
+    facts["has_other_power"] = F.exists("data", lambda record: ~_is_number_or_null(record[POWER]))
+    raw = parsed.select("request_id", STATION, data.alias("data"))
+    return raw.select("request_id", STATION, *named(facts), F.transform("data", _typed).alias("data"))
 
 
 def records(unpacked: DataFrame) -> DataFrame:
     """One typed reading per record. Only a key that no record of the request has gets its default."""
-    given = {f"has_{name}": _has_key(name) for name in DEFAULTED}
-    exploded = unpacked.withColumns(given).select(
-        "request_id", STATION, *given, F.posexplode_outer("data").alias("index", "record")
-    )
-    code = "if(schema_of_variant(record.code) = 'BIGINT', try_variant_get(record.code, '$', 'int'), null)"
-    typed = exploded.where("index IS NOT NULL").withColumns(
-        {
-            "ts": _time(F.col("record.ts")),
-            **{name: _number(F.col(f"record.{text_name(name)}")) for name in MEASURES},
-            "code": F.expr(code),
-        }
-    )
+    exploded = unpacked.select("*", F.posexplode_outer("data").alias("index", "record")).where("index IS NOT NULL")
     measures = defaulted_measures({name: F.col(f"has_{name}") for name in DEFAULTED})
-    return typed.select("request_id", F.expr("index + 1 AS record_no"), STATION, "ts", *named(measures))
+    flat = exploded.select("*", "record.*")
+    return flat.select("request_id", F.expr("index + 1 AS record_no"), STATION, "ts", *named(measures))
 
 
 def verdicts(unpacked: DataFrame, models: DataFrame, lenient: bool = False) -> DataFrame:
@@ -64,25 +68,27 @@ def verdicts(unpacked: DataFrame, models: DataFrame, lenient: bool = False) -> D
 
     Text in place of a total refuses the request, unless ``lenient``: then one usable total is enough.
     """
-    if lenient:
-        has_good_power = F.exists("data", lambda record: _number(record[POWER]).isNotNull())
-    else:
-        has_good_power = F.forall("data", lambda record: _is_number_or_null(record[POWER]))
     fault = (
         F.when(F.isnull("data"), "missing_data")
-        .when(~_has_key("ts"), "missing_ts")
-        .when(~_has_key(POWER), "missing_power")
-        .when(F.exists("data", lambda record: _time(record["ts"]).isNull()), "bad_ts")
-        .when(~has_good_power, "bad_power")
+        .when(~F.col("has_ts"), "missing_ts")
+        .when(~F.col(f"has_{POWER}"), "missing_power")
+        .when(F.exists("data.ts", F.isnull), "bad_ts")
+        .when(F.forall(f"data.{POWER}", F.isnull) if lenient else F.col("has_other_power"), "bad_power")
         .when(F.size("data") < WEEK, "insufficient_history")
     )
     judged = unpacked.select("request_id", STATION, fault.alias("fault"), F.array_size("data").alias("records"))
     modelled = models.select(STATION).distinct().withColumn("has_model", F.lit(True))
-    return attach(judged, modelled, "request_id", how="left", salts=1).selectExpr(
+    return attach(judged, modelled, "request_id", how="left").selectExpr(
         "request_id", STATION, "if(has_model, coalesce(fault, 'ok'), 'no_model') AS status", "records"
     )
 
 
+def _typed(record: Column) -> Column:
+    code = F.when(F.schema_of_variant(record["code"]) == "BIGINT", F.try_variant_get(record["code"], "$", "int"))
+    measures = {name: _number(record[text_name(name)]) for name in MEASURES}
+    return F.struct(*named({"ts": _time(record["ts"]), **measures, "code": code}))
+
+
 def _has_key(name: str) -> Column:
     return F.expr(f"exists(data, record -> record.{text_name(name)} IS NOT NULL)")
 

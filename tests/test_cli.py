@@ -5,8 +5,9 @@ import pytest
 
 from loadloom import cli
 from loadloom.domain import NOT_USE_POWER, POWER, STATION, WEEK
-from tests.comparing import assert_rows
-from tests.making import HOT, TWIN, readings
+from loadloom.sources.feeds import READINGS, UPDATES, UPLOADS
+from tests.comparing import assert_rows, assert_same_table
+from tests.making import END, HOT, STEP, TWIN, as_updates, numbered, readings, write_table
 
 
 @pytest.fixture
@@ -23,8 +24,9 @@ def test_from_csv_feeds_to_a_forecast(run, tmp_path):
 
     models = f"--models {tmp_path}/models"
     paths = f"--readings {tmp_path}/merged {models}"
-    assert run(f"tune {paths} --trials 2").where("is_best").count() == 1
-    assert run(f"tune {paths} --mode apply").first()["source"] == "tuned"
+    (winner,) = run(f'tune {paths} --grid {{"penalty":[30,300],"top_k":[20]}}').where("is_best").collect()
+    applied = run(f"tune {paths} --mode apply").first()
+    assert (applied["source"], applied["power_mape"]) == ("tuned", pytest.approx(winner["mape"], rel=1e-9))
     assert run(f"finetune {paths} --focus-days 1 7 --epochs 2").first()["epochs"] == 2
     assert_rows(run(f"list-models {models}").select(STATION, "versions", "focus_days"), [(HOT, 3, [1, 7])])
     assert "prev_power" in run(f"describe-model {models} --station {HOT}").first()["decoder_features"]
@@ -33,6 +35,29 @@ def test_from_csv_feeds_to_a_forecast(run, tmp_path):
     assert (steps[POWER] - steps[NOT_USE_POWER]).mean() == pytest.approx(10, abs=1)
 
 
+def test_ingested_uploads_can_be_trained_on(run, tmp_path):
+    content = pd.DataFrame(readings(HOT, 1400))[["ts", STATION, POWER]].to_csv(index=False)
+    uploads = write_table(tmp_path, UPLOADS, [{"file_id": 1, "file_name": "a.csv", "content": content}])
+    run(f"ingest --uploads {uploads} --out {tmp_path}")
+    report = run(f"train --readings {tmp_path}/uploaded_readings --models {tmp_path}/models")
+    assert_rows(report.select(STATION, "status", "data_points"), [(HOT, "trained", 1400)])
+
+
+def test_from_upserts_to_exported_and_scored_forecasts(run, tmp_path):
+    history, coming = readings(HOT, 1400), readings(HOT, WEEK, end=END + WEEK * STEP)
+    store = f"upsert --readings {write_table(tmp_path, READINGS, numbered(history[:-5]))} --out {tmp_path} --updates"
+    run(f"{store} {write_table(tmp_path / 'first', UPDATES, as_updates(history[-20:]))}")
+    paths = f"--readings {tmp_path}/readings --models {tmp_path}/models"
+    assert run(f"train {paths}").first()["data_points"] == 1400
+    published = run(f"forecast {paths}")
+
+    issued = f"--forecasts {tmp_path}/models/forecasts --out {tmp_path}"
+    assert_same_table(run(f"export-forecasts {issued}").select("step", POWER), published.select("step", POWER))
+    run(f"{store} {write_table(tmp_path / 'second', UPDATES, as_updates(coming))}")
+    overall = run(f"score {issued} --readings {tmp_path}/readings").where("horizon_day = 0").toPandas()
+    assert list(overall["points"]) == [WEEK, WEEK] and (overall["mape"] < 0.06).all()
+
+
 def test_a_query_runs_by_name_and_is_saved(run, odd_dir, tmp_path):
     run(f"query --name station_readiness --data {odd_dir} --out {tmp_path}/result")
     assert pd.read_parquet(tmp_path / "result")["can_train"].sum() == 3

@@ -1,5 +1,7 @@
 """The shared day-ahead model and its epoch loop."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ from loadloom.plans.day_ahead import DayAheadJob
 from loadloom.sources.feeds import LOAD_HISTORY
 from loadloom.sources.store import StoredTable
 from tests.comparing import assert_rows
-from tests.making import as_export, readings, write_table
+from tests.making import END, STEP, as_export, readings, usual_load, write_table
 
 
 def job_on(spark, folder, rows: list[dict]) -> DayAheadJob:
@@ -45,17 +47,41 @@ def test_the_tested_day_is_no_input_of_its_forecast(spark, tmp_path):
 def test_training_stops_fifteen_epochs_after_the_best(spark, odd_dir):
     history = day_ahead.train_with_early_stopping(spark, odd_dir).sort("epoch").toPandas()
     best = history["validation_loss"].idxmin()
-    assert list(history["epoch"]) == list(range(1, best + 17))
+    assert list(history["epoch"]) == list(range(1, min(best + 16, day_ahead.MAX_EPOCHS) + 1))
     assert list(history.index[history["is_best"]]) == [best]
     assert 0 < history["validation_loss"][best] < 0.5
 
 
 def test_an_input_without_samples_gives_no_rows_and_no_model(spark, tmp_path):
     job = job_on(spark, tmp_path, readings("short", WEEK - 1))
-    assert job.train_and_test().isEmpty() and job.train().isEmpty()
+    assert job.train_and_test().isEmpty() and job.train().isEmpty() and job.forecast().isEmpty()
     assert not job.table("day_ahead_model").exists()
 
 
+def test_weights_that_no_sample_trained_are_marked_and_not_served(spark, tmp_path):
+    job = job_on(spark, tmp_path, readings("just long enough to test", WEEK))
+    assert job.train_and_test().count() == DAY
+    assert not job.table("day_ahead_model").read().first()["is_trained"] and job.forecast().isEmpty()
+
+
+def test_the_coming_day_is_forecast_from_the_saved_model(spark, tmp_path):
+    job = job_on(spark, tmp_path, [*readings("a", 2 * WEEK), *readings("short", 2 * DAY)])
+    job.train(max_epochs=2)
+    later = [row for name in ("a", "new") for row in readings(name, WEEK, end=END + DAY * STEP)] + readings("short", 9)
+    job = replace(job, export_path=write_table(tmp_path / "later", LOAD_HISTORY, as_export(later)))
+    steps = job.forecast().sort("step").toPandas()
+    assert list(steps["energy_date"]) == [END + (DAY + step) * STEP for step in range(1, DAY + 1)]
+    np.testing.assert_allclose(steps["predicted"], 100 * steps["energy_date"].map(usual_load), 0.12)
+    assert_rows(job.table("skipped_stations").read(), [("new", "no_code"), ("short", "too_short")])
+
+
+def test_the_smallest_gains_keep_training_going(spark, tmp_path):
+    def run_pass(weights: np.ndarray) -> Pass:
+        return Pass(1.0, 0.5 - 1e-6 * min(weights[0], 5), weights + 1)
+
+    assert run_epochs(StoredTable(spark, str(tmp_path)), run_pass, np.zeros(1), max_epochs=50, patience=2) == [5.0]
+
+
 def test_a_stopped_training_resumes_from_its_last_saved_epoch(spark, tmp_path):
     losses, seen = [9.0, 5.0, 4.0, 4.5, 3.0, 3.0, 3.5, 1.0], []
 

@@ -39,7 +39,7 @@ def test_documents_are_whole_and_a_rerun_replaces_them(spark, either_dir, tmp_pa
     issued = [forecast for forecast in read_table(either_dir, FORECASTS) if forecast["predictions"]]
     expected = {forecast["forecast_id"]: document_of(forecast) for forecast in issued}
     assert {row["forecast_id"]: json.loads(row["document"]) for row in rows} == expected
-    files = Path(tmp_path).glob("forecast_documents/*/*.txt")
+    files = Path(tmp_path).glob("forecast_documents/*/*.json")
     lines = [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
     assert sorted(lines) == sorted(row["document"] for row in rows)
 

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
-from loadloom.models.kernels import map_adjacent_groups
-from loadloom.operators.features import FEATURE_REACH, with_all_features
-from loadloom.operators.ranking import ROW_NO
-from loadloom.operators.series import BLOCK, PIECE
+from loadloom.models.training_table import TrainingTable
+from loadloom.operators.features import with_all_features
+from loadloom.operators.groups import attach_wide
+from loadloom.operators.merging import merge_feeds
+from loadloom.operators.series import BLOCK
 from loadloom.plans import evaluation, features, preparation
 from loadloom.plans.training import TrainingJob
+from loadloom.sources import requests
+from loadloom.sources.feeds import DEVICES, METERS, REQUESTS
 from tests.comparing import assert_same_table
-from tests.making import HOT, ODD_BLOCK_ROWS
+from tests.making import HOT
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -25,22 +28,45 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that plans as it would for tables of any size."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def test_all_features_share_one_shuffle_and_stay_in_the_jvm(spark, data_dir):
     plan = plan_of(features.build_feature_table(spark, data_dir))
     assert plan.count(f"Exchange hashpartitioning({STATION}") == 1
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
-@pytest.mark.parametrize("size", [ODD_BLOCK_ROWS, 10_000], ids=["in-blocks", "whole"])
-def test_wide_feature_rows_reach_the_models_whole_and_unsorted(spark, odd_dir, block_rows, size):
-    block_rows(size)
+def test_wide_feature_rows_reach_the_models_whole_and_unsorted(spark, odd_dir):
     job = TrainingJob.on_tables(spark, odd_dir)
-    blocks = job.series.derived_blocks(lambda series: with_all_features(series, job.holidays), FEATURE_REACH, 1000)
-    keys = [STATION, PIECE, BLOCK]
-    counted = map_adjacent_groups(blocks, keys, ROW_NO, lambda block: [{"count": len(block["ts"])}], "count long")
+    table = TrainingTable.of(job.series, job.holidays)
+    counted = table.map(table.series.whole_or_cut(), lambda rows, *_: [{"count": len(rows.values)}], "count long")
     plan = plan_of(counted)
     assert not re.search("Sort|Exchange", plan[: plan.index("Window")])
-    assert_same_table(counted, blocks.groupBy(*keys).count())
+    assert_same_table(counted.drop(BLOCK), job.readings.where(f"{STATION} != 'powerless'").groupBy(STATION).count())
+
+
+def test_the_merge_shuffles_each_feed_once(without_broadcasts, odd_dir):
+    feeds = METERS.load(without_broadcasts, odd_dir), DEVICES.load(without_broadcasts, odd_dir)
+    assert plan_of(merge_feeds(*feeds)).count("Exchange") == 2
+
+
+def test_wide_facts_follow_a_hot_station_to_several_tasks(without_broadcasts):
+    rows = without_broadcasts.range(3000).selectExpr("id", f"if(id < 2990, 'hot', 'other') AS {STATION}")
+    facts = without_broadcasts.createDataFrame([("hot", 1), ("other", 2)], f"{STATION} string, fact int")
+    joined = attach_wide(rows, facts, "id").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined["id"]) == list(range(3000)) and joined["fact"].sum() == 3010
+    assert joined["task"].value_counts(normalize=True).max() < 0.6
+
+
+def test_a_body_is_parsed_once(spark, data_dir):
+    assert plan_of(requests.unpack(REQUESTS.load(spark, data_dir)), "formatted").count("parseJson") == 1
 
 
 def test_the_decomposition_adds_no_pass_to_the_four_of_the_features(spark, data_dir):

@@ -10,11 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.domain import DAY, MEASURES, POWER, PREFIXES, STATION, TARGETS, WEEK
+from loadloom.domain import DAY, MEASURES, POWER, PREFIXES, STATION, TARGETS, WEEK, Horizon
 from loadloom.models import week_training
 from loadloom.models.boosting import boosted_gains
+from loadloom.models.week_model import WeekModel
 from loadloom.operators.decomposition import DECOMPOSITION_FEATURES
-from loadloom.plans import cycle, forecasting, tuning
+from loadloom.plans import cycle, features, forecasting, tuning
 from loadloom.plans.training import FineTuning, TrainingJob
 from loadloom.sources.feeds import HOLIDAYS, READINGS, REQUESTS, TRIALS, UPDATES
 from loadloom.streaming.requests import answer_requests
@@ -127,6 +128,51 @@ def test_a_long_history_is_scored_on_all_its_validation_samples(spark, tmp_path)
     assert job.train().first()["power_mape_by_day"] == pytest.approx([0] * 6 + [expected], abs=1e-6)
 
 
+def test_models_learn_from_the_prepared_training_table_and_keep_its_bounds(spark, odd_dir, trained_odd):
+    table = features.prepare_training_table(spark, odd_dir).where(F.col(STATION) == HOT).toPandas()
+    table = table.sort_values(["energy_date", "reading_id"])
+    origins = table[WEEK - 1 :][: (len(table) - 2 * WEEK + 1) * 4 // 5]
+    saved = trained_odd.models().where(F.col(STATION) == HOT).toPandas().iloc[0]
+    model = WeekModel.from_record(saved)
+    for feature, lower, upper in zip(model.features, model.lower_bounds, model.upper_bounds):
+        if (name := feature["name"]) in table:
+            expected = origins[name].mean(), origins[name].std(ddof=0), table[name].min(), table[name].max()
+            assert (feature["mean"], feature["std"], lower, upper) == pytest.approx(expected, abs=1e-6)
+    names = [feature["name"] for feature in model.features]
+    at_bounds, beyond = model.encode(names, np.array([model.upper_bounds, model.upper_bounds + 1e6]))
+    assert list(at_bounds) == list(beyond) and at_bounds.min() < 2
+
+
+def test_models_of_two_horizons_share_a_folder_and_forecast_their_own_lengths(odd):
+    daily = replace(odd, horizon=Horizon(5 * DAY, DAY))
+    daily.train()
+    report = daily.report().where(F.col(STATION) == "week").first()
+    assert (report["status"], report["training_samples"], len(report["power_mape_by_day"])) == ("trained", DAY + 1, 1)
+    steps = forecasting.publish(odd).toPandas()
+    sizes = steps.groupby([STATION, "past_steps"]).size()
+    assert (dict(sizes[HOT]), dict(sizes["week"])) == ({5 * DAY: DAY, WEEK: WEEK}, {5 * DAY: DAY})
+    own = steps[(steps[STATION] == HOT) & (steps["future_steps"] == DAY)]
+    assert by_hand.mape(own[POWER], 100 * own["ts"].map(making.usual_load)) < 0.08
+    with pytest.raises(ValueError, match="whole days"):
+        Horizon(WEEK, 100)
+
+
+def test_an_extra_column_that_drives_the_load_is_selected(spark, tmp_path):
+    rows = pd.DataFrame(readings("a", 3 * WEEK)).assign(label=1, kWh_energy=2)
+    rows["spot price"] = np.random.default_rng(0).integers(0, 10, len(rows))
+    rows[POWER] += 30 * rows["spot price"]
+    rows.to_csv(tmp_path / "readings.csv", index=False)
+    job = TrainingJob(spark, f"{tmp_path}/readings.csv", None, f"{tmp_path}/models")
+    best_apart_from_loads = job.select_features().where("feature NOT LIKE '%power%'").sort("feature_rank").first()
+    assert best_apart_from_loads["feature"] == "spot price" and best_apart_from_loads["gain"] > 0
+    job.train()
+    report = job.extra_column_report().select("column_name", "is_candidate", "mean", "in_encoder")
+    refused = [(name, False, None, False) for name in ("label", "kWh_energy")]
+    assert_rows(report, [("spot price", True, rows["spot price"].mean(), True), *refused])
+    forecasting.publish(job)
+    assert forecasting.forecasts_table(spark, job.model_dir).read().first()["missing_features"] == []
+
+
 def test_logged_parameters_shape_the_next_version(spark, odd):
     params = {"top_k": 10, "use_stl": False, "power_weight": 1.5}
     log = [{STATION: HOT, "mape": 0.3, "params": {"top_k": 70}}, {STATION: HOT, "mape": 0.1, "params": params}]
@@ -155,6 +201,16 @@ def test_fine_tuning_follows_a_changed_station_and_keeps_its_scalers(spark, odd)
     assert (child["features"], child["target_stds"]) == (parent["features"], parent["target_stds"])
 
 
+def test_focus_days_move_their_own_days_most(odd):
+    job = replace(odd, station_id=HOT)
+    samples, parent = job.samples(job.series), job.models().withColumn("slopes", F.expr("transform(slopes, x -> 0d)"))
+    first, last = (
+        np.abs(np.reshape(FineTuning(days, epochs=1).run(samples, parent).first()["slopes"], (-1, 7))).sum(axis=0)
+        for days in ((1, 1), (7, 7))
+    )
+    assert first[0] > 2 * last[0] and last[6] > 2 * first[6]
+
+
 def test_random_trials_repeat_with_their_seed_and_cover_the_space(spark):
     stations = spark.range(20).selectExpr(f"string(id) AS {STATION}")
     first, again, other = (
@@ -194,7 +250,7 @@ def test_a_search_survives_failed_trials_and_skips_finished_ones(odd):
 
 def test_a_learning_rate_above_a_full_step_is_refused(odd):
     with pytest.raises(ValueError, match="learning rate"):
-        week_training.fine_tune(None, odd.registry.newest(), (), epochs=1, rate=1.5, patience=1)
+        week_training.fine_tune(None, odd.registry.newest(), F.array(), epochs=1, rate=1.5, patience=1)
 
 
 def test_boosting_finds_the_columns_that_matter():
@@ -231,7 +287,7 @@ def test_requests_are_served_from_their_own_records(spark, odd, tmp_path):
     np.testing.assert_allclose(steps[POWER][:WEEK], steps[POWER][WEEK:])
     assert steps[POWER].mean() == pytest.approx(300 * np.mean(steps["ts"].map(making.usual_load)), rel=0.3)
 
-    files = Path(odd.model_dir).glob("response_documents/*/*.txt")
+    files = Path(odd.model_dir).glob("response_documents/*/*.json")
     documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [len(document["predictions"]) for document in documents] == [WEEK, WEEK]
     assert "power_lag7d" in documents[0]["metadata"]["missing_columns_filled"]
@@ -240,6 +296,15 @@ def test_requests_are_served_from_their_own_records(spark, odd, tmp_path):
     assert_rows(responses.select("request_id", "reason"), list(enumerate(reasons, 1)))
 
 
+def test_every_served_request_keeps_one_document_across_batches(spark, odd, tmp_path):
+    first, second = (write_table(tmp_path / str(i), REQUESTS, odd_requests()[i : i + 1]) for i in range(2))
+    for path in (first, second, first):
+        forecasting.serve(spark, path, odd.model_dir, odd.holidays)
+    files = Path(odd.model_dir).glob("response_documents/*/*.json")
+    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert sorted(document["metadata"]["request_id"] for document in documents) == [1, 2]
+
+
 def test_a_restarted_request_stream_answers_each_request_once(spark, odd, tmp_path):
     for part, requests in enumerate([odd_requests()[2:], odd_requests()[:2]]):
         path = write_table(tmp_path, REQUESTS, requests, part)
