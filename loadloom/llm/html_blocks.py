@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Where a block stands: in an element that is marked as something else than the article, beside the element that
@@ -23,7 +24,7 @@ _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S+|\b(?:article|entry|p
 
 # Elements by their part in HTML: those without readable content, those that hold one paragraph, those that group
 # paragraphs, and those that end an open sibling.
-_UNREAD = set("script style title template noscript iframe object svg canvas video audio select textarea button".split())
+_UNREAD = {*"script style title template noscript iframe object svg canvas video audio select textarea button".split()}
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _PARAGRAPHS = {*_HEADINGS, *"p pre blockquote ul ol li dl dt dd figure figcaption caption address summary".split()}
 _LANDMARKS = {"nav", "header", "footer", "aside"}
@@ -36,15 +37,16 @@ _BLOCKS = {
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}}
 
-# Words in a class, id or role that name the parts of a page around its article.
-_ASIDE_WORDS = set(
+# Words in a class, id or role that name the parts of a page around its article. The long ones count in compounds too.
+_ASIDE_WORD = re.compile(
     """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer contentinfo copyright
-    sidebar aside complementary widget related recommended share social byline
-    notice cookie cookies consent banner popup modal dialog alert newsletter subscribe signup login search
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies responses discussion
-    """.split()
+    ad|ads|alert|aside|header|login|modal|reply|replies|search|share|side|signup|social|topbar
+    |.*nav|nav(bar|igation)|ad(box|slot|unit)
+    |.*(advert|banner|breadcrumb|byline|comment|complementary|consent|contentinfo|cookie|copyright|dialog|discussion
+       |footer|masthead|menu|newsletter|notice|pagination|popup|promo|recommend|related|responses|sidebar|sponsor
+       |subscribe|widget).*
+    """,
+    re.VERBOSE,
 )
 
 # A form or a misleadingly named element wraps the article if it holds a headline and this many characters of prose.
@@ -71,6 +73,8 @@ class _Element:
     parent: _Element | None
     aside: bool = False
     article: _Element | None = None
+    in_section: bool = False
+    is_leaf: bool = True
     prose: float = 0
     has_headline: bool = False
 
@@ -90,38 +94,46 @@ def text_blocks(html: str) -> list[Block]:
         element.aside |= element.parent.aside
 
     body = _holder_of_most_prose(found) or elements[0]
-    places = {elements[0]: UNPLACED if body.parent is None else BESIDE}
+    inside = {body}
     for element in elements[1:]:
-        alike = (element.parent, element.tag, element.names) == (body.parent, body.tag, body.names)
-        continues_body = element is body or (alike and (element.names != "" or element.tag == "section"))
-        places[element] = SET_ASIDE if element.aside else WITHIN if continues_body else places[element.parent]
-    blocks = [
-        Block(text, text.count(" ") + 1, density, int(element.tag in _HEADINGS), places[element])
-        for element, text, density in found
-    ]
-    if (number := _headline(blocks, [element.tag for element, _, _ in found])) is not None:
-        blocks[number] = blocks[number]._replace(heading=2, place=places[body])
+        if element.parent in inside or (_are_alike(element, body) and (body.names or body.tag == "section")):
+            inside.add(element)
+
+    blocks, within = [], WITHIN if body.parent else UNPLACED
+    for element, text, density in found:
+        place = SET_ASIDE if element.aside else within if element in inside else BESIDE
+        blocks.append(Block(text, text.count(" ") + 1, density, int(element.tag in _HEADINGS), place))
+    if (number := _headline(blocks, [element for element, _, _ in found], inside)) is not None:
+        blocks[number] = blocks[number]._replace(heading=2, place=within)
     return blocks
 
 
-def _headline(blocks: list[Block], tags: list[str]) -> int | None:
+def _are_alike(one: _Element, other: _Element) -> bool:
+    return one is not other and (one.parent, one.tag, one.names) == (other.parent, other.tag, other.names)
+
+
+def _headline(blocks: list[Block], elements: list[_Element], inside: set[_Element]) -> int | None:
     """The last h1 before the body's longest block, unless a menu lies between it and the body."""
     longest = max(range(len(blocks)), key=lambda number: (blocks[number].place, blocks[number].words), default=-1)
-    first = next((number for number, block in enumerate(blocks) if block.place > BESIDE), 0)
     for number in range(longest, -1, -1):
-        if tags[number] == "h1" and blocks[number].place != SET_ASIDE:
+        if elements[number].tag == "h1" and not elements[number].aside:
             return number
-        if number < first and blocks[number].link_density == 1:
+        if elements[number] not in inside and blocks[number].link_density == 1:
             break
     return None
 
 
 def _holder_of_most_prose(found: list[tuple[_Element, str, float]]) -> _Element | None:
+    # Some pages write their paragraphs as a run of alike divs.
+    neighbours = pairwise(element for element, _, _ in found)
+    runs = (pair for pair in neighbours if _are_alike(*pair) and pair[0].tag == "div" and pair[0].parent.parent)
+    paragraph_divs = {element for pair in runs if pair[0].is_leaf and pair[1].is_leaf for element in pair}
+
     scores, headlined, holders, after_headline = Counter(), set(), {}, False
     for element, text, density in found:
         if not element.aside:
             holder = element
-            while holder.tag in _PARAGRAPHS:
+            while holder.tag in _PARAGRAPHS or holder in paragraph_divs:
                 holder = holders.get(holder, holder.parent)
             holders[element] = holder
             holder = holder.article or holder
@@ -183,10 +195,14 @@ def _is_ended(open_tag: str, new_tag: str) -> bool:
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     names = " ".join(_NAMES.findall(attributes))
-    marks = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} & _ASIDE_WORDS if names else set()
-    marks |= {tag} & _ASIDE_TAGS
-    if parent.article:
+    words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))
+    marks = set(filter(_ASIDE_WORD.fullmatch, words)) | ({tag} & _ASIDE_TAGS)
+    if parent.in_section:
         marks.discard("header")
-    element = _Element(tag, names, parent, bool(marks or (attributes and _HIDDEN.search(attributes))))
+    # By the HTML standard, an article within an article is a comment on it or the like.
+    is_aside = marks or (tag == "article" and parent.article) or (attributes and _HIDDEN.search(attributes))
+    element = _Element(tag, names, parent, bool(is_aside))
     element.article = parent.article or (element if tag == "article" else None)
+    element.in_section = parent.in_section or tag in ("article", "main", "section")
+    parent.is_leaf = False
     return element

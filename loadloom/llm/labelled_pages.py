@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.llm.html_blocks import text_blocks
 
-PAGES_PER_LAYOUT = 80
+PAGES_PER_LAYOUT = 160
 
 _LINK = "a href=/"
 _SUBHEADING = "h2|h3|h4|h5|h6"
@@ -52,7 +52,7 @@ def _page(random: Random, elements: dict[str, str]) -> str:
         return maybe(titled, some(_SUBHEADING, "other", 1, 4)) + "".join(items)
 
     def passage() -> str:
-        prose, brief = some("p", "main", 16, 120), some("p", "main", 1, 15)
+        prose, brief = some("p", "main", 16, 120), some("p", "main", 1, 10)
         cited = f"<p>{some('i', 'main', 3, 30)} {some(_LINK, 'main', 1, 8)}</p>"
         listed = f"<ul>{some('li', 'main', 1, 3)}{some('li', 'main', 1, 12)}</ul>"
         return maybe(0.3, some(_SUBHEADING, "main", 1, 8)) + random.choice([prose, prose, brief, cited, listed])
@@ -75,6 +75,6 @@ def _page(random: Random, elements: dict[str, str]) -> str:
     after = [
         maybe(optional if headline else 0.0, part("comments", comments)),
         maybe(0.5, part("sidebar", links(7, 0.5))),
-        maybe(0.8, part("bottom", maybe(1 - optional, links(2, 0.0)) + some("p", "other", 2, 14))),
+        maybe(0.8, part("bottom", maybe(1 - optional, links(6, 0.0)) + some("p", "other", 2, 14))),
     ]
     return maybe(0.8, "".join(before)) + story + maybe(0.8, "".join(after))

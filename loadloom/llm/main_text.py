@@ -24,6 +24,9 @@ MEASURES = (*SHALLOW_MEASURES, "heading", "place")
 # The most labelled pages that a tree is fitted on.
 SAMPLE_PAGES = 2000
 
+# A leaf needs this many labelled blocks, so that no rule rests on one odd page.
+_LEAF_BLOCKS = 8
+
 _BLOCKS = "array<struct<text: string, words: int, link_density: double, heading: int, place: int>>"
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -60,7 +63,7 @@ def train_block_tree(
 
     examples = _with_blocks(pages, "blocks").select(F.inline(F.transform("blocks", example)))
     examples = examples.select(array_to_vector("values").alias("features"), "label").persist()
-    learner = DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=4, impurity="entropy", seed=0)
+    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=_LEAF_BLOCKS, impurity="entropy", seed=0)
     try:
         if examples.isEmpty():
             return False

@@ -1,5 +1,7 @@
 """Main-text extraction, on made-up pages that the tree was not trained on."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,10 @@ LAYOUTS = {
     "in a form": f"<form><div>{MENU}</div><div>{STORY}<h3>Related</h3>{MENU}</div><div>{NOTICE}</div></form>",
     "table": f"<table><tr><td colspan=2>Site<tr><td>{MENU}<td>{STORY}<td>{NOTICE}<tr><td>Imprint</table>",
     "headline apart": f"<div class=a>{MENU}</div><h1>{LINES[0]}</h1><div class=b>{BODY}</div><div class=c>Imprint</div>",
+    "divs as paragraphs": f"<div>{MENU}</div><div><h1>{LINES[0]}</h1><div>{'</div><div>'.join(LINES[1:])}</div></div>"
+    f"<div>{NOTICE}</div>",
+    "nested comments": f"<div id=topnav>Home</div><article>{STORY}<article>{NOTICE}</article><ol class=commentlist>"
+    f"<li>{NOTICE}</ol></article>",
     "flat": f"{MENU}{STORY}{MENU}<p>All rights reserved</p>",
 }
 
@@ -70,6 +76,17 @@ def test_the_tree_weighs_words_and_links_of_a_block_and_of_its_neighbours(tree):
     assert len(shallow) == 4
 
 
+def test_whatever_its_neighbours_no_aside_is_kept_and_no_paragraph_of_the_article_lost(spark, tree):
+    kinds = ("<p>{}</p>", "<h2>{}</h2>", "<p><a href=x>{}</a></p>")
+    others = ["", *(kind.format("other " * words) for kind in kinds for words in (1, 5, 12, 60))]
+    pages = [
+        f"<aside>{before}{after}</aside><article><p>{'main ' * words}</p></article><footer>{after}{before}</footer>"
+        for before, after, words in product(others, others, (1, 8, 40))
+    ]
+    texts = [row.text for row in extract_main_text(documents(spark, pages, SCHEMA), tree).collect()]
+    assert {tuple(set(text.split())) for text in texts} == {("main",)}
+
+
 def test_the_labels_decide_what_is_kept(spark):
     rows = [(f"<p>{prose(n, n)}<p><a href=x>link {n}</a>", f"link {n}") for n in range(1, 30)] + [(None, None)]
     links_only = train_block_tree(spark.createDataFrame(rows, "html string, main_text string"), SHALLOW_MEASURES)
