@@ -4,6 +4,8 @@ A stage takes a session, the documents and the data folder. All but the last ret
 Null ids, repeated rows, extra columns and empty tables are handled as the stage's operator says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from loadloom.llm.language import identify_languages, train_dictionaries
 from loadloom.llm.lines import remove_boilerplate
 from loadloom.llm.packing import pack_documents
 from loadloom.llm.queries import read_table, word_vocabulary
-from loadloom.sources.workspace import materialize
+from loadloom.sources.workspace import settle
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = settle(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
