@@ -49,7 +49,7 @@ def test_the_gains(assert_same_when_cut):
 def test_the_week_model(assert_same_when_cut):
     def model(spark, folder):
         trained = TrainingJob.on_tables(spark, folder).train()
-        return trained.select("features.name", "features.std", "upper_bounds", "shapes", "slopes", "power_mape_by_day")
+        return trained.select("loss", "features.name", "features.std", "upper_bounds", "shapes", "slopes")
 
     assert_same_when_cut(model, weeks=14, size=2 * WEEK + 1)
 
