@@ -4,7 +4,6 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,6 @@ from loadloom.plans import (
     features,
     forecasting,
     ingestion,
-    networks,
     preparation,
     sampling,
     training,
@@ -63,7 +61,6 @@ _OPTIONS = {
     "epochs": {"type": int, "help": "the most epochs to run"},
     "learning_rate": {"type": float, "help": "share of a full Newton step that an epoch takes, at most 1"},
     "focus_days": {"type": int, "nargs": "+", "help": "horizon days whose weight is doubled"},
-    "settings": {"type": json.loads, "help": 'network settings to change, such as {"hidden_dim": 64}'},
     "purge": {"action": "store_true", "help": "leave out training samples that overlap the validation weeks"},
     "then_finetune": {"action": "store_true", "help": "fine-tune each winner on its own weak horizon days"},
     "as_json": {"action": "store_true", "help": "write JSON documents instead of CSV rows"},
@@ -73,7 +70,7 @@ _OPTIONS = {
 
 _QUERY_MODULES = (
     *(ingestion, preparation, features, sampling, baselines, training, tuning, forecasting, cycle, day_ahead),
-    *(networks, evaluation, catalog, meter_streams, update_streams, request_streams),
+    *(evaluation, catalog, meter_streams, update_streams, request_streams),
 )
 
 _COMMANDS: list[Callable[..., DataFrame]] = []
@@ -254,24 +251,6 @@ def forecast_day_ahead(spark, export, out, holidays=None):
     return DayAheadJob(spark, export, holidays, out).forecast()
 
 
-@command
-def week_networks(spark, readings, models, holidays=None, station=None, settings=None):
-    """Train an encoder-decoder network per station and write its forecast of the coming week."""
-    job = TrainingJob(spark, readings, holidays, models, station)
-    report = networks.train_week_networks(job, replace(networks.WEEK_SETTINGS, **(settings or {})))
-    networks.forecast_with_week_networks(job)
-    return report
-
-
-@command
-def day_network(spark, export, out, holidays=None, settings=None):
-    """Train the stacked network that all stations share and write its forecast of the coming day."""
-    job = DayAheadJob(spark, export, holidays, out)
-    report = networks.train_day_network(job, replace(networks.DAY_SETTINGS, **(settings or {})))
-    networks.forecast_with_day_network(job)
-    return report
-
-
 @command
 def stream_merge(spark, meters, devices, out, files_per_batch=None, interval=None):
     """Keep both targets current from the live meter and device feeds."""

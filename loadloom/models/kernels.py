@@ -78,11 +78,6 @@ def sum_arrays(column: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
 
 
-def mean_arrays(column: str, weight: str) -> Column:
-    """The weighted mean counterpart of :func:`sum_arrays`."""
-    return vector_to_array(Summarizer.mean(array_to_vector(F.col(column)), F.col(weight)))
-
-
 def pack(values: np.ndarray, dtype: type = np.float64) -> bytes:
     """An array as bytes, which Spark moves and stores far faster than as a list of numbers."""
     return np.ascontiguousarray(values, dtype).tobytes()

@@ -28,7 +28,7 @@ from loadloom.operators.decomposition import DECOMPOSITION_FEATURES
 from loadloom.operators.features import CALENDAR_FEATURES, CODE_PREFIX, FEATURES, HOLIDAY_FEATURES, with_all_features
 from loadloom.operators.groups import Groups
 from loadloom.operators.quantiles import MEASURE, counted_quantiles
-from loadloom.operators.ranking import LENGTH, ROW_NO
+from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.readings import apply_series_defaults
 from loadloom.operators.scaling import fit_scalers
 from loadloom.operators.series import Series
@@ -103,8 +103,8 @@ class TrainingTable:
         return map_stations(blocks, on_cleaned, schema, self.facts)
 
     def as_rows(self, names: Sequence[str]) -> DataFrame:
-        """The numbered rows with their cleaned targets and features as columns, the latter under these names."""
-        order = {name: dict(self.series.small.dtypes)[name] for name in (*self.series.order, ROW_NO, LENGTH)}
+        """The cleaned targets and features as ordinary columns, the latter under these names."""
+        order = {name: dict(self.series.small.dtypes)[name] for name in self.series.order}
         columns = order | dict.fromkeys((*TARGETS, *names), "double")
 
         def as_arrays(cleaned: Cleaned, block: Record, agree: Agree) -> Iterator[Record]:

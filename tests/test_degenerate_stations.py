@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from loadloom.domain import DAY, NOT_USE_POWER, POWER, STATION, TARGETS, WEEK
-from loadloom.plans import baselines, features, forecasting, networks
+from loadloom.plans import baselines, features, forecasting
 from loadloom.plans.training import FineTuning, TrainingJob
 from loadloom.sources.feeds import HOLIDAYS, READINGS, TRIALS
 from tests.making import END, numbered, readings, write_table
@@ -55,12 +55,6 @@ def test_only_a_constant_load_leaves_every_feature_without_gain(spark, folder):
     assert set(FAULTS) - set(gains[STATION][gains["gain"] > 0]) == {"idle", "exporting", "one value", "tiny"}
 
 
-def test_networks(spark, folder):
-    settings = networks.NetworkSettings(epochs=1)
-    report = networks.train_week_networks(TrainingJob.on_tables(spark, folder), settings)
-    assert_finite_for_all(report.withColumnRenamed("network", STATION).toPandas(), ["validation_loss"])
-
-
 def test_robust_decomposition(spark, folder):
     parts = features.stl_decomposition(spark, folder).where(f"target = '{POWER}'").toPandas()
     assert_finite_for_all(parts, ["trend", "seasonal", "resid"])
