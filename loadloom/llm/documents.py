@@ -27,3 +27,13 @@ def unwrapped(rows: DataFrame, **changed: Column) -> DataFrame:
     for name, value in ({"text": F.col("text")} | changed).items():
         row = row.withField(name, value)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """For findings that grow with the corpus. Spark goes by their packed size, a fiftieth of that in memory."""
+    return findings.hint("merge")
+
+
+def in_few_files(findings: DataFrame) -> DataFrame:
+    """For findings that are about to be written and are far smaller than what their tasks have read."""
+    return findings.hint("rebalance")

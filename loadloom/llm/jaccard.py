@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from loadloom.llm.arrays import offsets_of, owners, raw_bytes, runs
 from loadloom.llm.components import component_roots
 from loadloom.llm.divide_skip import divide_skip
-from loadloom.llm.documents import ROW_KEY_TYPE, row_key, unwrapped, wrapped
+from loadloom.llm.documents import ROW_KEY_TYPE, in_few_files, never_broadcast, row_key, unwrapped, wrapped
 from loadloom.llm.inverted_lists import LIST_TYPE, InvertedLists
 from loadloom.llm.shards import arrow_schema, as_batch, shard_bytes, shard_count
 from loadloom.operators.groups import attach
-from loadloom.sources.workspace import materialize
+from loadloom.sources.workspace import materialize, settle
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -56,9 +56,12 @@ def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, perce
 
     Of rows that have both their id and their text in common, any one stays.
     """
-    keepers = _classes(documents, width, percent).where(F.col("key") == F.col("root")).select("key")
-    distinct = wrapped(documents).dropDuplicates(["key"])
-    return unwrapped(distinct.join(materialize(keepers.distinct(), "keepers"), "key", "left_semi"))
+
+    def keepers() -> DataFrame:
+        return _classes(documents, width, percent).where(F.col("key") == F.col("root")).select("key").distinct()
+
+    kept = never_broadcast(settle(documents.sparkSession, keepers, "keepers"))
+    return unwrapped(wrapped(documents).dropDuplicates(["key"]).join(kept, "key", "left_semi"))
 
 
 def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -66,7 +69,7 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
         raise ValueError(f"The similarity must be above 0 and at most 100 percent, not {percent}")
     texts = documents.select(row_key().alias("key"), "text")
     n_ranges = shard_count(texts, shard_bytes(documents.sparkSession))
-    rows = materialize(InvertedLists(width, percent).run(texts, ["key"], n_ranges), "inverted-lists")
+    rows = materialize(in_few_files(InvertedLists(width, percent).run(texts, ["key"], n_ranges)), "inverted-lists")
 
     equal = rows.where(F.col("n_shingles") > 0).groupBy("digest")
     sets = equal.agg(
