@@ -50,7 +50,8 @@ def feature_gains(series: Series, holidays: DataFrame, max_trees: int = MAX_TREE
     def learn(cleaned: Cleaned, rows: Record, agree: Agree) -> Iterator[Record]:
         sample, (lowest, highest) = cleaned.values[rows["is_drawn"]], cleaned.bounds[:, 0]
         columns, extent = (sample / units_of(cleaned.bounds)).T[len(TARGETS) :], highest - lowest or 1.0
-        gains = boosted_gains(columns, (sample[:, 0] - lowest) / extent, rows["trains"][rows["is_drawn"]], max_trees, agree)
+        target, trains = (sample[:, 0] - lowest) / extent, rows["trains"][rows["is_drawn"]]
+        gains = boosted_gains(columns, target, trains, max_trees, agree)
         with np.errstate(over="ignore"):
             gains = np.nan_to_num(gains * extent * extent)
         if rows[BLOCK] == 0:

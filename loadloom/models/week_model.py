@@ -111,10 +111,9 @@ class WeekModel:
         place = {name: LEADING_INPUTS + index for index, name in enumerate(sums.names)}
         ranking = ranking or sorted(place, key=lambda name: (-round(abs(correlations[place[name]]), 9), name))
         allowed = place.keys() - (() if params["use_stl"] else DECOMPOSITION_FEATURES)
-        best = [name for name in ranking if name in allowed][: params["top_k"]]
+        chosen = {*[name for name in ranking if name in allowed][: params["top_k"]], *PREVIOUS_FEATURES}
         features = [
-            {"name": name, "mean": means[place[name]], "std": stds[place[name]]}
-            for name in dict.fromkeys([*best, *PREVIOUS_FEATURES])
+            {"name": name, "mean": means[place[name]], "std": stds[place[name]]} for name in ranking if name in chosen
         ]
         curvature, pull = _standardized(sums, features)
         eigenvalues, axes = np.linalg.eigh(curvature)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.domain import STATION, TARGETS, WEEK_HORIZON, Horizon
+from loadloom.domain import STATION, TARGETS, Horizon
 from loadloom.functions.numbers import training_count
 from loadloom.models.kernels import Record, pack, sum_arrays, units_of, window_sums
 from loadloom.models.stations import Agree, median_size, size_counts
@@ -57,10 +57,10 @@ class WeekSamples:
     def parts(self) -> DataFrame:
         """Every validation row with a copy of its station's training row."""
         addressed = self.training.withColumn("part", F.explode("parts")).drop("parts")
-        return spread(self.validation, STATION, "part").join(addressed, [STATION, "part"])
+        return spread(self.validation, STATION, "part").join(addressed.hint("merge"), [STATION, "part"])
 
 
-def week_samples(series: Series, holidays: DataFrame, horizon: Horizon = WEEK_HORIZON, purge: bool = False) -> WeekSamples:
+def week_samples(series: Series, holidays: DataFrame, horizon: Horizon, purge: bool = False) -> WeekSamples:
     """Clean series of raw readings, derive their features and reduce them, for the stations that can train.
 
     With ``purge``, training leaves out the samples whose future overlaps that of a validation sample.

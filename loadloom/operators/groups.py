@@ -46,7 +46,9 @@ def attach(
     return salted_rows.join(salted_facts, [*keys, "salt"], how).drop("salt")
 
 
-def attach_wide(rows: DataFrame, facts: DataFrame, spread_by: Column | str, keys: Sequence[str] = (STATION,)) -> DataFrame:
+def attach_wide(
+    rows: DataFrame, facts: DataFrame, spread_by: Column | str, keys: Sequence[str] = (STATION,)
+) -> DataFrame:
     """:func:`attach` for facts too large to copy lightly: a group gets only as many salts as its rows call for."""
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_WIDE_FACT).alias("salts"))
     salted_rows = attach(rows, counts, spread_by, keys).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts"))

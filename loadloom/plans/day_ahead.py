@@ -124,9 +124,9 @@ class DayAheadJob:
         with temporary_tables(self.spark):
             recent = materialize(load_export.prepared_load(export, self.holidays).tail(PAST).rows, "recent")
             known = already_numbered(recent, LOAD_ORDER).at_least(PAST).lengths.join(codes, STATION, "left")
-            reason = f"CASE WHEN {LENGTH} IS NULL THEN 'too_short' WHEN station_enc IS NULL THEN 'no_code' END AS reason"
+            reason = F.when(F.isnull(LENGTH), "too_short").when(F.isnull("station_enc"), "no_code").alias("reason")
             stations = export.select(STATION).distinct().join(known, STATION, "left")
-            self.table("skipped_stations").replace(stations.selectExpr(STATION, reason).dropna())
+            self.table("skipped_stations").replace(stations.select(STATION, reason).dropna())
             series = already_numbered(recent.join(codes, STATION), LOAD_ORDER)
             steps = day_ahead.forecast_next_day(series, self.holidays, scaler, np.array(saved["weights"]))
             return self.table("predictions").replace(codes.join(steps, STATION))

@@ -48,7 +48,8 @@ class FineTuning:
     def focus(self) -> Column:
         """The focus days for the row of a parent model."""
         if self.focus_days is None:
-            return F.expr("array_compact(transform(power_mape_by_day, (mape, i) -> if(mape > power_mape, i + 1, null)))")
+            weak_or_null = F.expr("transform(power_mape_by_day, (mape, i) -> if(mape > power_mape, i + 1, null))")
+            return F.array_compact(weak_or_null)
         return F.lit(list(self.focus_days)).cast("array<int>")
 
 
@@ -129,7 +130,8 @@ class TrainingJob:
         series = self.series
         with temporary_tables(self.spark):
             if self.registry.table.exists():
-                series = as_series(self.readings.join(self.models(), STATION, "left_anti"), READING_ORDER, self.readings)
+                unmodelled = self.readings.join(self.models(), STATION, "left_anti")
+                series = as_series(unmodelled, READING_ORDER, self.readings)
             self.registry.register(train_with_defaults(self.samples(series)))
         return self.models()
 

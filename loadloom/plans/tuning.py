@@ -57,7 +57,8 @@ def grid_trials(space: Space = FEATURE_GRID, limit: int = DEFAULT_TRIALS, seed:
     space = _completed(space)
     sizes = [len(values) for values in space.values()]
     numbers = range(math.prod(sizes))
-    picks = zip(*np.unravel_index(random.Random(seed).sample(numbers, limit) if len(numbers) > limit else numbers, sizes))
+    drawn = random.Random(seed).sample(numbers, limit) if len(numbers) > limit else numbers
+    picks = zip(*np.unravel_index(drawn, sizes))
     settings = ({name: F.lit(space[name][index]) for name, index in zip(space, pick)} for pick in picks)
     return F.array(*(_trial(F.lit(number), values) for number, values in enumerate(settings, 1)))
 

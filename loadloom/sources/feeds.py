@@ -64,7 +64,8 @@ class Feed:
         if not self.row_id or self.row_id in present:
             return found.select(*columns)
         in_order = found.orderBy("file_id", "line_no") if {"file_id", "line_no"} <= present else found
-        return materialize(in_order.select(*columns).withColumn(self.row_id, F.monotonically_increasing_id()), self.name)
+        numbered = in_order.select(*columns).withColumn(self.row_id, F.monotonically_increasing_id())
+        return materialize(numbered, self.name)
 
     def undeclared_columns(self, spark: SparkSession, path: str) -> list[str]:
         """The names of the columns at a path that the feed does not know."""

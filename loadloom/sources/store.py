@@ -197,6 +197,7 @@ class StoredTable:
             foldered = rows.withColumn(_FOLDER, F.floor(F.col(_ZONE) / self.zoning.per_folder))
             writer = foldered.sortWithinPartitions(_FOLDER, _ZONE).write.partitionBy(_FOLDER)
         writer.parquet(write.path, compression=self.compression)
-        write_note(self.spark, f"{write.path}/{_NOTE}", json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}))
+        note = {"key": self.key, "schema": rows.schema.jsonValue()}
+        write_note(self.spark, f"{write.path}/{_NOTE}", json.dumps(note))
         self._remember(write)
         return write

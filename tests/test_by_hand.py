@@ -61,8 +61,9 @@ def test_lineage_adds_up_the_epochs_of_a_chain(run):
         {"model_id": model, "saved_at": NOON, "fine_tuned_from": parent, "fine_tuning_epochs": parent and 10 * model}
         for model, parent in parents.items()
     ]
-    chains = run(catalog.finetune_lineage, saved_models=models).select("model_id", "root_model_id", "depth", "total_epochs")
-    assert_rows(chains, [(1, 1, 0, 0), (2, 1, 1, 20), (3, 1, 2, 50), (4, 1, 3, 90)])
+    chains = run(catalog.finetune_lineage, saved_models=models)
+    expected = [(1, 1, 0, 0), (2, 1, 1, 20), (3, 1, 2, 50), (4, 1, 3, 90)]
+    assert_rows(chains.select("model_id", "root_model_id", "depth", "total_epochs"), expected)
 
 
 def test_cadence_counts_repeats_gaps_and_late_rows(run):
@@ -72,7 +73,8 @@ def test_cadence_counts_repeats_gaps_and_late_rows(run):
 
 
 def test_resampling_averages_within_slots_and_leaves_gaps_empty(run):
-    slots = run(preparation.resample_quarter_hour, readings=loads((1, 9.0), (1, 2.0), (14, 6.0), (30, -3.0), (44, math.inf)))
+    rows = loads((1, 9.0), (1, 2.0), (14, 6.0), (30, -3.0), (44, math.inf))
+    slots = run(preparation.resample_quarter_hour, readings=rows)
     expected = [(NOON, 2, 4.0), (NOON + STEP, 0, None), (NOON + 2 * STEP, 2, 0.0)]
     assert_rows(slots.select("slot_start", "readings", POWER), expected)
 
@@ -103,5 +105,6 @@ def test_fleet_scalers_and_station_codes_are_saved(run, side_table):
 
 
 def test_the_earliest_of_the_best_trials_is_saved(run, side_table):
-    run(catalog.best_trial_per_station, trials=numbered(({"mape": m} for m in (None, 0.2, 0.1, 0.1, math.nan)), "trial_id"))
+    log = numbered(({"mape": mape} for mape in (None, 0.2, 0.1, 0.1, math.nan)), "trial_id")
+    run(catalog.best_trial_per_station, trials=log)
     assert_rows(side_table("best_trials").select("trial_id", "best_mape", "failed_trials"), [(3, 0.1, 2)])
