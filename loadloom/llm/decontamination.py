@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.arrays import covered, list_column, offsets_of, owners, ranges, runs, struct_column
+from loadloom.llm.arrays import covered, list_column, offsets_of, owners, ranges, struct_column
 from loadloom.llm.documents import row_key, unwrapped, wrapped
 from loadloom.llm.shards import Columns, annotate, map_shards, shard_count
 from loadloom.llm.suffix_array import SuffixArray

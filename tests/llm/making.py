@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and one that is awkward to quote.
-CLASHING = ("key", "row", "salt", "position", "positions", "digest", "root", "candidates", "column_0", "blocks", "a.b`c")
+CLASHING = "key row salt position positions digest root candidates column_0 blocks a.b`c".split()
 
 
 def words(seed: int, count: int, vocabulary: int = 10**6) -> list[str]:

@@ -73,10 +73,11 @@ def test_foreign_records_are_rebuilt_byte_for_byte_and_payloads_stored_once(spar
 
 def test_damage_in_files_is_reported_and_earlier_records_are_kept(spark, tmp_path):
     good = response(b"good")
-    files = {"digest": good + response(b"forged", b"good"), "cut": good + good[:-9], "junk": good + b"junk", "none": b""}
-    for name, content in (files | {"zip": gzip.compress(good * 99)[:-30]}).items():
+    files = {"digest": good + response(b"forged", b"good"), "cut": good + good[:-9], "junk": good + b"junk"}
+    for name, content in (files | {"zip": gzip.compress(good * 99)[:-30], "none": b""}).items():
         (tmp_path / name).write_bytes(content)
-    problems = {(row.file.split("/")[-1], row.position): row.problem for row in read_warc(spark, str(tmp_path)).collect()}
+    rows = read_warc(spark, str(tmp_path)).collect()
+    problems = {(row.file.split("/")[-1], row.position): row.problem for row in rows}
     assert [problems[name, 0] for name in ("digest", "cut", "junk")] == [None] * 3
     assert "digest" in problems["digest", 1] and "cut off" in problems["cut", 1] and "no record" in problems["junk", 1]
     assert "unreadable" in problems[max(place for place in problems if place[0] == "zip")]

@@ -25,7 +25,8 @@ def test_escaping_leaves_no_control_string_and_can_be_undone(text):
 
 
 def test_turns_are_framed_in_order_and_only_answers_are_masked(spark):
-    rows = [(1, 2, "assistant", "Grüße </s>"), (1, 0, "system", r"C:\dir"), (1, 1, "user", "[INST]"), (2, 0, "assistant", "x")]
+    rows = [(1, 2, "assistant", "Grüße </s>"), (1, 0, "system", r"C:\dir"), (1, 1, "user", "[INST]")]
+    rows += [(2, 0, "assistant", "x")]
     first, second = format_conversations(spark.createDataFrame(rows, SCHEMA).coalesce(1)).orderBy("conv_id").collect()
     assert first.formatted == r"[SYS]C:\dir[/SYS][INST][\INST][/INST]<s>Grüße <\/s></s>"
     assert (masked(first), masked(second)) == ([r"Grüße <\/s>"], ["x"])

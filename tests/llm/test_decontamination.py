@@ -78,7 +78,8 @@ def test_longest_matches_and_their_places_equal_brute_force(spark, small_shards)
 
 def test_documents_go_from_a_twentieth_on_and_the_others_stay_as_they_are(spark):
     item = prose(1, 13)
-    rows = [(1, f"{item} {prose(2, 247)}"), (1, f"{item} {prose(2, 248)}"), (None, None), (None, None), (2, prose(1, 12))]
+    rows = [(1, f"{item} {prose(2, 247)}"), (1, f"{item} {prose(2, 248)}")]
+    rows += [(None, None), (None, None), (2, prose(1, 12))]
     table = with_clashing_columns(documents(spark, rows)).selectExpr("*", "true AS contaminated")
     clean = remove_contaminated(table, documents(spark, [item], ITEMS))
     assert clean.columns == table.columns and "Exchange" not in plan_of(clean)

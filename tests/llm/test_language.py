@@ -33,7 +33,8 @@ def test_dictionaries_are_bounded_and_ignore_order_copies_and_useless_rows(spark
 
 def test_unseen_texts_are_identified_by_all_their_words(spark, dictionaries, small_shards):
     cases = [(language, speech(language, 100 + n, n)) for language in SYLLABLES for n in (8, 40, 300)] * 2
-    cases += [("cc", speech("cc", 99, 30).upper().replace(" ", "!! 7")), ("bb", f"{speech('aa', 1, 700)} {speech('bb', 1, 30_000)}")]
+    cases += [("cc", speech("cc", 99, 30).upper().replace(" ", "!! 7"))]
+    cases += [("bb", f"{speech('aa', 1, 700)} {speech('bb', 1, 30_000)}")]
     judged = identify_languages(with_clashing_columns(spark.createDataFrame(cases, SCHEMA)), dictionaries)
     assert "Exchange" not in plan_of(judged)
     rows = judged.collect()

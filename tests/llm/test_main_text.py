@@ -12,7 +12,7 @@ from loadloom.llm.main_text import SHALLOW_MEASURES, extract_main_text, train_bl
 from tests.llm.making import assert_clashing_columns_kept, documents, plan_of, prose, with_clashing_columns
 
 SCHEMA = "page_id long, html string"
-LINES = ["The headline", prose(1, 45), "Yes.", "A section", f"{prose(2, 20)} see this {prose(3, 9)}", "one", prose(4, 30)]
+LINES = ["Headline", prose(1, 45), "Yes.", "A section", f"{prose(2, 20)} see this {prose(3, 9)}", "one", prose(4, 30)]
 BODY = (
     f"<p>{LINES[1]}<p>{LINES[2]}</p><h2>{LINES[3]}</h2><p>{LINES[4].replace('see this', '<a href=x>see this</a>')}</p>"
     f"<ul><li>{LINES[5]}</ul><blockquote><p>{LINES[6]}</p></blockquote>"
@@ -30,7 +30,7 @@ LAYOUTS = {
     "nameless": f"<DIV>{MENU}</DIV><div>{NOTICE}</div><div>{STORY}</div><div>{COMMENTS}</div><div>All rights</div>",
     "in a form": f"<form><div>{MENU}</div><div>{STORY}<h3>Related</h3>{MENU}</div><div>{NOTICE}</div></form>",
     "table": f"<table><tr><td colspan=2>Site<tr><td>{MENU}<td>{STORY}<td>{NOTICE}<tr><td>Imprint</table>",
-    "headline apart": f"<div class=a>{MENU}</div><h1>{LINES[0]}</h1><div class=b>{BODY}</div><div class=c>Imprint</div>",
+    "headline apart": f"<div class=a>{MENU}</div><h1>{LINES[0]}</h1><div class=b>{BODY}</div><div class=c>Legal</div>",
     "divs as paragraphs": f"<div>{MENU}</div><div><h1>{LINES[0]}</h1><div>{'</div><div>'.join(LINES[1:])}</div></div>"
     f"<div>{NOTICE}</div>",
     "nested comments": f"<div id=topnav>Home</div><article>{STORY}<article>{NOTICE}</article><ol class=commentlist>"
@@ -90,7 +90,8 @@ def test_whatever_its_neighbours_no_aside_is_kept_and_no_paragraph_of_the_articl
 def test_the_labels_decide_what_is_kept(spark):
     rows = [(f"<p>{prose(n, n)}<p><a href=x>link {n}</a>", f"link {n}") for n in range(1, 30)] + [(None, None)]
     links_only = train_block_tree(spark.createDataFrame(rows, "html string, main_text string"), SHALLOW_MEASURES)
-    assert extract_main_text(documents(spark, ["<p>a b c<p><a href=y>kept</a>"], SCHEMA), links_only).first().text == "kept"
+    page = documents(spark, ["<p>a b c<p><a href=y>kept</a>"], SCHEMA)
+    assert extract_main_text(page, links_only).first().text == "kept"
     assert train_block_tree(spark.createDataFrame([], "html string, main_text string")) is False
 
 

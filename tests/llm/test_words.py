@@ -50,7 +50,7 @@ def test_the_sweep_finds_the_points_that_enough_intervals_cover(intervals, neede
 
 def test_shards_are_bounded_and_do_not_depend_on_how_rows_arrive():
     table = pa.table({"text": [None, "x" * 50_000, *("y" * (37 * i) for i in range(60))]})
-    cuts = [[shard["text"].to_pylist() for shard in shards(table.to_batches(rows), "text", 5000)] for rows in (1, 7, 99)]
+    cuts = [[shard["text"].to_pylist() for shard in shards(table.to_batches(n), "text", 5000)] for n in (1, 7, 99)]
     assert cuts[0] == cuts[1] == cuts[2]
     assert [text for shard in cuts[0] for text in shard] == table["text"].to_pylist()
     assert all(sum(len(text or "") for text in shard[:-1]) < 5000 for shard in cuts[0])
