@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.arrays import covered, offsets_of, owners, runs, span_sums
 from loadloom.llm.compact_windows import CrowdJoin, PassageRule, WindowJoin
-from loadloom.llm.documents import unwrapped, wrapped
+from loadloom.llm.documents import in_few_files, never_broadcast, unwrapped, wrapped
 from loadloom.llm.shards import Columns, annotate, arrow_schema, as_batch, shard_bytes, shard_count, shards
 from loadloom.llm.words import SPACED_LOWER, Words
 from loadloom.operators.groups import attach
-from loadloom.sources.workspace import materialize
+from loadloom.sources.workspace import materialize, settle
 
 _VERIFIED = (
     "cleaned string, n_removed_words long, "
@@ -39,27 +39,33 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     comes back once, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
-    candidates = materialize(_candidates(texts, rule), "candidates")
-    compared = F.struct("source_id", "start", "end", "excerpt")
-    excerpts = _with_excerpts(candidates, texts).groupBy("doc_id").agg(F.collect_list(compared).alias("candidates"))
-    rows = wrapped(documents).drop("key").join(materialize(excerpts, "excerpts"), "doc_id", "left")
+    claims = settle(documents.sparkSession, lambda: _claims(texts, rule), "claims")
+    rows = wrapped(documents).drop("key").join(never_broadcast(claims), "doc_id", "left")
     verified = annotate(rows, ["text", "candidates"], lambda own, others: _verify(own, others, rule), _VERIFIED)
     changed = {name: F.col(name) for name in ("n_removed_words", "passages")}
     return unwrapped(verified, text=F.coalesce("cleaned", "text"), **changed)
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row per document and source, with the ranges of both that hold all their candidate passages."""
-    n_ranges = shard_count(texts, shard_bytes(texts.sparkSession))
-    found = materialize(WindowJoin(rule).run(texts, ["doc_id", "text"], n_ranges), "windows")
+def _claims(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document its ``candidates``: for each source, the own range and the excerpt that hold all their passages."""
+    n_ranges, order = shard_count(texts, shard_bytes(texts.sparkSession)), ["doc_id", "text"]
+    found = materialize(in_few_files(WindowJoin(rule).run(texts, order, n_ranges)), "windows")
+
+    # One pass fetches the texts of all sources and of all crowded documents, which are each other's sources.
     is_crowded = F.col("source_id").isNull()
-    crowded = found.where(is_crowded).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("crowded"))
-    settled = CrowdJoin(rule).run(materialize(texts.join(crowded, "doc_id"), "crowded"), ["doc_id", "text"], n_ranges)
+    crowded = F.collect_set(F.when(is_crowded, F.struct("start", "end"))).alias("crowded")
+    wanted = found.groupBy(F.coalesce("source_id", "doc_id").alias("doc_id")).agg(crowded)
+    involved = materialize(texts.join(never_broadcast(wanted), "doc_id"), "involved")
+    settled = CrowdJoin(rule).run(involved.where(F.size("crowded") > 0), order, n_ranges)
+
     pairs = found.where(~is_crowded).union(settled).groupBy("doc_id", "source_id")
-    return pairs.agg(
+    candidates = pairs.agg(
         *(F.min(name).alias(name) for name in ("start", "source_start")),
         *(F.max(name).alias(name) for name in ("end", "source_end")),
     )
+    excerpts = _with_excerpts(materialize(candidates, "candidates"), involved.select(*order))
+    claim = F.struct("source_id", "start", "end", "excerpt")
+    return excerpts.groupBy("doc_id").agg(F.collect_list(claim).alias("candidates"))
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
