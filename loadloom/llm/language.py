@@ -20,7 +20,7 @@ SAMPLE_TEXTS = 1000
 DICTIONARY_BYTES = 64 << 10
 MIN_MARGIN = 0.02
 
-# With the size of a dictionary, this bounds the model that every task receives.
+# With the sizes of sample and dictionary, this bounds what is broadcast: the sample's hashes, and the model.
 MAX_LANGUAGES = 1000
 
 # Texts are compressed in pieces, or a long one would become its own dictionary and blur the languages' margins.
@@ -31,6 +31,7 @@ _FILLER = bytes(64)
 
 _LEVEL = 6
 _SHORTEST_MATCH = 4
+_SECTION_BYTES = 256
 
 
 def train_dictionaries(
@@ -42,14 +43,20 @@ def train_dictionaries(
     give the same dictionaries. Rows without a language or without a letter teach nothing, and copies count once.
     """
     texts = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = map_shards(_sample(texts, sample_texts), _distinct_words, "lang string, word string")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word"))
-    ranked = counts.groupBy("lang", "word").count().select("lang", "word", rank.alias("rank"))
-    table = ranked.where(F.col("rank") <= dictionary_bytes // 2).toArrow().sort_by([("rank", "descending")])
+    if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values, so it does not name languages")
+    used = map_shards(_sample(texts, sample_texts), _distinct_words, "lang string, word string")
+    counts = used.groupBy("lang", "word").count().withColumn("draw", F.xxhash64("word"))
+    # Words are dealt by hash over sections that are filled side by side, so no task ranks a whole language.
+    sections = max(dictionary_bytes // _SECTION_BYTES, 1)
+    section = Window.partitionBy("lang", F.pmod("draw", F.lit(sections))).orderBy(F.desc("count"), "draw")
+    filling = counts.withColumn("filled", F.sum(F.octet_length("word") + 1).over(section))
+    chosen = filling.where(F.col("filled") < dictionary_bytes // sections)
+    table = chosen.toArrow().sort_by([("count", "ascending"), ("draw", "ascending")])
     words = defaultdict(list)
     for language, word in zip(table["lang"].to_pylist(), table["word"].to_pylist()):
         words[language].append(word)
-    return {language: f" {' '.join(words[language])} ".encode()[-dictionary_bytes:] for language in sorted(words)}
+    return {language: f" {' '.join(words[language])} ".encode() for language in sorted(words)}
 
 
 def identify_languages(rows: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -67,19 +74,10 @@ def identify_languages(rows: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
 
 def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """Each language's texts of the smallest hashes. Only hashes are sorted, to find where to cut."""
+    """Deal each language's texts by hash into ``size`` lots and take one of each. Only hashes are shuffled for it."""
     drawn = texts.withColumn("draw", F.xxhash64("text"))
-    draws = drawn.select("lang", "draw").distinct()
-    for keys in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
-        draws = draws.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("draw")))
-        draws = draws.where(F.col("rank") <= size)
-    cuts = draws.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
-    if len(cuts) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values, so it does not name languages")
-    if not cuts:
-        return texts.limit(0)
-    cut = F.create_map(*(F.lit(value) for pair in cuts for value in pair))[F.col("lang")]
-    return drawn.where(F.col("draw") <= cut).select("lang", "text").distinct()
+    winners = drawn.groupBy("lang", F.pmod("draw", F.lit(size))).agg(F.min("draw").alias("draw"))
+    return drawn.join(F.broadcast(winners), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
 
 
 def _words(texts: pa.Array) -> Words:
