@@ -9,9 +9,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.documents import row_key, unwrapped, wrapped
+from loadloom.llm.documents import never_broadcast, row_key, unwrapped, wrapped
 from loadloom.operators.groups import attach
-from loadloom.sources.workspace import materialize
+from loadloom.sources.workspace import materialize, settle
 
 MIN_SITES = 10
 
@@ -25,22 +25,35 @@ _BLANKS = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, precision: int = PRECISION
+    documents: DataFrame,
+    site: Column | str = "source",
+    min_sites: int = MIN_SITES,
+    precision: int = PRECISION,
+    spare_mirrors: bool = False,
 ) -> DataFrame:
     """Take every line that ``min_sites`` or more distinct sites have out of ``text``, and add ``n_removed_lines``.
 
     Sketches are merged before and after the shuffle, so a line on millions of sites costs a few kilobytes per task.
     Only lines whose estimate is near the threshold have their sites counted exactly.
 
+    With ``spare_mirrors``, equal texts count for just one of their sites. An article that many sites have copied
+    whole is then left to near-duplicate removal, which keeps one copy, instead of losing all its lines here.
+
     Blank lines always stay, a null text stays null, and a text of nothing but boilerplate becomes empty. A null site
     adds to no spread, though its documents are cleaned too. Every row comes back once, also where ids are null or
     repeat, and no rows give no rows.
     """
-    occurrences = materialize(_occurrences(documents, site), "lines")
-    boilerplate = materialize(_widespread_lines(occurrences, min_sites, precision), "boilerplate")
-    doomed = attach(occurrences, boilerplate, "key", ["line"], "left_semi")
-    cuts = doomed.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    joined = wrapped(documents).join(materialize(cuts, "cuts"), "key", "left")
+
+    def cuts() -> DataFrame:
+        occurrences = materialize(_occurrences(documents, site), "lines")
+        sited = occurrences.where(F.col("site").isNotNull())
+        if spare_mirrors:
+            sited = sited.groupBy("line", "key.text_hash").agg(F.min("site").alias("site"))
+        boilerplate = materialize(_widespread_lines(sited.select("line", "site"), min_sites, precision), "boilerplate")
+        doomed = attach(occurrences, boilerplate, "key", ["line"], "left_semi")
+        return doomed.groupBy("key").agg(F.collect_set("position").alias("positions"))
+
+    joined = wrapped(documents).join(never_broadcast(settle(documents.sparkSession, cuts, "cuts")), "key", "left")
     untouched = F.col("positions").isNull()
     return unwrapped(
         joined,
@@ -57,9 +70,8 @@ def _occurrences(documents: DataFrame, site: Column | str) -> DataFrame:
     return lines.where(content != "").select("key", "position", "site", F.xxhash64(content).alias("line"))
 
 
-def _widespread_lines(occurrences: DataFrame, min_sites: int, precision: int) -> DataFrame:
+def _widespread_lines(sited: DataFrame, min_sites: int, precision: int) -> DataFrame:
     doubt = max(1.0, min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
-    sited = occurrences.where(F.col("site").isNotNull()).select("line", "site")
     spreads = sited.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("spread"))
     spreads = materialize(spreads.where(F.col("spread") >= min_sites - doubt), "spreads")
     is_certain = F.col("spread") > min_sites + doubt

@@ -37,5 +37,11 @@ def test_the_threshold_is_exact_where_sketches_are_not(spark):
     assert cleaned.where("doc_id = 0").first().text.split("\n") == [str(n) for n in spreads if n < 300]
 
 
+def test_a_mirrored_article_can_be_spared(spark):
+    rows = [(site, f"s{site}", text) for site in range(3) for text in ("An\narticle", f"Menu\n{site}")]
+    cleaned = remove_boilerplate(documents(spark, rows, SCHEMA), min_sites=3, spare_mirrors=True)
+    assert sorted(row.text for row in cleaned.collect()) == ["0", "1", "2", *["An\narticle"] * 3]
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(documents(spark, [], SCHEMA)).collect() == []
