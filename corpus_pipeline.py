@@ -26,8 +26,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, count ``n_chars`` anew, and drop documents that had nothing else."""
-    cleaned = remove_boilerplate(wrapped(docs).drop("key"), site="row.source")
+    """Remove the lines that many sources share, count ``n_chars`` anew, and drop documents that had nothing else.
+
+    Exact copies count for one source, so that the next stage can keep one of them.
+    """
+    cleaned = remove_boilerplate(wrapped(docs).drop("key"), site="row.source", spare_mirrors=True)
     has_more = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
     return unwrapped(cleaned.where(has_more), n_chars=F.length("text").cast("long"))
 
