@@ -1,11 +1,14 @@
 """A noisy station gets the same results whether it fits a task or is cut into blocks."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
 from loadloom.domain import POWER, WEEK
 from loadloom.models.boosting import feature_gains
 from loadloom.models.stations import median_size, size_counts
+from loadloom.operators.groups import BLOCK_ROWS_SETTING
 from loadloom.plans import features
 from loadloom.plans.training import TrainingJob
 from loadloom.sources.feeds import HOLIDAYS, READINGS
@@ -23,35 +26,41 @@ def write_noisy_station(folder, weeks: int) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def assert_same_when_cut(spark, tmp_path, block_rows):
-    def check(query, weeks: int, size: int) -> None:
-        folder = write_noisy_station(tmp_path, weeks)
-        whole = query(spark, folder).toArrow()
-        block_rows(size)
-        assert_same_table(query(spark, folder), whole, tolerance=1e-6)
+def gains(spark, folder: str):
+    job = TrainingJob.on_tables(spark, folder)
+    return feature_gains(job.series, job.holidays, max_trees=2).where("gain > 0")
+
 
-    return check
+def week_model(spark, folder: str):
+    trained = TrainingJob.on_tables(spark, folder).train()
+    return trained.select("loss", "features.name", "features.std", "upper_bounds", "shapes", "slopes")
 
 
-def test_the_robust_decomposition(assert_same_when_cut):
-    assert_same_when_cut(features.stl_decomposition, weeks=45, size=5 * WEEK + 1)
+# Each computation with the weeks of its station and the rows of a block.
+CASES = {gains: (8, 600), week_model: (14, 2 * WEEK + 1), features.stl_decomposition: (45, 5 * WEEK + 1)}
 
 
-def test_the_gains(assert_same_when_cut):
-    def gains(spark, folder):
-        job = TrainingJob.on_tables(spark, folder)
-        return feature_gains(job.series, job.holidays, max_trees=2).where("gain > 0")
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory):
+    """The coming results, cut and whole. Most of their time goes to planning, so they run side by side."""
 
-    assert_same_when_cut(gains, weeks=8, size=600)
+    def both(query, folder, size):
+        in_blocks = spark.newSession()
+        in_blocks.conf.set(BLOCK_ROWS_SETTING, str(size))
+        return query(in_blocks, folder).toArrow(), query(spark, folder).toArrow()
 
+    with ThreadPoolExecutor(len(CASES)) as pool:
+        yield {
+            query: pool.submit(both, query, write_noisy_station(tmp_path_factory.mktemp("noisy"), weeks), size)
+            for query, (weeks, size) in CASES.items()
+        }
 
-def test_the_week_model(assert_same_when_cut):
-    def model(spark, folder):
-        trained = TrainingJob.on_tables(spark, folder).train()
-        return trained.select("loss", "features.name", "features.std", "upper_bounds", "shapes", "slopes")
 
-    assert_same_when_cut(model, weeks=14, size=2 * WEEK + 1)
+@pytest.mark.parametrize("query", CASES)
+def test_cutting_the_station_changes_nothing(results, query):
+    cut, whole = results[query].result()
+    assert len(whole) > 0
+    assert_same_table(cut, whole, tolerance=1e-6)
 
 
 def test_the_counted_median_is_near_the_true_one_and_adds_up():
