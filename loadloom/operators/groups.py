@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _ROWS_PER_WIDE_FACT = 100
 
 AnyGroups = TypeVar("AnyGroups", bound="Groups")
 
+# For each DataFrame that has been counted and is still in use, its first large stations by block size.
+_counted: WeakKeyDictionary[DataFrame, dict[int, list[str]]] = WeakKeyDictionary()
+
 
 def block_rows(spark: SparkSession) -> int:
     """The size above which a group is cut into blocks."""
@@ -155,10 +159,13 @@ def group_by_size(rows: DataFrame, sized_by: DataFrame | None = None) -> Groups:
     """Count each station's rows, which runs one job over that column alone, and set the large stations apart.
 
     If ``rows`` is costly to compute, ``sized_by`` may name cheaper rows whose stations are at least as large.
+    Steps of a job that name the same DataFrame there share one count.
     """
-    sizes = (rows if sized_by is None else sized_by).dropna(subset=STATION).groupBy(STATION).count()
-    large = sizes.where(F.col("count") > block_rows(rows.sparkSession)).select(STATION)
-    first = [row[STATION] for row in large.orderBy(STATION).take(_NAMED_STATIONS + 1)]
+    counted, limit = rows if sized_by is None else sized_by, block_rows(rows.sparkSession)
+    large = counted.dropna(subset=STATION).groupBy(STATION).count().where(F.col("count") > limit).select(STATION)
+    if limit not in _counted.setdefault(counted, {}):
+        _counted[counted][limit] = [row[STATION] for row in large.orderBy(STATION).take(_NAMED_STATIONS + 1)]
+    first = _counted[counted][limit]
     if not first:
         return Groups((STATION,), rows, None)
     if len(first) <= _NAMED_STATIONS:
