@@ -56,6 +56,15 @@ def span_sums(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int)
     return totals[starts + lengths] - totals[starts]
 
 
+def span_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least value of each non-empty span, from the minima of ever doubled runs, however much spans overlap."""
+    minima, width = values[starts], 1
+    while len(longer := np.flatnonzero(ends - starts > width)):
+        minima[longer] = np.minimum(values[starts[longer]], values[ends[longer] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima
+
+
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A structured array as long as its first given field. Fields that are not given are zero."""
     table = np.zeros(len(next(iter(fields.values()))), dtype)

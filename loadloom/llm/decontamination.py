@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.arrays import covered, list_column, offsets_of, owners, ranges, struct_column
+from loadloom.llm.arrays import covered, list_column, offsets_of, owners, ranges, span_minima, struct_column
 from loadloom.llm.documents import row_key, unwrapped, wrapped
 from loadloom.llm.shards import Columns, annotate, map_shards, shard_count
-from loadloom.llm.suffix_array import SuffixArray
+from loadloom.llm.suffix_array import Search, SuffixArray
 from loadloom.llm.words import ALPHANUMERIC_LOWER, Words
 from loadloom.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
 # The benchmark text that travels to the tasks at once. A larger benchmark takes one pass over the corpus per block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def find_contamination(
@@ -42,7 +42,7 @@ def find_contamination(
     * ``n_words``, and ``n_hit`` for the words inside an occurrence of a window
     * ``hit_spans``, where those words lie, as half-open ranges of word numbers
     * ``item_ids``, the sorted distinct ids of the items with such a window
-    * ``longest_match``, the most consecutive words from one item, or 0 without a hit
+    * ``longest_match``, the most consecutive hit words from one item, or 0 without a hit
     * ``contaminated``, whether there are hits and they make up ``percent`` of the words or more
 
     A null or empty text has no words, in either table. Each document row is judged by its own text, whatever its
@@ -103,6 +103,7 @@ class _Items(_Symbols):
         self.ids = table["item_id"].combine_chunks()
         self.vocabulary = words.column().unique()
         super().__init__(words, self.vocabulary)
+        self.index = SuffixArray(self.values)
 
 
 def _id_type(benchmark: DataFrame) -> str:
@@ -167,47 +168,50 @@ def _span_total(spans: Column) -> Column:
 def _hits(texts: pa.Array, items: _Items, window: int) -> Columns:
     corpus = _Symbols(Words(texts, ALPHANUMERIC_LOWER), items.vocabulary)
     index = SuffixArray(corpus.values)
-    widths = np.minimum(items.counts, window)[items.rows]
-    match_lengths = np.zeros(len(index.positions), np.int64)
-    pairs = [np.zeros(0, np.int64)]
-    for length, suffixes, low, high in index.search(items.values):
-        # Ranges of one length are equal or disjoint, so marking each distinct one touches a slot at most once.
-        long_enough = widths[suffixes] <= length
-        starts, firsts = np.unique(low[long_enough], return_index=True)
-        match_lengths[ranges(starts, high[long_enough][firsts] - starts)] = length
-        if (is_window := widths[suffixes] == length).any():
-            slot_rows = corpus.rows[index.positions]
-            pairs.append(_row_item_pairs(slot_rows, items.rows[suffixes[is_window]], low[is_window], high[is_window]))
-
-    slots = np.flatnonzero(match_lengths)
-    positions, lengths = index.positions[slots], match_lengths[slots]
-    rows, starts = corpus.rows[positions], corpus.within_text(positions)
-    longest = np.zeros(len(texts), np.int64)
-    np.maximum.at(longest, rows, lengths)
-    span_rows, span_starts, span_ends = covered(rows, starts, starts + lengths)
-    spans = list_column(span_rows, len(texts), struct_column(start=span_starts, end=span_ends))
-    found = np.unique(np.concatenate(pairs))
-    return corpus.counts, spans, list_column(found >> 32, len(texts), items.ids.take(found & 0xFFFFFFFF)), longest
-
-
-def _row_item_pairs(slot_rows: np.ndarray, items: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """``row << 32 | item`` for the windows' occurrences. A window that an item repeats is followed up once."""
-    _, firsts = np.unique(low << 32 | items, return_index=True)
-    sizes = high[firsts] - low[firsts]
-    return np.unique(slot_rows[ranges(low[firsts], sizes)] << 32 | np.repeat(items[firsts], sizes))
+    widths = np.clip(items.counts, 1, window)[items.rows]
+    lengths, low, high = Search(index, items.values).longest(widths)
+    found = np.flatnonzero(lengths == widths)
+
+    # Equal windows have equal ranges, and each distinct one is followed up once.
+    _, firsts, which = np.unique(low[found] << 32 | widths[found], return_index=True, return_inverse=True)
+    distinct = found[firsts]
+    sizes = high[distinct] - low[distinct]
+    positions, of_window = index.positions[ranges(low[distinct], sizes)], owners(sizes)
+    starts = corpus.within_text(positions)
+    rows, starts, ends = covered(corpus.rows[positions], starts, starts + widths[distinct][of_window])
+    item_rows, item_numbers = _joined(of_window, corpus.rows[positions], which, items.rows[found])
+    return (
+        corpus.counts,
+        list_column(rows, len(texts), struct_column(start=starts, end=ends)),
+        list_column(item_rows, len(texts), items.ids.take(item_numbers)),
+        _best_runs(corpus, items, rows, starts, ends),
+    )
+
+
+def _joined(keys: np.ndarray, values: np.ndarray, other_keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a value and another one that have a key in common, sorted."""
+    keys, values = np.divmod(np.unique(keys << 32 | values), 2**32)
+    other_keys, others = np.divmod(np.unique(other_keys << 32 | others), 2**32)
+    starts, ends = (np.searchsorted(keys, other_keys, side) for side in ("left", "right"))
+    return np.divmod(np.unique(values[ranges(starts, ends - starts)] << 32 | np.repeat(others, ends - starts)), 2**32)
+
+
+def _best_runs(corpus: _Symbols, items: _Items, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A test suffix finds only the shard's best text. For each text's own best, its hit words search the items."""
+    positions = ranges(corpus.firsts[rows] + starts, ends - starts + 1)
+    hit_words = corpus.values[positions]
+    hit_words[offsets_of(ends - starts + 1)[1:] - 1] = 0
+    longest = np.zeros(len(corpus.counts), np.int64)
+    np.maximum.at(longest, corpus.rows[positions], Search(items.index, hit_words).longest().lengths)
+    return longest
 
 
 def _longest(shard: pa.RecordBatch, items: _Items) -> Columns:
     shard = shard.sort_by("doc_id")
     corpus = _Symbols(Words(shard["text"], ALPHANUMERIC_LOWER), items.vocabulary)
     index = SuffixArray(corpus.values)
-    lengths, positions = np.zeros((2, len(items.values)), np.int64)
-    for length, suffixes, low, high in index.search(items.values):
-        starts, firsts, which = np.unique(low, return_index=True, return_inverse=True)
-        sizes = high[firsts] - starts
-        earliest = np.minimum.reduceat(index.positions[ranges(starts, sizes)], offsets_of(sizes)[:-1])
-        lengths[suffixes], positions[suffixes] = length, earliest[which]
+    lengths, low, high = Search(index, items.values).longest()
     found = np.flatnonzero(lengths)
+    positions = span_minima(index.positions, low[found], high[found])
     item = items.ids.take(items.rows[found]), items.within_text(found)
-    place = shard["doc_id"].take(corpus.rows[positions[found]]), corpus.within_text(positions[found])
-    return *item, lengths[found], *place
+    return *item, lengths[found], shard["doc_id"].take(corpus.rows[positions]), corpus.within_text(positions)

@@ -1,6 +1,5 @@
 """A suffix array over the words of one shard, searched for all suffixes of a set of patterns at once."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,10 +8,9 @@ from loadloom.llm.arrays import runs
 
 
 class Matches(NamedTuple):
-    """The pattern suffixes that match for ``length`` symbols, each in the slots from ``low`` to before ``high``."""
+    """For each suffix of the patterns, the symbols that match and the slots from ``low`` to before ``high`` that do."""
 
-    length: int
-    suffixes: np.ndarray
+    lengths: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -21,38 +19,58 @@ class SuffixArray:
     """The sorted suffixes of positive symbols. The symbol 0 ends every suffix that reaches it, and must come last."""
 
     def __init__(self, symbols: np.ndarray):
-        self.symbols = symbols
         self.positions = _sorted_suffixes(symbols)
+        self.initials = symbols[self.positions]
+        self.slots = np.full(len(symbols), -1, np.int32)
+        self.slots[self.positions] = np.arange(len(self.positions))
 
-    def search(self, patterns: np.ndarray) -> Iterator[Matches]:
-        """Narrow the range of every suffix of ``patterns`` symbol by symbol, for as long as any still matches.
-
-        A suffix's longest match is the last that names it. Patterns end with 0, like the symbols.
-        """
-        suffixes = np.flatnonzero(patterns)
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.positions))
-        for depth in range(len(patterns)):
-            wanted = patterns[suffixes + depth]
-            low = self._first_at_least(wanted, low, high, depth)
-            high = self._first_at_least(wanted + 1, low, high, depth)
-            found = (low < high) & (wanted > 0)
-            if not found.any():
-                return
-            suffixes, low, high = suffixes[found], low[found], high[found]
-            yield Matches(depth + 1, suffixes, low, high)
-
-    def _first_at_least(self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
+    def first_going_on_from(self, slot: np.ndarray, low: np.ndarray, high: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """Binary search in ranges that agree on ``depth`` symbols, for the first whose rest is not before ``slot``."""
         low, high = low.copy(), high.copy()
         active = np.flatnonzero(low < high)
         while len(active):
             middle = (low[active] + high[active]) >> 1
-            below = self.symbols[self.positions[middle] + depth] < wanted[active]
-            low[active[below]] = middle[below] + 1
-            high[active[~below]] = middle[~below]
+            before = self.slots[self.positions[middle] + depth[active]] < slot[active]
+            low[active[before]] = middle[before] + 1
+            high[active[~before]] = middle[~before]
             active = active[low[active] < high[active]]
         return low
 
 
+class Search:
+    """Looks up all suffixes of some patterns, which end with 0 like the symbols.
+
+    The ranges of all runs of 1, 2, 4, ... symbols are found first, each from its two halves. Any match is then put
+    together from a few of them, so that even a book that stands in both tables takes only so many steps.
+    """
+
+    def __init__(self, index: SuffixArray, patterns: np.ndarray):
+        self._index = index
+        self._levels = [np.int32([np.searchsorted(index.initials, patterns, side) for side in ("left", "right")])]
+        while len(found := np.flatnonzero(np.less(*self._levels[-1]))):
+            halves, depth = self._levels[-1], np.full(len(found), 1 << len(self._levels) - 1)
+            self._levels.append(np.zeros_like(halves))
+            self._levels[-1][:, found] = self._narrowed(halves[:, found], depth, halves[:, found + depth])
+
+    def longest(self, limits: np.ndarray | float = np.inf) -> Matches:
+        """Each suffix's longest match of at most so many symbols."""
+        bounds, lengths = np.zeros_like(self._levels[0]), np.zeros(self._levels[0].shape[1], np.int64)
+        bounds[1] = len(self._index.positions)
+        for level, runs_of_level in reversed(list(enumerate(self._levels))):
+            tried = np.flatnonzero(lengths + (1 << level) <= limits)
+            narrowed = self._narrowed(bounds[:, tried], lengths[tried], runs_of_level[:, tried + lengths[tried]])
+            matches = np.less(*narrowed)
+            bounds[:, tried[matches]] = narrowed[:, matches]
+            lengths[tried[matches]] += 1 << level
+        return Matches(lengths, *bounds.astype(np.int64))
+
+    def _narrowed(self, bounds: np.ndarray, depth: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The part of each range that, after ``depth`` symbols, goes on like a suffix in the ``following`` range."""
+        low, high = bounds[0], np.where(np.less(*following), bounds[1], bounds[0])
+        low = self._index.first_going_on_from(following[0], low, high, depth)
+        return np.array([low, self._index.first_going_on_from(following[1], low, high, depth)])
+
+
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts again only the suffixes that are still tied and have not ended."""
     stops = np.flatnonzero(symbols == 0)

@@ -88,6 +88,13 @@ def test_documents_go_from_a_twentieth_on_and_the_others_stay_as_they_are(spark)
     assert_clashing_columns_kept(kept)
 
 
+@pytest.mark.parametrize("book", [prose(1, 100_000), "la " * 100_000], ids=["varied", "repetitive"])
+def test_a_very_long_text_may_stand_in_both_tables(spark, book):
+    texts, items = documents(spark, [f"preface {book}"]), documents(spark, [book], ITEMS)
+    assert find_contamination(texts, items).select("n_hit", "longest_match").first() == (100_000, 100_000)
+    assert longest_matches(texts, items).where("item_start = 0").first()[2:] == (100_000, 0, 1)
+
+
 def test_empty_tables(spark):
     assert remove_contaminated(documents(spark, ["a"]), documents(spark, [], ITEMS)).count() == 1
     assert remove_contaminated(documents(spark, []), documents(spark, ["a"], ITEMS)).count() == 0
