@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -27,8 +29,8 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends every document.
 
-    ``by_word`` promises that the tokenizer drops white space and joins nothing across it. Each distinct word is
-    then encoded only once, which gives the same ids several times faster.
+    ``by_word`` promises that the tokenizer drops white space, joins nothing across it, and never joins a letter with
+    the punctuation after it. Each distinct word is then encoded once, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -49,7 +51,7 @@ class Vocabulary:
         # Spark gives a task one core; the library would otherwise start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self._tokenizer()
-        return _WordEncoder(tokenizer) if self.by_word else lambda texts: _encode(tokenizer, texts.to_pylist())
+        return _word_encoder(tokenizer) if self.by_word else lambda texts: _encode(tokenizer, texts.to_pylist())
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -65,13 +67,28 @@ def _encode(tokenizer: Tokenizer, texts: list[str | None]) -> tuple[np.ndarray,
     return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(each) for each in ids], np.int64)
 
 
-class _WordEncoder:
-    """Looks every word's ids up in a table that grows as new words come."""
+def _word_encoder(tokenizer: Tokenizer) -> Encoder:
+    """Texts are made of remembered words, and new words of remembered stems and punctuation."""
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    after_stem = f"([A-Za-z])([{re.escape(''.join(mark for mark in string.punctuation if mark not in reserved))}])"
+    # No word holds a line break, so as a token of its own it can separate many words within one call.
+    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
 
-    def __init__(self, tokenizer: Tokenizer):
-        # No word holds a line break, so as a token of its own it can separate many words within one call.
-        tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        self._tokenizer, self._separator = tokenizer, tokenizer.token_to_id("\n")
+    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
+        ids, _ = _encode(tokenizer, ["\n".join(call) + "\n" for call in calls])
+        is_separator = ids == tokenizer.token_to_id("\n")
+        return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
+
+    stems = _Remembering(encode_words)
+    return _Remembering(lambda words: stems(pc.replace_substring_regex(words, after_stem, r"\1 \2")))
+
+
+class _Remembering:
+    """An encoder that looks every word up in a table, and has another one encode the words that are new."""
+
+    def __init__(self, encode_new: Encoder):
+        self._encode_new = encode_new
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +115,6 @@ class _WordEncoder:
         return entries
 
     def _learn(self, new: pa.Array) -> None:
-        words = new.cast(pa.large_string()).to_pylist()
-        calls = ["\n".join(words[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids, _ = _encode(self._tokenizer, calls)
-        is_separator = ids == self._separator
+        ids, lengths = self._encode_new(new.cast(pa.large_string()))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = np.concatenate([self._ids, ids[~is_separator]])
-        self._lengths = np.concatenate([self._lengths, np.diff(np.flatnonzero(is_separator), prepend=-1) - 1])
+        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])

@@ -14,7 +14,7 @@ from loadloom.llm.queries import word_vocabulary
 from loadloom.llm.tokenizing import Vocabulary
 from tests.llm.making import documents, plan_of, prose, with_clashing_columns
 
-FRAGMENTS = [*"aZ9 \n\t\r\x0b\x1c\x85\xa0\0.'Σİ漢😀", "\u0301", "'s", "e\u0301", "<|endoftext|>", "tion"]
+FRAGMENTS = [*"aZ9 \n\t\r\x0b\x1c\x85\xa0\0.,=|'Σİ漢😀", "\u0301", "'s", "e\u0301", "<|endoftext|>", "tion"]
 
 
 @pytest.fixture(scope="module")
