@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.llm.documents import never_broadcast
 from loadloom.operators.groups import attach
 from loadloom.sources.workspace import materialize
 
@@ -33,11 +34,13 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest one."""
-    onward = attach(links, _smallest_neighbours(links).toDF("root", "smallest"), "node", ["root"], "left")
+    smallest = _smallest_neighbours(links).toDF("root", "smallest")
+    onward = attach(links, never_broadcast(smallest), "node", ["root"], "left")
     return onward.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
     smallest = _smallest_neighbours(links)
-    return attach(links, smallest, "root", ["node"]).select("root", "smallest").union(smallest).toDF("node", "root")
+    handed = attach(links, never_broadcast(smallest), "root", ["node"]).select("root", "smallest")
+    return handed.union(smallest).toDF("node", "root")

@@ -30,7 +30,7 @@ def unwrapped(rows: DataFrame, **changed: Column) -> DataFrame:
 
 
 def never_broadcast(findings: DataFrame) -> DataFrame:
-    """For findings that grow with the corpus. Spark goes by their packed size, a fiftieth of that in memory."""
+    """For findings that grow with the corpus. Spark would go by their packed size, far below that in memory."""
     return findings.hint("merge")
 
 

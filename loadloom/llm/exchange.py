@@ -19,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from loadloom.llm.arrays import runs
-from loadloom.llm.shards import Columns, arrow_schema, as_batch, shard_bytes, shards
+from loadloom.llm.shards import Columns, arrow_schema, as_batch, shard_bytes, shard_count, shards
 
 # Ranges have the addresses from 0 up and shards those below 0. A parcel from a shard to itself holds its notes.
 _PARCELS = "address long, sender long, body binary"
 _PARCELS_PER_BATCH = 4096
+_RANGES_PER_PARTITION = 4
 
 
 class HashExchange(ABC):
@@ -46,7 +47,7 @@ class HashExchange(ABC):
         """A shard's result rows."""
 
     def run(self, rows: DataFrame, order: list[str], n_ranges: int) -> DataFrame:
-        """Exchange the hashes of rows with a column ``text``. About one range per shard keeps the groups even.
+        """Exchange the hashes of rows with a column ``text`` over as many ranges as :func:`range_count` gives.
 
         Rows are sorted by ``order`` within their task, so that a task that runs again cuts the same shards.
         """
@@ -69,7 +70,8 @@ class HashExchange(ABC):
             by_hash = np.argsort(entries["hash"])
             answers, addresses = self.answer(entries.take(by_hash), senders[by_hash])
             by_address = np.argsort(addresses, kind="stable")
-            return pa.Table.from_batches(_parcels(answers.take(by_address), addresses[by_address], own, parcels), parcels)
+            replies = _parcels(answers.take(by_address), addresses[by_address], own, parcels)
+            return pa.Table.from_batches(replies, parcels)
 
         def conclude(received: pa.Table) -> pa.Table:
             bodies = dict(zip(received["sender"].to_pylist(), received["body"].to_pylist()))
@@ -83,6 +85,13 @@ class HashExchange(ABC):
         return answered.groupBy("address").applyInArrow(conclude, self.schema)
 
 
+def range_count(rows: DataFrame) -> int:
+    """One range per shard bounds what a range receives; several per partition give every task its share."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shard_count(rows, shard_bytes(spark)), _RANGES_PER_PARTITION * partitions)
+
+
 def _parcels(records: np.ndarray, addresses: np.ndarray, sender: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     starts, lengths = runs(addresses)
     for first in range(0, len(starts), _PARCELS_PER_BATCH):

@@ -20,8 +20,9 @@ from loadloom.llm.arrays import offsets_of, owners, raw_bytes, runs
 from loadloom.llm.components import component_roots
 from loadloom.llm.divide_skip import divide_skip
 from loadloom.llm.documents import ROW_KEY_TYPE, in_few_files, never_broadcast, row_key, unwrapped, wrapped
+from loadloom.llm.exchange import range_count
 from loadloom.llm.inverted_lists import LIST_TYPE, InvertedLists
-from loadloom.llm.shards import arrow_schema, as_batch, shard_bytes, shard_count
+from loadloom.llm.shards import arrow_schema, as_batch, shard_bytes
 from loadloom.operators.groups import attach
 from loadloom.sources.workspace import materialize, settle
 
@@ -68,8 +69,8 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError(f"The similarity must be above 0 and at most 100 percent, not {percent}")
     texts = documents.select(row_key().alias("key"), "text")
-    n_ranges = shard_count(texts, shard_bytes(documents.sparkSession))
-    rows = materialize(in_few_files(InvertedLists(width, percent).run(texts, ["key"], n_ranges)), "inverted-lists")
+    lists = InvertedLists(width, percent).run(texts, ["key"], range_count(texts))
+    rows = materialize(in_few_files(lists), "inverted-lists")
 
     equal = rows.where(F.col("n_shingles") > 0).groupBy("digest")
     sets = equal.agg(
@@ -80,16 +81,17 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
         F.max("homes").alias("homes"),
     )
     sets = materialize(sets.where((F.col("copies") > 1) | (F.size("homes") > 0)), "sets")
-    linked = materialize(_search(_tiles(sets), percent), "linked")
+    linked = materialize(in_few_files(_search(_tiles(sets), percent)), "linked")
 
-    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    facts = sets.join(links, "node", "left").join(component_roots(linked.select("node", "root")), "node", "left")
+    links = never_broadcast(linked.groupBy("node").agg(F.sum("links").alias("links")))
+    roots = never_broadcast(component_roots(linked.select("node", "root")))
+    facts = sets.join(links, "node", "left").join(roots, "node", "left")
     facts = facts.select(
         "digest",
         F.coalesce("root", "node").alias("root"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    classes = attach(rows.select("key", "n_shingles", "digest"), facts, "key", ["digest"], "left")
+    classes = attach(rows.select("key", "n_shingles", "digest"), never_broadcast(facts), "key", ["digest"], "left")
     return classes.withColumns({"root": F.coalesce("root", "key"), "n_links": F.coalesce("n_links", F.lit(0))})
 
 
@@ -102,7 +104,8 @@ def _tiles(sets: DataFrame) -> DataFrame:
         F.least(F.ceil(F.sum(F.length("lists")) / shard_bytes(spark)), F.count("*")),
     )
     homes = housed.groupBy("home").agg(F.count("*").alias("sets"), chunks.alias("chunks")).where(F.col("sets") > 1)
-    chunked = attach(housed, homes, "node", ["home"]).withColumn("own", F.pmod(F.xxhash64("node"), "chunks"))
+    sized = attach(housed, never_broadcast(homes), "node", ["home"])
+    chunked = sized.withColumn("own", F.pmod(F.xxhash64("node"), "chunks"))
     paired = chunked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     tiled = paired.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     member = F.struct((F.col("own") > F.col("low")).alias("in_second"), "size", "node", "copies", "lists")

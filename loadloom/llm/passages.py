@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from loadloom.llm.arrays import covered, offsets_of, owners, runs, span_sums
 from loadloom.llm.compact_windows import CrowdJoin, PassageRule, WindowJoin
 from loadloom.llm.documents import in_few_files, never_broadcast, unwrapped, wrapped
-from loadloom.llm.shards import Columns, annotate, arrow_schema, as_batch, shard_bytes, shard_count, shards
+from loadloom.llm.exchange import range_count
+from loadloom.llm.shards import Columns, annotate, arrow_schema, as_batch, shard_bytes, shards
 from loadloom.llm.words import SPACED_LOWER, Words
 from loadloom.operators.groups import attach
 from loadloom.sources.workspace import materialize, settle
@@ -48,7 +49,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
 def _claims(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document its ``candidates``: for each source, the own range and the excerpt that hold all their passages."""
-    n_ranges, order = shard_count(texts, shard_bytes(texts.sparkSession)), ["doc_id", "text"]
+    n_ranges, order = range_count(texts), ["doc_id", "text"]
     found = materialize(in_few_files(WindowJoin(rule).run(texts, order, n_ranges)), "windows")
 
     # One pass fetches the texts of all sources and of all crowded documents, which are each other's sources.
@@ -71,6 +72,7 @@ def _claims(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each candidate the words of its source's range. A much-copied source is dealt over several tasks."""
     counts = candidates.groupBy("source_id").agg(F.ceil(F.count("*") / _READERS_PER_COPY).alias("copies"))
+    counts = never_broadcast(counts)
     dealt = attach(candidates, counts, "doc_id", ["source_id"]).withColumn("copy", F.pmod(F.hash("doc_id"), "copies"))
     reader = F.struct("doc_id", "start", "end", "source_start", "source_end")
     readers = dealt.groupBy("source_id", "copy").agg(F.collect_list(reader).alias("readers"))
@@ -83,7 +85,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         for shard in shards(batches, "text", size):
             yield from (as_batch(columns, result) for columns in _excerpts(shard, size))
 
-    return readers.join(copies, ["source_id", "copy"]).mapInArrow(cut, schema)
+    return readers.join(never_broadcast(copies), ["source_id", "copy"]).mapInArrow(cut, schema)
 
 
 def _excerpts(shard: pa.RecordBatch, size: int) -> Iterator[Columns]:
@@ -129,7 +131,8 @@ def _verify(texts: pa.Array, candidates: pa.ListArray, rule: PassageRule) -> Col
         if found:
             passages[row] = sorted(found)
             starts, ends = _union(*np.array([passage[:2] for passage in found]).T)
-            cleaned[row], removed[row] = _cut(texts[row].as_buffer(), own.words, number, starts, ends), sum(ends - starts)
+            cleaned[row] = _cut(texts[row].as_buffer(), own.words, number, starts, ends)
+            removed[row] = sum(ends - starts)
     return cleaned, removed, passages
 
 
