@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from loadloom.sources.store import StoredTable
 from loadloom.sources.workspace import no_rows
 
+_REMEMBERED_EPOCHS = 10
+
 
 @dataclass(frozen=True)
 class Pass:
@@ -38,7 +40,7 @@ def run_epochs(
         return bool(epochs) and (len(epochs) >= max_epochs or len(epochs) - best()["epoch"] >= patience)
 
     while not is_finished():
-        weights = np.array(epochs[-1]["next_weights"]) if epochs else run_pass(first).next_weights
+        weights = _extrapolated(epochs[-_REMEMBERED_EPOCHS:]) if epochs else run_pass(first).next_weights
         outcome = run_pass(weights)
         epochs.append(
             {
@@ -63,3 +65,16 @@ def loss_history(history: StoredTable) -> DataFrame:
     epochs = history.read().selectExpr("int(epoch) AS epoch", "train_loss", "validation_loss")
     best = epochs.agg(F.expr("min_by(epoch, (validation_loss, epoch))")).scalar()
     return epochs.withColumn("is_best", F.col("epoch") == best)
+
+
+def _extrapolated(epochs: list[dict]) -> np.ndarray:
+    """Where the last epochs' steps are heading (Anderson, 1965), as long as they shrink; else just the last step.
+
+    Reweighted steps approach their goal by a small share each. This reaches it in a fraction of the passes.
+    """
+    tried, proposed = (np.array([epoch[name] for epoch in epochs]) for name in ("weights", "next_weights"))
+    steps = proposed - tried
+    if len(steps) < 2 or np.linalg.norm(steps[-1]) >= np.linalg.norm(steps[-2]):
+        return proposed[-1]
+    mixture = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1])[0]
+    return proposed[-1] - mixture @ np.diff(proposed, axis=0)
