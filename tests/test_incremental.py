@@ -123,6 +123,7 @@ def test_a_batch_reads_only_its_own_days_however_old_the_stream_is(spark, tmp_pa
     # Parquet skips whole pages. They are made small here, to stand to a day's rows as they would for a fleet.
     spark = spark.newSession()
     spark.conf.set("parquet.page.row.count.limit", str(DAY // 2))
+    spark.conf.set("parquet.page.size.row.check.min", "1")
     for day in range(10):
         rows = as_updates(readings("a", DAY, end=END + day * DAY * STEP))
         path = write_table(tmp_path, UPDATES, rows, day)

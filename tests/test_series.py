@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from loadloom.domain import STATION
+from loadloom.models.stations import map_stations
 from loadloom.operators import quantiles
 from loadloom.operators.groups import attach, group_by_size
 from loadloom.operators.ranking import LENGTH, ROW_NO
@@ -14,7 +15,7 @@ from loadloom.operators.samples import window_samples
 from loadloom.operators.scaling import station_codes
 from loadloom.operators.series import BLOCK, IS_OWN, as_series
 from loadloom.operators.windows import with_history
-from tests.comparing import assert_rows, assert_same_table
+from tests.comparing import assert_rows
 
 
 def made_up_values() -> dict[str, list[float | None]]:
@@ -88,13 +89,16 @@ def test_samples_are_consecutive_runs(rows, stride):
     assert_rows(actual, expected)
 
 
-def test_cutting_before_deriving_gives_the_same_blocks(rows):
-    def derive(series):
-        return with_history(series, {"value": "x"}, [9], [4])
+def test_blocks_agree_on_their_stations_totals_in_as_many_passes_as_each_needs(rows):
+    def count_while_long(block, agree):
+        lengths = []
+        while sum(lengths) < 100 or (len(lengths) == 1 and lengths[0] > 200):
+            lengths.append(round(agree(lambda: block[IS_OWN].sum(keepdims=True), sum)))
+        yield {"length": lengths[-1], "agreements": len(lengths)}
 
-    series, columns = as_series(rows, ["place"]), [STATION, BLOCK, ROW_NO, IS_OWN, "x_lag9", "x_ma4"]
-    cut_first = series.derived_blocks(derive, reach=9, size=16, before=5, after=3)
-    assert_same_table(cut_first.select(columns), derive(series).blocks(5, 3, 16).select(columns))
+    blocks = as_series(rows, ["place"]).whole_or_cut(before=5, after=3)
+    found = map_stations(blocks, count_while_long, "length int, agreements int").drop(BLOCK).distinct()
+    assert_rows(found, [("noisy", 400, 2), ("flat", 130, 1), ("empty", 50, 2), ("short", 3, 34), ("single", 1, 100)])
 
 
 def test_quantiles_are_exact_before_and_after_filling_with_the_median(rows):
