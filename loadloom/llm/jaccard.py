@@ -6,6 +6,9 @@
 3. A home is cut into tiles of bounded size. In a tile, each set is a T-occurrence query against the others' lists.
    A pair counts only in the home of the first list that holds both, so it counts once.
 4. A tile hands back no pairs, only each set's number of links and an edge to the smallest set it is connected to.
+
+Removal needs the classes but no numbers of links. It therefore skips the pairs that it knows to be connected already,
+and a group of near copies costs it work in proportion to the group's size.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.arrays import offsets_of, owners, raw_bytes, runs
@@ -35,6 +38,9 @@ _LINKED = f"node {ROW_KEY_TYPE}, root {ROW_KEY_TYPE}, links long"
 # work on a large group of near copies over many tiles without sending each set to very many of them.
 _SETS_PER_SQUARED_CHUNKS = 16
 
+# About this many sets of a home are compared with all its others first. No result depends on the number.
+_SCOUTS = 64
+
 
 def similarity_classes(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """For every document: ``doc_id, n_shingles, component_id, n_links``.
@@ -47,8 +53,22 @@ def similarity_classes(documents: DataFrame, width: int = SHINGLE_WORDS, percent
     A null text or one without words has an empty set and links with nothing. Every row is a document, also where
     ids repeat; a null id is never the smallest. Other columns are ignored, and no rows give no rows.
     """
-    return _classes(documents, width, percent).select(
-        "key.doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links"
+    rows, sets = _distinct_sets(documents, width, percent)
+    linked = _linked(_housed(sets), F.lit(False), percent)
+    links = never_broadcast(linked.groupBy("node").agg(F.sum("links").alias("links")))
+    roots = never_broadcast(component_roots(linked.select("node", "root")))
+    facts = sets.join(links, "node", "left").join(roots, "node", "left")
+    facts = facts.select(
+        "digest",
+        F.coalesce("root", "node").alias("root"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+    )
+    classes = attach(rows.select("key", "n_shingles", "digest"), never_broadcast(facts), "key", ["digest"], "left")
+    return classes.select(
+        "key.doc_id",
+        "n_shingles",
+        F.coalesce("root", "key")["doc_id"].alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -59,13 +79,18 @@ def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, perce
     """
 
     def keepers() -> DataFrame:
-        return _classes(documents, width, percent).where(F.col("key") == F.col("root")).select("key").distinct()
+        rows, sets = _distinct_sets(documents, width, percent)
+        roots = never_broadcast(_connected(_housed(sets), percent))
+        facts = sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+        classes = attach(rows.select("key", "digest"), never_broadcast(facts), "key", ["digest"], "left")
+        return classes.where(F.col("key") == F.coalesce("root", "key")).select("key").distinct()
 
     kept = never_broadcast(settle(documents.sparkSession, keepers, "keepers"))
     return unwrapped(wrapped(documents).dropDuplicates(["key"]).join(kept, "key", "left_semi"))
 
 
-def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _distinct_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' rows of :class:`InvertedLists`, and one ``node`` for each set that has copies or may link."""
     if not 0 < percent <= 100:
         raise ValueError(f"The similarity must be above 0 and at most 100 percent, not {percent}")
     texts = documents.select(row_key().alias("key"), "text")
@@ -80,33 +105,61 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
         F.max("lists").alias("lists"),
         F.max("homes").alias("homes"),
     )
-    sets = materialize(sets.where((F.col("copies") > 1) | (F.size("homes") > 0)), "sets")
-    linked = materialize(in_few_files(_search(_tiles(sets), percent)), "linked")
+    return rows, materialize(sets.where((F.col("copies") > 1) | (F.size("homes") > 0)), "sets")
 
-    links = never_broadcast(linked.groupBy("node").agg(F.sum("links").alias("links")))
-    roots = never_broadcast(component_roots(linked.select("node", "root")))
-    facts = sets.join(links, "node", "left").join(roots, "node", "left")
-    facts = facts.select(
-        "digest",
-        F.coalesce("root", "node").alias("root"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
-    classes = attach(rows.select("key", "n_shingles", "digest"), never_broadcast(facts), "key", ["digest"], "left")
-    return classes.withColumns({"root": F.coalesce("root", "key"), "n_links": F.coalesce("n_links", F.lit(0))})
 
+def _housed(sets: DataFrame) -> DataFrame:
+    return sets.select(F.explode("homes").alias("home"), "node", "copies", "size", "lists")
+
+
+def _connected(housed: DataFrame, percent: int) -> DataFrame:
+    """The :func:`component_roots` of all links, without a search for those that join nothing new.
+
+    A few scouts of each home are compared with all its sets. That finishes a small home, and in a group of near
+    copies it connects nearly all. The other pairs follow, except those within the home's largest component.
+    """
+    counts = never_broadcast(housed.groupBy("home").count().where(F.col("count") > _SCOUTS))
+    waits = F.coalesce(F.pmod(F.xxhash64("home", "node"), "count") >= _SCOUTS, F.lit(False))
+    drawn = attach(housed, counts, "node", ["home"], "left")
+    roots = component_roots(_linked(drawn, waits, percent).select("node", "root"))
+
+    waiting = drawn.where(waits).join(never_broadcast(roots), "node", "left")
+    waiting = waiting.withColumn("root", F.coalesce("root", "node"))
+    components = waiting.groupBy("home", "root").count().groupBy("home")
+    largest = components.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("parts"))
+    divided = materialize(largest.where(F.col("parts") > 1), "divided-homes")
+    if divided.isEmpty():
+        return roots
+    rest = attach(waiting, never_broadcast(divided), "node", ["home"])
+    further = _linked(rest, F.col("root") == F.col("largest"), percent)
+    return component_roots(roots.union(further.select("node", "root")))
+
+
+def _linked(housed: DataFrame, is_passive: Column, percent: int) -> DataFrame:
+    """Search every home for its links, but for those between two passive sets."""
+    return materialize(in_few_files(_search(_tiles(housed, is_passive), percent)), "linked")
+
+
+def _tiles(housed: DataFrame, is_passive: Column) -> DataFrame:
+    """One row for each two chunks of a home, with the sets of the first chunk and then of the second, by size.
+
+    Passive sets have chunks of their own, which come last and meet only the chunks of the active ones.
+    """
+    spark = housed.sparkSession
+
+    def chunks(which: Column) -> Column:
+        count, size = F.count_if(which), F.sum(F.when(which, F.length("lists")).otherwise(0))
+        by_size = F.least(F.ceil(size / shard_bytes(spark)), count)
+        return F.greatest(F.floor(F.sqrt(count / _SETS_PER_SQUARED_CHUNKS)), by_size)
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """One row for each two chunks of a home, with the sets of the first chunk and then of the second, by size."""
-    spark = sets.sparkSession
-    housed = sets.select(F.explode("homes").alias("home"), "node", "copies", "size", "lists")
-    chunks = F.greatest(
-        F.floor(F.sqrt(F.count("*") / _SETS_PER_SQUARED_CHUNKS)),
-        F.least(F.ceil(F.sum(F.length("lists")) / shard_bytes(spark)), F.count("*")),
+    homes = housed.groupBy("home").agg(
+        F.count("*").alias("sets"), chunks(~is_passive).alias("active"), chunks(is_passive).alias("passive")
     )
-    homes = housed.groupBy("home").agg(F.count("*").alias("sets"), chunks.alias("chunks")).where(F.col("sets") > 1)
-    sized = attach(housed, never_broadcast(homes), "node", ["home"])
-    chunked = sized.withColumn("own", F.pmod(F.xxhash64("node"), "chunks"))
-    paired = chunked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    active, passive, draw = F.col("active"), F.col("passive"), F.xxhash64("node")
+    sized = attach(housed, never_broadcast(homes.where((F.col("sets") > 1) & (active > 0))), "node", ["home"])
+    own = F.when(is_passive, active + F.pmod(draw, passive)).otherwise(F.pmod(draw, active))
+    met = F.when(is_passive, active).otherwise(active + passive)
+    paired = sized.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     tiled = paired.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     member = F.struct((F.col("own") > F.col("low")).alias("in_second"), "size", "node", "copies", "lists")
     # A tile costs far more than its bytes suggest, so adaptive execution must not merge the partitions.

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadloom.llm import jaccard
 from loadloom.llm.components import component_roots
 from loadloom.llm.divide_skip import divide_skip
 from loadloom.llm.jaccard import drop_near_duplicates, similarity_classes
@@ -76,6 +77,29 @@ def test_classes_equal_brute_force_where_every_shingle_is_common(spark):
     assert sorted(map(tuple, found)) == brute_force(texts, 2, 55)
 
 
+def test_removal_equals_brute_force_where_crowded_homes_hold_many_classes(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SCOUTS", 3)
+    texts = [edited(prose(1, 120), seed, 1 + seed % 5) for seed in range(300)]
+    expected = [doc_id for doc_id, _, root, _ in brute_force(texts, 5, 75) if doc_id == root]
+    assert 10 < len(expected) < 200
+    assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()) == expected
+
+
+def test_removal_compares_each_of_many_near_copies_with_a_few_others_only(spark, monkeypatch):
+    pairs, search = [], jaccard._search
+
+    def counting_search(tiles, percent):
+        for one_chunk, in_second in tiles.select("one_chunk", "members.in_second").collect():
+            first, second = in_second.count(False), in_second.count(True)
+            pairs.append(first * (first - 1) // 2 if one_chunk else first * second)
+        return search(tiles, percent)
+
+    monkeypatch.setattr(jaccard, "_search", counting_search)
+    texts = [f"{prose(1, 60)} copy{number}" for number in range(4000)]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()] == [0]
+    assert sum(pairs) < 100 * len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     staying = [(-4, edited(first, 1, 1)), (2, second), (None, third), (5, None), (6, None)]
