@@ -8,6 +8,7 @@ together with the notes that it has kept.
 However frequent a hash is, its range receives one entry per shard, and a shard at most one answer per entry.
 """
 
+import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -16,16 +17,19 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.llm.arrays import runs
-from loadloom.llm.shards import Columns, arrow_schema, as_batch, shard_bytes, shard_count, shards
+from loadloom.llm.shards import SHARD_BYTES_SETTING, Columns, arrow_schema, as_batch, shard_bytes, shard_count, shards
 
 # Ranges have the addresses from 0 up and shards those below 0. A parcel from a shard to itself holds its notes.
 _PARCELS = "address long, sender long, body binary"
 _PARCELS_PER_BATCH = 4096
 _RANGES_PER_PARTITION = 4
 
+# A parcel stands for at least this many bytes of text, so the number of parcels grows no faster than the corpus.
+_TEXT_PER_PARCEL = 256
+
 
 class HashExchange(ABC):
     """Subclasses say what a shard announces, what a range answers, and what the shard makes of the answers."""
@@ -51,7 +55,8 @@ class HashExchange(ABC):
 
         Rows are sorted by ``order`` within their task, so that a task that runs again cuts the same shards.
         """
-        size, parcels, result = shard_bytes(rows.sparkSession), arrow_schema(_PARCELS), arrow_schema(self.schema)
+        size = announced_bytes(rows.sparkSession, n_ranges)
+        parcels, result = arrow_schema(_PARCELS), arrow_schema(self.schema)
 
         def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, shard in enumerate(shards(batches, "text", size)):
@@ -86,10 +91,25 @@ class HashExchange(ABC):
 
 
 def range_count(rows: DataFrame) -> int:
-    """One range per shard bounds what a range receives; several per partition give every task its share."""
+    """One range per shard bounds what a range receives; several per partition give every task its share.
+
+    Every shard sends every range a parcel. So beyond 64 GiB of text, the ranges and the size of a shard both grow
+    with the square root of the corpus, unless the session fixes that size.
+    """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shard_count(rows, shard_bytes(spark)), _RANGES_PER_PARTITION * partitions)
+    count = shard_count(rows, shard_bytes(spark))
+    if _shards_may_grow(spark):
+        count = min(count, math.isqrt(count * shard_bytes(spark) // _TEXT_PER_PARCEL))
+    return max(count, _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def announced_bytes(spark: SparkSession, n_ranges: int) -> int:
+    """The size of the shards that announce their hashes to so many ranges."""
+    return max(shard_bytes(spark), n_ranges * _TEXT_PER_PARCEL) if _shards_may_grow(spark) else shard_bytes(spark)
+
+
+def _shards_may_grow(spark: SparkSession) -> bool:
+    return spark.conf.get(SHARD_BYTES_SETTING, None) is None
 
 
 def _parcels(records: np.ndarray, addresses: np.ndarray, sender: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
