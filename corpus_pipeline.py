@@ -16,12 +16,13 @@ from loadloom.llm.language import identify_languages, train_dictionaries
 from loadloom.llm.lines import remove_boilerplate
 from loadloom.llm.packing import pack_documents
 from loadloom.llm.queries import read_table, word_vocabulary
+from loadloom.operators.groups import spread_if_few_files
 from loadloom.sources.workspace import settle
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that none fits clearly or that lack letters."""
-    judged = identify_languages(wrapped(docs), train_dictionaries(docs))
+    judged = identify_languages(spread_if_few_files(wrapped(docs), "key"), train_dictionaries(docs))
     return unwrapped(judged.where(~F.col("rejected")))
 
 

@@ -6,6 +6,7 @@ usual kinds of markup, at many lengths, filled with one word in the article and
 
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.llm.html_blocks import text_blocks
@@ -32,7 +33,7 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
     for layout in _LAYOUTS * PAGES_PER_LAYOUT:
         html = _page(random, dict(zip(_PARTS, layout)))
         rows.append((html, "\n".join(block.text for block in text_blocks(html) if block.text.startswith("main"))))
-    return spark.createDataFrame(rows, "html string, main_text string")
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["html", "main_text"]))
 
 
 def _page(random: Random, elements: dict[str, str]) -> str:

@@ -14,6 +14,7 @@ from loadloom.llm.packing import pack_documents
 from loadloom.llm.passages import remove_repeated_passages
 from loadloom.llm.tokenizing import Vocabulary
 from loadloom.llm.warc import PAGE_ID_FIELD, REFERRED_PAGE_FIELD, page_records, read_warc, warc_field, write_warc
+from loadloom.operators.groups import spread_if_few_files
 from loadloom.sources.workspace import new_folder, staging_folder
 
 
@@ -52,7 +53,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         ids = F.col("input_ids").substr((4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
         return piece.withField("ids_crc32", F.crc32(ids))
 
-    sequences = pack_documents(read_table(spark, data_dir, "documents"), word_vocabulary())
+    documents = spread_if_few_files(read_table(spark, data_dir, "documents"), "doc_id")
+    sequences = pack_documents(documents, word_vocabulary())
     pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", checked)))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
@@ -94,7 +96,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    texts = extract_main_text(pages, train_block_tree(labelled_pages(spark)))
+    texts = extract_main_text(spread_if_few_files(pages, "page_id"), train_block_tree(labelled_pages(spark)))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -103,4 +105,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     dictionaries = train_dictionaries(documents.where(~F.col("held_out")))
-    return identify_languages(documents.select("doc_id", "held_out", "text"), dictionaries).drop("text")
+    texts = spread_if_few_files(documents.select("doc_id", "held_out", "text"), "doc_id")
+    return identify_languages(texts, dictionaries).drop("text")
