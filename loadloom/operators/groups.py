@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.domain import STATION
-from loadloom.sources.workspace import materialize
+from loadloom.sources.workspace import file_size, materialize
 
 # The most rows of one group that are ever processed together; by default a good year of quarter hours.
 BLOCK_ROWS_SETTING = "spark.loadloom.blockRows"
@@ -21,6 +21,9 @@ DEFAULT_BLOCK_ROWS = 40_000
 # Up to this many large stations are named in a filter, which reaches the scan. More are joined as a table.
 _NAMED_STATIONS = 100
 
+# Spark cuts a file into tasks of at most this size by default.
+_SCAN_BYTES = 128 << 20
+
 _BLOCKS_PER_TASK = 256
 _SALTS = 16
 _ROWS_PER_WIDE_FACT = 100
@@ -74,8 +77,10 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def spread_if_few_files(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Hash rows over all cores, unless they come from so many files that scanning them keeps those busy."""
-    return rows if len(rows.inputFiles()) >= _cores(rows) else rows.repartition(_cores(rows), *columns)
+    """Hash rows over all cores, unless their files are so many or so large that scanning them keeps those busy."""
+    files, cores = rows.inputFiles(), _cores(rows)
+    is_spread = len(files) >= cores or sum(file_size(rows.sparkSession, file) for file in files) >= cores * _SCAN_BYTES
+    return rows if is_spread else rows.repartition(cores, *columns)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,6 +102,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` names."""
+    files, location = _locate(spark, unquote(uri))
+    return files.getFileStatus(location).getLen()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, which appears whole or not at all."""
     files, draft = _locate(spark, f"{path}.draft")
