@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.domain import STATION
 from loadloom.models.training_table import TrainingTable
 from loadloom.operators.features import with_all_features
-from loadloom.operators.groups import attach_wide
+from loadloom.operators.groups import attach_wide, spread_if_few_files
 from loadloom.operators.merging import merge_feeds
 from loadloom.operators.series import BLOCK
 from loadloom.plans import evaluation, features, preparation
@@ -99,3 +99,12 @@ def test_a_hot_station_is_spread_over_tasks(spark, odd_dir, block_rows):
     rolled = features.rolling_mean_std(spark, odd_dir).withColumn("task", F.spark_partition_id())
     shares = rolled.toPandas().query(f"{STATION} == @HOT")["task"].value_counts(normalize=True)
     assert shares.max() < 0.6
+
+
+def test_one_file_is_spread_over_the_cores_unless_spark_would_split_it(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "a folder with 100%")
+    spark.range(1000, numPartitions=1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    assert "Exchange" in plan_of(spread_if_few_files(rows, "id"))
+    monkeypatch.setattr("loadloom.operators.groups._SCAN_BYTES", 100)
+    assert "Exchange" not in plan_of(spread_if_few_files(rows, "id"))
