@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.domain import EXTRAS, READING_KEY, STATION
+from loadloom.domain import EXTRAS, MEASURES, READING_KEY, READING_ORDER, STATION
+from loadloom.functions.numbers import finite
 from loadloom.operators.groups import attach, group_by_size
 from loadloom.operators.ranking import LENGTH, ROW_NO
 from loadloom.operators.readings import has_key
@@ -55,10 +56,18 @@ def day_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(STATION, F.to_date("ts").alias("date")).count()
 
 
-def last_days(rows: DataFrame, count: int) -> DataFrame:
-    """The rows of as many of each station's last days as it takes to have ``count``. No history is sorted for it."""
-    marked = attach(rows, first_needed_dates(day_counts(rows), count), "ts", how="left")
-    return marked.where("first_date IS NULL OR to_date(ts) >= first_date").drop("first_date")
+def last_days(readings: DataFrame, count: int) -> DataFrame:
+    """The readings of as many of each station's last days as it takes to have ``count``, and their lead rows.
+
+    A lead row is the last one before those days in which a measure is finite. With them, a measure counts as
+    delivered, and is filled forward, just as over the whole history.
+    """
+    marked = attach(readings, first_needed_dates(day_counts(readings), count), "ts", how="left")
+    row, place = F.struct(*readings.columns), F.struct(*READING_ORDER)
+    latest = F.array(*(F.max_by(row, F.when(finite(name).isNotNull(), place)) for name in MEASURES))
+    leads = marked.where("to_date(ts) < first_date").groupBy(STATION).agg(latest.alias("leads"))
+    recent = marked.where("first_date IS NULL OR to_date(ts) >= first_date").drop("first_date")
+    return recent.unionByName(leads.select(F.inline(F.array_distinct(F.array_compact("leads")))))
 
 
 def first_needed_dates(days: DataFrame, count: int) -> DataFrame:

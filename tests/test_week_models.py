@@ -118,6 +118,22 @@ def test_a_forecast_depends_neither_on_other_stations_nor_on_blocks(odd, tmp_pat
     assert_same_table(forecasting.publish(alone), in_fleet.where(F.col(STATION) == HOT), tolerance=1e-6)
 
 
+def test_columns_that_fell_silent_weeks_ago_are_forecast_as_from_the_whole_history(spark, tmp_path):
+    # Made-up outages: each named measure has no finite value for the last five weeks or more.
+    outages, rows = {"total": MEASURES[:1], "others": MEASURES[1:], "none": ()}, []
+    for station, silent in outages.items():
+        history = readings(station, 8 * WEEK)
+        for number, name in enumerate(silent):
+            for back, row in enumerate(history[-5 * WEEK - number // 2 :]):
+                row[name] = (None, np.nan, np.inf)[back % 3]
+        rows += history
+    job = TrainingJob(spark, write_table(tmp_path, READINGS, numbered(rows)), None, str(tmp_path / "models"))
+    job.train()
+    from_last_days = forecasting.publish(job)
+    assert from_last_days.count() == len(outages) * WEEK
+    assert_same_table(from_last_days, forecasting.publish(job, job.series), tolerance=1e-6)
+
+
 def test_a_long_history_is_scored_on_all_its_validation_samples(spark, tmp_path):
     rows = [row | {POWER: 50.0} for row in readings("long", 14 * WEEK)]
     rows[-DAY:] = [row | {POWER: 100.0} for row in rows[-DAY:]]
