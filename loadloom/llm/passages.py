@@ -160,30 +160,69 @@ def _similar(
     """The ranges of tokens that are similar to a range of the source, and how similar.
 
     A stretch in which enough of every ``min_tokens`` are in the source is compared, as a set, with the part of the
-    source that it lines up with. If it fails as a whole, what it repeats word for word still counts.
+    source that it lines up with. If it fails as a whole, its parts are compared at each of their own alignments,
+    and what else it repeats word for word still counts.
     """
     length = rule.min_tokens
     if min(len(tokens), len(source)) < length:
         return
     positions = _positions_in(tokens, source)
-    shared = span_sums(positions >= 0, np.arange(len(wholes)), length)
-    for start, end in _stretches(shared * (100 + rule.percent) >= 2 * length * rule.percent, length):
-        matched = start + np.flatnonzero(positions[start:end] >= 0)
-        start, end = int(matched[0]), int(matched[-1]) + 1
-        if end - start < length:
-            continue
+    for start, end, matched in _dense(positions >= 0, rule):
         shift = np.sort(positions[matched] - matched)[len(matched) // 2]
         slack = (end - start) * (100 - rule.percent) // 100
-        facing = source[max(start + shift - slack, 0) : end + shift + slack]
-        in_both = np.flatnonzero(_positions_in(facing, tokens[start:end]) >= 0)
-        own, other = set(tokens[start:end].tolist()), set(facing[in_both[0] : in_both[-1] + 1].tolist())
-        common = len(own & other)
-        union = len(own) + len(other) - common
-        if 100 * common >= rule.percent * union and in_both[-1] - in_both[0] + 1 >= length:
-            yield start, end, common / union
-        else:
-            verbatim = _positions_in(wholes[start : end - length + 1], source_wholes) >= 0
-            yield from ((start + first, start + stop, 1.0) for first, stop in _stretches(verbatim, length))
+        own, facing = tokens[start:end], source[max(start + shift - slack, 0) : end + shift + slack]
+        in_both = np.flatnonzero(_positions_in(facing, own) >= 0)
+        if similarity := _similarity(own, facing[in_both[0] : in_both[-1] + 1], rule):
+            yield start, end, similarity
+            continue
+        parts = list(_aligned_parts(own, source, rule))
+        for first, stop in _stretches(_positions_in(wholes[start : end - length + 1], source_wholes) >= 0, length):
+            if not any(part[0] <= first and stop <= part[1] for part in parts):
+                parts.append((first, stop, 1.0))
+        yield from ((start + first, start + stop, similarity) for first, stop, similarity in parts)
+
+
+def _dense(is_shared: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The stretches that share enough tokens to be a passage, from the first such token to the last, and these."""
+    length = rule.min_tokens
+    shared = span_sums(is_shared, np.arange(len(is_shared) - length + 1), length)
+    for start, end in _stretches(shared * (100 + rule.percent) >= 2 * length * rule.percent, length):
+        matched = start + np.flatnonzero(is_shared[start:end])
+        if matched[-1] - matched[0] + 1 >= length:
+            yield int(matched[0]), int(matched[-1]) + 1, matched
+
+
+def _similarity(tokens: np.ndarray, facing: np.ndarray, rule: PassageRule) -> float | None:
+    """The Jaccard similarity of a passage with a range of its source, if that range meets the rule."""
+    own, other = set(tokens.tolist()), set(facing.tolist())
+    common = len(own & other)
+    union = len(own) + len(other) - common
+    return common / union if 100 * common >= rule.percent * union and len(facing) >= rule.min_tokens else None
+
+
+def _aligned_parts(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int, float]]:
+    """The similar parts of a stretch. Each token is lined up with all its places in the source until it is in one."""
+    order, own = np.argsort(source, kind="stable"), np.arange(len(tokens))
+    ascending, slack = source[order], rule.min_tokens * (100 - rule.percent) // 100
+    lows, highs = (np.searchsorted(ascending, tokens, side) for side in ("left", "right"))
+    # These rise by token and then by position, so one search finds a token's first place from any position on.
+    places = np.searchsorted(ascending, ascending) * len(source) + order
+    is_found, tried = np.zeros(len(tokens), bool), set()
+    for at in np.flatnonzero(highs > lows):
+        for position in order[lows[at] : highs[at]]:
+            if is_found[at]:
+                break
+            if (shift := position - at) in tried:
+                continue
+            tried.add(shift)
+            for drift in (slack, 0):
+                nearest = np.searchsorted(places, lows * len(source) + np.maximum(own + shift - drift, 0))
+                positions = order.take(nearest, mode="clip")
+                for start, end, matched in _dense((nearest < highs) & (positions <= own + shift + drift), rule):
+                    facing = source[positions[matched].min() : positions[matched].max() + 1]
+                    if not is_found[start:end].all() and (similarity := _similarity(tokens[start:end], facing, rule)):
+                        is_found[start:end] = True
+                        yield start, end, similarity
 
 
 def _cut(text: pa.Buffer, words: Words, row: int, starts: np.ndarray, ends: np.ndarray) -> str:

@@ -95,6 +95,19 @@ def test_passages_with_replaced_inserted_and_dropped_words_are_found(spark):
     assert all(row.text == text for row, text in zip(rows[::2], texts[::2]))
 
 
+def test_passages_that_adjoin_in_the_copy_but_not_in_the_source_are_found(spark):
+    texts = []
+    for seed in range(0, 30, 3):
+        first, second = words(seed, 130), words(seed + 1, 130)
+        source = [*first, *words(seed + 2, 500), *second]
+        for passage in (first, second):
+            passage[43] = passage[86] = "new"
+        texts += [" ".join(source), " ".join(first + second if seed % 2 else second + first)]
+    rows = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    assert_complete_and_sound(rows, texts, PassageRule())
+    assert [row.n_removed_words for row in rows] == [0, 260] * 10
+
+
 def test_odd_ids_extra_columns_and_no_documents(spark):
     shared, other = prose(1, 60), prose(2, 60)
     staying = [(None, shared), (-5, shared), (-5, shared), (9, other)]
