@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from loadloom.llm.arrays import covered, mix, offsets_of, owners, ranges, records, runs, span_sums
+from loadloom.llm.arrays import covered, list_column, mix, offsets_of, owners, ranges, records, runs, span_sums
 from loadloom.llm.exchange import HashExchange
 from loadloom.llm.shards import Columns
 from loadloom.llm.words import SPACED_LOWER, Words
@@ -41,6 +41,9 @@ _PLACE = np.dtype(
 )
 _CROWD = 3
 
+# Distinct shingles of a text: the first and the last token that is each, and how many texts hold it.
+SHINGLE_FIELDS = "hash: long, first: int, last: int, holders: long"
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -144,7 +147,7 @@ class WindowJoin(_FirstPlaces):
     """Turns rows of ``doc_id, text`` into candidates: a range of words in a document and one in an earlier source.
 
     The first place of a min-hash that many places have may share nothing but that shingle with them. Where such
-    crowds could hide a verbatim repeat, a row without a source gives the words at which it might begin.
+    crowds could hide a passage's true source, a row without a source gives the words at which the passage might begin.
     """
 
     def announce(self, shard: pa.RecordBatch) -> tuple[np.ndarray, tuple]:
@@ -163,19 +166,20 @@ class WindowJoin(_FirstPlaces):
         return self._announced(np.concatenate(windows))
 
     def conclude(self, notes: tuple, answers: np.ndarray) -> Columns:
-        shared, hashes, votes = self._shared_places(notes, answers), self.rule.hashes, self.rule.votes
+        shared, votes = self._shared_places(notes, answers), self.rule.votes
         candidates = self._candidates(shared, votes)
-        # A verbatim repeat shares all its min-hashes, and is found for certain if enough of them have just two
-        # places. With these weights, the sum is reached where the first holds and the second does not.
-        weights = hashes + (shared["places"] >= _CROWD)
+        # A min-hash with just two places links them for certain. So a vote can only have gone astray where enough
+        # min-hashes are shared and one of them is crowded, which then holds in the copy and in its source alike.
         ids, documents = np.unique(shared["doc_id"], return_inverse=True)
-        crowded, starts, ends = covered(documents, *_beginnings(shared), weights, hashes * (hashes + 1) - votes + 1)
+        voted = covered(documents, *_beginnings(shared), needed=votes)
+        in_crowd = covered(documents, *_beginnings(shared), shared["places"] >= _CROWD)
+        crowded, starts, ends = covered(*map(np.concatenate, zip(voted, in_crowd)), needed=2)
         unsourced = [ids[crowded], starts, ends, *[[None] * len(crowded)] * 3]
         return [pa.concat_arrays([pa.array(part, pa.int64()) for part in both]) for both in zip(candidates, unsourced)]
 
 
 class CrowdJoin(_FirstPlaces):
-    """Settles the ``crowded`` ranges of :class:`WindowJoin` exactly, by a hash of each whole subsequence."""
+    """Finds all verbatim repeats in the ``crowded`` ranges of :class:`WindowJoin`, by a hash of each subsequence."""
 
     def announce(self, shard: pa.RecordBatch) -> tuple[np.ndarray, tuple]:
         words, crowded = Words(shard["text"], SPACED_LOWER), shard["crowded"].flatten()
@@ -190,6 +194,55 @@ class CrowdJoin(_FirstPlaces):
         return self._candidates(self._shared_places(notes, answers), votes=1)
 
 
+@dataclass(frozen=True)
+class HolderCount(HashExchange):
+    """Lists the ``shingles`` in and around a text's ``crowded`` ranges that other texts hold in theirs.
+
+    A shingle ``is_repeat`` if one of its holders has a smaller id.
+    """
+
+    rule: PassageRule
+
+    entry_type = answer_type = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("holders", "<i8")])
+    schema = f"doc_id long, shingles array<struct<{SHINGLE_FIELDS}, is_repeat: boolean>>"
+
+    def announce(self, shard: pa.RecordBatch) -> tuple[np.ndarray, tuple]:
+        words, crowded, reach = Words(shard["text"], SPACED_LOWER), shard["crowded"].flatten(), self.rule.min_words
+        rows, ids = owners(shard["crowded"].value_lengths().to_numpy()), shard["doc_id"].to_numpy()
+        starts, ends = (crowded.field(name).to_numpy() for name in ("start", "end"))
+        rows, starts, ends = covered(rows, np.maximum(starts - reach, 0), ends + 2 * reach)
+        counts = np.maximum(np.minimum(ends, words.counts[rows] - self.rule.width + 1) - starts, 0)
+        rows, at = np.repeat(rows, counts), ranges(starts, counts)
+        hashes = words.run_hashes(words.firsts[rows] + at, self.rule.width)
+        order = np.argsort(hashes, kind="stable")
+        starts, counts = runs(hashes[order], rows[order])
+        first, last = order[starts], order[starts + counts - 1]
+        entries = records(self.entry_type, hash=hashes[first], doc_id=ids[rows[first]], holders=1)
+        first, last = np.sort(first), last[np.argsort(first)]
+        return self._totals(entries)[0], (ids, rows[first], hashes[first], at[first], at[last])
+
+    def answer(self, entries: np.ndarray, senders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.repeat(*self._totals(entries))
+        return totals[totals["holders"] > 1], senders[totals["holders"] > 1]
+
+    def conclude(self, notes: tuple, answers: np.ndarray) -> Columns:
+        ids, answers = notes[0], answers.take(np.argsort(answers["hash"]))
+        is_shared = np.isin(notes[2], answers["hash"])
+        rows, hashes, first, last = (each[is_shared] for each in notes[1:])
+        like = answers.take(np.searchsorted(answers["hash"], hashes))
+        fields = [hashes.view(np.int64), first, last, like["holders"], like["doc_id"] < ids[rows]]
+        shingles = pa.StructArray.from_arrays(fields, ["hash", "first", "last", "holders", "is_repeat"])
+        return ids, list_column(rows, len(ids), shingles)
+
+    def _totals(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For entries in the order of their hashes, one per hash with the least id and all holders, and its count."""
+        starts, counts = runs(entries["hash"])
+        totals = entries.take(starts)
+        totals["doc_id"] = np.minimum.reduceat(entries["doc_id"], starts)
+        totals["holders"] = span_sums(entries["holders"], starts, counts)
+        return totals, counts
+
+
 def _beginnings(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = places["at"].astype(np.int64) - places["lead"]
     return starts, starts + places["span"]

@@ -1,14 +1,15 @@
 """Substring deduplication: cutting out the passages that an earlier document has too, word for word or nearly."""
 
 from collections.abc import Iterator
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.arrays import covered, offsets_of, owners, runs, span_sums
-from loadloom.llm.compact_windows import CrowdJoin, PassageRule, WindowJoin
+from loadloom.llm.arrays import covered, list_column, offsets_of, owners, runs, span_sums, struct_column
+from loadloom.llm.compact_windows import SHINGLE_FIELDS, CrowdJoin, HolderCount, PassageRule, WindowJoin
 from loadloom.llm.documents import in_few_files, never_broadcast, unwrapped, wrapped
 from loadloom.llm.exchange import range_count
 from loadloom.llm.shards import Columns, annotate, arrow_schema, as_batch, shard_bytes, shards
@@ -20,6 +21,16 @@ _VERIFIED = (
     "cleaned string, n_removed_words long, "
     "passages array<struct<start: long, end: long, source_id: long, similarity: double>>"
 )
+_FOLLOWED_UP = f"cut binary, shingles array<struct<{SHINGLE_FIELDS}>>, confirmed array<int>"
+
+# About so many holders of a shingle are tried in the first pass, and at most in any. Passes go on until all had their
+# turn or nothing is left to cut, and in between each takes so many times as many as all before it.
+_FIRST_TURNS = 8
+_MOST_TURNS = 2**14
+_TURN_GROWTH = 15
+
+# A crowd's excerpts are many times as long as the texts that they are for, so only this many are hashed at a time.
+_EXCERPTS_AT_ONCE = 16
 
 # One copy of a source supplies the excerpts for about this many documents at most.
 _READERS_PER_COPY = 100
@@ -32,8 +43,9 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     Jaccard ``similarity`` of each. Words are split at ASCII white space, with A to Z in lower case. A passage begins
     and ends with a shingle that its source has, so a shorter repeat is never stretched to the least length.
 
-    Every verbatim repeat is found. A merely similar passage is found if enough of its min-hashes first occur in the
-    same source: by default 97 times in 100 at the threshold, and more often above it. Nothing is cut unverified.
+    Every verbatim repeat is found. A merely similar passage is found if it shares enough min-hashes with its source,
+    however many other documents have them too: by default 97 times in 100 at the threshold, and more often above it.
+    Nothing is cut unverified.
 
     A null text stays null, and one that is wholly repeated becomes empty. Repeats within one id do not count, so
     rows that share an id are never cut for each other. A row without an id is neither cut nor a source. Every row
@@ -57,16 +69,63 @@ def _claims(texts: DataFrame, rule: PassageRule) -> DataFrame:
     crowded = F.collect_set(F.when(is_crowded, F.struct("start", "end"))).alias("crowded")
     wanted = found.groupBy(F.coalesce("source_id", "doc_id").alias("doc_id")).agg(crowded)
     involved = materialize(texts.join(never_broadcast(wanted), "doc_id"), "involved")
-    settled = CrowdJoin(rule).run(involved.where(F.size("crowded") > 0), order, n_ranges)
+    in_crowds = involved.where(F.size("crowded") > 0)
+    settled = CrowdJoin(rule).run(in_crowds, order, n_ranges)
+    claims = materialize(_as_claims(found.where(~is_crowded).union(settled), involved.select(*order)), "first-claims")
+
+    held = materialize(HolderCount(rule).run(in_crowds, order, n_ranges), "held")
+    claims = reduce(DataFrame.union, _claims_behind_crowds(in_crowds.select(*order), held, claims, rule), claims)
+    return claims.groupBy("doc_id").agg(F.flatten(F.collect_list("candidates")).alias("candidates"))
 
-    pairs = found.where(~is_crowded).union(settled).groupBy("doc_id", "source_id")
-    candidates = pairs.agg(
+
+def _as_claims(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    candidates = pairs.groupBy("doc_id", "source_id").agg(
         *(F.min(name).alias(name) for name in ("start", "source_start")),
         *(F.max(name).alias(name) for name in ("end", "source_end")),
     )
-    excerpts = _with_excerpts(materialize(candidates, "candidates"), involved.select(*order))
+    excerpts = _with_excerpts(materialize(candidates, "candidates"), texts)
     claim = F.struct("source_id", "start", "end", "excerpt")
-    return excerpts.groupBy("doc_id").agg(F.collect_list(claim).alias("candidates"))
+    return excerpts.groupBy("doc_id").agg(F.sort_array(F.collect_list(claim)).alias("candidates"))
+
+
+def _claims_behind_crowds(
+    texts: DataFrame, held: DataFrame, claims: DataFrame, rule: PassageRule
+) -> Iterator[DataFrame]:
+    """Further claims, for the crowded ranges that ``claims`` leave uncut although earlier texts hold their shingles.
+
+    Such a range is compared with ever more holders of its shingles. A shingle whose holders have all been tried is
+    in no other source and stops counting. So most ranges are cut or ruled out long before a crowd has been tried.
+    """
+    repeats = F.flatten(F.collect_list(F.filter("shingles", lambda shingle: shingle["is_repeat"])))
+    repeating = held.groupBy("doc_id").agg(repeats.alias("shingles")).where(F.size("shingles") > 0)
+    readers = texts.join(never_broadcast(repeating), "doc_id").withColumn("cut", F.lit(b""))
+    # A text is about equally early for all its shingles, so that they lead to the same few sources.
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**30 * F.col("holders")
+    holders, tried = held.select("doc_id", F.inline("shingles")), 0
+    start = F.greatest(F.col("first").cast("long") - _reach(rule), F.lit(0))
+    end = F.col("last").cast("long") + _reach(rule) + rule.width
+    while True:
+        rows = readers.join(never_broadcast(claims), "doc_id", "left")
+        follow_up = partial(_follow_up, rule=rule, tried=tried)
+        rows = annotate(rows, ["text", "candidates", "cut", "shingles"], follow_up, _FOLLOWED_UP)
+        confirmed = F.when(F.lit(tried > 0), F.expr("transform(confirmed, number -> candidates[number])"))
+        is_open, has_news = F.size("shingles") > 0, F.size("candidates") > 0
+        rows = materialize(rows.withColumn("candidates", confirmed).where(is_open | has_news), "followed-up")
+        yield rows.where(has_news).select("doc_id", "candidates")
+        readers = rows.where(is_open).drop("candidates", "confirmed")
+        if readers.isEmpty():
+            return
+        before, tried = tried, tried + min(max(tried * _TURN_GROWTH, _FIRST_TURNS), _MOST_TURNS)
+        sources = holders.where((turn >= before) & (turn < tried)).select("hash", "doc_id", start, end)
+        sources = sources.toDF("hash", "source_id", "source_start", "source_end")
+        wanted = readers.select("doc_id", F.inline("shingles"))
+        wanted = wanted.select("hash", "doc_id", start.alias("start"), end.alias("end"))
+        claims = _as_claims(wanted.join(never_broadcast(sources), "hash").where("source_id < doc_id"), texts)
+
+
+def _reach(rule: PassageRule) -> int:
+    """How far from a word the tokens lie that decide whether it is in a passage."""
+    return 2 * rule.min_words
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -136,6 +195,57 @@ def _verify(texts: pa.Array, candidates: pa.ListArray, rule: PassageRule) -> Col
     return cleaned, removed, passages
 
 
+def _follow_up(
+    texts: pa.Array, candidates: pa.ListArray, cuts: pa.Array, shingles: pa.ListArray, rule: PassageRule, tried: int
+) -> Columns:
+    """Per text the words that are cut by now, the shingles still to look up, and the candidates that cut new words."""
+    own, flat = _Runs(texts, rule), candidates.flatten()
+    claims = list(zip(*(flat.field(name).to_pylist() for name in ("source_id", "start", "end"))))
+    bounds = offsets_of(candidates.value_lengths().fill_null(0).to_numpy())
+
+    @lru_cache(maxsize=1)
+    def excerpts(group: int) -> _Runs:
+        return _Runs(flat.field("excerpt").slice(group * _EXCERPTS_AT_ONCE, _EXCERPTS_AT_ONCE), rule)
+
+    now_cut, wanted, confirmed = [], [np.zeros((5, 0), np.int64)], [[] for _ in range(len(texts))]
+    for row, cut in enumerate(cuts.to_pylist()):
+        hashes, holders = (shingles[row].values.field(name).to_numpy() for name in ("hash", "holders"))
+        tokens = own.within(row)[0].view(np.int64)
+        known = _positions_in(tokens, hashes)
+        is_cut = np.frombuffer(cut.ljust(own.words.counts[row], b"\0"), bool).copy()
+        could_go = _in_dense_stretches(known >= 0, len(is_cut), rule)
+        for claim in range(bounds[row], bounds[row + 1]):
+            _, start, end = claims[claim]
+            if (could_go[start:end] & ~is_cut[start:end]).any():
+                n_cut, source = is_cut.sum(), excerpts(claim // _EXCERPTS_AT_ONCE).within(claim % _EXCERPTS_AT_ONCE)
+                for first, stop, _ in _similar(*own.within(row, start, end), *source, rule):
+                    is_cut[start + first : start + stop + rule.width - 1] = True
+                if is_cut.sum() > n_cut:
+                    confirmed[row].append(claim - bounds[row])
+        now_cut.append(is_cut.tobytes())
+
+        is_untried = (known >= 0) & (holders[known] > tried)
+        open_words = np.flatnonzero(_in_dense_stretches(is_untried, len(is_cut), rule) & ~is_cut)
+        if len(open_words):
+            at = np.flatnonzero(is_untried)
+            at = at[np.searchsorted(open_words, at - _reach(rule)) < np.searchsorted(open_words, at + _reach(rule))]
+            at = at[np.argsort(tokens[at], kind="stable")]
+            starts, counts = runs(tokens[at])
+            first, last = at[starts], at[starts + counts - 1]
+            wanted.append(np.array([np.full(len(first), row), tokens[first], first, last, holders[known[first]]]))
+    rows, hashes, first, last, holders = np.hstack(wanted)
+    still_wanted = struct_column(hash=hashes, first=first, last=last, holders=holders)
+    return now_cut, list_column(rows, len(texts), still_wanted), confirmed
+
+
+def _in_dense_stretches(is_shared: np.ndarray, n_words: int, rule: PassageRule) -> np.ndarray:
+    """Whether each word could be in a passage, given the only tokens that a source can have."""
+    is_inside = np.zeros(n_words, bool)
+    for start, end, _ in _dense(is_shared, rule):
+        is_inside[start : end + rule.width - 1] = True
+    return is_inside
+
+
 def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return covered(np.zeros_like(starts), starts, ends)[1:]
 

@@ -108,6 +108,19 @@ def test_passages_that_adjoin_in_the_copy_but_not_in_the_source_are_found(spark)
     assert [row.n_removed_words for row in rows] == [0, 260] * 10
 
 
+def test_similar_passages_are_found_though_earlier_documents_hold_their_fragments(spark):
+    texts, copies = [], []
+    for seed, crowd in ((0, 1), (10, 5), (20, 150)):
+        fragments = [prose(seed + number, 45) for number in range(3)]
+        for fragment in fragments * crowd:
+            texts.append(f"{prose(1000 + len(texts), 30)} {fragment} {prose(2000 + len(texts), 30)}")
+        texts += ["{} a {} b {}".format(*fragments), "{} c {} d {}".format(*fragments)]
+        copies.append(len(texts) - 1)
+    rows = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    assert_complete_and_sound(rows, texts, PassageRule())
+    assert {row.doc_id: row.n_removed_words for row in rows if row.passages} == dict.fromkeys(copies, 137)
+
+
 def test_odd_ids_extra_columns_and_no_documents(spark):
     shared, other = prose(1, 60), prose(2, 60)
     staying = [(None, shared), (-5, shared), (-5, shared), (9, other)]
