@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.arrays import covered, list_column, offsets_of, owners, runs, span_sums, struct_column
+from loadloom.llm.arrays import list_column, mix, offsets_of, owners, runs, struct_column
 from loadloom.llm.compact_windows import SHINGLE_FIELDS, CrowdJoin, HolderCount, PassageRule, WindowJoin
 from loadloom.llm.documents import in_few_files, never_broadcast, unwrapped, wrapped
 from loadloom.llm.exchange import range_count
@@ -32,6 +33,9 @@ _TURN_GROWTH = 15
 # A crowd's excerpts are many times as long as the texts that they are for, so only this many are hashed at a time.
 _EXCERPTS_AT_ONCE = 16
 
+# In place of a position, for a shingle that a source may have but that is too far from any open word to look up.
+_FAR = -1
+
 # One copy of a source supplies the excerpts for about this many documents at most.
 _READERS_PER_COPY = 100
 
@@ -118,7 +122,7 @@ def _claims_behind_crowds(
         before, tried = tried, tried + min(max(tried * _TURN_GROWTH, _FIRST_TURNS), _MOST_TURNS)
         sources = holders.where((turn >= before) & (turn < tried)).select("hash", "doc_id", start, end)
         sources = sources.toDF("hash", "source_id", "source_start", "source_end")
-        wanted = readers.select("doc_id", F.inline("shingles"))
+        wanted = readers.select("doc_id", F.inline("shingles")).where(F.col("first") != _FAR)
         wanted = wanted.select("hash", "doc_id", start.alias("start"), end.alias("end"))
         claims = _as_claims(wanted.join(never_broadcast(sources), "hash").where("source_id < doc_id"), texts)
 
@@ -159,18 +163,17 @@ def _excerpts(shard: pa.RecordBatch, size: int) -> Iterator[Columns]:
 
 
 class _Runs:
-    """The hashes of the shingles of some texts, and of their runs of a passage's least length."""
+    """The tokens of some texts: the hashes of their shingles."""
 
     def __init__(self, texts: pa.Array, rule: PassageRule):
-        self.words, self._widths = Words(texts, SPACED_LOWER), (rule.width, rule.min_words)
-        total = len(self.words.starts)
-        self._hashes = [self.words.run_hashes(np.arange(total - width + 1), width) for width in self._widths]
+        self.words, self._width = Words(texts, SPACED_LOWER), rule.width
+        self._tokens = self.words.run_hashes(np.arange(len(self.words.starts) - rule.width + 1), rule.width)
 
-    def within(self, row: int, start: int = 0, end: int | None = None) -> list[np.ndarray]:
-        """Both kinds of hashes for a range of a text's words."""
+    def within(self, row: int, start: int = 0, end: int | None = None) -> np.ndarray:
+        """The tokens in a range of a text's words."""
         first, count = self.words.firsts[row], self.words.counts[row]
         stop = first + (count if end is None else min(end, count))
-        return [each[first + start : max(stop - width + 1, 0)] for each, width in zip(self._hashes, self._widths)]
+        return self._tokens[first + start : max(stop - self._width + 1, 0)]
 
 
 def _verify(texts: pa.Array, candidates: pa.ListArray, rule: PassageRule) -> Columns:
@@ -185,11 +188,11 @@ def _verify(texts: pa.Array, candidates: pa.ListArray, rule: PassageRule) -> Col
         found = set()
         for claim in range(bounds[number], bounds[number + 1]):
             source_id, start, end = claims[claim]
-            for first, stop, similarity in _similar(*own.within(number, start, end), *excerpts.within(claim), rule):
+            for first, stop, similarity in _similar(own.within(number, start, end), excerpts.within(claim), rule):
                 found.add((start + first, start + stop + rule.width - 1, source_id, similarity))
         if found:
             passages[row] = sorted(found)
-            starts, ends = _union(*np.array([passage[:2] for passage in found]).T)
+            starts, ends = _union(passages[row])
             cleaned[row] = _cut(texts[row].as_buffer(), own.words, number, starts, ends)
             removed[row] = sum(ends - starts)
     return cleaned, removed, passages
@@ -210,22 +213,22 @@ def _follow_up(
     now_cut, wanted, confirmed = [], [np.zeros((5, 0), np.int64)], [[] for _ in range(len(texts))]
     for row, cut in enumerate(cuts.to_pylist()):
         hashes, holders = (shingles[row].values.field(name).to_numpy() for name in ("hash", "holders"))
-        tokens = own.within(row)[0].view(np.int64)
+        tokens = own.within(row).view(np.int64)
         known = _positions_in(tokens, hashes)
         is_cut = np.frombuffer(cut.ljust(own.words.counts[row], b"\0"), bool).copy()
-        could_go = _in_dense_stretches(known >= 0, len(is_cut), rule)
+        could_go = _open_words(tokens, known >= 0, is_cut, rule) if bounds[row] < bounds[row + 1] else None
         for claim in range(bounds[row], bounds[row + 1]):
             _, start, end = claims[claim]
             if (could_go[start:end] & ~is_cut[start:end]).any():
                 n_cut, source = is_cut.sum(), excerpts(claim // _EXCERPTS_AT_ONCE).within(claim % _EXCERPTS_AT_ONCE)
-                for first, stop, _ in _similar(*own.within(row, start, end), *source, rule):
+                for first, stop, _ in _similar(own.within(row, start, end), source, rule, is_cut[start:end]):
                     is_cut[start + first : start + stop + rule.width - 1] = True
                 if is_cut.sum() > n_cut:
                     confirmed[row].append(claim - bounds[row])
         now_cut.append(is_cut.tobytes())
 
         is_untried = (known >= 0) & (holders[known] > tried)
-        open_words = np.flatnonzero(_in_dense_stretches(is_untried, len(is_cut), rule) & ~is_cut)
+        open_words = np.flatnonzero(_open_words(tokens, is_untried, is_cut, rule))
         if len(open_words):
             at = np.flatnonzero(is_untried)
             at = at[np.searchsorted(open_words, at - _reach(rule)) < np.searchsorted(open_words, at + _reach(rule))]
@@ -233,28 +236,66 @@ def _follow_up(
             starts, counts = runs(tokens[at])
             first, last = at[starts], at[starts + counts - 1]
             wanted.append(np.array([np.full(len(first), row), tokens[first], first, last, holders[known[first]]]))
+            far = np.setdiff1d(known[is_untried], known[first])
+            wanted.append(np.array(np.broadcast_arrays(row, hashes[far], _FAR, _FAR, holders[far])))
     rows, hashes, first, last, holders = np.hstack(wanted)
     still_wanted = struct_column(hash=hashes, first=first, last=last, holders=holders)
     return now_cut, list_column(rows, len(texts), still_wanted), confirmed
 
 
-def _in_dense_stretches(is_shared: np.ndarray, n_words: int, rule: PassageRule) -> np.ndarray:
-    """Whether each word could be in a passage, given the only tokens that a source can have."""
-    is_inside = np.zeros(n_words, bool)
+def _open_words(tokens: np.ndarray, is_shared: np.ndarray, is_cut: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Whether each word is uncut and could be in a passage, given the only tokens that a source can have."""
+    is_inside = np.zeros(len(is_cut), bool)
     for start, end, _ in _dense(is_shared, rule):
-        is_inside[start : end + rule.width - 1] = True
-    return is_inside
+        if not is_cut[start : end + rule.width - 1].all():
+            for first, stop in _possible_passages(tokens[start:end], is_shared[start:end], rule):
+                is_inside[start + first : start + stop + rule.width - 1] = True
+    return is_inside & ~is_cut
+
+
+def _possible_passages(tokens: np.ndarray, is_shared: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
+    """The longest ranges of a dense stretch in which enough of the distinct tokens are shared to be similar.
+
+    Similarity is one of sets, so a shingle that stands many times in a row makes a stretch dense but no more
+    similar. A further shared token never lowers the share, so only the starts of shared runs are tried.
+    """
+    if is_shared.all() or 100 * len(set(tokens[is_shared].tolist())) >= rule.percent * len(set(tokens.tolist())):
+        yield 0, len(tokens)
+        return
+    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
+    previous[order[1:]] = np.where(tokens[order[1:]] == tokens[order[:-1]], order[:-1], -1)
+    worth, reached = 100 * is_shared - rule.percent, 0
+    for first in np.flatnonzero(is_shared & ~np.append(False, is_shared[:-1])).tolist():
+        (lasts,) = (((worth[first:] * (previous[first:] < first)).cumsum() >= 0) & is_shared[first:]).nonzero()
+        stop = first + int(lasts[-1]) + 1
+        if stop - first >= rule.min_tokens and stop > reached:
+            reached = stop
+            yield first, stop
+
 
+def _union(passages: list[tuple]) -> np.ndarray:
+    """The starts and the ends of the stretches that sorted passages cover."""
+    joined = []
+    for start, end, *_ in passages:
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return np.array(joined).T
 
-def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return covered(np.zeros_like(starts), starts, ends)[1:]
+
+def _wholes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of so many tokens."""
+    return np.convolve(tokens, mix(np.arange(length)) | np.uint64(1), "valid")
 
 
 def _stretches(begins_here: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
     """The union of the runs of ``length`` tokens that begin at the marked ones. Runs that only touch stay apart."""
-    starts = np.flatnonzero(begins_here)
-    for joined in np.split(starts, np.flatnonzero(np.diff(starts) >= length) + 1) if len(starts) else ():
-        yield int(joined[0]), int(joined[-1]) + length
+    (starts,) = begins_here.nonzero()
+    if len(starts):
+        (gaps,) = (starts[1:] - starts[:-1] >= length).nonzero()
+        for before, last in pairwise([-1, *gaps.tolist(), len(starts) - 1]):
+            yield int(starts[before + 1]), int(starts[last]) + length
 
 
 def _positions_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -265,13 +306,13 @@ def _positions_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _similar(
-    tokens: np.ndarray, wholes: np.ndarray, source: np.ndarray, source_wholes: np.ndarray, rule: PassageRule
+    tokens: np.ndarray, source: np.ndarray, rule: PassageRule, is_cut: np.ndarray | None = None
 ) -> Iterator[tuple[int, int, float]]:
     """The ranges of tokens that are similar to a range of the source, and how similar.
 
     A stretch in which enough of every ``min_tokens`` are in the source is compared, as a set, with the part of the
     source that it lines up with. If it fails as a whole, its parts are compared at each of their own alignments,
-    and what else it repeats word for word still counts.
+    and what else it repeats word for word still counts. Ranges all of whose words ``is_cut`` marks may be left out.
     """
     length = rule.min_tokens
     if min(len(tokens), len(source)) < length:
@@ -285,8 +326,11 @@ def _similar(
         if similarity := _similarity(own, facing[in_both[0] : in_both[-1] + 1], rule):
             yield start, end, similarity
             continue
-        parts = list(_aligned_parts(own, source, rule))
-        for first, stop in _stretches(_positions_in(wholes[start : end - length + 1], source_wholes) >= 0, length):
+        possible = list(_possible_passages(own, positions[start:end] >= 0, rule))
+        if all(is_cut is not None and is_cut[start + a : start + b + rule.width - 1].all() for a, b in possible):
+            continue
+        parts = list(_aligned_parts(own, source, possible, rule))
+        for first, stop in _stretches(_positions_in(_wholes(own, length), _wholes(source, length)) >= 0, length):
             if not any(part[0] <= first and stop <= part[1] for part in parts):
                 parts.append((first, stop, 1.0))
         yield from ((start + first, start + stop, similarity) for first, stop, similarity in parts)
@@ -295,9 +339,12 @@ def _similar(
 def _dense(is_shared: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int, np.ndarray]]:
     """The stretches that share enough tokens to be a passage, from the first such token to the last, and these."""
     length = rule.min_tokens
-    shared = span_sums(is_shared, np.arange(len(is_shared) - length + 1), length)
-    for start, end in _stretches(shared * (100 + rule.percent) >= 2 * length * rule.percent, length):
-        matched = start + np.flatnonzero(is_shared[start:end])
+    needed = -(-2 * length * rule.percent // (100 + rule.percent))
+    if np.count_nonzero(is_shared) < needed:
+        return
+    so_far = offsets_of(is_shared)
+    for start, end in _stretches(so_far[length:] - so_far[:-length] >= needed, length):
+        matched = start + is_shared[start:end].nonzero()[0]
         if matched[-1] - matched[0] + 1 >= length:
             yield int(matched[0]), int(matched[-1]) + 1, matched
 
@@ -310,29 +357,38 @@ def _similarity(tokens: np.ndarray, facing: np.ndarray, rule: PassageRule) -> fl
     return common / union if 100 * common >= rule.percent * union and len(facing) >= rule.min_tokens else None
 
 
-def _aligned_parts(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int, float]]:
-    """The similar parts of a stretch. Each token is lined up with all its places in the source until it is in one."""
+def _aligned_parts(
+    tokens: np.ndarray, source: np.ndarray, possible: list[tuple[int, int]], rule: PassageRule
+) -> Iterator[tuple[int, int, float]]:
+    """The similar parts of a stretch. Each token is lined up with all its places in the source until it is in one.
+
+    All parts lie within the ``possible`` ranges, so the search ends once those are covered.
+    """
     order, own = np.argsort(source, kind="stable"), np.arange(len(tokens))
     ascending, slack = source[order], rule.min_tokens * (100 - rule.percent) // 100
     lows, highs = (np.searchsorted(ascending, tokens, side) for side in ("left", "right"))
     # These rise by token and then by position, so one search finds a token's first place from any position on.
     places = np.searchsorted(ascending, ascending) * len(source) + order
-    is_found, tried = np.zeros(len(tokens), bool), set()
-    for at in np.flatnonzero(highs > lows):
-        for position in order[lows[at] : highs[at]]:
+    is_found, tried, bases = np.zeros(len(tokens), bool), set(), lows * len(source)
+    for at in np.flatnonzero(highs > lows).tolist():
+        for shift in () if is_found[at] else sorted(set((order[lows[at] : highs[at]] - at).tolist()) - tried):
             if is_found[at]:
                 break
-            if (shift := position - at) in tried:
-                continue
             tried.add(shift)
             for drift in (slack, 0):
-                nearest = np.searchsorted(places, lows * len(source) + np.maximum(own + shift - drift, 0))
+                nearest = places.searchsorted(bases + np.maximum(own + (shift - drift), 0))
                 positions = order.take(nearest, mode="clip")
-                for start, end, matched in _dense((nearest < highs) & (positions <= own + shift + drift), rule):
+                stretches = list(_dense((nearest < highs) & (positions <= own + (shift + drift)), rule))
+                # Without drift fewer tokens match, so its stretches lie within these.
+                if all(is_found[start:end].all() for start, end, _ in stretches):
+                    break
+                for start, end, matched in stretches:
                     facing = source[positions[matched].min() : positions[matched].max() + 1]
                     if not is_found[start:end].all() and (similarity := _similarity(tokens[start:end], facing, rule)):
                         is_found[start:end] = True
                         yield start, end, similarity
+                        if all(is_found[first:stop].all() for first, stop in possible):
+                            return
 
 
 def _cut(text: pa.Buffer, words: Words, row: int, starts: np.ndarray, ends: np.ndarray) -> str:

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadloom.llm import passages
 from loadloom.llm.arrays import mix
 from loadloom.llm.compact_windows import PassageRule, cartesian_nodes
 from loadloom.llm.passages import remove_repeated_passages
@@ -121,6 +122,33 @@ def test_similar_passages_are_found_though_earlier_documents_hold_their_fragment
     assert {row.doc_id: row.n_removed_words for row in rows if row.passages} == dict.fromkeys(copies, 137)
 
 
+def test_runs_of_frequent_words_are_not_compared_with_all_their_holders(spark, monkeypatch):
+    # Made-up junk: every text has both runs, each too short to be a passage, around a word of its own.
+    texts, pairs, as_claims = [f"{'la ' * 40}own{i} {'di ' * 40}" for i in range(150)], [], passages._as_claims
+
+    def counting(found, sources):
+        pairs.append(found.select("doc_id", "source_id").distinct().count())
+        return as_claims(found, sources)
+
+    monkeypatch.setattr(passages, "_as_claims", counting)
+    assert [row.text for row in sorted(remove_repeated_passages(documents(spark, texts)).collect())] == texts
+    assert sum(pairs) <= 2 * len(texts)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 7), min_size=3, max_size=30), st.integers(1, 7))
+def test_exactly_the_ranges_with_enough_distinct_shared_shingles_stay_possible(middle, n_shared):
+    rule, tokens = PassageRule(min_words=5, width=1), [0, *middle, 0]
+    expected = set()
+    for first in range(len(tokens)):
+        for stop in range(first + rule.min_tokens, len(tokens) + 1):
+            shares = [token < n_shared for token in set(tokens[first:stop])]
+            if max(tokens[first], tokens[stop - 1]) < n_shared and 100 * sum(shares) >= rule.percent * len(shares):
+                expected.update(range(first, stop))
+    possible = passages._possible_passages(np.array(tokens), np.array(tokens) < n_shared, rule)
+    assert {at for first, stop in possible for at in range(first, stop)} == expected
+
+
 def test_odd_ids_extra_columns_and_no_documents(spark):
     shared, other = prose(1, 60), prose(2, 60)
     staying = [(None, shared), (-5, shared), (-5, shared), (9, other)]
