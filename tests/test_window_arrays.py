@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from loadloom.domain import POWER, STATION, TARGETS, WEEK
+from loadloom.domain import DAY, POWER, STATION, TARGETS, WEEK
+from loadloom.models import week_forecast
 from loadloom.models.training_table import COMMON_INPUTS, TrainingTable
 from loadloom.operators import window_arrays
 from loadloom.operators.features import ROW_FEATURES, with_all_features
@@ -45,3 +46,15 @@ def test_arrays_give_the_values_of_the_windows_to_the_last_bit(by_windows):
 
 def test_a_station_that_fits_a_task_reaches_it_without_feature_windows(job):
     assert "lag(" not in plan_of(TrainingTable.of(job.series, job.holidays).series.rows)
+
+
+def test_a_forecast_starts_from_the_last_days_latest_features_without_feature_windows(job, by_windows):
+    origins = week_forecast._origins(job.series, job.holidays, WEEK)
+    assert "lag(" not in plan_of(origins)
+    found = {row[STATION]: row for row in origins.collect()}
+    assert len(found) == len(by_windows)
+    for station, rows in by_windows:
+        latest = rows[list(COMMON_INPUTS)].astype(float).tail(DAY).ffill().iloc[-1]
+        np.testing.assert_array_equal(found[station].inputs, latest)
+        np.testing.assert_array_equal(found[station][POWER], rows[POWER].ffill().bfill().tail(WEEK))
+        assert found[station].origin_ts == rows["ts"].iloc[-1]
