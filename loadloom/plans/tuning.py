@@ -85,7 +85,7 @@ def search(job: TrainingJob, trials: Column, samples: WeekSamples | None = None)
     winners = best.selectExpr(STATION, "trial AS best_trial")
     outcome = "power_mape AS mape", "trial <=> best_trial AS is_best"
     report = scored.join(winners, STATION, "left").selectExpr(*identity, *outcome)
-    write_station_csv(report, f"{job.model_dir}/trial_reports")
+    write_station_csv(report, f"{job.model_dir}/trial_reports", few_rows_each=True)
     return report
 
 

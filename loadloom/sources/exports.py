@@ -17,10 +17,13 @@ _CSV_OPTIONS = {
 }
 
 
-def write_station_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with a header. The station id stays a column, so every file stands on its own."""
+def write_station_csv(rows: DataFrame, folder: str, few_rows_each: bool = False) -> None:
+    """Write CSV files with a header. The station id stays a column, so every file stands on its own.
+
+    If stations have ``few_rows_each``, the cost lies in making their folders, which all cores then share.
+    """
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    _by_station(rows.withColumns(times), rows.columns).options(**_CSV_OPTIONS).csv(folder)
+    _by_station(rows.withColumns(times), rows.columns, few_rows_each).options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_station_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -34,7 +37,9 @@ def write_station_documents(rows: DataFrame, document: Column, folder: str) -> N
     _by_station(rows, [F.inline(F.array(document))]).json(folder, ignoreNullFields=False)
 
 
-def _by_station(rows: DataFrame, columns: list[Column | str]) -> DataFrameWriter:
-    # Rebalancing gathers a small station in one file and spreads a large one over several tasks.
-    foldered = rows.withColumn(_FOLDER, F.col(STATION)).hint("rebalance", _FOLDER).select(*columns, _FOLDER)
+def _by_station(rows: DataFrame, columns: list[Column | str], few_rows_each: bool = False) -> DataFrameWriter:
+    rows, cores = rows.withColumn(_FOLDER, F.col(STATION)), rows.sparkSession.sparkContext.defaultParallelism
+    # Rebalancing gathers a small station in one file and spreads a large one over several tasks, but goes by bytes.
+    dealt = rows.repartition(cores, _FOLDER) if few_rows_each else rows.hint("rebalance", _FOLDER)
+    foldered = dealt.select(*columns, _FOLDER)
     return foldered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_FOLDER)
