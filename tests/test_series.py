@@ -137,3 +137,11 @@ def test_station_codes_follow_code_point_order(spark, block_rows, size):
     stations = ["", "10", "9", "Z", "a", "\uffee", "𝔘", *map(str, range(100, 130))]
     rows = spark.createDataFrame([(station,) for station in stations * 2], f"{STATION} string")
     assert_rows(station_codes(rows), [(station, code) for code, station in enumerate(sorted(stations))])
+
+
+@pytest.mark.parametrize("n_rows", [6000, 24_000])
+def test_the_rows_of_a_task_do_not_grow_with_the_fleet(spark, monkeypatch, n_rows):
+    monkeypatch.setattr("loadloom.operators.groups._ROWS_PER_TASK", 1000)
+    series = as_series(spark.range(n_rows).selectExpr(f"string(id div 10) AS {STATION}", "id"), ["id"])
+    sizes = series.rows.selectExpr("spark_partition_id() AS task", ROW_NO).toPandas()["task"].value_counts()
+    assert sizes.sum() == n_rows and sizes.max() < 1500
