@@ -25,3 +25,12 @@ def test_a_tree_counts_each_value_at_most_twice(monkeypatch):
     monkeypatch.setattr(np, "bincount", counting)
     assert boosting.boosted_gains(columns, columns.sum(axis=0) / 20, np.arange(1000) < 800, 1, alone).any()
     assert sum(counted) <= 2 * 3 * 800
+
+
+def test_a_histogram_has_only_the_bins_that_a_split_can_part(monkeypatch):
+    flags, sizes, count = np.random.default_rng(0).integers(0, 2, (10, 1000)) * 1.0, [], boosting._counts_and_sums
+    flags[::2] = np.arange(1000) < 19
+    monkeypatch.setattr(boosting, "_counts_and_sums", lambda *given: sizes.append(given[-1]) or count(*given))
+    gains = boosting.boosted_gains(flags, flags.sum(axis=0) / 10, np.arange(1000) < 800, 30)
+    assert (gains > 0).tolist() == [False, True] * 5
+    assert max(sizes) <= 2 * 3 * 2
