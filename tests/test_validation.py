@@ -1,12 +1,15 @@
 """Stations with a single validation part are scored where they lie, and fine-tuned in one pass."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.domain import STATION, WEEK
+from loadloom.domain import DAY, STATION, WEEK, Horizon
 from loadloom.models import week_samples, week_training
 from loadloom.plans.training import FineTuning, TrainingJob, train_with_defaults
 from tests.comparing import assert_same_table
+from tests.test_physical_plans import plan_of
 from tests.test_station_size import write_noisy_station
 
 
@@ -32,3 +35,13 @@ def test_a_whole_station_stops_in_one_pass_where_its_parts_do_in_several(trained
     monkeypatch.setattr(week_samples, "_SAMPLES_PER_PART", 128)
     assert_same_table(tuning.run(job.samples(job.series), parents).select(*columns), whole, tolerance=1e-6)
     assert len(passes) > 2
+
+
+def test_models_of_another_horizon_are_not_joined_onto_the_readings(trained, monkeypatch):
+    job, samples, _ = trained
+    shorter, plans = replace(job, horizon=Horizon(5 * DAY, DAY)), []
+    monkeypatch.setattr(TrainingJob, "samples", lambda _, series: plans.append(plan_of(series.rows)) or samples)
+    monkeypatch.setattr(type(job.registry), "register", lambda *_: None)
+    job.train()
+    shorter.train()
+    assert ["LeftAnti" in plan for plan in plans] == [True, False]

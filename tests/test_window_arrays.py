@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from loadloom.domain import DAY, POWER, STATION, TARGETS, WEEK
+from loadloom.functions.clock import calendar_columns
 from loadloom.models import week_forecast
 from loadloom.models.training_table import COMMON_INPUTS, TrainingTable
 from loadloom.operators import window_arrays
-from loadloom.operators.features import ROW_FEATURES, with_all_features
+from loadloom.operators.features import CALENDAR_FEATURES, ROW_FEATURES, with_all_features
 from loadloom.operators.ranking import ROW_NO
 from loadloom.operators.readings import apply_series_defaults
 from loadloom.plans.training import TrainingJob
@@ -58,3 +59,13 @@ def test_a_forecast_starts_from_the_last_days_latest_features_without_feature_wi
         np.testing.assert_array_equal(found[station].inputs, latest)
         np.testing.assert_array_equal(found[station][POWER], rows[POWER].ffill().bfill().tail(WEEK))
         assert found[station].origin_ts == rows["ts"].iloc[-1]
+
+
+def test_a_task_derives_the_calendar_of_any_minute_as_spark_does(spark, job):
+    ts = "timestamp_ntz'1967-12-25 00:00:59.5' + nullif(id, 0) * INTERVAL 451 MINUTES AS ts"
+    rows = spark.range(6000).selectExpr(ts).withColumns(calendar_columns("ts")).toArrow()
+    features = window_arrays.calendar_features(rows["ts"].to_numpy())
+    assert features.keys() == set(CALENDAR_FEATURES)
+    for name, values in features.items():
+        np.testing.assert_array_equal(values, rows[name].to_numpy(), err_msg=name)
+    assert "SIN(" not in plan_of(TrainingTable.of(job.series, job.holidays).series.rows, "formatted")
