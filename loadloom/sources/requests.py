@@ -1,7 +1,8 @@
 """Forecast requests: a station id and a JSON body ``{"data": [{"ts": ..., "total_active_power": ...}, ...]}``.
 
-Values are first read as variants. That tells a missing key from a JSON null and a number from text, and one bad
-value spoils no other.
+Most bodies are *plain*: the declared types fit all their values and leave no doubt about their keys. The values of
+the others are read as variants, at several times the cost. That tells a missing key from a JSON null and a number
+from text, and one bad value spoils no other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ MESSAGES = {
 }
 
 _RECORD = ", ".join(f"{text_name(name)}: variant" for name in ("ts", *MEASURES, "code"))
+_TYPES = {"ts": "string", **dict.fromkeys(MEASURES, "double"), "code": "int"}
+_PLAIN_RECORD = ", ".join(f"{text_name(name)}: {kind}" for name, kind in _TYPES.items())
+_REPORTED_KEYS = ("ts", *MEASURES)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,7 +41,8 @@ def unpack(requests: DataFrame) -> DataFrame:
     # The parser ignores what trails the first value. So the body is followed by its own hash, which no body
     # can forge, and is whole only if that hash is the next value.
     marked = spread_if_few_files(requests, "request_id").withColumn("marker", F.xxhash64("body"))
-    framed = marked.withColumn("framed", F.expr("""'[' || body || ', {"marker": ' || marker || '}]'"""))
+    frame = F.expr("""'[' || body || ', {"marker": ' || marker || '}]'""")
+    framed = _with_plain_records(marked).withColumn("framed", F.when(F.isnull("plain"), frame))
     # Variants refuse a key that repeats, which JSON allows. Such bodies take a slower way, where the last one counts.
     lenient = F.from_json("framed", "array<struct<data: array<string>, marker: long>>", _STRICT_JSON)
     parsed = framed.withColumn("parsed", F.try_parse_json("framed"))
@@ -49,10 +54,12 @@ def unpack(requests: DataFrame) -> DataFrame:
         F.get("lenient", 1)["marker"] == F.col("marker"),
         F.transform(F.get("lenient", 0)["data"], lambda text: F.from_json(text, f"struct<{_RECORD}>")),
     )
-    facts = {f"has_{name}": _has_key(name) for name in ("ts", *MEASURES)}
-    facts["has_other_power"] = F.exists("data", lambda record: ~_is_number_or_null(record[POWER]))
-    raw = parsed.select("request_id", STATION, data.alias("data"))
-    return raw.select("request_id", STATION, *named(facts), F.transform("data", _typed).alias("data"))
+    facts = {f"has_{name}": F.coalesce(_has_value(F.col("plain"), name), _has_key(name)) for name in _REPORTED_KEYS}
+    has_other_power = F.exists("data", lambda record: ~_is_number_or_null(record[POWER]))
+    facts["has_other_power"] = F.isnull("plain") & has_other_power
+    typed = F.coalesce(F.transform("plain", _checked), F.transform("data", _typed))
+    raw = parsed.select("request_id", STATION, "plain", data.alias("data"))
+    return raw.select("request_id", STATION, *named(facts), typed.alias("data"))
 
 
 def records(unpacked: DataFrame) -> DataFrame:
@@ -83,6 +90,32 @@ def verdicts(unpacked: DataFrame, models: DataFrame, lenient: bool = False) -> D
     )
 
 
+def _with_plain_records(marked: DataFrame) -> DataFrame:
+    """Add the records of each ``plain`` body, and null for any other."""
+    marker = F.expr("""'{"marker": ' || marker || '}'""")
+    framed = F.concat(F.lit('{"parts": ['), marker, F.lit(", "), "body", F.lit(", "), marker, F.lit("]}"))
+    schema = f"parts array<struct<data: array<struct<{_PLAIN_RECORD}>>, marker: long>>, misfit string"
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    read = marked.withColumn("read", F.from_json(framed, schema, options))
+    before, content, after = (F.get("read.parts", place) for place in range(3))
+    is_plain = F.isnull("read.misfit") & (before["marker"] == F.col("marker")) & (after["marker"] == F.col("marker"))
+    # A key without any value is known to be absent only if the text has neither it nor an escape that could spell it.
+    body = F.col("body")
+    for name in _REPORTED_KEYS:
+        is_plain &= _has_value(content["data"], name) | ~(body.contains(f'"{text_name(name)}"') | body.contains("\\u"))
+    return read.withColumn("plain", F.when(is_plain, content["data"])).drop("read")
+
+
+def _has_value(plain: Column, name: str) -> Column:
+    return F.exists(plain[text_name(name)], F.isnotnull)
+
+
+def _checked(plain: Column) -> Column:
+    # Adding 0 drops the sign of a zero, as a variant does.
+    measures = {name: finite(plain[text_name(name)]) + 0.0 for name in MEASURES}
+    return F.struct(*named({"ts": parse_time(plain["ts"]), **measures, "code": plain["code"]}))
+
+
 def _typed(record: Column) -> Column:
     code = F.when(F.schema_of_variant(record["code"]) == "BIGINT", F.try_variant_get(record["code"], "$", "int"))
     measures = {name: _number(record[text_name(name)]) for name in MEASURES}
