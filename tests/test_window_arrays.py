@@ -69,3 +69,9 @@ def test_a_task_derives_the_calendar_of_any_minute_as_spark_does(spark, job):
     for name, values in features.items():
         np.testing.assert_array_equal(values, rows[name].to_numpy(), err_msg=name)
     assert "SIN(" not in plan_of(TrainingTable.of(job.series, job.holidays).series.rows, "formatted")
+
+
+def test_only_the_last_day_brings_its_row_features_to_a_forecast(job, monkeypatch):
+    monkeypatch.setattr(week_forecast, "map_groups", lambda rows, *_: rows)
+    handed_over = week_forecast._origins(job.series, job.holidays, WEEK).toPandas()
+    assert sorted(handed_over.groupby(STATION)["values"].count()) == [1, 3, 60, DAY]
