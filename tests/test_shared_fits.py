@@ -25,3 +25,10 @@ def test_trials_with_the_same_features_share_one_decomposition(monkeypatch):
     for trial, expected in zip(trials, apart):
         np.testing.assert_array_equal(WeekModel.fit(sums, trial).slopes, expected.slopes)
     assert len(calls) == 2
+
+
+def test_sums_are_stored_with_half_of_their_symmetric_part():
+    sums = made_up_sums()
+    assert len(sums.flat) == sums.cells.size + 8 * 9 // 2 + sums.cross.size
+    restored = Sums.over(sums.names, sums.bounds, sums.horizon, sums.flat)
+    np.testing.assert_equal([restored.cells, restored.gram, restored.cross], [sums.cells, sums.gram, sums.cross])

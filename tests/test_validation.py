@@ -45,3 +45,8 @@ def test_models_of_another_horizon_are_not_joined_onto_the_readings(trained, mon
     job.train()
     shorter.train()
     assert ["LeftAnti" in plan for plan in plans] == [True, False]
+
+
+def test_the_sums_are_not_sorted_to_meet_their_winner(trained):
+    plan = plan_of(train_with_defaults(trained[1]))
+    assert next(line for line in plan.splitlines() if "Join" in line).count("ShuffledHashJoin") == 1
