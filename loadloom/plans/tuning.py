@@ -15,6 +15,7 @@ from loadloom.models.week_training import PARAMETERS, best_of, build_models, sco
 from loadloom.operators.groups import named
 from loadloom.plans.training import DEFAULT_SETTINGS, FineTuning, TrainingJob
 from loadloom.sources.exports import write_station_csv
+from loadloom.sources.workspace import small_batches
 
 Space = Mapping[str, Sequence[object]]
 
@@ -72,13 +73,14 @@ def search(job: TrainingJob, trials: Column, samples: WeekSamples | None = None)
     samples = samples or job.samples(job.series)
     identity = [STATION, "trial", *PARAMETERS]
     log = job.table("trials", ())
-    if log.exists():
-        planned = samples.training.select(STATION, F.inline(trials))
-        pending = log.without_stored(planned, identity).groupBy(STATION)
-        log.add(score_trials(samples.joined(pending.agg(F.collect_list(F.struct(*identity[1:])).alias("trials")))))
-        scored = log.read().join(planned, identity, "left_semi")
-    else:
-        scored = log.add(score_trials(samples.with_columns({"trials": trials})))
+    with small_batches(job.spark):
+        if log.exists():
+            planned = samples.training.select(STATION, F.inline(trials))
+            pending = log.without_stored(planned, identity).groupBy(STATION)
+            log.add(score_trials(samples.joined(pending.agg(F.collect_list(F.struct(*identity[1:])).alias("trials")))))
+            scored = log.read().join(planned, identity, "left_semi")
+        else:
+            scored = log.add(score_trials(samples.with_columns({"trials": trials})))
 
     best = job.table("best_params").add(best_of(scored, "power_mape"))
     job.registry.register(build_models(samples, best))

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loadloom.domain import DAY, STATION, WEEK, Horizon
 from loadloom.models import week_samples, week_training
+from loadloom.models.registry import ModelRegistry
 from loadloom.plans.training import FineTuning, TrainingJob, train_with_defaults
 from tests.comparing import assert_same_table
 from tests.test_physical_plans import plan_of
@@ -50,3 +52,14 @@ def test_models_of_another_horizon_are_not_joined_onto_the_readings(trained, mon
 def test_the_sums_are_not_sorted_to_meet_their_winner(trained):
     plan = plan_of(train_with_defaults(trained[1]))
     assert next(line for line in plan.splitlines() if "Join" in line).count("ShuffledHashJoin") == 1
+
+
+def test_wide_rows_reach_python_a_few_megabytes_at_a_time_while_models_are_saved(spark, trained, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    wide = spark.range(0, 100, 1, 1).selectExpr("repeat(string(id % 10), 300000) AS sums")
+    largest = wide.mapInArrow(sizes, "size long").agg(F.max("size").alias("data_points"))
+    models = trained[2].drop("data_points").crossJoin(largest)
+    assert ModelRegistry(spark, str(tmp_path)).register(models).first()["data_points"] < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
