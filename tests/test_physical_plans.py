@@ -108,3 +108,7 @@ def test_one_file_is_spread_over_the_cores_unless_spark_would_split_it(spark, tm
     assert "Exchange" in plan_of(spread_if_few_files(rows, "id"))
     monkeypatch.setattr("loadloom.operators.groups._SCAN_BYTES", 100)
     assert "Exchange" not in plan_of(spread_if_few_files(rows, "id"))
+
+
+def test_the_cleaned_table_leaves_its_tasks_as_ordinary_columns(spark, data_dir):
+    assert not re.search("Generate|arrays_zip", plan_of(features.prepare_training_table(spark, data_dir)))
