@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 
 from loadloom.domain import WEEK_HORIZON
+from loadloom.models import week_model
 from loadloom.models.week_model import Sums, WeekModel
 from loadloom.operators.features import PREVIOUS_FEATURES
 from loadloom.plans.training import DEFAULT_SETTINGS
@@ -32,3 +33,12 @@ def test_sums_are_stored_with_half_of_their_symmetric_part():
     assert len(sums.flat) == sums.cells.size + 8 * 9 // 2 + sums.cross.size
     restored = Sums.over(sums.names, sums.bounds, sums.horizon, sums.flat)
     np.testing.assert_equal([restored.cells, restored.gram, restored.cross], [sums.cells, sums.gram, sums.cross])
+
+
+def test_the_short_ways_to_products_and_medians_give_those_of_the_long_ones():
+    draws, basis = np.random.default_rng(0), week_model._BASIS
+    weights = draws.random(len(basis))
+    np.testing.assert_allclose(week_model._basis_products(weights), (basis.T * weights) @ basis, rtol=0, atol=1e-11)
+    for count in range(1, 9):
+        days = draws.choice([0.0, 0.3, 0.7, 1.1, 5.0, np.nan], (300, count))
+        np.testing.assert_array_equal(week_model._medians(days), np.median(days, axis=1))
