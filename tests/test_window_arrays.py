@@ -75,3 +75,12 @@ def test_only_the_last_day_brings_its_row_features_to_a_forecast(job, monkeypatc
     monkeypatch.setattr(week_forecast, "map_groups", lambda rows, *_: rows)
     handed_over = week_forecast._origins(job.series, job.holidays, WEEK).toPandas()
     assert sorted(handed_over.groupby(STATION)["values"].count()) == [1, 3, 60, DAY]
+
+
+def test_the_last_days_rolling_statistics_read_two_days(monkeypatch):
+    load, lengths, rolling = np.random.default_rng(0).random(3 * WEEK), [], window_arrays._rolling
+    columns = dict.fromkeys((*TARGETS, "temp", "is_holiday"), load)
+    expected = {name: values[-1] for name, values in (columns | window_arrays.window_features(columns)).items()}
+    monkeypatch.setattr(window_arrays, "_rolling", lambda values: lengths.append(len(values)) or rolling(values))
+    assert window_arrays.tail_features(columns, DAY) == expected
+    assert lengths == [2 * DAY] * len(TARGETS)
