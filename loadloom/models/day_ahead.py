@@ -36,7 +36,15 @@ FORECAST_COLUMNS = "step int, load_id long, energy_date timestamp_ntz, actual do
 
 _BLOCK_SAMPLES = 2048
 _STEP_INPUTS = 8
-_EFFECTS = np.column_stack([np.ones(DAY), np.exp(-np.arange(DAY) / 16)])
+
+# Samples are summed this many at a time, so that their errors stay in the processor's cache, in bands of neighbours.
+_SLICE_SAMPLES = 512
+_BAND_SAMPLES = 32
+_BAND_ROWS = _BAND_SAMPLES + DAY - 1
+
+_FADING = np.exp(-np.arange(_BAND_ROWS) / 16)
+_EFFECTS = np.column_stack([np.ones(DAY), _FADING[:DAY]])
+_EFFECT_PAIRS = np.column_stack([_EFFECTS, _FADING[:DAY] ** 2])
 _WEIGHTS = _STEP_INPUTS + _EFFECTS.shape[1] * (1 + len(ORIGIN_INPUTS))
 
 # Standardized errors below this weigh alike.
@@ -141,19 +149,45 @@ def _block_sums(block: Record, weights: np.ndarray) -> np.ndarray:
     """Error sums and counts for both splits, then the training samples' reweighted normal equations."""
     steps = np.frombuffer(block["steps"]).reshape(-1, _STEP_INPUTS)
     origins = np.frombuffer(block["origins"]).reshape(len(steps) - DAY + 1, -1)
-    errors = sliding_window_view(np.frombuffer(block["loads"]), DAY) - _predict(steps, origins, weights)
-    count = min(block["training"], len(errors))
-    training, validation = np.split(np.abs(errors), [count])
+    loads, sums = np.frombuffer(block["loads"]), 0.0
+    for start in range(0, len(origins), _SLICE_SAMPLES):
+        some = origins[start : start + _SLICE_SAMPLES]
+        rows, count = slice(start, start + len(some) + DAY - 1), min(max(block["training"] - start, 0), len(some))
+        sums += _sample_sums(steps[rows], some, loads[rows], count, weights)
+    return sums
+
+
+def _sample_sums(
+    steps: np.ndarray, origins: np.ndarray, loads: np.ndarray, count: int, weights: np.ndarray
+) -> np.ndarray:
+    """:func:`_block_sums` for consecutive samples, of which the first ``count`` train."""
+    errors = sliding_window_view(loads, DAY) - _predict(steps, origins, weights)
+    training, validation = np.abs(errors[:count]), np.abs(errors[count:])
     importance = 1 / np.maximum(training, _SMOOTHING)
     signs, origins = importance * errors[:count], origins[:count]
 
-    row_of = (np.arange(count)[:, None] + np.arange(DAY)).ravel()
-    row_signs, row_importance = (np.bincount(row_of, terms.ravel(), len(steps)) for terms in (signs, importance))
+    bands, row_of = _in_bands(importance), np.arange(0, count, _BAND_SAMPLES)[:, None] + np.arange(_BAND_ROWS)
+    row_signs, row_importance = (
+        np.bincount(row_of.ravel(), (np.ones(_BAND_SAMPLES) @ terms).ravel(), len(steps))[: len(steps)]
+        for terms in (_in_bands(signs), bands)
+    )
     pull = np.concatenate([row_signs @ steps, ((signs @ _EFFECTS).T @ origins).ravel()])
-    effect_importance = importance[:, :, None] * _EFFECTS
-    step_effects = sliding_window_view(steps, DAY, axis=0)[:count] @ effect_importance
-    mixed = np.tensordot(step_effects, origins, (0, 0)).reshape(_STEP_INPUTS, -1)
-    paired = (_EFFECTS.T @ effect_importance).transpose(1, 2, 0)
-    among_origins = np.block([[(origins.T * pair) @ origins for pair in row] for row in paired])
-    curvature = np.block([[(steps.T * row_importance) @ steps, mixed], [mixed.T, among_origins]])
+    # An effect fades alike from any row on, so a sample's fading is its band's, divided by that at its first step.
+    band_steps = steps.take(row_of, axis=0, mode="clip")
+    effects = bands @ band_steps, bands @ (band_steps * _FADING[:, None]) / _FADING[:_BAND_SAMPLES, None]
+    mixed = np.hstack([effect.reshape(-1, _STEP_INPUTS)[:count].T @ origins for effect in effects])
+    lasting, both, fading = ((origins.T * pair) @ origins for pair in _EFFECT_PAIRS.T @ importance.T)
+    among_origins = np.vstack([np.hstack([lasting, both]), np.hstack([both, fading])])
+    curvature = np.vstack([np.hstack([(steps.T * row_importance) @ steps, mixed]), np.hstack([mixed.T, among_origins])])
     return np.concatenate([[training.sum(), validation.sum(), training.size, validation.size], pull, curvature.ravel()])
+
+
+def _in_bands(terms: np.ndarray) -> np.ndarray:
+    """From (sample, step) to (band, sample, row), with zeros for the rows that a sample does not reach.
+
+    Padded lines that are read back one place shorter each start one place later than the line before.
+    """
+    bands = -(-len(terms) // _BAND_SAMPLES)
+    padded = np.zeros((bands, _BAND_SAMPLES * (_BAND_ROWS + 1)))
+    padded.reshape(-1, _BAND_ROWS + 1)[: len(terms), :DAY] = terms
+    return padded[:, :-_BAND_SAMPLES].reshape(bands, _BAND_SAMPLES, _BAND_ROWS)
