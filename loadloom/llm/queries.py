@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def word_vocabulary() -> Vocabulary:
     """The lower-casing BPE vocabulary in ``TOKENIZER_DIR``, with id 1 as the end of a document."""
-    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, by_word=True)
+    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, by_word=True, by_letter=True)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -14,13 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from loadloom.llm.arrays import offsets_of, ranges, span_sums
-from loadloom.llm.words import SPACED, Words
+from loadloom.llm.arrays import binary_column, offsets_of, ranges, raw_bytes
+from loadloom.llm.words import SPACED
 
 # A task forgets the words it has encoded once they are this many.
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
+# The Latin and Cyrillic letters. Unicode composes none of them with another, nor cases one by its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x250), *range(0x400, 0x500)))))
+
+_OTHER, _LETTER, _MARK = range(3)
+
 # Takes texts, and returns all their ids end to end and the number of ids per text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -30,17 +34,24 @@ class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends every document.
 
     ``by_word`` promises that the tokenizer drops white space, joins nothing across it, and never joins a letter with
-    the punctuation after it. Each distinct word is then encoded once, which gives the same ids several times faster.
+    the punctuation after it. Encoded words are then remembered, which gives the same ids several times faster.
+
+    ``by_letter`` promises besides that it normalizes a run of Latin or Cyrillic letters one letter at a time, and never
+    splits such a run. Words of these letters then go straight to the tokenizer's model, at about half the cost.
     """
 
     definition: str = field(repr=False)
     end_id: int
     by_word: bool = False
+    by_letter: bool = False
 
     @classmethod
-    def from_file(cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None) -> Vocabulary:
+    def from_file(
+        cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None, by_letter: bool = False
+    ) -> Vocabulary:
         """Read a file in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Executors need no copy."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), end_id, by_word)
+        definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+        return cls(definition, end_id, by_word, by_letter)
 
     def id_type(self) -> np.dtype:
         """The narrowest unsigned type that holds every id."""
@@ -51,7 +62,11 @@ class Vocabulary:
         # Spark gives a task one core; the library would otherwise start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self._tokenizer()
-        return _word_encoder(tokenizer) if self.by_word else lambda texts: _encode(tokenizer, texts.to_pylist())
+        if not self.by_word:
+            return lambda texts: _encode(tokenizer, texts.to_pylist())
+        spellings = _spellings(tokenizer) if self.by_letter else {}
+        encode_new = _letter_encoder(tokenizer, spellings) if spellings else _word_encoder(tokenizer)
+        return _Remembering(encode_new, _byte_kinds(tokenizer))
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -67,43 +82,95 @@ def _encode(tokenizer: Tokenizer, texts: list[str | None]) -> tuple[np.ndarray,
     return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(each) for each in ids], np.int64)
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Encoder:
-    """Texts are made of remembered words, and new words of remembered stems and punctuation."""
-    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    after_stem = f"([A-Za-z])([{re.escape(''.join(mark for mark in string.punctuation if mark not in reserved))}])"
+def _word_encoder(tokenizer: Tokenizer, spell: Callable[[str], str] = str) -> Encoder:
     # No word holds a line break, so as a token of its own it can separate many words within one call.
     tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
 
-    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
-        ids, _ = _encode(tokenizer, ["\n".join(call) + "\n" for call in calls])
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        ids, _ = _encode(tokenizer, [spell("\n".join(call.to_numpy(zero_copy_only=False))) + "\n" for call in calls])
         is_separator = ids == tokenizer.token_to_id("\n")
         return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
 
-    stems = _Remembering(encode_words)
-    return _Remembering(lambda words: stems(pc.replace_substring_regex(words, after_stem, r"\1 \2")))
+    return encode
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What reaches the tokenizer's model of each letter. Empty if an added token might stand within a word."""
+    if any(token.normalized or token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+    return {letter: spelled for letter, spelled in alone.items() if pieces(f"a{letter}a") == [f"a{spelled}a"]}
+
+
+def _letter_encoder(tokenizer: Tokenizer, spellings: dict[str, str]) -> Encoder:
+    """Words of these letters are encoded by the model alone, and all others by the whole tokenizer."""
+    table = [spellings.get(chr(point), chr(point)) for point in range(ord(max(spellings)) + 1)]
+    encode_plain = _word_encoder(Tokenizer(tokenizer.model), lambda text: text.translate(table))
+    encode_other, plain = _word_encoder(tokenizer), f"^[{''.join(spellings)}]*$"
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.match_substring_regex(words, plain).to_numpy(zero_copy_only=False)
+        parts = encode_plain(words.filter(is_plain)), encode_other(words.filter(~is_plain))
+        ids, lengths = map(np.concatenate, zip(*parts))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return _take(ids, offsets_of(lengths), places)
+
+    return encode
+
+
+def _byte_kinds(tokenizer: Tokenizer) -> bytes:
+    """A translation table that tells letters, and punctuation that is part of no added token, from other bytes."""
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(string.punctuation) - set(reserved)
+    kinds = dict.fromkeys(string.ascii_letters, _LETTER) | dict.fromkeys(marks, _MARK)
+    return bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
+
+
+def _take(ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = offsets[chosen]
+    lengths = offsets[1:][chosen] - starts
+    return ids[ranges(starts, lengths)], lengths
 
 
 class _Remembering:
     """An encoder that looks every word up in a table, and has another one encode the words that are new."""
 
-    def __init__(self, encode_new: Encoder):
-        self._encode_new = encode_new
+    def __init__(self, encode_new: Encoder, byte_kinds: bytes):
+        self._encode_new, self._byte_kinds = encode_new, byte_kinds
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        words = Words(texts, SPACED)
-        coded = words.column().dictionary_encode()
-        entries = self._entries(coded.dictionary)[coded.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
-        return ids, span_sums(lengths, words.firsts, words.counts)
+        words, bounds = self._split(texts)
+        coded = words.dictionary_encode()
+        entries = self._entries(coded.dictionary)
+        ids, lengths = _take(self._ids, self._offsets, entries.take(coded.indices.to_numpy()))
+        return ids, np.diff(offsets_of(lengths)[bounds])
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, and the number of each text's first one followed by their total.
+
+        Punctuation after a letter starts a new word. Each word keeps the space before it, so no byte has to move.
+        """
+        raw, text_offsets = raw_bytes(texts)
+        spaced = raw.tobytes().translate(SPACED)
+        data, kinds = (np.frombuffer(each, np.uint8) for each in (spaced, spaced.translate(self._byte_kinds)))
+        is_edge = np.append(data == ord(" "), True)
+        is_edge[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+        is_edge[text_offsets] = True
+        edges = np.flatnonzero(is_edge)
+        return binary_column(data, edges), np.searchsorted(edges, text_offsets)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
@@ -115,6 +182,7 @@ class _Remembering:
         return entries
 
     def _learn(self, new: pa.Array) -> None:
-        ids, lengths = self._encode_new(new.cast(pa.large_string()))
+        ids, lengths = self._encode_new(pc.ascii_ltrim(new.cast(pa.large_string()), " "))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, ids])
