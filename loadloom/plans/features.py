@@ -61,7 +61,7 @@ class FeatureStore(FeatureTable):
 
 def feature_series(readings: DataFrame, calendar: DataFrame) -> Series:
     """From raw readings to their prepared targets and all features; nothing is filled."""
-    return features.with_all_features(apply_series_defaults(as_series(readings, READING_ORDER)), calendar)
+    return features.with_all_features(apply_series_defaults(as_series(readings, READING_ORDER).presorted()), calendar)
 
 
 def store_feature_table(spark: SparkSession, readings_path: str, holidays_path: str | None, out_dir: str) -> DataFrame:
